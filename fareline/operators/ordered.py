@@ -42,15 +42,15 @@ def running_totals(
         *keys,
         _SLICE,
         *((F.col(f"{name}_so_far") - F.col(name)).alias(name) for name in amounts),
-        *(f"{name}_total" for name in amounts),
+        F.struct(*(F.col(f"{name}_total").alias(name) for name in amounts)).alias("_totals"),
     )
     so_far = Window.partitionBy(*keys, _SLICE).orderBy(F.desc(_CARRIED), position)
     return _without_carried(
         _with_carried(rows, carried).withColumns(
             {f"{name}_so_far": F.sum(name).over(so_far) for name in amounts}
-            | {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in amounts}
+            | {f"{name}_total": F.first(f"_totals.{name}").over(so_far) for name in amounts}
         )
-    )
+    ).drop("_totals")
 
 
 def fill_from_next(rows: DataFrame, keys: Sequence[str], position: str, column: str) -> DataFrame:

@@ -18,9 +18,8 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    root = tempfile.mkdtemp(prefix="fareline-")
-    spark.conf.set(CHECKPOINT_DIR, root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fareline-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> Folder:

@@ -17,7 +17,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
-        connection.read_parquet(str(files)).create_view(table.stem)
+        # Parquet statistics leave NaN out, so DuckDB must be told not to rule it out from them.
+        connection.sql(f"FROM read_parquet('{files}', can_have_nan = true)").create_view(table.stem)
     return connection
 
 
