@@ -27,7 +27,7 @@ def midnight(day: date) -> Column:
 
 
 def in_period(moment: Column, start: date, end: date) -> Column:
-    """``start <= moment < end``, as a plain range so that it is pushed down to the source."""
+    """``start <= moment < end``, as a plain range that a source can filter by."""
     return (moment >= midnight(start)) & (moment < midnight(end))
 
 

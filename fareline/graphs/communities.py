@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.sources.scratch import materialize
@@ -76,11 +76,9 @@ def refine_communities(edges: DataFrame, start: DataFrame, tolerance: float = 5e
 
 def _ties(links: DataFrame, members: DataFrame) -> DataFrame:
     """Links with the community, and its summed degree, at the node's end and at the other."""
-    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = members.select("node", "degree", "community").join(volumes, "community")
-    neighbours = placed.select("node", "community", "volume").toDF(
-        "neighbour", "offer", "offer_volume"
-    )
+    volume = F.sum("degree").over(Window.partitionBy("community"))
+    placed = members.select("node", "degree", "community", volume.alias("volume"))
+    neighbours = placed.drop("degree").toDF("neighbour", "offer", "offer_volume")
     return links.join(neighbours, "neighbour").join(placed, "node")
 
 
@@ -92,6 +90,7 @@ def _assess(links: DataFrame, members: DataFrame) -> _Grouping:
     member = ["node", "degree", "community", "volume"]
     assessed = materialize(
         _ties(links, members)
+        .repartition("node")
         .groupBy(*member, "offer", "offer_volume")
         .agg(F.sum("weight").alias("weight"))
         .groupBy(*member)

@@ -13,17 +13,20 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.window import WindowSpec
 
 from fareline.functions.clock import epoch_micros
 from fareline.session import rows_per_task
 from fareline.sources.scratch import materialize
 
 _SLICE, _CARRIED = "_slice", "_carried"
-_SLICES_PER_PARTITION = 4
-_PROBES_PER_SLICE = 50
+
+# Slices reach tasks by their hash, so it takes several per task to even out the load.
+_SLICES_PER_TASK = 8
+_PROBES_PER_SLICE = 20
 
 
 def running_totals(
@@ -53,24 +56,27 @@ def running_totals(
     ).drop("_totals")
 
 
-def fill_from_next(rows: DataFrame, keys: Sequence[str], position: str, column: str) -> DataFrame:
-    """Replace each null in a column by the group's next value that is not null."""
+def fill_from_next(
+    rows: DataFrame, keys: Sequence[str], position: str, columns: Sequence[str]
+) -> DataFrame:
+    """Replace each null in the columns by the group's next value there that is not null."""
+
+    def nearest(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.last(name, ignorenulls=True).over(window) for name in columns}
+
     rows, is_sliced = _slice(rows, position)
-    nearest = F.last(column, ignorenulls=True)
     if not is_sliced:
-        backwards = Window.partitionBy(*keys).orderBy(F.desc(position))
-        return rows.withColumn(column, nearest.over(backwards))
-
-    filled_position = F.when(F.col(column).isNotNull(), F.col(position))
-    summaries = rows.groupBy(*keys, _SLICE).agg(F.min_by(column, filled_position).alias(column))
-    later_slices = (
-        Window.partitionBy(*keys).orderBy(F.desc(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns(nearest(Window.partitionBy(*keys).orderBy(F.desc(position))))
+
+    firsts = [F.min_by(c, F.when(F.isnotnull(c), F.col(position))).alias(c) for c in columns]
+    by_slice = Window.partitionBy(*keys).orderBy(F.desc(_SLICE))
+    carried = (
+        rows.groupBy(*keys, _SLICE)
+        .agg(*firsts)
+        .withColumns(nearest(by_slice.rowsBetween(Window.unboundedPreceding, -1)))
     )
-    carried = summaries.withColumn(column, nearest.over(later_slices))
     backwards = Window.partitionBy(*keys, _SLICE).orderBy(F.desc(_CARRIED), F.desc(position))
-    return _without_carried(
-        _with_carried(rows, carried).withColumn(column, nearest.over(backwards))
-    )
+    return _without_carried(_with_carried(rows, carried).withColumns(nearest(backwards)))
 
 
 def _slice(rows: DataFrame, position: str) -> tuple[DataFrame, bool]:
@@ -82,11 +88,11 @@ def _slice(rows: DataFrame, position: str) -> tuple[DataFrame, bool]:
     spark = rows.sparkSession
     rows = materialize(rows)
     size = rows.count()
-    most_slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(math.ceil(size / rows_per_task(spark)), most_slices)
-    if slices <= 1:
+    if size <= rows_per_task(spark):
         return rows, False
 
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_TASK * min(math.ceil(size / rows_per_task(spark)), partitions)
     is_time = isinstance(rows.schema[position].dataType, TimestampNTZType)
     number = epoch_micros(F.col(position)) if is_time else F.col(position)
     rows = rows.withColumn("_position", number.cast("double"))

@@ -30,30 +30,30 @@ def next_pickups(trips: DataFrame) -> DataFrame:
             trip_id.alias("trip_id"),
         )
 
-    first_id = F.min("trip_id")
-    pickup = F.when(first_id.isNotNull(), F.struct("moment", first_id.alias("trip_id")))
+    dropoff = ["dropoff_location_id", "dropoff_datetime"]
+    is_pickup = F.isnotnull("trip_id")
+    events = F.array(event("pickup", F.col("trip_id")), event("dropoff", F.lit(None)))
     timeline = (
-        trips.select(
-            F.inline(F.array(event("pickup", F.col("trip_id")), event("dropoff", F.lit(None))))
-        )
+        trips.select(F.inline(events))
         .where(F.col("location_id").isNotNull())
         .groupBy("location_id", "moment")
-        .agg(pickup.alias("pickup"))
+        .agg(
+            F.min("trip_id").alias("next_trip_id"),
+            F.when(F.bool_or(is_pickup), F.col("moment")).alias("next_pickup"),
+            F.bool_or(~is_pickup).alias("has_dropoff"),
+        )
     )
-    answers = fill_from_next(timeline, ["location_id"], "moment", "pickup").withColumnsRenamed(
-        {"location_id": "dropoff_location_id", "moment": "dropoff_datetime"}
+    wait = clock.seconds_between(F.col("moment"), F.col("next_pickup"))
+    answers = (
+        fill_from_next(timeline, ["location_id"], "moment", ["next_trip_id", "next_pickup"])
+        .where("has_dropoff")
+        .select("location_id", "moment", "next_trip_id", wait)
+        .toDF(*dropoff, "next_trip_id", "wait_seconds")
     )
-    dropoff = ["dropoff_location_id", "dropoff_datetime"]
-    wait = clock.seconds_between(F.col("dropoff_datetime"), F.col("pickup.moment"))
     return (
         once_per_id(trips, *dropoff)
         .join(answers, dropoff, "left")
-        .select(
-            "trip_id",
-            "dropoff_location_id",
-            F.col("pickup.trip_id").alias("next_trip_id"),
-            wait.alias("wait_seconds"),
-        )
+        .select("trip_id", "dropoff_location_id", "next_trip_id", "wait_seconds")
     )
 
 
@@ -113,19 +113,21 @@ def daily_occupancy(trips: DataFrame, year: int) -> DataFrame:
         .groupBy("moment")
         .agg(F.sum(change).alias("change"))
     )
-    under_way = F.col("change_so_far")
-    day_start = clock.day_start(moment)
-    seconds_left = (clock.interval(days=1) - (moment - day_start)).cast("decimal(12,6)")
-    added_for_rest_of_day = F.when(moment == day_start, under_way).otherwise(change)
-    occupied_seconds = F.sum(added_for_rest_of_day * seconds_left).cast("double")
-    return (
+    # The trips under way at midnight, and every later change, count for the rest of the day.
+    elapsed = clock.seconds_between(clock.day_start(moment), moment)
+    added = F.when(elapsed == 0, F.col("change_so_far")).otherwise(change)
+    levels = (
         running_totals(changes, [], "moment", ["change"])
         .where(F.year(moment) == year)
-        .groupBy(moment.cast("date").alias("service_date"))
+        .groupBy(moment.cast("date").alias("service_date"), F.col("change_so_far").alias("level"))
+        .agg(F.min(moment).alias("since"), F.sum(added * (86_400 - elapsed)).alias("seconds"))
+    )
+    return (
+        levels.groupBy("service_date")
         .agg(
-            F.max(under_way).alias("peak_trips"),
-            F.min_by(moment, F.struct(-under_way, moment)).alias("peak_at"),
-            (occupied_seconds / 3600).alias("occupied_hours"),
+            F.max("level").alias("peak_trips"),
+            F.max_by("since", "level").alias("peak_at"),
+            (F.sum("seconds") / 3600).alias("occupied_hours"),
         )
         .where(F.col("peak_trips") > 0)
     )

@@ -19,7 +19,7 @@ from fareline.sources.outputs import OutputFolder, year_table
 from fareline.sources.schemas import TRIP_VALUES
 from fareline.sources.scratch import materialize
 from fareline.sources.snapshots import SnapshotTable
-from fareline.sources.tables import read_monthly_trips, read_text_trips, read_trips
+from fareline.sources.tables import of_year, read_monthly_trips, read_text_trips, read_trips
 
 log = logging.getLogger(__name__)
 
@@ -120,28 +120,31 @@ def incremental_trip_load(
     table = year_table("valid_trips", year)
     journal = Journal(output / year_table("loaded_batches", year))
     trips = read_trips(spark, data_dir)
-    loaded_at = F.col("loaded_at")
-    valid = trips.where(trip.picked_up_in_year(year) & trip.is_valid()).withColumns(
-        {"pickup_month": trip.pickup_month(), "load_month": clock.month_start(loaded_at)}
-    )
-
-    sizes = dict(value_counts(trips, clock.month_label(loaded_at)).collect())
-    batches = sorted(sizes)
-    pending = [month for month in batches if journal.state.get(month) != sizes[month]]
-    for month in pending + batches[-1:]:
-        batch = valid.where(clock.in_period(loaded_at, *clock.month_bounds(month))).distinct()
+    load_month = clock.month_start(F.col("loaded_at"))
+    valid = of_year(trips, year).where(trip.is_valid()).withColumn("load_month", load_month)
+
+    batches = value_counts(trips, load_month.alias("month"))
+    sizes = dict(batches.select(F.col("month").cast("string"), "trips").collect())
+    due = [month for month in sorted(sizes) if journal.state.get(month) != sizes[month]]
+    due += sorted(sizes)[-1:]
+    # One scan sorts the rows into their batches; a filter per batch would scan the source each time.
+    is_due = F.col("load_month").isin([F.lit(month).cast("date") for month in due])
+    landed = OutputFolder(spark).replace("landed", valid.where(is_due), ["load_month"])
+    landed = landed.withColumn("pickup_month", trip.pickup_month())
+    for month in due:
+        batch = landed.where(F.col("load_month") == month).distinct()
         output.write_partitions(table, batch, ["pickup_month", "load_month"])
         journal.record({month: sizes[month]})
         log.info("Loaded the batch of %s", month)
 
     return (
-        output.read(table, valid.schema)
+        output.read(table, landed.schema)
         .groupBy(trip.pickup_date().alias("pickup_date"))
         .agg(
             F.count("*").alias("trips"),
             F.sum("fare_amount").alias("revenue"),
             F.count_if(F.col("load_month") > F.col("pickup_month")).alias("late_trips"),
-            F.max(loaded_at).alias("last_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
         )
     )
 

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fareline.functions import trip
 from fareline.operators.cleaning import clean
 from fareline.rules import CleaningRules
-from fareline.sources.tables import read_trips
+from fareline.sources.tables import of_year, read_trips
 
 
 def read_raw(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     """All rows picked up in the year."""
-    return read_trips(spark, data_dir).where(trip.picked_up_in_year(year))
+    return of_year(read_trips(spark, data_dir), year)
 
 
 def read_valid(spark: SparkSession, data_dir: str, year: int) -> DataFrame:

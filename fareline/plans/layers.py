@@ -19,7 +19,7 @@ from fareline.rules import DEFAULT_RULES, DEFAULT_YEAR, CleaningRules
 from fareline.sources.files import Journal
 from fareline.sources.outputs import OutputFolder, year_table
 from fareline.sources.schemas import TRIP_VALUES, ZONE_LOOKUP
-from fareline.sources.tables import read_zones
+from fareline.sources.tables import of_year, read_zones
 from fareline.sources.warehouse import read_catalog_trips, register_trips
 
 log = logging.getLogger(__name__)
@@ -45,8 +45,7 @@ def raw_year_extract(
     entered there first.
     """
     trips = read_catalog_trips(spark, table or register_trips(spark, data_dir))
-    raw = trips.where(trip.picked_up_in_year(year))
-    return OutputFolder(spark, output_dir).replace(year_table("raw", year), raw)
+    return OutputFolder(spark, output_dir).replace(year_table("raw", year), of_year(trips, year))
 
 
 def trusted_trips(

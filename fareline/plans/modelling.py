@@ -57,17 +57,14 @@ def trip_duration_model(
 
     Scoring uses the model as loaded again, so the result vouches for what was stored.
     """
-    trips = once_per_id(
-        _read_plausible(spark, data_dir, score_from.year),
-        "pickup_datetime",
-        "dropoff_datetime",
-        "trip_distance",
-        *trip.ROUTE,
+    plausible = _read_plausible(spark, data_dir, score_from.year)
+    trips = materialize(
+        once_per_id(plausible, "pickup_datetime", "dropoff_datetime", "trip_distance", *trip.ROUTE)
     )
     featured = duration.with_features(trips, read_zones(spark, data_dir))
     is_later = F.col("pickup_datetime") >= clock.midnight(score_from)
 
-    if _read_plausible(spark, data_dir, score_from.year).where(~is_later).isEmpty():
+    if trips.where(~is_later).isEmpty():
         guess = F.col("trip_distance") * _FALLBACK_MINUTES_PER_MILE
         scored = trips.withColumn("predicted_minutes", guess)
     else:
@@ -155,7 +152,7 @@ def trip_anomaly_scores(
     keeps the trip, so the rows with both flags are the anomalies that the fences miss.
     """
     valid = read_valid(spark, data_dir, year)
-    trips = once_per_id(valid, *trip.ESSENTIAL_VALUES, *trip.ROUTE, "rate_code")
+    trips = materialize(once_per_id(valid, *trip.ESSENTIAL_VALUES, *trip.ROUTE, "rate_code"))
     norms = OutputFolder(spark, output_dir).replace(
         year_table("trip_norms", year),
         anomalies.learn_norms(materialize(anomalies.peer_counts(trips))),

@@ -158,18 +158,29 @@ def route_median_imputation(
     repairable = raw.where(
         trip.is_chronological() & (F.col("fare_amount") > 0) & trip.fails(F.col("trip_distance") > 0)
     )
-    bases = {"route": list(trip.ROUTE), "zone": ["pickup_location_id"], "all": []}
-    counts = value_counts(raw.where(trip.is_valid()), *trip.ROUTE, "trip_distance")
-    for basis, keys in bases.items():
-        counts = materialize(merge_counts(counts, *keys, "trip_distance"))
-        medians = exact_quantiles(counts, keys, "trip_distance", {basis: 0.5}).drop("trips")
-        if keys:
-            repairable = repairable.join(broadcast_if_small(materialize(medians)), keys, "left")
-        else:
-            repairable = repairable.withColumn(basis, medians.scalar())
-    return repairable.select(
-        "trip_id",
-        "fare_amount",
-        F.coalesce(*bases).alias("imputed_distance"),
-        F.coalesce(*(F.when(F.isnotnull(basis), basis) for basis in bases)).alias("basis"),
+    any_pickup, any_dropoff = (F.grouping(end) == 1 for end in trip.ROUTE)
+    basis = F.when(any_pickup, "all").when(any_dropoff, "zone").otherwise("route")
+    counts = materialize(
+        value_counts(raw.where(trip.is_valid()), *trip.ROUTE, "trip_distance")
+        .rollup("trip_distance", *trip.ROUTE)
+        .agg(F.sum("trips").alias("trips"), basis.alias("basis"))
+    )
+    keys = ["basis", *trip.ROUTE]
+    medians = materialize(exact_quantiles(counts, keys, "trip_distance", {"median": 0.5}))
+
+    def medians_of(name: str, *by: str) -> DataFrame:
+        return medians.where(F.col("basis") == name).select(*by, F.col("median").alias(name))
+
+    bases = ("route", "zone", "all")
+    by_route, by_zone = medians_of("route", *trip.ROUTE), medians_of("zone", "pickup_location_id")
+    return (
+        repairable.join(broadcast_if_small(by_route), list(trip.ROUTE), "left")
+        .join(broadcast_if_small(by_zone), "pickup_location_id", "left")
+        .withColumn("all", medians_of("all").scalar())
+        .select(
+            "trip_id",
+            "fare_amount",
+            F.coalesce(*bases).alias("imputed_distance"),
+            F.coalesce(*(F.when(F.isnotnull(name), name) for name in bases)).alias("basis"),
+        )
     )

@@ -10,7 +10,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.functions import trip
 from fareline.operators import kpis, quality
 from fareline.operators.cleaning import Cleaner, amount_counts
 from fareline.operators.enrich import ZONE_KEY
@@ -19,7 +18,7 @@ from fareline.rules import DEFAULT_RULES, DEFAULT_YEAR, CleaningRules
 from fareline.sources.outputs import OutputFolder
 from fareline.sources.schemas import TRIP_VALUES, conform_trips, require_columns
 from fareline.sources.scratch import materialize
-from fareline.sources.tables import read_trips, read_zones
+from fareline.sources.tables import of_year, read_trips, read_zones
 from fareline.sources.warehouse import read_catalog_trips
 from fareline.sources.zone_csv import read_zone_csv
 
@@ -54,7 +53,7 @@ def run_year(
     it changes meanwhile. The summary is written last. An error in a stage ends the run unchanged,
     with a note of the stage. ``row_cap`` makes it a trial run on the rows with the lowest ids.
     """
-    raw = conform_trips(trips).where(trip.picked_up_in_year(year))
+    raw = of_year(conform_trips(trips), year)
     require_columns(zones, ["locationid", *ZONE_KEY], "zone lookup")
     output = OutputFolder(trips.sparkSession, output_dir)
     started_at = datetime.now()
@@ -158,6 +157,19 @@ def batch_run_summary(
     ).drop("total_registros_raw", "ingreso_total_limpio")
 
 
+def run_summary(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = DEFAULT_YEAR,
+    rules: CleaningRules = DEFAULT_RULES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Do the yearly run and return its summary, nested as in the JSON file."""
+    trips, zones = read_trips(spark, data_dir), read_zones(spark, data_dir)
+    return run_year(trips, zones, output_dir, year, rules).run_summary
+
+
 def run_report(
     spark: SparkSession,
     data_dir: str,

@@ -22,7 +22,7 @@ class OutputFolder(Folder):
     as the application.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None) -> None:
+    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         super().__init__(spark, path or scratch_folder(spark).path)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:

@@ -119,13 +119,15 @@ class SchemaError(ValueError):
 
 
 def warehouse_name(name: str) -> str:
-    """What the warehouse calls a column; published names match in any case."""
-    return WAREHOUSE_NAMES.get(name.lower(), name)
+    """What the warehouse calls a column. Known names match in any case; others stay as they are."""
+    lower = name.lower()
+    return lower if lower in TRIPS.names else WAREHOUSE_NAMES.get(lower, name)
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], source: str) -> DataFrame:
     """Return the frame, or raise an error that names every required column it lacks."""
-    missing = [name for name in required if name not in rows.columns]
+    present = {name.lower() for name in rows.columns}
+    missing = [name for name in required if name not in present]
     if missing:
         raise SchemaError(f"{source} lacks required columns: {', '.join(missing)}")
     return rows

@@ -90,5 +90,11 @@ class SnapshotTable:
                 few_files = merged.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART)
                 self.replace_parts(few_files, part, parts, batch_id)
 
+    def superseded(self) -> list[str]:
+        """The folders that are no longer part of the table, for housekeeping between runs."""
+        current = {path.split("/")[1] for path in self._journal.state.get("parts", {}).values()}
+        data = self._folder / "data"
+        return [(data / name).path for name in data.names() if name not in current]
+
     def _commit(self, parts: dict[str, str], schema: StructType, batch_id: int | None) -> None:
         self._journal.record({"parts": parts, "schema": schema.jsonValue(), "batch_id": batch_id})

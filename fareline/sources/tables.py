@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareline.functions import trip
 from fareline.sources import schemas
 from fareline.sources.files import Folder
 
@@ -33,6 +34,17 @@ def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return schemas.conform_trips(read_table(spark, data_dir, "trips"))
 
 
+def of_year(trips: DataFrame, year: int) -> DataFrame:
+    """The trips picked up in a year.
+
+    Spark's Parquet reader cannot skip data by a zoneless time. So a table of many years should be
+    partitioned by ``pickup_year``, as the stored layers are; the other years are then never read.
+    """
+    if "pickup_year" in trips.columns:
+        trips = trips.where(F.col("pickup_year") == year).drop("pickup_year")
+    return trips.where(trip.picked_up_in_year(year))
+
+
 def monthly_schema(spark: SparkSession, data_dir: str) -> StructType:
     """The schema to read the monthly files with, after checking their columns.
 
@@ -40,7 +52,9 @@ def monthly_schema(spark: SparkSession, data_dir: str) -> StructType:
     they would silently give nulls. Optional columns that the files do not have yet are declared
     all the same, so that old and new files give the same table.
     """
-    stored = read_table(spark, data_dir, "monthly_trips", ["file_month"])
+    path = table_location(spark, data_dir, "monthly_trips").path
+    stored = spark.read.parquet(path, mergeSchema=True)
+    schemas.require_columns(stored, ["file_month"], "monthly_trips")
     present = schemas.conform_trips(stored).columns
     absent = [f for f in schemas.MONTHLY_TRIPS if schemas.warehouse_name(f.name) not in present]
     return StructType([*stored.schema, *absent])

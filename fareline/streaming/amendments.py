@@ -93,6 +93,8 @@ def stream_trip_correction_join(
 
 def _near(ledger: Ledger, rows: DataFrame, earliest: Column, latest: Column) -> DataFrame:
     """The months of a ledger in which a partner of any of the rows could lie."""
-    bounds = rows.agg(clock.month_label(F.min(earliest)), clock.month_label(F.max(latest)))
-    first, last = bounds.first()
-    return ledger.in_months(first or "", last or "")
+    ranges = rows.select(clock.month_start(earliest), clock.month_start(latest)).distinct()
+    months = ranges.toDF("first", "last").select(
+        F.explode(F.expr("sequence(first, last, interval 1 month)").cast("array<string>"))
+    )
+    return ledger.in_months({month for (month,) in months.collect()})

@@ -1,12 +1,13 @@
 """Append-only tables that take each id once, however late its copies come."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareline.functions.clock import month_label
+from fareline.functions.clock import month_start
 from fareline.sources.files import no_rows
 from fareline.sources.outputs import OutputFolder
 
@@ -28,42 +29,38 @@ class Ledger:
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a cached micro-batch whose id is new, and return them as stored."""
-        batch = batch.withColumn("month", month_label(F.col(self.time_column)))
-        spans = batch.groupBy("month").agg(F.min(self.key), F.max(self.key)).collect()
-        if not spans:
+        batch = batch.withColumn("month", month_start(F.col(self.time_column)))
+        spans = batch.groupBy("month").agg(F.min(self.key), F.max(self.key))
+        found = spans.withColumn("month", F.col("month").cast("string")).collect()
+        if not found:
             return no_rows(self.output.spark, self.schema)
-        months, lowest, highest = zip(*spans, strict=True)
+        months, lowest, highest = zip(*found, strict=True)
 
+        # Narrowed to this batch's ids first, the stored rows need no shuffle if the batch is small.
         seen = (
-            self.in_months(min(months), max(months))
-            .where(F.col("month").isin(*months) & (F.col("batch_id") < batch_id))
+            self.in_months(months)
+            .where(F.col("batch_id") < batch_id)
             .where(F.col(self.key).between(min(lowest), max(highest)))
-            # Narrowed to this batch's ids first, the stored side never has to be shuffled for a
-            # batch that is small.
             .join(batch, self.key, "left_semi")
         )
-        new_rows = (
-            batch.distinct()
-            .join(seen.select(self.key), self.key, "left_anti")
-            .hint("rebalance", "month")
-            .withColumn("batch_id", F.lit(batch_id))
+        new_rows = batch.distinct().join(seen, self.key, "left_anti")
+        self.output.write_partitions(
+            self.name, new_rows.withColumn("batch_id", F.lit(batch_id)), ["month", "batch_id"]
         )
-        self.output.write_partitions(self.name, new_rows, ["month", "batch_id"])
-        stored = self.in_months(min(months), max(months))
-        return stored.where(F.col("batch_id") == batch_id).select(self.schema.names)
+        return self.in_months(months).where(F.col("batch_id") == batch_id).select(self.schema.names)
 
     def read(self) -> DataFrame:
         """Every stored row."""
         return self.output.read(self.name, self._stored_schema()).select(self.schema.names)
 
-    def in_months(self, first: str, last: str) -> DataFrame:
-        """The rows of a range of months with their ``batch_id``, without listing other months."""
+    def in_months(self, months: Collection[str]) -> DataFrame:
+        """The rows of some months, given by their first days, with their ``batch_id``."""
         spark, table = self.output.spark, self.output / self.name
-        wanted = [name for name in table.names() if f"month={first}" <= name <= f"month={last}"]
+        wanted = [name for name in table.names() if name.removeprefix("month=") in months]
         if not wanted:
             return no_rows(spark, self._stored_schema())
         reader = spark.read.schema(self._stored_schema()).option("basePath", table.path)
         return reader.parquet(*((table / name).path for name in wanted))
 
     def _stored_schema(self) -> StructType:
-        return StructType(list(self.schema)).add("month", "string").add("batch_id", "long")
+        return StructType(list(self.schema)).add("month", "date").add("batch_id", "long")

@@ -47,7 +47,7 @@ def test_fill_from_next_reaches_across_empty_stretches(spark, either_size):
         (key, at, next((v for (k, p), v in filled.items() if k == key and p >= at), None))
         for key, at, _ in rows
     ]
-    assert_rows(ordered.fill_from_next(frame, ["key"], "at", "value"), expected)
+    assert_rows(ordered.fill_from_next(frame, ["key"], "at", ["value"]), expected)
 
 
 def test_a_hot_group_is_spread_over_tasks(spark, as_if_large, configure):

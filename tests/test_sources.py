@@ -104,6 +104,15 @@ def test_a_failed_update_leaves_the_table_as_it_was(spark, output_dir):
     assert_rows(SnapshotTable(Folder(spark, output_dir)).read(), [(0,), (1,), (2,)])
 
 
+def test_replaced_files_are_kept_and_listed(spark, output_dir):
+    table = SnapshotTable(Folder(spark, output_dir))
+    table.replace(spark.range(3))
+    earlier = table.read()
+    table.replace(spark.range(1))
+    (folder,) = table.superseded()
+    assert earlier.count() == 3 and all(folder in file for file in earlier.inputFiles())
+
+
 def test_a_merge_rewrites_only_its_parts_and_only_once(spark, output_dir):
     table, part = SnapshotTable(Folder(spark, output_dir)), (F.col("id") % 2).cast("string")
     table.merge(spark.range(4), part, lambda stored, new: stored.union(new), batch_id=0)
