@@ -23,7 +23,7 @@ class _Grouping:
         return self.members.select("node", "degree", community.alias("community"))
 
     def trials(self) -> Iterator[DataFrame]:
-        """Moves made together can undo each other, so bolder sets come first and a sure one last."""
+        """Moves made together can undo each other, so bold sets come first and a sure one last."""
         yield self.after_moving(F.col("gain") > 0)
         yield self.after_moving(F.col("gain") >= self.best_gain / 4)
         yield self.after_moving(F.col("node") == self.best_node)

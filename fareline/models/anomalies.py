@@ -1,6 +1,6 @@
 """Scoring trips whose values are each ordinary but do not fit together.
 
-Fences judge one column at a time, so they pass a 7-mile ride between neighbouring zones or a
+Fences test one column at a time, so they pass a 7-mile ride between neighbouring zones or a
 20-dollar fare for two blocks. Here every aspect of a trip is compared with trips in the same
 circumstances: its distance with its route's, its duration with that of equally long trips at that
 hour, and its fare with that of trips of equal length, duration and rate. Medians and quartiles

@@ -46,7 +46,9 @@ def fit(featured: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(featured.withColumn("label", F.log(trip.minutes())))
 
 
-def predict(model: PipelineModel, featured: DataFrame, shortest: float, longest: float) -> DataFrame:
+def predict(
+    model: PipelineModel, featured: DataFrame, shortest: float, longest: float
+) -> DataFrame:
     """Add ``predicted_minutes``, held within the range of durations that the model has seen."""
     minutes = F.least(F.greatest(F.exp("prediction"), F.lit(shortest)), F.lit(longest))
     return model.transform(featured).select(*featured.columns, minutes.alias("predicted_minutes"))

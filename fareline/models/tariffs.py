@@ -109,8 +109,8 @@ def robust_monthly_tariffs(
         unsettled = {month: search for month, search in searches.items() if not search.is_settled}
         if not unsettled:
             break
-        sums = _with_residuals(points, unsettled).groupBy("pickup_month").agg(mean_abs_error, moments)
-        for month, error, month_moments in sums.collect():
+        by_month = _with_residuals(points, unsettled).groupBy("pickup_month")
+        for month, error, month_moments in by_month.agg(mean_abs_error, moments).collect():
             searches[month].advance(error, month_moments, tolerance)
     else:
         log.warning("Some tariffs were still improving after %d passes", max_passes)

@@ -107,7 +107,7 @@ class Cleaner:
 
 
 def clean(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The trusted trips among raw ones, judged by their own fences."""
+    """The trusted trips among raw ones, by their own fences."""
     return Cleaner.fit(raw, rules).clean(raw)
 
 

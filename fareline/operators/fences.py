@@ -62,7 +62,7 @@ def within(fences: Iterable[Fence]) -> Column:
 def fences_from_counts(
     counts: DataFrame, size: int, multiplier: float, columns: Sequence[str] = FENCED_COLUMNS
 ) -> tuple[Fence, ...]:
-    """Exact fences from stored ``value_counts`` of the columns, which have at most ``size`` rows."""
+    """Exact fences from stored ``value_counts`` of the columns, with at most ``size`` rows."""
     fences: list[Fence] = []
     for column in columns:
         found = exact_quantiles(counts.where(within(fences)), [], column, QUARTILES, size).first()
@@ -82,7 +82,7 @@ def without_outliers(
 
 
 def approximate_fences(trips: DataFrame, multiplier: float, rank_error: float) -> tuple[Fence, ...]:
-    """Fences from quartile sketches, whose size does not depend on the number of distinct values."""
+    """Fences from quartile sketches, whose size is independent of how many values differ."""
     fences: list[Fence] = []
     for column in FENCED_COLUMNS:
         quartiles = sketched_quantiles(column, QUARTILES, rank_error)
@@ -151,7 +151,8 @@ class GroupFences:
         first, second = FENCED_COLUMNS
         first_only = cls(keys, materialize(bounds_of(counts, first)))
         second_bounds = bounds_of(first_only.attach(counts).where(inside(first)), second)
-        return cls(keys, materialize(join_null_safe(first_only.bounds, second_bounds, keys, "left")))
+        both = join_null_safe(first_only.bounds, second_bounds, keys, "left")
+        return cls(keys, materialize(both))
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Give each row the bounds of its group; null for a group without any."""

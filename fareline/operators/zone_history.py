@@ -45,9 +45,8 @@ def zone_versions(zones: DataFrame, revisions: DataFrame) -> DataFrame:
 
 def with_zone_at_pickup(trips: DataFrame, zones: DataFrame, revisions: DataFrame) -> DataFrame:
     """Add the names that held at each trip's pickup, and whether a revision set them."""
-    periods = materialize(
-        _states(zones, revisions).withColumn("valid_to", F.lead("valid_from").over(_in_time_order()))
-    )
+    next_state = F.lead("valid_from").over(_in_time_order())
+    periods = materialize(_states(zones, revisions).withColumn("valid_to", next_state))
     pickup, valid_from, valid_to = map(F.col, ("pickup_datetime", "valid_from", "valid_to"))
     applies = (
         (F.col("pickup_location_id") == F.col("locationid"))

@@ -29,7 +29,7 @@ def stage_previews(
     raw_rows: int = 10,
     stage_rows: int = 5,
 ) -> DataFrame:
-    """The first rows, by id, of the raw trips, of both kinds of invalid trips and of the trusted."""
+    """The first rows, by id, of the raw trips, both kinds of invalid trips and the trusted ones."""
     raw = read_raw(spark, data_dir, year)
     outcome = F.coalesce(cleaning.Cleaner.fit(raw, rules).failed_rule(), F.lit("trusted"))
     shown = ["trip_id", *trip.ESSENTIAL_VALUES]
@@ -63,7 +63,8 @@ def missing_and_caps_clean(
     kept = (
         read_raw(spark, data_dir, year)
         .where(trip.is_complete() & trip.is_under_caps(rules))
-        .select("trip_id", *TRIP_VALUES, F.isnull("passenger_count").alias("passenger_count_filled"))
+        .select("trip_id", *TRIP_VALUES)
+        .withColumn("passenger_count_filled", F.isnull("passenger_count"))
     )
     return cleaning.with_default_passengers(kept, rules)
 

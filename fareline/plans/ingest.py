@@ -127,7 +127,7 @@ def incremental_trip_load(
     sizes = dict(batches.select(F.col("month").cast("string"), "trips").collect())
     due = [month for month in sorted(sizes) if journal.state.get(month) != sizes[month]]
     due += sorted(sizes)[-1:]
-    # One scan sorts the rows into their batches; a filter per batch would scan the source each time.
+    # One scan sorts the rows into batches; a filter per batch would scan the source each time.
     is_due = F.col("load_month").isin([F.lit(month).cast("date") for month in due])
     landed = OutputFolder(spark).replace("landed", valid.where(is_due), ["load_month"])
     landed = landed.withColumn("pickup_month", trip.pickup_month())
@@ -152,7 +152,7 @@ def incremental_trip_load(
 def unified_trip_history(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store one history of all trips: a month's published file if there is one, else the warehouse."""
+    """Store one history of trips: a month's published file if there is one, else the warehouse."""
     files = read_monthly_trips(spark, data_dir)
     published = broadcast_if_small(materialize(files.select("file_month").distinct()))
     from_files = files.where(trip.picked_up_in_file_month()).drop("file_month")

@@ -87,7 +87,8 @@ def reject_risk_model(
         once_per_id(raw.where(period), *reject_risk.CIRCUMSTANCES, rejected)
         for period in (~is_later, is_later)
     )
-    return reject_risk.predict(reject_risk.fit(earlier), later).select("trip_id", "rejected", "risk")
+    scored = reject_risk.predict(reject_risk.fit(earlier), later)
+    return scored.select("trip_id", "rejected", "risk")
 
 
 def zone_demand_forecast(

@@ -83,7 +83,7 @@ def zone_iqr_outliers(
     year: int = DEFAULT_YEAR,
     multiplier: float = DEFAULT_RULES.iqr_multiplier,
 ) -> DataFrame:
-    """Valid trips outside the fences of their own pickup location, where long trips may be normal."""
+    """Valid trips outside the fences of their own pickup location, which suit an airport too."""
     valid = read_valid(spark, data_dir, year)
     counts = materialize(value_counts(valid, "pickup_location_id", *FENCED_COLUMNS))
     by_location = GroupFences.fit(counts, ["pickup_location_id"], F.lit(multiplier))
@@ -155,7 +155,7 @@ def fare_distance_histogram(
     year: int = DEFAULT_YEAR,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Valid and trusted trips per mile and five dollars; the bins at the hard caps are open-ended."""
+    """Valid and trusted trips per mile and five dollars; the bins at the caps are open-ended."""
     miles = F.floor(F.least("trip_distance", F.lit(rules.max_distance)))
     dollars = F.floor(F.least("fare_amount", F.lit(rules.max_fare)))
     return (

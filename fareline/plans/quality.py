@@ -10,7 +10,7 @@ from fareline.operators.cleaning import Cleaner, cleaning_outcomes
 from fareline.operators.enrich import ZONE_KEY, with_pickup_zone
 from fareline.operators.fences import within
 from fareline.operators.joins import broadcast_if_small
-from fareline.operators.quantiles import exact_quantiles, merge_counts, value_counts
+from fareline.operators.quantiles import exact_quantiles, value_counts
 from fareline.plans.inputs import read_raw, read_trusted
 from fareline.rules import DEFAULT_RULES, DEFAULT_YEAR, CleaningRules
 from fareline.sources.scratch import materialize
@@ -155,9 +155,9 @@ def route_median_imputation(
     the same pickup ``zone``, failing that of ``all``; ``basis`` tells which.
     """
     raw = read_raw(spark, data_dir, year)
-    repairable = raw.where(
-        trip.is_chronological() & (F.col("fare_amount") > 0) & trip.fails(F.col("trip_distance") > 0)
-    )
+    lacks_distance = trip.fails(F.col("trip_distance") > 0)
+    repairable = raw.where(trip.is_chronological() & (F.col("fare_amount") > 0) & lacks_distance)
+
     any_pickup, any_dropoff = (F.grouping(end) == 1 for end in trip.ROUTE)
     basis = F.when(any_pickup, "all").when(any_dropoff, "zone").otherwise("route")
     counts = materialize(

@@ -168,12 +168,13 @@ def zone_flow_communities(
 ) -> DataFrame:
     """Service areas: groups of listed zones that mostly exchange trips among themselves.
 
-    The search starts from the boroughs as the lookup spells them, so its ``modularity`` is at least theirs.
+    The search starts from the boroughs as the lookup spells them, so its ``modularity`` is at least
+    theirs.
     """
     zones = read_table(spark, data_dir, "zone_lookup", ["locationid", "borough"])
     flows = _flows(_read_routed(spark, data_dir, year)).where("source != target")
     for end in ("source", "target"):
-        flows = flows.join(broadcast_if_small(zones), F.col(end) == F.col("locationid"), "left_semi")
+        flows = flows.join(broadcast_if_small(zones), F.col(end) == F.col("locationid"), "semi")
     boroughs = zones.select(
         F.col("locationid").alias("node"),
         F.min("locationid").over(Window.partitionBy("borough")).alias("community"),

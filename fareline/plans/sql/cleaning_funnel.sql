@@ -9,7 +9,7 @@ rejects AS (
         count(trip_id) AS rows_rejected,
         coalesce(sum(fare_amount), 0) AS revenue_rejected,
         ((SELECT count(*) FROM raw) - sum(count(trip_id)) OVER (ORDER BY step))::BIGINT AS rows_out
-    FROM rules LEFT JOIN judged ON failed_rule = rule_name
+    FROM rules LEFT JOIN tagged ON failed_rule = rule_name
     GROUP BY step, rule_name
 )
 SELECT step, rule_name, rows_out + rows_rejected AS rows_in, rows_rejected, rows_out, revenue_rejected

@@ -6,5 +6,5 @@ SELECT
     coalesce(sum(fare_amount), 0) AS gross_revenue,
     coalesce(sum(fare_amount) FILTER (failed_rule IS NULL), 0) AS net_revenue,
     100 * count(failed_rule) / count(*) AS discarded_pct
-FROM judged LEFT JOIN zones ON locationid = pickup_location_id
+FROM tagged LEFT JOIN zones ON locationid = pickup_location_id
 GROUP BY ALL

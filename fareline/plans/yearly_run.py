@@ -191,7 +191,7 @@ def execution_report_json(
     rules: CleaningRules = DEFAULT_RULES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Do the yearly run, replace the JSON execution report and return it read back and flattened."""
+    """Do the yearly run, replace the JSON execution report and return it as one flat row."""
     report = run_report(spark, data_dir, year=year, rules=rules, output_dir=output_dir)
     return report.select(
         "fecha_ejecucion", "registros.*", "tiempos.*", "KPIs.*"

@@ -147,7 +147,7 @@ inliers AS (
     FROM distance_inliers JOIN fare_fence ON fare_amount BETWEEN lower_fence AND upper_fence
 ),
 trusted AS (SELECT * FROM inliers WHERE trip_distance < 100 AND fare_amount < 500),
-judged AS (
+tagged AS (
     SELECT
         *,
         CASE

@@ -22,19 +22,6 @@ def read_catalog_trips(spark: SparkSession, table: str) -> DataFrame:
     return conform_trips(spark.read.table(table))
 
 
-def jdbc_year_options(url: str, table: str, year: int, connections: int) -> dict[str, str]:
-    """Reader options that split a pickup year into equal periods, one per connection."""
-    return {
-        "url": url,
-        "dbtable": table,
-        "partitionColumn": "pickup_datetime",
-        "lowerBound": f"{year:04d}-01-01 00:00:00",
-        "upperBound": f"{year + 1:04d}-01-01 00:00:00",
-        "numPartitions": str(connections),
-        "fetchsize": "10000",
-    }
-
-
 def read_jdbc_trips(
     spark: SparkSession,
     url: str,
@@ -43,11 +30,20 @@ def read_jdbc_trips(
     connections: int = 12,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """One pickup year of a database table, read in parallel and filtered by the database.
+    """One pickup year of a database table, filtered there and read one period per connection.
 
     ``options`` go to Spark's JDBC reader, for credentials and the like. The reader interprets
     zoneless database times in the JVM's time zone, so that must equal the session time zone.
     """
-    settings = {**jdbc_year_options(url, table, year, connections), **(options or {})}
+    settings = {
+        "url": url,
+        "dbtable": table,
+        "partitionColumn": "pickup_datetime",
+        "lowerBound": f"{year:04d}-01-01 00:00:00",
+        "upperBound": f"{year + 1:04d}-01-01 00:00:00",
+        "numPartitions": str(connections),
+        "fetchsize": "10000",
+        **(options or {}),
+    }
     stored = spark.read.format("jdbc").options(**settings).load()
     return conform_trips(stored.where(trip.picked_up_in_year(year)))

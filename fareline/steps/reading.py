@@ -27,7 +27,9 @@ def rename_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_warehouse_names(scan_parquet(spark, data_dir))
 
 
-def filter_pickup_year(spark: SparkSession, data_dir: str, *, year: int = DEFAULT_YEAR) -> DataFrame:
+def filter_pickup_year(
+    spark: SparkSession, data_dir: str, *, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """The raw trips: all rows picked up in the year."""
     return read_raw(spark, data_dir, year)
 

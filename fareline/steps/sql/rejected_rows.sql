@@ -1 +1 @@
-SELECT source_row.*, failed_rule FROM judged WHERE failed_rule IN ('time_order', 'not_positive')
+SELECT source_row.*, failed_rule FROM tagged WHERE failed_rule IN ('time_order', 'not_positive')

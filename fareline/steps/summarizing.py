@@ -85,7 +85,9 @@ def overall_kpis(spark: SparkSession, data_dir: str, *, year: int = DEFAULT_YEAR
     return kpis.city_means(zone_kpis(spark, data_dir, year=year))
 
 
-def rank_profitability(spark: SparkSession, data_dir: str, *, year: int = DEFAULT_YEAR) -> DataFrame:
+def rank_profitability(
+    spark: SparkSession, data_dir: str, *, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Each zone's rank by mean fare per mile."""
     ranked = kpis.with_zone_ranks(zone_kpis(spark, data_dir, year=year))
     return ranked.select(*ZONE_KEY, "ingreso_promedio_milla", "ranking_rentabilidad")

@@ -94,6 +94,7 @@ def stream_quality_alerts(
     holds days, so a trip is counted once and not once for each of its seven weeks.
     """
     records, rejected = F.sum("records"), F.sum("rejected")
+    is_alarming = (records >= min_records) & (100 * rejected > max_rejected_pct * records)
 
     def weeks(days: DataFrame) -> DataFrame:
         week = F.window("day", "7 days", "1 day")
@@ -101,13 +102,16 @@ def stream_quality_alerts(
             records.alias("records"),
             rejected.alias("rejected"),
             percent(rejected, records).alias("rejected_pct"),
-            ((records >= min_records) & (100 * rejected > max_rejected_pct * records)).alias("alert"),
+            is_alarming.alias("alert"),
         )
 
     state = (
         trip_stream(spark, data_dir, pace)
         .groupBy(clock.day_start(F.col("loaded_at")).alias("day"), "vendor_id")
-        .agg(F.count("*").alias("records"), F.count_if(trip.fails(trip.is_valid())).alias("rejected"))
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(trip.fails(trip.is_valid())).alias("rejected"),
+        )
     )
     views = {"vendor_weeks": weeks, "vendor_alerts": lambda days: weeks(days).where("alert")}
     return _publish(state, views, OutputFolder(spark, output_dir), pace)

@@ -65,10 +65,11 @@ def _field(name: str) -> Column:
 def stream_feed_ingest(
     spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each live message once: as a trip if it is accepted, else in quarantine with its text."""
+    """Store each live message once: as a trip if accepted, else in quarantine with its text."""
     output = OutputFolder(spark, output_dir)
     messages = parse_messages(read_stream(spark, data_dir, "trip_feed", TRIP_FEED, pace))
-    trips = Ledger(output, "feed_trips", messages.drop("payload").schema, "message_id", "received_at")
+    trip_schema = messages.drop("payload").schema
+    trips = Ledger(output, "feed_trips", trip_schema, "message_id", "received_at")
     quarantine = Ledger(output, "feed_quarantine", messages.schema, "message_id", "received_at")
 
     def store(batch: DataFrame, batch_id: int) -> None:

@@ -34,7 +34,7 @@ def read_stream(
 ) -> DataFrame:
     """An input table as a stream of its files."""
     table = table_location(spark, data_dir, name)
-    # The file source wants a folder or a pattern, so a table that is one file is given as a pattern.
+    # The file source wants a folder or a pattern, so a single file is given as a pattern.
     path = table.path if table.exists() else f"{table.path[:-1]}[{table.path[-1]}]"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
     return reader.parquet(path)

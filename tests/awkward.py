@@ -140,7 +140,7 @@ def _messages(chance: random.Random) -> list[dict]:
     whole = json.dumps(good)
     payloads = [json.dumps(good | {key: value}) for key in [*good, "device"] for value in strange]
     payloads += [whole[:length] for length in range(0, len(whole), 11)]
-    payloads += [None, "null", "7", "[]", "{}", f"[{whole}]", f" {whole}\n", whole.replace('"', "'")]
+    payloads += [None, "null", "7", "[]", "{}", f"[{whole}]", f" {whole}\n", str(good)]
     payloads += [whole + tail for tail in ("x", "]", "}", whole, f",{whole}", ',{"seal":1}]')]
     messages = [
         {

@@ -77,7 +77,7 @@ def published(file_month: str, trip: dict) -> dict:
 
 def change(change_id: int, changed_at: str | datetime, change_type: str | None, trip: dict) -> dict:
     """A row of the corrections log that carries the values of a trip."""
-    return {**trip, "change_id": change_id, "changed_at": at(changed_at), "change_type": change_type}
+    return trip | {"change_id": change_id, "changed_at": at(changed_at), "change_type": change_type}
 
 
 def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
@@ -92,7 +92,9 @@ def add_file(data_dir: str | Path, name: str, rows: Sequence[dict]) -> None:
     """Deliver one more file to a table."""
     table = Path(data_dir) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{uuid.uuid4().hex}.parquet")
+    # Readers skip hidden names, so a running stream never sees the file half written.
+    pq.write_table(arrow_table(name, rows), table / ".incoming")
+    (table / ".incoming").rename(table / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, **rows: Sequence[dict]) -> str:

@@ -14,14 +14,16 @@ def test_options_reach_the_job(spark, tmp_path, output_dir):
     trips = [ride(n, "2021-05-05", fare=10 + n, passenger_count=None) for n in range(3)]
     result = str(tmp_path / "result")
     options = ["--year", "2021", "--max-fare", "12", "--default-passengers", "4", "--save", result]
-    cli.main(["trusted_trips", write_tables(tmp_path, trips=trips), "--output-dir", output_dir, *options])
+    data_dir = write_tables(tmp_path, trips=trips)
+    cli.main(["trusted_trips", data_dir, "--output-dir", output_dir, *options])
     for path in (result, f"{output_dir}/trusted"):
         assert_rows(spark.read.parquet(path).select("trip_id", "passenger_count"), [(0, 4), (1, 4)])
 
 
 def test_lists_and_dates_are_parsed():
     parse = cli.build_parser().parse_args
-    assert parse(["iqr_multiplier_sweep", "in", "--multipliers", "1", "2.5"]).multipliers == [1, 2.5]
+    sweep = parse(["iqr_multiplier_sweep", "in", "--multipliers", "1", "2.5"])
+    assert sweep.multipliers == [1, 2.5]
     assert parse(["zone_demand_forecast", "in", "--start", "2022-06-01"]).start == date(2022, 6, 1)
 
 

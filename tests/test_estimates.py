@@ -39,7 +39,8 @@ def test_approximate_fences(spark, data_dir):
 def test_approximate_zone_percentiles(spark, data_dir):
     trips = query(
         data_dir,
-        """SELECT coalesce(pickup_location_id, -99) AS id, fare_amount / trip_distance AS fare_per_mile,
+        """SELECT coalesce(pickup_location_id, -99) AS id,
+           fare_amount / trip_distance AS fare_per_mile,
            trip_distance / hours AS speed_mph FROM valid WHERE minutes > 1""",
     )
     found = efficiency.approx_zone_percentiles(spark, data_dir).fillna(-99).collect()
@@ -80,7 +81,8 @@ def test_the_sample_covers_every_stratum_evenly_in_time(spark, data_dir):
     )
     sample = extracts.stratified_trip_sample(spark, data_dir).fillna(-99).toPandas()
     assert sample.trip_id.is_unique and sample.trip_id.isin(trips.trip_id).all()
-    assert Counter(sample.pickup_location_id) == {k: min(n, 50) for k, n in Counter(trips.id).items()}
+    quotas = {stratum: min(size, 50) for stratum, size in Counter(trips.id).items()}
+    assert Counter(sample.pickup_location_id) == quotas
     assert sample.weight.sum() == pytest.approx(len(trips))
     allowed = max(0.05, 2.5 * np.linalg.norm(sample.weight) / len(trips))
     for instant in trips.pickup_datetime.quantile(np.linspace(0, 1, 50)):
@@ -97,7 +99,9 @@ def test_the_sample_depends_on_the_seed_but_not_on_row_order(spark, awkward_city
 
 def test_rank_stability_matches_a_trip_by_trip_bootstrap(spark, tmp_path):
     chance = random.Random(1)
-    fares = {n: [chance.randrange(8, 13) for _ in range(chance.choice([2, 5, 40]))] for n in range(15)}
+    fares = {
+        n: [chance.randrange(8, 13) for _ in range(chance.choice([2, 5, 40]))] for n in range(15)
+    }
     fares |= {15: [13], 16: [13] * 3}
     trips = [ride(100 * n + fare, fare=fare, location=n) for n in fares for fare in fares[n]]
     data_dir = write_tables(
@@ -111,7 +115,8 @@ def test_rank_stability_matches_a_trip_by_trip_bootstrap(spark, tmp_path):
         weights = generator.poisson(1, (20_000, len(values)))
         means.append(weights @ values / np.maximum(weights.sum(axis=1), 1))
     means = np.array(means)
-    found = {int(row.zone): row for row in efficiency.zone_rank_stability(spark, data_dir).collect()}
+    stability = efficiency.zone_rank_stability(spark, data_dir)
+    found = {int(row.zone): row for row in stability.collect()}
     assert found.keys() == fares.keys()
     for n, values in fares.items():
         share = ((means[n] > 0) & ((means > means[n]).sum(axis=0) < 10)).mean()

@@ -21,7 +21,8 @@ def evaluate(spark, expression, cases, data_type="string"):
 
 def test_time_bands_change_on_the_hour(spark):
     cases = {None: "Madrugada", 0: "Madrugada", 5: "Madrugada"}
-    cases |= {6: "Mañana (Pico)", 9: "Mañana (Pico)", 10: "Mediodía (Valle)", 15: "Mediodía (Valle)"}
+    cases |= {6: "Mañana (Pico)", 9: "Mañana (Pico)"}
+    cases |= {10: "Mediodía (Valle)", 15: "Mediodía (Valle)"}
     cases |= {16: "Tarde (Pico)", 19: "Tarde (Pico)", 20: "Noche (Valle)", 23: "Noche (Valle)"}
     evaluate(spark, clock.time_band, cases, "int")
 
@@ -83,7 +84,8 @@ def test_texts_are_formatted_as_python_would(spark):
 
 def test_hard_caps_are_strict(spark):
     rides = [ride(1, distance=99.99, fare=499.99), ride(2, distance=100), ride(3, fare=500)]
-    assert rows_of(trips_frame(spark, rides).where(trip.is_under_caps()).select("trip_id")) == [(1,)]
+    kept = trips_frame(spark, rides).where(trip.is_under_caps())
+    assert rows_of(kept.select("trip_id")) == [(1,)]
 
 
 def test_a_negative_multiplier_is_refused():

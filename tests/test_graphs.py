@@ -114,7 +114,8 @@ def test_near_duplicates_match_all_pairs(spark, tmp_path, either_size):
     chance = random.Random(5)
 
     def drift():
-        return timedelta(seconds=chance.randrange(0, 600, 20), microseconds=chance.choice([0, 0, 1]))
+        seconds = chance.randrange(0, 600, 20)
+        return timedelta(seconds=seconds, microseconds=chance.choice([0, 0, 1]))
 
     start = at("2022-05-31 23:55")
     trips = [

@@ -1,7 +1,7 @@
 """The models against exact solutions, planted patterns and held-out trips."""
 
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import combinations
 
 import numpy as np
@@ -92,13 +92,14 @@ def test_reject_risk_ranks_later_records(spark, city):
     )
     assert_rows(scored[["trip_id", "rejected"]].values.tolist(), labels.values.tolist())
     bad, good = scored.rejected.sum(), (~scored.rejected).sum()
-    area_under_curve = (scored.risk.rank()[scored.rejected].sum() - bad * (bad + 1) / 2) / (bad * good)
+    rank_sum = scored.risk.rank()[scored.rejected].sum()
+    area_under_curve = (rank_sum - bad * (bad + 1) / 2) / (bad * good)
     assert area_under_curve >= 0.7
     assert scored.risk.mean() == pytest.approx(scored.rejected.mean(), rel=0.3)
 
 
 def test_reject_risk_is_low_when_no_reject_was_ever_seen(spark, tmp_path):
-    later = [ride(100, "2022-11-01", fare=0, vendor_id=None), ride(101, "2022-11-01", vendor_id=None)]
+    later = [ride(100 + fare, "2022-11-01", fare=fare, vendor_id=None) for fare in (0, 10)]
     data_dir = write_tables(tmp_path, trips=[ride(n) for n in range(50)] + later + later)
     (_, first_rejected, first), (_, second_rejected, second) = sorted(
         rows_of(modelling.reject_risk_model(spark, data_dir))
@@ -136,7 +137,7 @@ def test_the_forecast_continues_a_weekly_habit_and_ignores_the_future(spark, tmp
     trips = [ride(n, monday) for n, monday in enumerate(mondays)]
     trips += [ride(99, "2022-12-06 08:00"), ride(98, location=None), ride(97, location=404)] * 5
     found = modelling.zone_demand_forecast(spark, write_tables(tmp_path, trips=trips))
-    expected = [(1, at(f"2022-12-{day:02}").date(), "Mañana (Pico)", 0, 1.0) for day in (5, 12, 19, 26)]
+    expected = [(1, date(2022, 12, day), "Mañana (Pico)", 0, 1.0) for day in (5, 12, 19, 26)]
     assert_rows(found.where("forecast_trips > 0"), expected)
 
 
@@ -159,7 +160,10 @@ def test_clusters_are_a_good_fixed_point(spark, city):
 
 def test_equal_profiles_share_a_cluster(spark, tmp_path):
     hours = {1: 8, 2: 8, 3: 22, None: 5}
-    trips = [ride(n, f"2022-01-01 {hour:02}:00", location=place) for n, (place, hour) in enumerate(hours.items())]
+    trips = [
+        ride(n, f"2022-01-01 {hour:02}:00", location=location)
+        for n, (location, hour) in enumerate(hours.items())
+    ]
     found = modelling.zone_demand_clusters(spark, write_tables(tmp_path, trips=trips * 20))
     assert_rows(found, [(1, 20, 1, 0.0), (2, 20, 1, 0.0), (3, 20, 3, 0.0)])
 
@@ -171,7 +175,9 @@ def test_anomalies_inside_the_fences_are_found(spark, tmp_path):
         miles = miles or route * chance.uniform(0.9, 1.1)
         minutes = minutes or 5 * miles * chance.uniform(0.8, 1.2)
         fare = fare or 3 + 2 * miles + 0.3 * minutes
-        return ride(trip_id, seconds=60 * minutes, distance=miles, fare=fare, dropoff_location_id=route)
+        return ride(
+            trip_id, seconds=60 * minutes, distance=miles, fare=fare, dropoff_location_id=route
+        )
 
     trips = [usual(n, route=chance.choice([1, 3, 6])) for n in range(600)]
     trips += [usual(600, route=3) | {"dropoff_location_id": None}, ride(601, fare=None)]

@@ -52,7 +52,7 @@ def test_fill_from_next_reaches_across_empty_stretches(spark, either_size):
 
 def test_a_hot_group_is_spread_over_tasks(spark, as_if_large, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    one_group = spark.range(20_000).select((1e9 + F.col("id") * 1e-6).alias("at"), F.lit(1).alias("n"))
+    one_group = spark.range(20_000).select(1e9 + F.col("id") * 1e-6, F.lit(1)).toDF("at", "n")
     totals = ordered.running_totals(one_group, [], "at", ["n"])
     per_task = totals.groupBy(F.spark_partition_id()).agg(F.count("n_so_far")).collect()
     assert max(rows for _, rows in per_task) < 20_000 / 3

@@ -6,14 +6,15 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from fareline.functions import trip
 from fareline.sources import scratch
 from fareline.sources.files import Folder, Journal
-from fareline.sources.schemas import TRIP_VALUES, SchemaError, conform_trips
+from fareline.sources.schemas import TRIP_VALUES, TRIPS, SchemaError, conform_trips
 from fareline.sources.snapshots import SnapshotTable
-from fareline.sources.warehouse import jdbc_year_options
+from fareline.sources.warehouse import read_jdbc_trips
 from fareline.sources.zone_csv import read_zone_csv
 from tests.compare import assert_rows, rows_of
 from tests.tables import at, ride, trips_frame
@@ -50,10 +51,23 @@ def test_zone_csv_keeps_names_and_drops_placeholders(spark, tmp_path):
     assert_rows(read_zone_csv(spark, str(path)), expected)
 
 
-def test_a_database_year_is_split_by_pickup_time():
-    options = jdbc_year_options("jdbc:example", "trips", 2022, connections=24)
-    assert (options["partitionColumn"], options["numPartitions"]) == ("pickup_datetime", "24")
-    assert (at(options["lowerBound"]), at(options["upperBound"])) == (at("2022-01-01"), at("2023-01-01"))
+def test_a_database_year_is_split_by_pickup_time(spark, monkeypatch):
+    trips = trips_frame(spark, [ride(1), ride(2, "2023-01-01")])
+    sent = {}
+    monkeypatch.setattr(DataFrameReader, "options", lambda self, **new: sent.update(new) or self)
+    monkeypatch.setattr(DataFrameReader, "load", lambda _: trips.toDF(*map(str.upper, TRIPS.names)))
+
+    found = read_jdbc_trips(spark, "jdbc:example", "trips", 2022, 24, {"fetchsize": "5"})
+    assert found.columns == TRIPS.names and rows_of(found.select("trip_id")) == [(1,)]
+    assert sent == {
+        "url": "jdbc:example",
+        "dbtable": "trips",
+        "partitionColumn": "pickup_datetime",
+        "lowerBound": "2022-01-01 00:00:00",
+        "upperBound": "2023-01-01 00:00:00",
+        "numPartitions": "24",
+        "fetchsize": "5",
+    }
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
@@ -98,7 +112,7 @@ def test_a_journal_survives_its_writer_and_notices_a_rival(spark, output_dir):
 def test_a_failed_update_leaves_the_table_as_it_was(spark, output_dir):
     table = SnapshotTable(Folder(spark, output_dir))
     table.replace(spark.range(3))
-    failing = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stop")))
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('stop'))")
     with pytest.raises(Exception, match="stop"):
         table.replace(failing.toDF("id"))
     assert_rows(SnapshotTable(Folder(spark, output_dir)).read(), [(0,), (1,), (2,)])

@@ -48,8 +48,9 @@ def test_a_layer_has_all_columns_and_is_replaced(spark, tmp_path, output_dir, jo
     assert_rows(stored.select("trip_id"), [(trip_id,)])
 
 
-def test_a_restart_keeps_finished_layers_and_replaces_half_written_ones(spark, tmp_path, output_dir):
-    data_dir, output = write_tables(tmp_path, trips=[ride(1), ride(2, fare=0)]), OutputFolder(spark, output_dir)
+def test_a_restart_keeps_finished_layers_and_replaces_partial_ones(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path, trips=[ride(1), ride(2, fare=0)])
+    output = OutputFolder(spark, output_dir)
     layers.LayerRun(output, data_dir).attempt(stop_after="raw")
     raw_files = files_in(output_dir, "raw")
     spark.range(99).write.parquet(f"{output_dir}/trusted/pickup_year=2022")
@@ -100,7 +101,8 @@ def test_a_backfilled_month_is_replaced_even_by_nothing(spark, tmp_path, output_
     backfill(january, february)
     backfill(february | {"fare_amount": 0.0})
     stored = snapshot(spark, output_dir, "trusted_monthly_trips")
-    assert_rows(stored.select("file_month", "pickup_location_id", "passenger_count"), [("2022-01", 1, 1)])
+    found = stored.select("file_month", "pickup_location_id", "passenger_count")
+    assert_rows(found, [("2022-01", 1, 1)])
 
 
 def test_an_incremental_load_goes_on_where_it_stopped(spark, tmp_path, output_dir):

@@ -1,6 +1,8 @@
 """Streams give the batch answer however their input is cut, and after a stop at the worst time."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fareline.sources.outputs import OutputFolder
 from fareline.sources.snapshots import SnapshotTable
 from fareline.streaming import activity, amendments, dashboards, feed, trusted
+from fareline.streaming.runner import Pace
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import add_file, at, published, ride, write_tables
@@ -65,6 +68,30 @@ def test_shuffled_batches_with_a_replay(spark, tmp_path, output_dir, monkeypatch
     assert_matches_sql(job(spark, data_dir, output_dir=output_dir), job, data_dir)
 
 
+def test_a_polling_stream_takes_files_as_they_come(spark, tmp_path, output_dir):
+    job, data_dir = activity.stream_zone_hourly, write_tables(tmp_path, trips=[ride(1)])
+    commits = Path(output_dir, "checkpoints/zone_hourly/commits")
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while not (commits / str(number)).exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(files_per_batch=1, poll_seconds=1)
+        running = pool.submit(job, spark, data_dir, pace=pace, output_dir=output_dir)
+        try:
+            wait_for_batch(0)
+            add_file(data_dir, "trips", [ride(1), ride(2)])
+            add_file(data_dir, "trips", [ride(2), ride(3)])
+            wait_for_batch(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_sql(running.result(), job, data_dir)
+
+
 def test_fences_stay_frozen_across_a_restart(spark, tmp_path, output_dir):
     def month(label):
         return [published(label, ride(1)), published(label, ride(2, distance=50))]
