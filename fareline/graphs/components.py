@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareline.operators.joins import look_up
 from fareline.sources.scratch import materialize
 
 
@@ -24,15 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's higher neighbours to its lowest one."""
-    # The centre of a large component is a hot key, and Spark splits a hot join partition only if
-    # neither side comes straight out of an aggregate.
-    lowest = materialize(_lowest_neighbours(edges))
-    return edges.join(lowest, F.col("low") == F.col("node"), "left").select(
+    """Hand each node's higher neighbours to its lowest one. A large component's centre is hot."""
+    lowest = materialize(_lowest_neighbours(edges).toDF("low", "lowest"))
+    return look_up(edges, lowest, ["low"], "left").select(
         "high", F.coalesce("lowest", "low").alias("low")
     )
 
@@ -41,7 +40,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        edges.join(_lowest_neighbours(edges), F.col("high") == F.col("node"))
+        edges.join(_lowest_neighbours(edges), "high")
         .select(moved.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )

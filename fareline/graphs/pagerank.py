@@ -12,7 +12,7 @@ _STEPS_PER_CHECK = 10
 _HUB_STAY = 0.25
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each ``node`` with its ``score``, the long-run share of a random walk spent there.
 
     With probability ``damping`` the walk follows an outgoing edge, chosen by ``weight``. Otherwise,

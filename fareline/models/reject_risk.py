@@ -22,6 +22,13 @@ def with_features(trips: DataFrame) -> DataFrame:
     return trips.withColumn("band", clock.time_band(F.hour("pickup_datetime")))
 
 
+def _as_categories(rows: DataFrame) -> DataFrame:
+    """A missing value says something about a record too, but the hasher would skip it."""
+    return rows.withColumns(
+        {name: F.coalesce(F.col(name).cast("string"), F.lit("missing")) for name in CIRCUMSTANCES}
+    )
+
+
 def fit(featured: DataFrame) -> PipelineModel:
     """Fit a logistic model of the boolean column ``rejected``.
 
@@ -31,9 +38,8 @@ def fit(featured: DataFrame) -> PipelineModel:
     notional = featured.sparkSession.range(2, numPartitions=1).select(
         (F.col("id") == 1).alias("rejected"), F.lit(1).alias("trips")
     )
-    cells = materialize(value_counts(featured, *CIRCUMSTANCES, "rejected")).unionByName(
-        notional, allowMissingColumns=True
-    )
+    observed = materialize(value_counts(featured, *CIRCUMSTANCES, "rejected"))
+    cells = _as_categories(observed).unionByName(notional, allowMissingColumns=True)
     records = cells.agg(F.sum("trips")).first()[0]
     stages = [
         FeatureHasher(
@@ -50,6 +56,7 @@ def fit(featured: DataFrame) -> PipelineModel:
 
 
 def predict(model: PipelineModel, featured: DataFrame) -> DataFrame:
-    """Add ``risk``, the probability that the record fails validation."""
+    """Replace a record's circumstances by its ``risk``, the probability that it is rejected."""
+    others = [name for name in featured.columns if name not in CIRCUMSTANCES]
     risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(featured).select(*featured.columns, risk.alias("risk"))
+    return model.transform(_as_categories(featured)).select(*others, risk.alias("risk"))

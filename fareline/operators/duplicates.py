@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.trip import ROUTE
+from fareline.operators.joins import look_up
 from fareline.operators.ordered import running_totals
 from fareline.sources.scratch import materialize
 
@@ -52,7 +53,7 @@ def pair_refunds(trips: DataFrame) -> DataFrame:
     )
     # Few charges are ever refunded. A colliding digest only lets a spare one through.
     refunded = materialize(payments.where(is_refund).select("digest").distinct())
-    candidates = payments.join(refunded, "digest", "left_semi").drop("digest").distinct()
+    candidates = look_up(payments, refunded, ["digest"], "left_semi").drop("digest").distinct()
     numbered = running_totals(
         candidates.withColumn("turn", F.lit(1)), [*same_payment, "is_refund"], "trip_id", ["turn"]
     )

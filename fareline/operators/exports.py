@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions import casts
+from fareline.operators.joins import look_up
 
 TIME_COLUMNS = ("pickup_datetime", "dropoff_datetime")
 KEY_COLUMN = "pickup_location_id"
@@ -63,8 +64,8 @@ def export_verdicts(records: DataFrame) -> DataFrame:
 
 def accepted_records(records: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The typed records of the exports that stored ``export_verdicts`` accept."""
-    accepted = verdicts.where("accepted").select("export_id")
-    return typed_strictly(records.join(accepted, "export_id", "left_semi")).select(records.columns)
+    accepted = look_up(records, verdicts.where("accepted"), ["export_id"], "left_semi")
+    return typed_strictly(accepted).select(records.columns)
 
 
 def malformed_values(records: DataFrame) -> DataFrame:

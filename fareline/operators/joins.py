@@ -1,21 +1,24 @@
-"""Join helpers."""
+"""Joins that hold up when a side is large or a key is hot."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.session import broadcast_bytes
+from fareline.session import broadcast_bytes, rows_per_task, shuffle_partitions
+
+# How many probes a key with a whole task's worth of rows can expect.
+_PROBES_PER_TASK = 100
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a frame that is read from files for broadcast, if those files are small enough.
+    """Mark a dimension that is read from files for broadcast, if those files are small enough.
 
-    A larger frame comes back unmarked. The join then shuffles both sides, and adaptive execution
+    A larger one comes back unmarked. The join then shuffles both sides, and adaptive execution
     splits any partition that a hot key makes too large.
     """
-    size = int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(stored) if size <= broadcast_bytes(stored.sparkSession) else stored
+    is_small = _stored_bytes(stored) <= broadcast_bytes(stored.sparkSession)
+    return F.broadcast(stored) if is_small else stored
 
 
 def join_null_safe(
@@ -25,3 +28,50 @@ def join_null_safe(
     renamed = {key: f"_other_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def look_up(
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+) -> DataFrame:
+    """An inner, left or semi join to a stored table with one row per key, which may be of any size.
+
+    Spark broadcasts a small table by itself. With a large one, the rows of a hot key would all be
+    shuffled to one task. So they stay where they are and only their own entries are broadcast, of
+    which there are at most two per shuffle partition. ``rows`` should be cheap to read again.
+    """
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        if null_safe:
+            return join_null_safe(left, right, keys, how)
+        return left.join(right, list(keys), how)
+
+    if _stored_bytes(stored) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return join(rows, stored)
+    digest = F.xxhash64(*keys)
+    hot_digests = _hot_values(rows, digest)
+    if not hot_digests:
+        return join(rows, stored)
+    is_hot = digest.isin(hot_digests)
+    hot_rows = join(rows.where(is_hot), F.broadcast(stored.where(is_hot)))
+    return join(rows.where(~is_hot), stored).union(hot_rows)
+
+
+def _stored_bytes(stored: DataFrame) -> int:
+    return int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _hot_values(rows: DataFrame, value: Column) -> list[int]:
+    """The values that fill half a shuffle partition or more.
+
+    They are found from random probes, which decide how a row is joined but never with what.
+    """
+    most = 2 * shuffle_partitions(rows.sparkSession)
+    share = min(1.0, _PROBES_PER_TASK / rows_per_task(rows.sparkSession))
+    probes = rows.select(value.alias("value")).sample(share, seed=0)
+    counts = dict(probes.rollup("value").count().orderBy(F.desc("count")).take(most + 1))
+    enough = max(counts.pop(None, 0) / most, _PROBES_PER_TASK / 10)
+    return [found for found, count in counts.items() if count >= enough]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fareline.functions.clock import epoch_micros
 from fareline.functions.trip import ROUTE
 from fareline.graphs.components import connected_components
+from fareline.operators.joins import look_up
 from fareline.sources.scratch import materialize
 
 _SIGNATURE = ("vendor_id", *ROUTE, "trip_distance", "fare_amount")
@@ -40,9 +41,8 @@ def drift_groups(trips: DataFrame, tolerance_seconds: int) -> DataFrame:
         .agg(F.sum("trips").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    return points.join(cells.join(sizes, "group_id"), list(_CELL)).select(
-        "trip_id", "group_id", "group_size"
-    )
+    grouped_cells = materialize(look_up(cells, sizes, ["group_id"]))
+    return look_up(points, grouped_cells, _CELL).select("trip_id", "group_id", "group_size")
 
 
 def _on_grid(trips: DataFrame, width: int) -> DataFrame:
@@ -69,8 +69,9 @@ def _with_company(points: DataFrame, width: int) -> DataFrame:
         .agg((F.min("trip_id") < F.max("trip_id")).alias("is_shared"))
         .where("is_shared")
         .select("digest", F.explode(F.array(cell, cell + width)).alias("pickup_cell"))
+        .distinct()
     )
-    return points.join(shared, shared.columns, "left_semi").drop("digest").distinct()
+    return look_up(points, shared, shared.columns, "left_semi").drop("digest").distinct()
 
 
 def _linked_cells(points: DataFrame, width: int) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import TimestampNTZType
 from pyspark.sql.window import WindowSpec
 
 from fareline.functions.clock import epoch_micros
-from fareline.session import rows_per_task
+from fareline.session import rows_per_task, shuffle_partitions
 from fareline.sources.scratch import materialize
 
 _SLICE, _CARRIED = "_slice", "_carried"
@@ -91,8 +91,8 @@ def _slice(rows: DataFrame, position: str) -> tuple[DataFrame, bool]:
     if size <= rows_per_task(spark):
         return rows, False
 
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = _SLICES_PER_TASK * min(math.ceil(size / rows_per_task(spark)), partitions)
+    tasks = min(math.ceil(size / rows_per_task(spark)), shuffle_partitions(spark))
+    slices = _SLICES_PER_TASK * tasks
     is_time = isinstance(rows.schema[position].dataType, TimestampNTZType)
     number = epoch_micros(F.col(position)) if is_time else F.col(position)
     rows = rows.withColumn("_position", number.cast("double"))

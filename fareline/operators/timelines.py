@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from fareline.functions import clock
 from fareline.functions.figures import total
 from fareline.operators.duplicates import once_per_id
+from fareline.operators.joins import look_up
 from fareline.operators.ordered import fill_from_next, running_totals
+from fareline.sources.scratch import materialize
 
 _MICROS_PER_MINUTE = 60_000_000
 
@@ -44,17 +46,14 @@ def next_pickups(trips: DataFrame) -> DataFrame:
         )
     )
     wait = clock.seconds_between(F.col("moment"), F.col("next_pickup"))
-    answers = (
+    answers = materialize(
         fill_from_next(timeline, ["location_id"], "moment", ["next_trip_id", "next_pickup"])
         .where("has_dropoff")
         .select("location_id", "moment", "next_trip_id", wait)
         .toDF(*dropoff, "next_trip_id", "wait_seconds")
     )
-    return (
-        once_per_id(trips, *dropoff)
-        .join(answers, dropoff, "left")
-        .select("trip_id", "dropoff_location_id", "next_trip_id", "wait_seconds")
-    )
+    answered = look_up(trips, answers, dropoff, "left")
+    return once_per_id(answered, *answers.columns).drop("dropoff_datetime")
 
 
 def trailing_activity(trips: DataFrame, minutes: int) -> DataFrame:
@@ -66,11 +65,12 @@ def trailing_activity(trips: DataFrame, minutes: int) -> DataFrame:
     sums they keep their precision after one absurd fare.
     """
     instant = ["pickup_location_id", "pickup_datetime"]
-    located = once_per_id(trips.dropna(subset=instant), *instant, "fare_amount")
+    located = trips.dropna(subset=instant)
     length = minutes * _MICROS_PER_MINUTE
     micros, is_earlier = F.col("micros"), F.col("is_earlier")
     periods = (
-        located.groupBy(*instant)
+        once_per_id(located, *instant, "fare_amount")
+        .groupBy(*instant)
         .agg(F.count("*").alias("trips"), F.sum("fare_amount").alias("revenue"))
         .withColumn("micros", clock.epoch_micros(F.col("pickup_datetime")))
         .withColumn("offset", F.pmod(micros, F.lit(length)))
@@ -86,10 +86,9 @@ def trailing_activity(trips: DataFrame, minutes: int) -> DataFrame:
         in_tail = F.sum(F.when(is_earlier, F.col(name))).over(tail)
         return (F.coalesce(in_head, F.lit(0)) + F.coalesce(in_tail, F.lit(0))).alias(name)
 
-    answers = periods.select(*instant, is_earlier, over_span("trips"), over_span("revenue"))
-    return located.join(answers.where(~is_earlier), instant).select(
-        "trip_id", "pickup_location_id", "trips", "revenue"
-    )
+    spans = periods.select(*instant, is_earlier, over_span("trips"), over_span("revenue"))
+    answers = materialize(spans.where(~is_earlier).drop("is_earlier"))
+    return once_per_id(look_up(located, answers, instant), *answers.columns).drop("pickup_datetime")
 
 
 def daily_occupancy(trips: DataFrame, year: int) -> DataFrame:

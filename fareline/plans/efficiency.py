@@ -7,7 +7,7 @@ from fareline.functions import clock, trip
 from fareline.functions.figures import percent, total
 from fareline.operators import kpis
 from fareline.operators.enrich import ZONE_KEY, in_named_zones, with_pickup_zone, with_ratios
-from fareline.operators.joins import join_null_safe
+from fareline.operators.joins import look_up
 from fareline.operators.quantiles import merge_counts, sketched_quantiles, value_counts
 from fareline.operators.ranks import average_rank, comparable, rank_values, top_places
 from fareline.operators.sampling import resampled_means
@@ -123,7 +123,7 @@ def trip_efficiency_ranks(
     in_zone = rank_values(counts, ["pickup_location_id"], "fare_per_mile", "zone_rank")
     in_city = rank_values(merge_counts(counts, "fare_per_mile"), [], "fare_per_mile", "city_rank")
     ranks = materialize(in_zone.join(in_city, "fare_per_mile"))
-    return join_null_safe(trips, ranks, keys).select(
+    return look_up(trips, ranks, keys, null_safe=True).select(
         "trip_id", *keys, "fare_per_min", "speed_mph", "city_rank", "zone_rank"
     )
 

@@ -87,8 +87,7 @@ def reject_risk_model(
         once_per_id(raw.where(period), *reject_risk.CIRCUMSTANCES, rejected)
         for period in (~is_later, is_later)
     )
-    scored = reject_risk.predict(reject_risk.fit(earlier), later)
-    return scored.select("trip_id", "rejected", "risk")
+    return reject_risk.predict(reject_risk.fit(earlier), later)
 
 
 def zone_demand_forecast(

@@ -35,6 +35,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "100000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The stored size above which a lookup table is shuffled instead of broadcast."""
+    """The stored size above which a dimension table is shuffled instead of broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(16 * 1024 * 1024)))

@@ -23,11 +23,12 @@ from fareline.functions import casts
 LONG, DOUBLE, TEXT, TIME = LongType(), DoubleType(), StringType(), TimestampNTZType()
 
 
-def _schema(**columns: DataType) -> StructType:
+def schema_of(**columns: DataType) -> StructType:
+    """A schema of nullable columns, in the order given."""
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
-TRIPS = _schema(
+TRIPS = schema_of(
     trip_id=LONG,
     vendor_id=LONG,
     pickup_datetime=TIME,
@@ -47,7 +48,7 @@ TRIPS = _schema(
     remarks=TEXT,
     loaded_at=TIME,
 )
-MONTHLY_TRIPS = _schema(
+MONTHLY_TRIPS = schema_of(
     file_month=TEXT,
     vendorid=LONG,
     tpep_pickup_datetime=TIME,
@@ -64,7 +65,7 @@ MONTHLY_TRIPS = _schema(
     congestion_surcharge=DOUBLE,
     total_amount=DOUBLE,
 )
-TRIP_CORRECTIONS = _schema(
+TRIP_CORRECTIONS = schema_of(
     change_id=LONG,
     trip_id=LONG,
     changed_at=TIME,
@@ -77,7 +78,7 @@ TRIP_CORRECTIONS = _schema(
     pickup_location_id=LONG,
     reason=TEXT,
 )
-TEXT_TRIPS = _schema(
+TEXT_TRIPS = schema_of(
     record_id=LONG,
     export_id=LONG,
     pickup_datetime=TEXT,
@@ -87,12 +88,12 @@ TEXT_TRIPS = _schema(
     fare_amount=TEXT,
     pickup_location_id=TEXT,
 )
-TRIP_FEED = _schema(message_id=LONG, received_at=TIME, payload=TEXT)
-ZONE_LOOKUP = _schema(locationid=LONG, borough=TEXT, zone=TEXT, service_zone=TEXT)
-ZONE_REVISIONS = _schema(
+TRIP_FEED = schema_of(message_id=LONG, received_at=TIME, payload=TEXT)
+ZONE_LOOKUP = schema_of(locationid=LONG, borough=TEXT, zone=TEXT, service_zone=TEXT)
+ZONE_REVISIONS = schema_of(
     revision_id=LONG, effective_at=TIME, locationid=LONG, borough=TEXT, zone=TEXT, service_zone=TEXT
 )
-ZONE_FILE_LINES = _schema(line_no=LONG, line_text=TEXT)
+ZONE_FILE_LINES = schema_of(line_no=LONG, line_text=TEXT)
 
 # What cleaning and the reports need of a trip. Any other columns are carried along.
 TRIP_VALUES = (

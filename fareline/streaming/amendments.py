@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from fareline.functions import clock
 from fareline.operators.changes import latest_per_trip, winning_changes
+from fareline.operators.joins import look_up
 from fareline.sources.outputs import OutputFolder
+from fareline.sources.schemas import DOUBLE, LONG, schema_of
 from fareline.sources.scratch import cached
 from fareline.sources.snapshots import SnapshotTable
 from fareline.streaming.ledger import Ledger
@@ -16,6 +18,10 @@ from fareline.streaming.runner import CATCH_UP, Pace, correction_stream, for_eac
 _ID_BITS_PER_PART = 22
 _MOST_PARTS = 4096
 
+_AMENDMENT = schema_of(
+    change_id=LONG, trip_id=LONG, old_fare=DOUBLE, new_fare=DOUBLE, hours_after_load=DOUBLE
+)
+
 
 def stream_corrections_upsert(
     spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, output_dir: str | None = None
@@ -70,7 +76,7 @@ def stream_trip_correction_join(
     def amendments(some_trips: DataFrame, some_upserts: DataFrame) -> DataFrame:
         hours = clock.seconds_between(loaded_at, changed_at) / 3600
         return (
-            some_upserts.join(some_trips, "trip_id")
+            look_up(some_upserts, some_trips, ["trip_id"])
             .where(changed_at.between(loaded_at, loaded_at + reach))
             .select("change_id", "trip_id", "old_fare", "new_fare", hours.alias("hours_after_load"))
         )
@@ -88,7 +94,7 @@ def stream_trip_correction_join(
         output.write_partitions(name, found.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
 
     for_each_batch(trips.unionByName(upserts, allowMissingColumns=True), match, output, name, pace)
-    return output.read(name, amendments(trips, upserts).schema)
+    return output.read(name, _AMENDMENT)
 
 
 def _near(ledger: Ledger, rows: DataFrame, earliest: Column, latest: Column) -> DataFrame:

@@ -41,7 +41,7 @@ class Ledger:
             self.in_months(months)
             .where(F.col("batch_id") < batch_id)
             .where(F.col(self.key).between(min(lowest), max(highest)))
-            .join(batch, self.key, "left_semi")
+            .join(batch.select(self.key).distinct(), self.key, "left_semi")
         )
         new_rows = batch.distinct().join(seen, self.key, "left_anti")
         self.output.write_partitions(

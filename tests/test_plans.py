@@ -2,11 +2,14 @@
 
 import re
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators.enrich import with_pickup_zone
+from fareline.operators.joins import look_up
 from fareline.plans import efficiency, extracts, layers, quality
+from fareline.sources.scratch import materialize
 from fareline.sources.tables import read_zones
 from tests.compare import assert_rows
 from tests.tables import ride, write_tables
@@ -53,6 +56,18 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_hot_keys_are_kept_out_of_the_shuffle(spark, as_if_large, configure, how):
+    configure({"spark.sql.adaptive.enabled": False})
+    key = F.when(F.col("id") % 3 == 0, 4).when(F.col("id") % 3 == 1, F.col("id"))
+    rows = spark.range(9_000, numPartitions=8).select(key.alias("key"))
+    even = materialize(spark.range(0, 9_000, 2).select(F.col("id").alias("key"), "id"))
+    joined = look_up(rows, even, ["key"], how)
+    assert_rows(joined, rows.join(even, "key", how).collect())
+    per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in per_task) <= 9_000 / 8
+
+
 def test_a_source_partitioned_by_year_is_pruned(spark, tmp_path, output_dir, capsys):
     data_dir = write_tables(tmp_path, trips=[ride(1, "2021-06-01"), ride(2)])
     for year in (2021, 2022):
