@@ -77,7 +77,8 @@ class Cleaner:
 
         valid = counts.where(F.col("failed_rule").isNull())
         fences = fences_from_counts(valid, distinct_pairs.get(None, 0), rules.iqr_multiplier)
-        log.info("Outlier fences: %s", fences)
+        for fence in fences:
+            log.info("%s fences: %s to %s", fence.column_name, fence.lower_fence, fence.upper_fence)
         return cls(fences, rules)
 
     def is_trusted(self) -> Column:

@@ -106,6 +106,7 @@ def incremental_trip_load(
     data_dir: str,
     *,
     year: int = DEFAULT_YEAR,
+    replayed_batches: int = 1,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load valid trips by month of delivery into a table kept by pickup month; total it per day.
@@ -113,8 +114,8 @@ def incremental_trip_load(
     Each batch has its own folder within every pickup month that it has trips for, so late rows
     never rewrite a month and a replay only replaces the batch's own files. Copies of a trip share
     their load time, hence their batch. A journal lists the loaded batches with their sizes: a
-    restart skips those, unless they have grown since. The newest batch is still open, so it is
-    taken once more at the end.
+    restart skips those, unless they have grown since. At the end, the newest ``replayed_batches``
+    are loaded again whatever the journal says, as when the warehouse delivers them anew.
     """
     output = OutputFolder(spark, output_dir)
     table = year_table("valid_trips", year)
@@ -126,7 +127,7 @@ def incremental_trip_load(
     batches = value_counts(trips, load_month.alias("month"))
     sizes = dict(batches.select(F.col("month").cast("string"), "trips").collect())
     due = [month for month in sorted(sizes) if journal.state.get(month) != sizes[month]]
-    due += sorted(sizes)[-1:]
+    due += sorted(sizes)[max(len(sizes) - replayed_batches, 0) :]
     # One scan sorts the rows into batches; a filter per batch would scan the source each time.
     is_due = F.col("load_month").isin([F.lit(month).cast("date") for month in due])
     landed = OutputFolder(spark).replace("landed", valid.where(is_due), ["load_month"])

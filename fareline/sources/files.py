@@ -19,6 +19,8 @@ class Folder:
     """A folder, addressed through Hadoop's file system layer. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        if not path:
+            raise ValueError("The path of a folder must not be empty")
         self.spark = spark
         self.path = str(path).rstrip("/")
 

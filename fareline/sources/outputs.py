@@ -23,7 +23,7 @@ class OutputFolder(Folder):
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
-        super().__init__(spark, path or scratch_folder(spark).path)
+        super().__init__(spark, scratch_folder(spark).path if path is None else path)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A stored table. With a schema, one that has not been written yet is empty."""

@@ -1,5 +1,6 @@
 """Trips from a SQL warehouse: a table of the Spark catalog, or one behind JDBC."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,12 @@ from fareline.functions import trip
 from fareline.sources.schemas import conform_trips
 from fareline.sources.tables import read_table
 
-TRIPS_VIEW = "fareline_trips"
-
 
 def register_trips(spark: SparkSession, data_dir: str) -> str:
     """Enter the Parquet trips into the session's catalog and return their name there."""
-    read_table(spark, data_dir, "trips").createOrReplaceTempView(TRIPS_VIEW)
-    return TRIPS_VIEW
+    name = f"trips_{uuid.uuid5(uuid.NAMESPACE_URL, str(data_dir)).hex}"
+    read_table(spark, data_dir, "trips").createOrReplaceTempView(name)
+    return name
 
 
 def read_catalog_trips(spark: SparkSession, table: str) -> DataFrame:

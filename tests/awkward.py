@@ -21,9 +21,9 @@ BUSY_MOMENTS = (
 LOCATIONS = (1, 1, 1, 1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 9, 0, -5, 2**40, None)
 
 
-def tables() -> dict[str, list[dict]]:
+def tables(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of every input table."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     trips = _trips(chance)
     months = ("2022-12", "2022-12", "2023-01", "2022-03", "2021-05", "next month")
     return {

@@ -5,9 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fareline import build_session
-from fareline.session import BROADCAST_BYTES, ROWS_PER_TASK
 from tests import awkward
-from tests.tables import write_tables
+from tests.tables import LARGE_PATH_SETTINGS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,8 +44,8 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Make small inputs take the paths meant for large ones: sliced windows and no broadcasts."""
-    configure({ROWS_PER_TASK: 20, BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    """Make small inputs take the paths meant for large ones."""
+    configure(LARGE_PATH_SETTINGS)
 
 
 @pytest.fixture(params=["small", "large"])

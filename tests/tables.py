@@ -10,8 +10,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from fareline.session import BROADCAST_BYTES, ROWS_PER_TASK
 from fareline.sources import schemas
 
+# With these, even small tables get sliced windows and shuffled joins.
+LARGE_PATH_SETTINGS = {
+    ROWS_PER_TASK: 20,
+    BROADCAST_BYTES: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 SCHEMAS = {
     "trips": schemas.TRIPS,
     "monthly_trips": schemas.MONTHLY_TRIPS,

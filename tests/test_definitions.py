@@ -1,13 +1,16 @@
-"""Every job that has a SQL statement returns what the statement says."""
+"""Every job that has a SQL statement returns what the statement says, and all cope with no rows."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from fareline.definitions import has_sql
 from fareline.jobs import all_jobs
 from tests.compare import assert_matches_sql, rows_of
+from tests.tables import LARGE_PATH_SETTINGS, ZONES
 
 JOBS = all_jobs()
-STATED = [name for name, job in JOBS.items() if has_sql(job)]
 SORTED = {
     "demand_summary",
     "zone_efficiency",
@@ -15,29 +18,53 @@ SORTED = {
     "sort_group_keys",
     "project_columns",
 }
+ROWS_WITHOUT_TRIPS = {
+    "run_summary": 1,
+    "run_report": 1,
+    "execution_report_json": 1,
+    "sink_report_json": 1,
+    "approx_iqr_fences": 2,
+    "zone_demand_forecast": len(ZONES) * 28 * 5,
+}
 
-
-def check(spark, name, data_dir):
-    job = JOBS[name]
-    assert_matches_sql(job(spark, data_dir), job, data_dir, ordered=name in SORTED)
+# Each input fixture and the session settings that it is read with.
+INPUTS = {
+    "small_city": {},
+    "awkward_city": LARGE_PATH_SETTINGS | {"spark.sql.session.timeZone": "America/New_York"},
+    "empty_city": {},
+}
+CASES = [
+    (tables, name)
+    for tables in INPUTS
+    for name, job in JOBS.items()
+    if has_sql(job) or tables == "empty_city"
+]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_ordinary_rows(spark, small_city, name):
-    check(spark, name, small_city)
+def check(spark, name, data_dir, settings):
+    session, job = spark.newSession(), JOBS[name]
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    if has_sql(job):
+        assert_matches_sql(job(session, data_dir), job, data_dir, ordered=name in SORTED)
+    else:
+        assert len(rows_of(job(session, data_dir))) == ROWS_WITHOUT_TRIPS.get(name, 0)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_rows_on_the_large_paths(spark, awkward_city, as_if_large, configure, name):
-    configure({"spark.sql.session.timeZone": "America/New_York"})
-    check(spark, name, awkward_city)
+@pytest.fixture(scope="module")
+def checks(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """Start the selected cases side by side; on tables this small, one job keeps one core busy."""
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.parent is request.node]
+    pool = ThreadPoolExecutor(max_workers=4)
+    started = {}
+    for tables, name in ((case["tables"], case["name"]) for case in selected):
+        data_dir = request.getfixturevalue(tables)
+        started[tables, name] = pool.submit(check, spark, name, data_dir, INPUTS[tables])
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_no_rows(spark, empty_city, name):
-    if name in STATED:
-        check(spark, name, empty_city)
-    else:
-        sizes = {"approx_iqr_fences": 2, "zone_demand_forecast": 6 * 28 * 5}
-        expected = sizes.get(name, 1 if "report" in name else 0)
-        assert len(rows_of(JOBS[name](spark, empty_city))) == expected
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_job(checks, tables, name):
+    checks[tables, name].result()

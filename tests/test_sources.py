@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fareline.functions import trip
 from fareline.sources import scratch
 from fareline.sources.files import Folder, Journal
+from fareline.sources.outputs import OutputFolder
 from fareline.sources.schemas import TRIP_VALUES, TRIPS, SchemaError, conform_trips
 from fareline.sources.snapshots import SnapshotTable
 from fareline.sources.warehouse import read_jdbc_trips
@@ -100,6 +101,11 @@ def test_a_local_session_gets_one_temporary_folder():
     assert scratch.shared_root(session) == scratch.shared_root(session)
 
 
+def test_an_empty_output_path_is_not_taken_for_scratch_space(spark):
+    with pytest.raises(ValueError, match="must not be empty"):
+        OutputFolder(spark, "")
+
+
 def test_a_journal_survives_its_writer_and_notices_a_rival(spark, output_dir):
     first, rival = Journal(Folder(spark, output_dir)), Journal(Folder(spark, output_dir))
     first.record({"a": 1})
