@@ -1,5 +1,7 @@
 """Predicting how long a trip takes from what is known when it starts."""
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -10,28 +12,30 @@ from fareline.functions import trip
 from fareline.operators.joins import broadcast_if_small
 
 # Longer trips use faster roads, so the slope of log minutes over log miles may change at these.
-_BENDS_MILES = (0.1, 0.5, 2.0, 8.0, 30.0)
-_DISTANCE_TERMS = ["log_miles", *(f"beyond_bend_{index}" for index in range(len(_BENDS_MILES)))]
+_BENDS = {f"bend_{index}": miles for index, miles in enumerate((0.1, 0.5, 2.0, 8.0, 30.0))}
 _CATEGORIES = [*trip.ROUTE, "pickup_borough", "dropoff_borough", "hour", "weekday", "weekend_hour"]
 
 
-def with_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add the model's inputs, which use only the distance, the pickup time and both locations."""
-    boroughs = zones.select("locationid", "borough")
-    for end in ("pickup", "dropoff"):
-        lookup = boroughs.toDF(f"{end}_location_id", f"{end}_borough")
-        trips = trips.join(broadcast_if_small(lookup), f"{end}_location_id", "left")
-    log_miles = F.log("trip_distance")
-    bends = [F.greatest(log_miles - F.log(F.lit(miles)), F.lit(0.0)) for miles in _BENDS_MILES]
-    hour, weekday = F.hour("pickup_datetime"), F.weekday("pickup_datetime")
-    return trips.withColumns(
-        dict(zip(_DISTANCE_TERMS, [log_miles, *bends], strict=True))
-        | {"hour": hour, "weekday": weekday, "weekend_hour": F.when(weekday >= 5, hour)}
+def training_cells(trips: DataFrame) -> DataFrame:
+    """Average the trips that share a route, an hour of the week and, within a tenth, a distance.
+
+    The model is linear in what is averaged, so it learns as much from these weighted cells as from
+    the trips, and their number stops growing once every route has been seen.
+    """
+    log_miles = F.col("log_miles")
+    return (
+        _with_inputs(trips)
+        .groupBy(*trip.ROUTE, "hour", "weekday", F.rint(10 * log_miles).alias("distance_class"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.avg(log_miles).alias("log_miles"),
+            F.avg(F.log(trip.minutes())).alias("label"),
+        )
     )
 
 
-def fit(featured: DataFrame) -> PipelineModel:
-    """Fit log minutes, on which the effects of distance, hour and place add up.
+def fit(cells: DataFrame, zones: DataFrame) -> PipelineModel:
+    """Fit log minutes, on which the effects of distance, hour and place add up, to stored cells.
 
     Hashing fixes the number of coefficients whatever ids occur, and lets the normal equations be
     gathered in a single pass. Null and unseen ids simply add nothing, or next to nothing.
@@ -40,15 +44,34 @@ def fit(featured: DataFrame) -> PipelineModel:
         FeatureHasher(
             inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, numFeatures=1024, outputCol="hashed"
         ),
-        VectorAssembler(inputCols=[*_DISTANCE_TERMS, "hashed"], outputCol="features"),
-        LinearRegression(solver="normal", regParam=1e-4, standardization=False),
+        VectorAssembler(inputCols=["log_miles", *_BENDS, "hashed"], outputCol="features"),
+        LinearRegression(weightCol="trips", solver="normal", regParam=1e-4, standardization=False),
     ]
-    return Pipeline(stages=stages).fit(featured.withColumn("label", F.log(trip.minutes())))
+    return Pipeline(stages=stages).fit(_with_features(cells, zones))
+
 
+def predict(model: PipelineModel, trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add ``predicted_minutes``, from only the distance, the pickup time and both locations."""
+    scored = model.transform(_with_features(_with_inputs(trips), zones))
+    return scored.select(*trips.columns, F.exp("prediction").alias("predicted_minutes"))
 
-def predict(
-    model: PipelineModel, featured: DataFrame, shortest: float, longest: float
-) -> DataFrame:
-    """Add ``predicted_minutes``, held within the range of durations that the model has seen."""
-    minutes = F.least(F.greatest(F.exp("prediction"), F.lit(shortest)), F.lit(longest))
-    return model.transform(featured).select(*featured.columns, minutes.alias("predicted_minutes"))
+
+def _with_inputs(trips: DataFrame) -> DataFrame:
+    return trips.withColumns(
+        {
+            "log_miles": F.log("trip_distance"),
+            "hour": F.hour("pickup_datetime"),
+            "weekday": F.weekday("pickup_datetime"),
+        }
+    )
+
+
+def _with_features(rows: DataFrame, zones: DataFrame) -> DataFrame:
+    for end in ("pickup", "dropoff"):
+        names = zones.select("locationid", "borough").toDF(f"{end}_location_id", f"{end}_borough")
+        rows = rows.join(broadcast_if_small(names), f"{end}_location_id", "left")
+    bends = {
+        name: F.greatest(F.col("log_miles") - math.log(miles), F.lit(0.0))
+        for name, miles in _BENDS.items()
+    }
+    return rows.withColumns(bends | {"weekend_hour": F.when(F.col("weekday") >= 5, F.col("hour"))})

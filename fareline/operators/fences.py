@@ -12,12 +12,8 @@ from pyspark.sql import functions as F
 
 from fareline.functions.figures import total_if
 from fareline.operators.joins import broadcast_if_small, join_null_safe
-from fareline.operators.quantiles import (
-    exact_quantiles,
-    largest_group,
-    sketched_quantiles,
-    value_counts,
-)
+from fareline.operators.quantiles import exact_quantiles, largest_group, value_counts
+from fareline.operators.sketches import one_task_per_core, sketched_quantiles
 from fareline.rules import DEFAULT_RULES
 from fareline.sources.scratch import cached, materialize
 
@@ -86,7 +82,8 @@ def approximate_fences(trips: DataFrame, multiplier: float, rank_error: float) -
     fences: list[Fence] = []
     for column in FENCED_COLUMNS:
         quartiles = sketched_quantiles(column, QUARTILES, rank_error)
-        rows_in, q1, q3 = trips.where(within(fences)).agg(F.count(column), *quartiles).first()
+        survivors = one_task_per_core(trips).where(within(fences))
+        rows_in, q1, q3 = survivors.agg(F.count(column), *quartiles).first()
         fences.append(Fence.around(column, rows_in, q1, q3, multiplier))
     return tuple(fences)
 

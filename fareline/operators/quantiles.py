@@ -67,15 +67,6 @@ def exact_quantiles(
     )
 
 
-def sketched_quantiles(
-    column: str, probabilities: Mapping[str, float], rank_error: float
-) -> list[Column]:
-    """Aggregates that estimate quantiles of raw values from one sketch of bounded size."""
-    # Merging the sketches of many tasks uses up part of the allowed error.
-    values = F.percentile_approx(column, list(probabilities.values()), round(4 / rank_error))
-    return [values[index].alias(name) for index, name in enumerate(probabilities)]
-
-
 def _select_by_position(
     counts: DataFrame, keys: Sequence[str], column: str, probabilities: Mapping[str, float]
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fareline.operators.joins import join_null_safe
 from fareline.operators.quantiles import largest_group
 from fareline.operators.ranks import top_places
+from fareline.operators.sketches import one_task_per_core
 
 _DRAWS_PER_CHUNK = 1_000_000
 
@@ -22,8 +23,7 @@ def first_by_id(trips: DataFrame, rows: int) -> DataFrame:
     of many files. So the last id is found from the id column alone, with one task per core, and
     the whole rows are then read through a filter that skips most files.
     """
-    cores = trips.sparkSession.sparkContext.defaultParallelism
-    lowest = trips.select("trip_id").coalesce(cores).orderBy("trip_id").limit(rows)
+    lowest = one_task_per_core(trips.select("trip_id")).orderBy("trip_id").limit(rows)
     last_id = lowest.agg(F.max("trip_id")).first()[0]
     return trips.where(F.col("trip_id") <= F.lit(last_id)).orderBy("trip_id").limit(rows)
 

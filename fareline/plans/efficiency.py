@@ -8,9 +8,10 @@ from fareline.functions.figures import percent, total
 from fareline.operators import kpis
 from fareline.operators.enrich import ZONE_KEY, in_named_zones, with_pickup_zone, with_ratios
 from fareline.operators.joins import look_up
-from fareline.operators.quantiles import merge_counts, sketched_quantiles, value_counts
+from fareline.operators.quantiles import merge_counts, value_counts
 from fareline.operators.ranks import average_rank, comparable, rank_values, top_places
 from fareline.operators.sampling import resampled_means
+from fareline.operators.sketches import one_task_per_core, sketched_quantiles
 from fareline.plans.inputs import read_trusted, read_valid
 from fareline.rules import DEFAULT_RULES, DEFAULT_YEAR, CleaningRules
 from fareline.sources.scratch import materialize
@@ -179,6 +180,7 @@ def approx_zone_percentiles(
     ]
     return (
         with_ratios(read_valid(spark, data_dir, year).where(trip.is_kpi_eligible()))
+        .transform(one_task_per_core)
         .groupBy("pickup_location_id")
         .agg(F.count("*").alias("trips"), *estimates)
     )

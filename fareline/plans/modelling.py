@@ -1,5 +1,6 @@
 """Jobs that fit the models and apply them."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
@@ -17,6 +18,8 @@ from fareline.sources.outputs import OutputFolder, year_table
 from fareline.sources.scratch import materialize
 from fareline.sources.tables import read_trips, read_zones
 
+log = logging.getLogger(__name__)
+
 # Outside these durations the meter was more likely mishandled than the ride real.
 _SHORTEST_MINUTES, _LONGEST_MINUTES = 1.0, 180.0
 
@@ -57,23 +60,27 @@ def trip_duration_model(
 
     Scoring uses the model as loaded again, so the result vouches for what was stored.
     """
-    plausible = _read_plausible(spark, data_dir, score_from.year)
-    trips = materialize(
-        once_per_id(plausible, "pickup_datetime", "dropoff_datetime", "trip_distance", *trip.ROUTE)
-    )
-    featured = duration.with_features(trips, read_zones(spark, data_dir))
+    needed = [*trip.ROUTE, "pickup_datetime", "dropoff_datetime", "trip_distance"]
+    trips = once_per_id(_read_plausible(spark, data_dir, score_from.year), *needed)
     is_later = F.col("pickup_datetime") >= clock.midnight(score_from)
+    cells = materialize(duration.training_cells(trips.where(~is_later)))
 
-    if trips.where(~is_later).isEmpty():
+    if cells.isEmpty():
+        log.warning("No trips before %s to learn from; predicting a constant pace", score_from)
         guess = F.col("trip_distance") * _FALLBACK_MINUTES_PER_MILE
         scored = trips.withColumn("predicted_minutes", guess)
     else:
+        zones = read_zones(spark, data_dir)
         path = (OutputFolder(spark, output_dir) / "duration_model").path
-        duration.fit(featured.where(~is_later)).write().overwrite().save(path)
-        scored = duration.predict(
-            PipelineModel.load(path), featured.where(is_later), _SHORTEST_MINUTES, _LONGEST_MINUTES
-        )
-    return scored.select("trip_id", trip.minutes().alias("actual_minutes"), "predicted_minutes")
+        duration.fit(cells, zones).write().overwrite().save(path)
+        scored = duration.predict(PipelineModel.load(path), trips.where(is_later), zones)
+
+    at_least_shortest = F.greatest("predicted_minutes", F.lit(_SHORTEST_MINUTES))
+    return scored.select(
+        "trip_id",
+        trip.minutes().alias("actual_minutes"),
+        F.least(at_least_shortest, F.lit(_LONGEST_MINUTES)).alias("predicted_minutes"),
+    )
 
 
 def reject_risk_model(

@@ -11,6 +11,7 @@ from fareline.graphs.paths import cheapest_paths
 from fareline.operators.enrich import ZONE_KEY
 from fareline.operators.joins import broadcast_if_small
 from fareline.operators.quantiles import exact_quantiles, largest_group, value_counts
+from fareline.operators.sketches import heavy_hitters
 from fareline.plans.inputs import read_valid
 from fareline.rules import DEFAULT_YEAR
 from fareline.sources.outputs import OutputFolder, year_table
@@ -111,21 +112,9 @@ def approx_distinct_routes(
 def approx_heavy_routes(
     spark: SparkSession, data_dir: str, *, year: int = DEFAULT_YEAR, min_share: float = 0.002
 ) -> DataFrame:
-    """The routes that carry at least ``min_share`` of all trips, found in bounded memory.
-
-    A frequent-items sketch names a short list that is sure to hold every such route, however many
-    routes there are. A second scan counts the listed ones and drops those that fall short.
-    """
-    routed = _read_routed(spark, data_dir, year).withColumn("digest", F.xxhash64(*ROUTE))
-    shortlist = routed.freqItems(["digest"], support=min_share).first()[0]
-    is_listed = F.col("digest").isin(shortlist)
-    counts = value_counts(routed, *(F.when(is_listed, F.col(end)).alias(end) for end in ROUTE))
-    return (
-        counts.withColumn("total_trips", F.sum("trips").over(Window.partitionBy()))
-        .dropna(subset=list(ROUTE))
-        .where(F.col("trips") / F.col("total_trips") >= min_share)
-        .withColumnRenamed("trips", "estimated_trips")
-    )
+    """The routes that carry at least ``min_share`` of all trips, found in bounded memory."""
+    heavy = heavy_hitters(_read_routed(spark, data_dir, year), ROUTE, min_share)
+    return heavy.withColumnRenamed("trips", "estimated_trips")
 
 
 def zone_flow_pagerank(
