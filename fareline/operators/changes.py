@@ -1,12 +1,15 @@
 """Applying a log of corrections, whatever its order and however often a change is repeated."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.sources.schemas import TRIP_VALUES
 
 _CHANGE = ("change_id", "changed_at", "deleted", *TRIP_VALUES)
 
+# The columns of a corrected trip, and the part of a change that each is set from.
+_APPLIED = dict(zip(("last_change_id", "last_changed_at", *_CHANGE[2:]), _CHANGE, strict=True))
+
 
 def winning_changes(corrections: DataFrame) -> DataFrame:
     """Each trip's latest upsert or delete. A delete is flagged ``deleted`` and has no values."""
@@ -37,31 +40,42 @@ def uncorrected(trips: DataFrame) -> DataFrame:
     )
 
 
+def as_changes(trips: DataFrame) -> DataFrame:
+    """The changes that would recreate corrected trips, in the form of ``winning_changes``."""
+    return trips.select("trip_id", *(F.col(name).alias(part) for name, part in _APPLIED.items()))
+
+
+def unapplied_changes(trips: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winners that ``apply_changes`` would act on."""
+    last_changes = trips.select("trip_id", "last_change_id", "last_changed_at").dropna()
+    return (
+        _packed(winners)
+        .join(last_changes, "trip_id", "left")
+        .where(_is_newer())
+        .select("trip_id", "change.*")
+    )
+
+
 def apply_changes(trips: DataFrame, winners: DataFrame) -> DataFrame:
     """Update, insert and delete trips by id, wherever a change is newer than the one applied.
 
     A deleted trip stays as a row flagged ``deleted``, so that an older upsert in a later log
     cannot revive it.
     """
-    change = F.col("change")
-    is_newer = change.isNotNull() & (
-        F.col("last_change_id").isNull()
-        | (change["changed_at"] > F.col("last_changed_at"))
-        | (
-            (change["changed_at"] == F.col("last_changed_at"))
-            & (change["change_id"] > F.col("last_change_id"))
-        )
-    )
-    sources = {"last_change_id": "change_id", "last_changed_at": "changed_at"} | {
-        name: name for name in ("deleted", *TRIP_VALUES)
+    is_newer, change = _is_newer(), F.col("change")
+    updates = {
+        name: F.when(is_newer, change[part]).otherwise(F.col(name))
+        for name, part in _APPLIED.items()
     }
-    return (
-        trips.join(winners.select("trip_id", F.struct(*_CHANGE).alias("change")), "trip_id", "full")
-        .withColumns(
-            {
-                name: F.when(is_newer, change[source]).otherwise(F.col(name))
-                for name, source in sources.items()
-            }
-        )
-        .drop("change")
-    )
+    return trips.join(_packed(winners), "trip_id", "full").withColumns(updates).drop("change")
+
+
+def _packed(winners: DataFrame) -> DataFrame:
+    return winners.select("trip_id", F.struct(*_CHANGE).alias("change"))
+
+
+def _is_newer() -> Column:
+    change_id, changed_at = F.col("change.change_id"), F.col("change.changed_at")
+    last_id, last_at = F.col("last_change_id"), F.col("last_changed_at")
+    is_later = (changed_at > last_at) | ((changed_at == last_at) & (change_id > last_id))
+    return change_id.isNotNull() & (last_id.isNull() | is_later)

@@ -5,16 +5,27 @@ from pyspark.sql import functions as F
 
 from fareline.functions import clock, trip
 from fareline.functions.figures import total, total_if
-from fareline.operators.changes import apply_changes, uncorrected, winning_changes
-from fareline.operators.joins import join_null_safe
+from fareline.operators.changes import (
+    apply_changes,
+    as_changes,
+    latest_per_trip,
+    unapplied_changes,
+    uncorrected,
+    winning_changes,
+)
+from fareline.operators.duplicates import once_per_id
+from fareline.operators.joins import join_null_safe, look_up
 from fareline.plans.inputs import read_valid
 from fareline.rules import DEFAULT_YEAR
 from fareline.sources.outputs import OutputFolder, year_table
 from fareline.sources.schemas import TRIP_VALUES
 from fareline.sources.scratch import materialize
-from fareline.sources.snapshots import SnapshotTable
+from fareline.sources.snapshots import SnapshotTable, parts_of
 from fareline.sources.tables import read_corrections, read_trips
 
+# The part for trips that the log inserted, which have no load time.
+_INSERTED = 0
+
 _GROUP = ("pickup_month", "pickup_location_id")
 
 
@@ -23,18 +34,43 @@ def corrections_merge(
 ) -> DataFrame:
     """Merge the corrections into the stored trips: update, insert and delete by trip id.
 
-    Warehouse trips that the table lacks are added first. The table remembers each trip's last
-    change, so a log can be merged again or in pieces, and it changes only once fully written.
+    The first run builds the table from the warehouse. Later runs add the trips that it lacks and
+    rewrite only the load months with something new. The table remembers each trip's last change,
+    so a log can be merged again or in pieces, and it changes only once fully written.
     """
     table = SnapshotTable(OutputFolder(spark, output_dir) / "corrected_trips")
-    trips = uncorrected(read_trips(spark, data_dir))
+    trips = read_trips(spark, data_dir)
+    winners = winning_changes(read_corrections(spark, data_dir))
     if table.exists():
-        stored = table.read()
-        trips = stored.unionByName(trips.join(stored, "trip_id", "left_anti"))
-    table.replace(apply_changes(trips, winning_changes(read_corrections(spark, data_dir))))
+        _merge_news(table, trips, winners)
+    else:
+        table.replace_parts(apply_changes(uncorrected(trips), winners), _load_month())
     return table.read().where("not deleted").select("trip_id", *TRIP_VALUES, "last_change_id")
 
 
+def _load_month() -> Column:
+    """A trip's part of the table, as YYYYMM. Unlike the pickup month, no correction changes it."""
+    return F.coalesce(100 * F.year("loaded_at") + F.month("loaded_at"), F.lit(_INSERTED))
+
+
+def _merge_news(table: SnapshotTable, trips: DataFrame, winners: DataFrame) -> None:
+    """Find what is new from a few narrow columns, and rewrite just the parts that it falls into."""
+    loaded = table.read().where(F.isnotnull("loaded_at"))
+    new_changes = materialize(unapplied_changes(table.read(), winners))
+    new_ids = materialize(once_per_id(trips).join(loaded, "trip_id", "left_anti"))
+    if new_changes.isEmpty() and new_ids.isEmpty():
+        return
+
+    new_trips = materialize(uncorrected(look_up(trips, new_ids, ["trip_id"], "left_semi")))
+    affected = loaded.join(new_changes, "trip_id", "left_semi").unionByName(new_trips)
+    months = parts_of(affected, _load_month())
+    # What the log inserted is applied anew, since the warehouse may have delivered it meanwhile.
+    inserted = [str(_INSERTED)]
+    changes = latest_per_trip(new_changes.unionByName(as_changes(table.read(inserted))))
+    merged = apply_changes(table.read(months).unionByName(new_trips), changes)
+    table.replace_parts(merged, _load_month(), months + inserted)
+
+
 def restated_zone_revenue(
     spark: SparkSession,
     data_dir: str,

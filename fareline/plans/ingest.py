@@ -18,7 +18,7 @@ from fareline.sources.files import Journal
 from fareline.sources.outputs import OutputFolder, year_table
 from fareline.sources.schemas import TRIP_VALUES
 from fareline.sources.scratch import materialize
-from fareline.sources.snapshots import SnapshotTable
+from fareline.sources.snapshots import SnapshotTable, parts_of
 from fareline.sources.tables import of_year, read_monthly_trips, read_text_trips, read_trips
 
 log = logging.getLogger(__name__)
@@ -79,10 +79,9 @@ def monthly_file_backfill(
 
     trusted = fences.attach(trips.where(is_valid)).where(within_limits).select(trips.columns)
     file_month = F.col("file_month")
-    months = counts.select(file_month).where(matches(file_month, r"\d{4}-\d\d")).distinct()
-    SnapshotTable(OutputFolder(spark, output_dir) / "trusted_monthly_trips").replace_parts(
-        with_default_passengers(trusted, rules), file_month, [row[0] for row in months.collect()]
-    )
+    months = parts_of(counts.where(matches(file_month, r"\d{4}-\d\d")), file_month)
+    table = SnapshotTable(OutputFolder(spark, output_dir) / "trusted_monthly_trips")
+    table.replace_parts(with_default_passengers(trusted, rules), file_month, months)
 
     was_raw, was_trusted = F.col("raw"), F.col("valid") & within_limits
     revenue = F.col("fare_amount") * F.col("trips")

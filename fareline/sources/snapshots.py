@@ -17,11 +17,17 @@ from fareline.sources.scratch import cached
 _PART = "part"
 
 
+def parts_of(rows: DataFrame, part: Column) -> list[str]:
+    """The labels of the parts that some rows fall into."""
+    return [str(label) for (label,) in rows.select(part).distinct().collect()]
+
+
 class SnapshotTable:
     """A table whose updates become visible all at once. Superseded files are left in place.
 
     A large table can be divided into parts, so that an update rewrites only those that it touches.
-    A row's part is an expression with a bounded number of plain, non-null labels, such as a month.
+    A row's part is an expression with a bounded number of values, such as a month: integers or
+    plain text, and never null.
     """
 
     def __init__(self, folder: Folder) -> None:
@@ -41,7 +47,7 @@ class SnapshotTable:
         self, parts: Iterable[str] | None = None, schema: StructType | None = None
     ) -> DataFrame:
         """The current rows, or those of some parts. Give a schema if the table may not exist."""
-        stored = self._journal.state.get("parts", {})
+        stored = self._parts()
         wanted = stored if parts is None else parts
         paths = [(self._folder / stored[part]).path for part in wanted if part in stored]
         if schema is None:
@@ -51,23 +57,26 @@ class SnapshotTable:
         spark = self._folder.spark
         return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        name = f"data/{uuid.uuid4().hex}"
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole of a table that is not divided."""
+        name = f"data/{uuid.uuid4().hex}/all"
         rows.write.parquet((self._folder / name).path)
-        self._commit({"all": name}, rows.schema, batch_id)
+        self._commit({"all": name}, rows.schema, None)
 
     def replace_parts(
         self, rows: DataFrame, part: Column, parts: Iterable[str] = (), batch_id: int | None = None
     ) -> None:
-        """Replace the parts that ``rows`` fall into, and empty any others listed in ``parts``."""
+        """Put ``rows`` in place of the listed parts. They may add parts but hit no other one."""
         name = f"data/{uuid.uuid4().hex}"
         rows.withColumn(_PART, part).write.partitionBy(_PART).parquet((self._folder / name).path)
-        current = dict(self._journal.state.get("parts", {}))
+        current = self._parts()
         for label in parts:
             current.pop(label, None)
         for entry in (self._folder / name).names():
-            current[entry.removeprefix(f"{_PART}=")] = f"{name}/{entry}"
+            label = entry.removeprefix(f"{_PART}=")
+            if label in current:
+                raise ValueError(f"Rows fall into the stored part {label}, which was not listed")
+            current[label] = f"{name}/{entry}"
         self._commit(current, rows.schema, batch_id)
 
     def merge(
@@ -84,7 +93,7 @@ class SnapshotTable:
         if batch_id is not None and self.includes(batch_id):
             return
         with cached(incoming):
-            parts = [label for (label,) in incoming.select(part).distinct().collect()]
+            parts = parts_of(incoming, part)
             if parts or not self.exists():
                 merged = combine(self.read(parts, incoming.schema), incoming)
                 few_files = merged.withColumn(_PART, part).hint("rebalance", _PART).drop(_PART)
@@ -92,9 +101,13 @@ class SnapshotTable:
 
     def superseded(self) -> list[str]:
         """The folders that are no longer part of the table, for housekeeping between runs."""
-        current = {path.split("/")[1] for path in self._journal.state.get("parts", {}).values()}
-        data = self._folder / "data"
-        return [(data / name).path for name in data.names() if name not in current]
+        current, data = set(self._parts().values()), self._folder / "data"
+        written = (f"data/{name}/{part}" for name in data.names() for part in (data / name).names())
+        return [(self._folder / path).path for path in written if path not in current]
+
+    def _parts(self) -> dict[str, str]:
+        """The folder of each current part, by its label."""
+        return dict(self._journal.state.get("parts", {}))
 
     def _commit(self, parts: dict[str, str], schema: StructType, batch_id: int | None) -> None:
         self._journal.record({"parts": parts, "schema": schema.jsonValue(), "batch_id": batch_id})

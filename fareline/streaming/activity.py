@@ -93,8 +93,7 @@ def stream_daily_close(
         with cached(batch):
             added = on_time.add(batch.where(~is_late).select(needed), batch_id)
             added = added.union(late.add(batch.where(is_late), batch_id).select(needed))
-        part = F.year("pickup_date").cast("string")
-        daily.merge(by_day(added), part, _adding_up("pickup_date"), batch_id)
+        daily.merge(by_day(added), F.year("pickup_date"), _adding_up("pickup_date"), batch_id)
 
     for_each_batch(trips, post, output, "daily_close", pace)
     return daily.read(schema=by_day(trips).schema)

@@ -33,7 +33,7 @@ def stream_corrections_upsert(
     output = OutputFolder(spark, output_dir)
     changes = correction_stream(spark, data_dir, pace).drop("reason")
     latest = SnapshotTable(output / "latest_corrections")
-    part = F.pmod(F.shiftright("trip_id", _ID_BITS_PER_PART), F.lit(_MOST_PARTS)).cast("string")
+    part = F.pmod(F.shiftright("trip_id", _ID_BITS_PER_PART), F.lit(_MOST_PARTS))
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return latest_per_trip(stored.unionByName(incoming))

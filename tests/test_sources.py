@@ -134,10 +134,19 @@ def test_replaced_files_are_kept_and_listed(spark, output_dir):
 
 
 def test_a_merge_rewrites_only_its_parts_and_only_once(spark, output_dir):
-    table, part = SnapshotTable(Folder(spark, output_dir)), (F.col("id") % 2).cast("string")
+    table, part = SnapshotTable(Folder(spark, output_dir)), F.col("id") % 2
     table.merge(spark.range(4), part, lambda stored, new: stored.union(new), batch_id=0)
     even_files = table.read(["0"]).inputFiles()
     for _ in range(2):
         table.merge(spark.range(5, 6), part, lambda stored, new: stored.union(new), batch_id=1)
     assert_rows(table.read(), [(0,), (1,), (2,), (3,), (5,)])
     assert table.read(["0"]).inputFiles() == even_files
+    assert [Path(folder).name for folder in table.superseded()] == ["part=1"]
+
+
+def test_a_part_is_never_replaced_by_accident(spark, output_dir):
+    table, part = SnapshotTable(Folder(spark, output_dir)), F.col("id") % 2
+    table.replace_parts(spark.range(4), part)
+    with pytest.raises(ValueError, match="stored part 1"):
+        table.replace_parts(spark.range(2), part, ["0"])
+    assert table.read().count() == 4

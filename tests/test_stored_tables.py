@@ -168,9 +168,28 @@ def test_corrections_can_be_merged_in_pieces_and_again(spark, tmp_path, output_d
     assert_rows(merge(trips, newer), [(2, None, 6), (3, 10.0, None)])
     expected = [(2, None, 6), (3, 10.0, None), (4, 10.0, None), (9, 1.0, 16)]
     assert_rows(merge([*trips, ride(4)], older), expected)
-    assert_rows(merge(trips, newer + older), expected)
+    files = files_in(output_dir)
+    for log in (older, newer + older):
+        assert_rows(merge(trips, log), expected)
+    assert files_in(output_dir) == files
+
+    assert_rows(merge([ride(9, tip_amount=4.0)], []), expected)
     tips = snapshot(spark, output_dir, "corrected_trips").select("trip_id", "tip_amount")
-    assert_rows(tips.dropna(), [(2, 3.0)])
+    assert_rows(tips.dropna(), [(2, 3.0), (9, 4.0)])
+
+
+def test_a_later_merge_rewrites_only_the_load_months_with_news(spark, tmp_path, output_dir):
+    job = corrections.corrections_merge
+    data_dir = write_tables(tmp_path, trips=[ride(n, f"2022-0{n}-05") for n in (1, 2, 3)])
+    job(spark, data_dir, output_dir=output_dir)
+    first_files = files_in(output_dir)
+
+    add_file(data_dir, "trips", [ride(4, "2022-03-09")] * 2)
+    add_file(data_dir, "trip_corrections", [change(1, "2022-06-01", "upsert", ride(2))])
+    for _ in range(2):
+        assert_matches_sql(job(spark, data_dir, output_dir=output_dir), job, data_dir)
+        written = {file.parent for file in files_in(output_dir) - first_files}
+        assert sorted(folder.name for folder in written) == ["part=202202", "part=202203"]
 
 
 def test_restating_touches_only_changed_months(spark, tmp_path, output_dir):
