@@ -51,7 +51,8 @@ def look_up(
 
     if _stored_bytes(stored) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
         return join(rows, stored)
-    digest = F.xxhash64(*keys)
+    # A hash depends on the type, which the two sides of a join need not share.
+    digest = F.xxhash64(*(F.col(key).try_cast(stored.schema[key].dataType) for key in keys))
     hot_digests = _hot_values(rows, digest)
     if not hot_digests:
         return join(rows, stored)

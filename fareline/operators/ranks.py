@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fareline.operators.ordered import running_totals
 
+_MAP_SIDE_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def comparable(mean: str) -> Column:
     """A mean at six decimals, so that the order of its summation cannot break a tie."""
@@ -40,7 +42,9 @@ def top_places(
     """The first rows of each group, numbered from 1 in ``place``.
 
     Spark applies the limit on the map side too, so no task passes on more than ``places`` rows
-    of a group.
+    of a group. It does so only up to a threshold, beyond which a hot group would swamp one task.
     """
+    if places > int(rows.sparkSession.conf.get(_MAP_SIDE_LIMIT)):
+        raise ValueError(f"Raise {_MAP_SIDE_LIMIT} to keep {places} rows per group")
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= places)

@@ -80,7 +80,7 @@ def restated_zone_revenue(
 ) -> DataFrame:
     """Restate the stored monthly revenue per pickup location, and show it before and after.
 
-    The first run stores the uncorrected summary. Then only the groups whose trips or corrections
+    The first run stores the uncorrected summary. Then only the groups whose trips or fares
     differ from the stored ones are replaced, so applying a log twice changes nothing.
     """
     figures = materialize(
@@ -91,20 +91,19 @@ def restated_zone_revenue(
         )
     )
 
-    def side(name: str, digest: Column) -> DataFrame:
+    def side(name: str) -> DataFrame:
         return figures.select(
             *_GROUP,
             F.col(f"trips_{name}").alias("trips"),
             F.col(f"revenue_{name}").alias("revenue"),
-            digest.cast("long").alias("corrections_digest"),
+            F.col(f"digest_{name}").alias("digest"),
         ).where("trips > 0")
 
     summary = SnapshotTable(OutputFolder(spark, output_dir) / year_table("zone_revenue", year))
     month = clock.month_label(F.col("pickup_month"))
     if not summary.exists():
-        summary.replace_parts(side("before", F.lit(None)), month)
-    changed = _changed_groups(summary.read(), side("after", F.col("corrections_digest")))
-    summary.merge(changed, month, _upsert_groups)
+        summary.replace_parts(side("before"), month)
+    summary.merge(_changed_groups(summary.read(), side("after")), month, _upsert_groups)
 
     restated = summary.read().withColumnsRenamed(
         {"trips": "trips_after", "revenue": "revenue_after"}
@@ -119,7 +118,7 @@ def restated_zone_revenue(
 
 
 def _before_and_after(valid: DataFrame, winners: DataFrame, year: int) -> DataFrame:
-    """Each group's figures on both sides, and a digest of the corrections that touch it.
+    """Each group's figures on both sides, with digests that tell exactly whether they differ.
 
     The corrected side is summed afresh. Subtracting from the old sum would leave rounding debris
     wherever a correction removes an absurd fare.
@@ -134,8 +133,9 @@ def _before_and_after(valid: DataFrame, winners: DataFrame, year: int) -> DataFr
     replacements = winners.where(trip.picked_up_in_year(year) & trip.is_valid()).select(
         "trip_id", *values, "change_id", F.lit(False).alias("is_original")
     )
-    before, is_corrected = F.col("is_original"), F.col("change_id").isNotNull()
-    after = ~(before & is_corrected)
+    before = F.col("is_original")
+    after = ~before | F.isnull("change_id")
+    digest = F.xxhash64("trip_id", "fare_amount")
     return (
         originals.unionByName(replacements)
         .groupBy(*_GROUP)
@@ -144,18 +144,15 @@ def _before_and_after(valid: DataFrame, winners: DataFrame, year: int) -> DataFr
             F.count_if(after).alias("trips_after"),
             total_if(before, "fare_amount").alias("revenue_before"),
             total_if(after, "fare_amount").alias("revenue_after"),
-            F.bit_xor(F.when(is_corrected, F.xxhash64("change_id", before))).alias(
-                "corrections_digest"
-            ),
+            F.bit_xor(F.when(before, digest)).alias("digest_before"),
+            F.bit_xor(F.when(after, digest)).alias("digest_after"),
         )
     )
 
 
 def _changed_groups(stored: DataFrame, restated: DataFrame) -> DataFrame:
     """The restated groups that are not stored as such, and a zero row for each that is gone."""
-    differing = join_null_safe(
-        restated, stored, [*_GROUP, "trips", "corrections_digest"], "left_anti"
-    )
+    differing = join_null_safe(restated, stored, [*_GROUP, "trips", "digest"], "left_anti")
     emptied = join_null_safe(stored, restated, _GROUP, "left_anti").withColumn("trips", F.lit(0))
     return differing.unionByName(emptied)
 

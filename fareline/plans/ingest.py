@@ -19,14 +19,23 @@ from fareline.sources.outputs import OutputFolder, year_table
 from fareline.sources.schemas import TRIP_VALUES
 from fareline.sources.scratch import materialize
 from fareline.sources.snapshots import SnapshotTable, parts_of
-from fareline.sources.tables import of_year, read_monthly_trips, read_text_trips, read_trips
+from fareline.sources.tables import (
+    check_each_monthly_file,
+    of_year,
+    read_monthly_trips,
+    read_text_trips,
+    read_trips,
+)
 
 log = logging.getLogger(__name__)
 
 
 def _read_files(spark: SparkSession, data_dir: str, month: str | None) -> DataFrame:
     trips = read_monthly_trips(spark, data_dir)
-    return trips if month is None else trips.where(F.col("file_month") == month)
+    if month is not None:
+        trips = trips.where(F.col("file_month") == month)
+    check_each_monthly_file(trips)
+    return trips
 
 
 def monthly_file_ingest(

@@ -113,6 +113,7 @@ class LayerRun:
 
     A layer is entered in the run's journal only once it is fully written. An attempt reads the
     layers that the journal lists and writes the others, replacing whatever a stopped attempt left.
+    The run has a folder of its own, where no other job can change a layer behind the journal.
     """
 
     def __init__(
@@ -122,22 +123,22 @@ class LayerRun:
         year: int = DEFAULT_YEAR,
         rules: CleaningRules = DEFAULT_RULES,
     ) -> None:
-        self._output, self._data_dir, self._year, self._rules = output, data_dir, year, rules
+        name = year_table("layer_run", year)
+        output.pin(name, **asdict(rules))
+        self._output = OutputFolder(output.spark, (output / name).path)
+        self._data_dir, self._year, self._rules = data_dir, year, rules
 
     def attempt(self, stop_after: str | None = None) -> None:
         """Build the unfinished layers in order, up to ``stop_after`` if it is given."""
         wanted = LAYERS if stop_after is None else LAYERS[: LAYERS.index(stop_after) + 1]
         journal = self._journal()
-        rules = asdict(self._rules)
-        if journal.state.get("rules", rules) != rules:
-            raise ValueError(f"This run began with other rules: {journal.state['rules']}")
         unfinished = [layer for layer in wanted if layer not in journal.state]
         if not unfinished:
             return
         number = journal.state.get("attempts", 0) + 1
-        journal.record({"attempts": number, "rules": rules})
+        journal.record({"attempts": number})
         for layer in unfinished:
-            self._output.replace(year_table(layer, self._year), self._build(layer))
+            self._output.replace(layer, self._build(layer))
             journal.record({layer: number})
             log.info("Attempt %d finished the %s layer", number, layer)
 
@@ -165,10 +166,10 @@ class LayerRun:
         return with_time_columns(self._read("trusted"))
 
     def _read(self, layer: str) -> DataFrame:
-        return self._output.read(year_table(layer, self._year))
+        return self._output.read(layer)
 
     def _journal(self) -> Journal:
-        return Journal(self._output / year_table("layer_progress", self._year))
+        return Journal(self._output / "progress")
 
 
 def resumed_layer_run(

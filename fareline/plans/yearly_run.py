@@ -30,7 +30,7 @@ SUCCESS_MESSAGE = "Consulta ejecutada correctamente. Total registros: "
 
 @dataclass(frozen=True)
 class RunOutputs:
-    """What a run stored, each read back from the table of the same name in the output folder."""
+    """What a run stored, each read back from the table of the same name."""
 
     demand_summary: DataFrame
     zone_kpis: DataFrame
@@ -50,13 +50,17 @@ def run_year(
     """Run one year of trips from any source through cleaning and all published reports.
 
     The source is read once, into a stored extract, so the outputs agree with each other even if
-    it changes meanwhile. The summary is written last. An error in a stage ends the run unchanged,
-    with a note of the stage. ``row_cap`` makes it a trial run on the rows with the lowest ids.
+    it changes meanwhile. They go to a new folder ``runs/<year>-<start time>``, which is complete
+    once it has its summary. Only then is the output folder's execution report replaced.
+
+    An error in a stage ends the run unchanged, with a note of the stage. ``row_cap`` makes it a
+    trial run on the rows with the lowest ids.
     """
     raw = of_year(conform_trips(trips), year)
     require_columns(zones, ["locationid", *ZONE_KEY], "zone lookup")
     output = OutputFolder(trips.sparkSession, output_dir)
     started_at = datetime.now()
+    run = OutputFolder(output.spark, f"{output.path}/runs/{year:d}-{started_at:%Y%m%dT%H%M%S.%f}")
     seconds: dict[str, float] = {}
 
     with _timed("total", seconds):
@@ -72,15 +76,17 @@ def run_year(
 
         with _stage("load", seconds):
             demand = kpis.demand_by_band(trusted).orderBy(*kpis.DEMAND_KEY)
-            demand = output.replace("demand_summary", demand)
+            demand = run.replace("demand_summary", demand)
             by_zone = kpis.ranked_zones(trusted, zones).orderBy(*ZONE_KEY)
-            by_zone = output.replace("zone_kpis", by_zone)
-            top = output.replace("top_zones", kpis.most_profitable(by_zone))
+            by_zone = run.replace("zone_kpis", by_zone)
+            top = run.replace("top_zones", kpis.most_profitable(by_zone))
             impact = materialize(quality.impact(cleaner.outcomes(counts)))
 
     summary = summarize_run(impact, kpis.city_means(by_zone), started_at, seconds)
+    summary = run.replace_report("run_summary", summary)
     report = output.replace_report("execution_report", summary.select("data_report.*"))
-    return RunOutputs(demand, by_zone, top, report, output.replace_report("run_summary", summary))
+    log.info("Stored the run in %s", run.path)
+    return RunOutputs(demand, by_zone, top, report, summary)
 
 
 def summarize_run(

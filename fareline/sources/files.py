@@ -31,6 +31,10 @@ class Folder:
         """The path is there and is a folder rather than a file."""
         return self._file_system().isDirectory(self._location())
 
+    def is_file(self) -> bool:
+        """A single file is there instead of a folder."""
+        return self._file_system().isFile(self._location())
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without the hidden ones that Spark skips too."""
         if not self.exists():

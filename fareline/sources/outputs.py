@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fareline.sources.files import Folder, no_rows
+from fareline.sources.files import Folder, Journal, no_rows
 from fareline.sources.scratch import scratch_folder
 
 
@@ -49,6 +49,14 @@ class OutputFolder(Folder):
         report.write.json(path, mode="overwrite", ignoreNullFields=False)
         return self.spark.read.json(path, report.schema, mode="FAILFAST")
 
+    def pin(self, name: str, **settings: float) -> None:
+        """Record what a job that resumes its work began with, and refuse other settings later."""
+        journal = Journal(self / "settings" / name)
+        if not journal.state:
+            journal.record(settings)
+        elif journal.state != settings:
+            raise ValueError(f"{name} in {self.path} began with other settings: {journal.state}")
+
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], scope: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
         writer.partitionBy(*partition_by).parquet((self / name).path)

@@ -1,6 +1,7 @@
 """Readers for the input tables. Each is ``<data_dir>/<name>.parquet``, a file or a folder."""
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,17 +46,16 @@ def of_year(trips: DataFrame, year: int) -> DataFrame:
     return trips.where(trip.picked_up_in_year(year))
 
 
-def monthly_schema(spark: SparkSession, data_dir: str) -> StructType:
-    """The schema to read the monthly files with, after checking their columns.
+def monthly_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema to read monthly files with, after checking the columns that they have together.
 
     Files that lack a required column or spell one both ways are refused; read with a schema,
     they would silently give nulls. Optional columns that the files do not have yet are declared
     all the same, so that old and new files give the same table.
     """
-    path = table_location(spark, data_dir, "monthly_trips").path
     stored = spark.read.parquet(path, mergeSchema=True)
-    schemas.require_columns(stored, ["file_month"], "monthly_trips")
-    present = schemas.conform_trips(stored).columns
+    required = ["file_month", *schemas.TRIP_VALUES]
+    present = schemas.require_columns(schemas.with_warehouse_names(stored), required, path).columns
     absent = [f for f in schemas.MONTHLY_TRIPS if schemas.warehouse_name(f.name) not in present]
     return StructType([*stored.schema, *absent])
 
@@ -63,7 +63,18 @@ def monthly_schema(spark: SparkSession, data_dir: str) -> StructType:
 def read_monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the published monthly files, under the warehouse column names."""
     path = table_location(spark, data_dir, "monthly_trips").path
-    return schemas.conform_trips(spark.read.schema(monthly_schema(spark, data_dir)).parquet(path))
+    return schemas.conform_trips(spark.read.schema(monthly_schema(spark, path)).parquet(path))
+
+
+def check_each_monthly_file(trips: DataFrame) -> None:
+    """Refuse freshly read monthly trips if any one of their files lacks a required column.
+
+    One scan finds the files in which such a column is all null; only those are opened again.
+    """
+    fewest_values = F.least(*(F.count(name) for name in schemas.TRIP_VALUES)).alias("fewest")
+    files = trips.groupBy(F.col("_metadata.file_path").alias("file")).agg(fewest_values)
+    for suspect in files.where("fewest = 0").collect():
+        monthly_schema(trips.sparkSession, unquote(suspect.file))
 
 
 def read_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,5 +10,5 @@ trips. Whatever grows with the trips, such as the ids seen, is kept in tables, o
 micro-batch reads only the months that it touches.
 
 A job's checkpoint lies in its output folder. The tables record micro-batch numbers, so the two
-must be kept or discarded together.
+must be kept or discarded together. A restart with another year or other rules is refused.
 """

@@ -34,6 +34,7 @@ def stream_zone_hourly(
 ) -> DataFrame:
     """Keep the valid pickups and revenue per location and clock hour, counting each trip once."""
     output = OutputFolder(spark, output_dir)
+    output.pin("zone_hourly", year=year)
     trips = valid_trip_stream(spark, data_dir, year, pace).select(
         "trip_id", "pickup_datetime", "pickup_location_id", "fare_amount"
     )
@@ -71,6 +72,7 @@ def stream_daily_close(
     trip alone, not on when the stream sees it, so a replay of history closes the same figures.
     """
     output = OutputFolder(spark, output_dir)
+    output.pin("daily_close", year=year, close_after_hours=close_after_hours)
     trips = valid_trip_stream(spark, data_dir, year, pace)
     needed = ["trip_id", "pickup_datetime", "loaded_at", "fare_amount"]
     on_time = Ledger(
@@ -114,6 +116,7 @@ def stream_zone_busy_spells(
     a batch rewrites only the months of its trips, and are joined across those ends when read.
     """
     output = OutputFolder(spark, output_dir)
+    output.pin("busy_spells", year=year, gap_minutes=gap_minutes)
     trips = valid_trip_stream(spark, data_dir, year, pace).select(
         "pickup_location_id", "pickup_datetime", "fare_amount"
     )

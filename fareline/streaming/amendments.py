@@ -13,10 +13,10 @@ from fareline.sources.snapshots import SnapshotTable
 from fareline.streaming.ledger import Ledger
 from fareline.streaming.runner import CATCH_UP, Pace, correction_stream, for_each_batch, trip_stream
 
-# Ids rise with time and most changes concern recent trips, so parts are ranges of ids. They wrap
-# around, which bounds their number whatever the ids are.
-_ID_BITS_PER_PART = 22
-_MOST_PARTS = 4096
+# Ids rise with time and most changes concern recent trips, so parts are ranges of a billion
+# ids. They wrap around after 17 trillion, which bounds their number whatever the ids are.
+_ID_BITS_PER_PART = 30
+_MOST_PARTS = 16_384
 
 _AMENDMENT = schema_of(
     change_id=LONG, trip_id=LONG, old_fare=DOUBLE, new_fare=DOUBLE, hours_after_load=DOUBLE
@@ -60,6 +60,7 @@ def stream_trip_correction_join(
     months of the other side that are near enough in time.
     """
     output, name = OutputFolder(spark, output_dir), "amended_fares"
+    output.pin(name, within_days=within_days)
     trips = trip_stream(spark, data_dir, pace).select(
         "trip_id", "loaded_at", F.col("fare_amount").alias("old_fare")
     )

@@ -1,6 +1,7 @@
 """Small summaries that are kept in Spark's state store and published whole after every batch."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +50,10 @@ def stream_demand_summary(
     def summary(sums: DataFrame) -> DataFrame:
         return sums.groupBy(*kpis.DEMAND_KEY).agg(*kpis.demand_figures())
 
+    output = OutputFolder(spark, output_dir)
+    output.pin("live_demand", year=year)
     state = kpis.demand_sums(valid_trip_stream(spark, data_dir, year, pace))
-    return _publish(state, {"live_demand": summary}, OutputFolder(spark, output_dir), pace)
+    return _publish(state, {"live_demand": summary}, output, pace)
 
 
 def stream_zone_leaderboard(
@@ -76,6 +79,7 @@ def stream_zone_leaderboard(
 
     trips = valid_trip_stream(spark, data_dir, year, pace).where(trip.is_under_caps(rules))
     output = OutputFolder(spark, output_dir)
+    output.pin("live_top_zones", year=year, **asdict(rules))
     return _publish(kpis.location_sums(trips), {"live_top_zones": leaders}, output, pace)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from fareline.functions import trip
 from fareline.sources import schemas
 from fareline.sources.outputs import OutputFolder
-from fareline.sources.tables import table_location
+from fareline.sources.tables import monthly_schema, table_location
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ def read_stream(
     """An input table as a stream of its files."""
     table = table_location(spark, data_dir, name)
     # The file source wants a folder or a pattern, so a single file is given as a pattern.
-    path = table.path if table.exists() else f"{table.path[:-1]}[{table.path[-1]}]"
+    path = f"{table.path[:-1]}[{table.path[-1]}]" if table.is_file() else table.path
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
     return reader.parquet(path)
 
@@ -50,6 +50,14 @@ def valid_trip_stream(spark: SparkSession, data_dir: str, year: int, pace: Pace)
     return trip_stream(spark, data_dir, pace).where(trip.picked_up_in_year(year) & trip.is_valid())
 
 
+def monthly_file_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    """The published files as they arrive. Later ones must have the columns of those there now."""
+    table = table_location(spark, data_dir, "monthly_trips")
+    has_files = table.is_file() or table.names()
+    schema = monthly_schema(spark, table.path) if has_files else schemas.MONTHLY_TRIPS
+    return schemas.conform_trips(read_stream(spark, data_dir, "monthly_trips", schema, pace))
+
+
 def correction_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     """The log of changes to trips, as it arrives."""
     changes = read_stream(spark, data_dir, "trip_corrections", schemas.TRIP_CORRECTIONS, pace)

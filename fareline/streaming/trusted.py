@@ -1,5 +1,7 @@
 """Cleaning monthly files as they are published."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.operators.cleaning import Cleaner
@@ -8,10 +10,10 @@ from fareline.operators.fences import exact_fence_table, fences_from_table
 from fareline.plans.inputs import read_valid
 from fareline.rules import DEFAULT_RULES, DEFAULT_YEAR, CleaningRules
 from fareline.sources.outputs import OutputFolder
-from fareline.sources.schemas import MONTHLY_TRIPS, TRIP_VALUES, conform_trips
+from fareline.sources.schemas import TRIP_VALUES
 from fareline.sources.snapshots import SnapshotTable
 from fareline.sources.tables import read_zones
-from fareline.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from fareline.streaming.runner import CATCH_UP, Pace, monthly_file_stream, run_stream
 
 
 def stream_trusted_trips(
@@ -29,12 +31,13 @@ def stream_trusted_trips(
     and every later start loads those, whatever has happened to the warehouse since.
     """
     output, name = OutputFolder(spark, output_dir), "streamed_trusted"
+    output.pin(name, year=year, **asdict(rules))
     frozen = SnapshotTable(output / "frozen_fences")
     if not frozen.exists():
         frozen.replace(exact_fence_table(read_valid(spark, data_dir, year), rules.iqr_multiplier))
     cleaner = Cleaner(fences_from_table(frozen.read()), rules)
 
-    files = conform_trips(read_stream(spark, data_dir, "monthly_trips", MONTHLY_TRIPS, pace))
+    files = monthly_file_stream(spark, data_dir, pace)
     trusted = with_pickup_zone(cleaner.clean(files), read_zones(spark, data_dir))
     writer = trusted.writeStream.format("parquet").option("path", (output / name).path)
     run_stream(writer.partitionBy("file_month"), output, name, pace)

@@ -37,6 +37,8 @@ def test_the_cleaning_impact_needs_no_second_scan(spark, small_city, capsys):
 def test_the_sample_is_cut_down_before_the_shuffle(spark, small_city, capsys):
     plan = plan_of(extracts.stratified_trip_sample(spark, small_city), capsys)
     assert "row_number(), 50, Partial" in plan
+    with pytest.raises(ValueError, match="windowGroupLimitThreshold"):
+        extracts.stratified_trip_sample(spark, small_city, per_zone=2000)
 
 
 def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(
@@ -60,7 +62,7 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(
 def test_hot_keys_are_kept_out_of_the_shuffle(spark, as_if_large, configure, how):
     configure({"spark.sql.adaptive.enabled": False})
     key = F.when(F.col("id") % 3 == 0, 4).when(F.col("id") % 3 == 1, F.col("id"))
-    rows = spark.range(9_000, numPartitions=8).select(key.alias("key"))
+    rows = spark.range(9_000, numPartitions=8).select(key.cast("int").alias("key"))
     even = materialize(spark.range(0, 9_000, 2).select(F.col("id").alias("key"), "id"))
     joined = look_up(rows, even, ["key"], how)
     assert_rows(joined, rows.join(even, "key", how).collect())

@@ -52,18 +52,19 @@ def test_a_restart_keeps_finished_layers_and_replaces_partial_ones(spark, tmp_pa
     data_dir = write_tables(tmp_path, trips=[ride(1), ride(2, fare=0)])
     output = OutputFolder(spark, output_dir)
     layers.LayerRun(output, data_dir).attempt(stop_after="raw")
-    raw_files = files_in(output_dir, "raw")
-    spark.range(99).write.parquet(f"{output_dir}/trusted/pickup_year=2022")
+    run = Path(output_dir, "layer_run/pickup_year=2022")
+    raw_files = files_in(run, "raw")
+    spark.range(99).write.parquet(f"{run}/trusted")
     add_file(data_dir, "trips", [ride(3)])
 
-    with pytest.raises(ValueError, match="other rules"):
+    with pytest.raises(ValueError, match="other settings"):
         layers.LayerRun(output, data_dir, rules=CleaningRules(max_fare=5)).attempt()
     restart = layers.LayerRun(output, data_dir)
     restart.attempt()
     assert_rows(
         restart.summary(), [("raw", 2, 10.0, 1), ("trusted", 1, 10.0, 2), ("refined", 1, 10.0, 2)]
     )
-    assert files_in(output_dir, "raw") == raw_files
+    assert raw_files and files_in(run, "raw") == raw_files
 
 
 def test_loading_a_month_again_replaces_only_that_month(spark, tmp_path, output_dir):
@@ -91,6 +92,16 @@ def test_monthly_files_may_use_either_spelling_but_not_both(spark, tmp_path):
         ingest_file("lacking", file.drop_columns("fare_amount"))
 
 
+def test_one_deficient_file_among_good_ones_is_refused(spark, tmp_path):
+    good = published("2022-01", ride(1, passenger_count=None))
+    data_dir = write_tables(tmp_path / "with space", monthly_trips=[good])
+    deficient = arrow_table("monthly_trips", [published("2022-02", ride(2))]).drop(["fare_amount"])
+    pq.write_table(deficient, f"{data_dir}/monthly_trips.parquet/february.parquet")
+    with pytest.raises(SchemaError, match="february.parquet lacks required columns: fare_amount"):
+        ingest.monthly_file_ingest(spark, data_dir)
+    assert ingest.monthly_file_ingest(spark, data_dir, month="2022-01").count() == 1
+
+
 def test_a_backfilled_month_is_replaced_even_by_nothing(spark, tmp_path, output_dir):
     def backfill(*rows):
         data_dir = write_tables(tmp_path, monthly_trips=rows)
@@ -211,3 +222,6 @@ def test_restating_touches_only_changed_months(spark, tmp_path, output_dir):
         snapshot(spark, output_dir, table).select("pickup_month", "trips", "revenue"),
         [(date(2022, 1, 1), 1, 0.1), (date(2022, 3, 1), 1, 10.0)],
     )
+
+    reloaded = write_tables(tmp_path, trips=[ride(4, "2022-03-01", fare=25)])
+    assert_matches_sql(job(spark, reloaded, output_dir=output_dir), job, reloaded)

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from fareline.sources.outputs import OutputFolder
@@ -92,6 +92,19 @@ def test_a_polling_stream_takes_files_as_they_come(spark, tmp_path, output_dir):
     assert_matches_sql(running.result(), job, data_dir)
 
 
+def test_a_restart_with_another_year_is_refused(spark, empty_city, output_dir):
+    activity.stream_zone_hourly(spark, empty_city, output_dir=output_dir)
+    with pytest.raises(ValueError, match="other settings.*2022"):
+        activity.stream_zone_hourly(spark, empty_city, year=2023, output_dir=output_dir)
+
+
+def test_a_missing_table_is_an_error_but_an_empty_folder_is_not(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        dashboards.stream_demand_summary(spark, str(tmp_path))
+    (tmp_path / "trips.parquet").mkdir()
+    assert dashboards.stream_demand_summary(spark, str(tmp_path)).isEmpty()
+
+
 def test_fences_stay_frozen_across_a_restart(spark, tmp_path, output_dir):
     def month(label):
         return [published(label, ride(1)), published(label, ride(2, distance=50))]

@@ -55,8 +55,9 @@ def test_a_run_stores_every_report(spark, data_dir, output_dir, caplog):
     assert_rows(summary, [(message, 17, 9, *losses, 17 / 3, 2.5 / 3, 10.0)])
     assert "Rows rejected by time_order: 3" in caplog.messages
     assert "Rows rejected by not_positive: 3" in caplog.messages
+    (run,) = Path(output_dir).glob("runs/2022-*")
     assert_rows(
-        spark.read.parquet(f"{output_dir}/demand_summary"),
+        spark.read.parquet(f"{run}/demand_summary"),
         [
             ("Monday", "Mañana (Pico)", 2, 15.0, 11.0),
             ("Monday", "Mediodía (Valle)", 2, 12.5, 10.0),
@@ -71,10 +72,10 @@ def test_a_run_stores_every_report(spark, data_dir, output_dir, caplog):
         ("B", "North", 2, 4.0, 0.8, 12.0, 2.5, 1.5),
         ("C", "South", 1, 9.0, 0.9, 6.0, 1.0, 3.0),
     ]
-    assert_rows(spark.read.parquet(f"{output_dir}/zone_kpis"), [a, b, c], ordered=True)
-    assert_rows(spark.read.parquet(f"{output_dir}/top_zones"), [c, a, b], ordered=True)
+    assert_rows(spark.read.parquet(f"{run}/zone_kpis"), [a, b, c], ordered=True)
+    assert_rows(spark.read.parquet(f"{run}/top_zones"), [c, a, b], ordered=True)
 
-    nested = stored_json(output_dir, "run_summary")
+    nested = stored_json(run, "run_summary")
     assert nested["data_quality_impact"]["ingreso_total_limpio"] == 92
     assert nested["data_report"] == stored_json(output_dir, "execution_report")
 
@@ -92,6 +93,7 @@ def test_the_report_replaces_the_last_one_and_keeps_nulls(spark, data_dir, outpu
     assert stored["registros"]["total_procesados"] == 0
     assert stored["registros"]["Impacto_ingresos_limpieza"] is None
     assert list(stored["KPIs"].values()) == [None] * 3
+    assert len(list(Path(output_dir).glob("runs/*/run_summary"))) == 2
 
 
 def test_a_trial_run_on_a_catalog_table_and_a_csv_lookup(spark, data_dir, tmp_path):
@@ -122,4 +124,4 @@ def test_a_failed_stage_fails_the_run_with_its_own_error(spark, data_dir, output
     with pytest.raises(Exception, match="Malformed pickup_location_id: depot") as failure:
         run_year(trips, read_zones(spark, data_dir), output_dir)
     assert failure.value.__notes__ == ["The yearly run failed in its extract stage"]
-    assert not Path(output_dir, "run_summary").exists()
+    assert not list(Path(output_dir).rglob("*.json"))
