@@ -36,24 +36,22 @@ def running_totals(
 
     The new columns are ``<amount>_so_far`` and ``<amount>_total``.
     """
-    rows, is_sliced = _slice(rows, position)
-    if not is_sliced:
-        return _with_sums(rows, keys, position, amounts)
-
-    summaries = rows.groupBy(*keys, _SLICE).agg(*(F.sum(name).alias(name) for name in amounts))
-    carried = _with_sums(summaries, keys, _SLICE, amounts).select(
-        *keys,
-        _SLICE,
-        *((F.col(f"{name}_so_far") - F.col(name)).alias(name) for name in amounts),
-        F.struct(*(F.col(f"{name}_total").alias(name) for name in amounts)).alias("_totals"),
+    rows = _sliced(rows, position)
+    by_slice = Window.partitionBy(*keys).orderBy(_SLICE)
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    whole = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = (
+        rows.groupBy(*keys, _SLICE)
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .withColumns(
+            {name: F.sum(name).over(earlier) for name in amounts}
+            | {"_totals": F.struct(*(F.sum(name).over(whole).alias(name) for name in amounts))}
+        )
     )
     so_far = Window.partitionBy(*keys, _SLICE).orderBy(F.desc(_CARRIED), position)
-    return _without_carried(
-        _with_carried(rows, carried).withColumns(
-            {f"{name}_so_far": F.sum(name).over(so_far) for name in amounts}
-            | {f"{name}_total": F.first(f"_totals.{name}").over(so_far) for name in amounts}
-        )
-    ).drop("_totals")
+    sums = {f"{name}_so_far": F.sum(name).over(so_far) for name in amounts}
+    totals = {f"{name}_total": F.first(f"_totals.{name}").over(so_far) for name in amounts}
+    return _within_slices(rows, carried, sums | totals).drop("_totals")
 
 
 def fill_from_next(
@@ -64,62 +62,45 @@ def fill_from_next(
     def nearest(window: WindowSpec) -> dict[str, Column]:
         return {name: F.last(name, ignorenulls=True).over(window) for name in columns}
 
-    rows, is_sliced = _slice(rows, position)
-    if not is_sliced:
-        return rows.withColumns(nearest(Window.partitionBy(*keys).orderBy(F.desc(position))))
-
+    rows = _sliced(rows, position)
     firsts = [F.min_by(c, F.when(F.isnotnull(c), F.col(position))).alias(c) for c in columns]
     by_slice = Window.partitionBy(*keys).orderBy(F.desc(_SLICE))
-    carried = (
-        rows.groupBy(*keys, _SLICE)
-        .agg(*firsts)
-        .withColumns(nearest(by_slice.rowsBetween(Window.unboundedPreceding, -1)))
-    )
+    later = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(*keys, _SLICE).agg(*firsts).withColumns(nearest(later))
     backwards = Window.partitionBy(*keys, _SLICE).orderBy(F.desc(_CARRIED), F.desc(position))
-    return _without_carried(_with_carried(rows, carried).withColumns(nearest(backwards)))
+    return _within_slices(rows, carried, nearest(backwards))
 
 
-def _slice(rows: DataFrame, position: str) -> tuple[DataFrame, bool]:
-    """Store the rows and, unless they all fit one task, number their slices in position order.
+def _sliced(rows: DataFrame, position: str) -> DataFrame:
+    """Store the rows and number their slices in position order.
 
     As in Spark's own range partitioning, random probes place the borders. They decide only how
     even the slices are, never the result.
     """
     spark = rows.sparkSession
     rows = materialize(rows)
-    size = rows.count()
-    if size <= rows_per_task(spark):
-        return rows, False
-
+    size = max(rows.count(), 1)
     tasks = min(math.ceil(size / rows_per_task(spark)), shuffle_partitions(spark))
     slices = _SLICES_PER_TASK * tasks
+
     is_time = isinstance(rows.schema[position].dataType, TimestampNTZType)
     number = epoch_micros(F.col(position)) if is_time else F.col(position)
     rows = rows.withColumn("_position", number.cast("double"))
     probes = rows.sample(min(1.0, _PROBES_PER_SLICE * slices / size), seed=0)
-    shares = [i / slices for i in range(1, slices)]
+    shares = [index / slices for index in range(1, slices)]
     borders = probes.approxQuantile("_position", shares, relativeError=0.1 / slices)
+    # Zero is always a border, since a Bucketizer needs one even when there are no rows.
     splits = sorted({-math.inf, 0.0, *borders, math.inf})
     bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol=_SLICE)
-    return bucketizer.setHandleInvalid("keep").transform(rows).drop("_position"), True
-
-
-def _with_sums(
-    rows: DataFrame, keys: Sequence[str], position: str, amounts: Sequence[str]
-) -> DataFrame:
-    so_far = Window.partitionBy(*keys).orderBy(position)
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.withColumns(
-        {f"{name}_so_far": F.sum(name).over(so_far) for name in amounts}
-        | {f"{name}_total": F.sum(name).over(whole) for name in amounts}
-    )
+    return bucketizer.setHandleInvalid("keep").transform(rows).drop("_position")
 
 
-def _with_carried(rows: DataFrame, carried: DataFrame) -> DataFrame:
-    return rows.withColumn(_CARRIED, F.lit(False)).unionByName(
-        carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True
+def _within_slices(rows: DataFrame, carried: DataFrame, windows: dict[str, Column]) -> DataFrame:
+    """Evaluate window columns over each slice together with the row carried into it."""
+    return (
+        rows.withColumn(_CARRIED, F.lit(False))
+        .unionByName(carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True)
+        .withColumns(windows)
+        .where(~F.col(_CARRIED))
+        .drop(_CARRIED, _SLICE)
     )
-
-
-def _without_carried(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(_CARRIED)).drop(_CARRIED, _SLICE)

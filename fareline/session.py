@@ -31,7 +31,7 @@ def build_session(
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The size above which ordered work on one group is split over several tasks."""
+    """How many rows of one group a task should hold before the group's work is spread further."""
     return int(spark.conf.get(ROWS_PER_TASK, "100000"))
 
 

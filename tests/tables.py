@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from fareline.session import BROADCAST_BYTES, ROWS_PER_TASK
 from fareline.sources import schemas
 
-# With these, even small tables get sliced windows and shuffled joins.
+# With these, even small tables get many slices, distributed quantiles and shuffled joins.
 LARGE_PATH_SETTINGS = {
     ROWS_PER_TASK: 20,
     BROADCAST_BYTES: 0,
