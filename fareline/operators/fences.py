@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.figures import total_if
+from fareline.functions.figures import total, total_if
 from fareline.operators.joins import broadcast_if_small, join_null_safe
 from fareline.operators.quantiles import exact_quantiles, largest_group, value_counts
 from fareline.operators.sketches import one_task_per_core, sketched_quantiles
@@ -77,6 +77,39 @@ def without_outliers(
     return trips.where(within(fences))
 
 
+@dataclass(frozen=True)
+class OutlierPass:
+    """What one application of both fences did."""
+
+    round_no: int
+    rows_in: int
+    rows_out: int
+    distance_upper: float | None
+    fare_upper: float | None
+    revenue_out: float
+
+
+def passes_until_stable(counts: DataFrame, multiplier: float) -> list[OutlierPass]:
+    """Fence stored ``value_counts`` of distance and fare until a pass removes nothing."""
+    survivors, size = counts, counts.count()
+    extents = [F.array(F.min(column), F.max(column)) for column in FENCED_COLUMNS]
+    totals = [F.count("*"), total("trips"), total(F.col("fare_amount") * F.col("trips"))]
+    passes: list[OutlierPass] = []
+    while size:
+        distance, fare = fences_from_counts(survivors, size, multiplier)
+        kept = survivors.where(within([distance, fare]))
+        size, rows_out, revenue, distances, fares = kept.agg(*totals, *extents).first()
+        uppers = distance.upper_fence, fare.upper_fence
+        passes.append(OutlierPass(len(passes) + 1, distance.rows_in, rows_out, *uppers, revenue))
+        if rows_out == distance.rows_in:
+            break
+        # The survivors' own extent stands for all fences so far, so the filter never grows.
+        survivors = counts.where(
+            F.col("trip_distance").between(*distances) & F.col("fare_amount").between(*fares)
+        )
+    return passes
+
+
 def approximate_fences(trips: DataFrame, multiplier: float, rank_error: float) -> tuple[Fence, ...]:
     """Fences from quartile sketches, whose size is independent of how many values differ."""
     fences: list[Fence] = []

@@ -1,9 +1,13 @@
 """Jobs that compute the outlier fences and examine how well they serve."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fareline.functions import trip
 from fareline.functions.figures import total, total_if
@@ -119,33 +123,12 @@ def iqr_until_stable(
     The trips are scanned once; every pass works on their counts by distance and fare.
     """
     counts = materialize(value_counts(read_valid(spark, data_dir, year), *FENCED_COLUMNS))
-    survivors, size = counts, counts.count()
-    passes = []
-    while size:
-        distance, fare = fences.fences_from_counts(survivors, size, multiplier)
-        size, rows_out, revenue, distances, fares = (
-            survivors.where(fences.within([distance, fare]))
-            .agg(
-                F.count("*"),
-                total("trips"),
-                total(F.col("fare_amount") * F.col("trips")),
-                *(F.array(F.min(column), F.max(column)) for column in FENCED_COLUMNS),
-            )
-            .first()
-        )
-        bounds = (distance.upper_fence, fare.upper_fence)
-        passes.append((len(passes) + 1, distance.rows_in, rows_out, *bounds, revenue))
-        if rows_out == distance.rows_in:
-            break
-        # The survivors' own extent stands for all fences so far, so the filter never grows.
-        survivors = counts.where(
-            F.col("trip_distance").between(*distances) & F.col("fare_amount").between(*fares)
-        )
-    return spark.createDataFrame(
-        passes,
+    passes = [asdict(each) for each in fences.passes_until_stable(counts, multiplier)]
+    schema = StructType.fromDDL(
         "round_no int, rows_in long, rows_out long, "
-        "distance_upper double, fare_upper double, revenue_out double",
+        "distance_upper double, fare_upper double, revenue_out double"
     )
+    return spark.createDataFrame(pa.Table.from_pylist(passes, to_arrow_schema(schema)))
 
 
 def fare_distance_histogram(

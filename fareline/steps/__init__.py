@@ -1,4 +1,4 @@
 """Each step of the yearly run as a job of its own, for tracing a surprising figure to its cause.
 
-They take the same arguments as the jobs in ``fareline.plans`` and use the same operators.
+They use the same operators as the jobs in ``fareline.plans``, with the default cleaning rules.
 """

@@ -1,5 +1,6 @@
 """Every job that has a SQL statement returns what the statement says, and all cope with no rows."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -45,10 +46,13 @@ def check(spark, name, data_dir, settings):
     session, job = spark.newSession(), JOBS[name]
     for key, value in settings.items():
         session.conf.set(key, value)
+    result = job(session, data_dir)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     if has_sql(job):
-        assert_matches_sql(job(session, data_dir), job, data_dir, ordered=name in SORTED)
+        assert_matches_sql(result, job, data_dir, ordered=name in SORTED)
     else:
-        assert len(rows_of(job(session, data_dir))) == ROWS_WITHOUT_TRIPS.get(name, 0)
+        assert len(rows_of(result)) == ROWS_WITHOUT_TRIPS.get(name, 0)
 
 
 @pytest.fixture(scope="module")
