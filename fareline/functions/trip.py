@@ -64,11 +64,6 @@ def picked_up_in_year(year: int) -> Column:
     return clock.in_period(F.col("pickup_datetime"), date(year, 1, 1), date(year + 1, 1, 1))
 
 
-def picked_up_in_month(month: str) -> Column:
-    """The pickup lies in a month written ``YYYY-MM``."""
-    return clock.in_period(F.col("pickup_datetime"), *clock.month_bounds(month))
-
-
 def picked_up_in_file_month() -> Column:
     """The pickup lies in the month of the published file that the trip came in."""
     return clock.month_label(F.col("pickup_datetime")) == F.col("file_month")

@@ -20,12 +20,13 @@ def weekly_rates(history: DataFrame, start: date, half_life_days: float = 90.0)
     the city's rhythm, the more so the fewer trips it has.
     """
     history = history.where(F.col("pickup_date") < start)
-    first_day = history.agg(F.min("pickup_date")).first()[0] or start
+    days_ago = F.datediff(F.lit(start), "pickup_date")
+    newest, oldest = history.agg(F.min(days_ago), F.max(days_ago)).first()
     days_seen = [0.0] * 7
-    for age in range(1, (start - first_day).days + 1):
+    for age in range(newest, oldest + 1) if oldest else ():
         days_seen[(start - timedelta(days=age)).weekday()] += 0.5 ** (age / half_life_days)
 
-    recency = F.pow(0.5, F.datediff(F.lit(start), "pickup_date") / half_life_days)
+    recency = F.pow(0.5, days_ago / half_life_days)
     per_weekday = [
         total(F.when(F.weekday("pickup_date") == weekday, F.col("trips") * recency))
         for weekday in range(7)

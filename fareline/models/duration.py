@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from fareline.operators.joins import broadcast_if_small
 
 # Longer trips use faster roads, so the slope of log minutes over log miles may change at these.
 _BENDS = {f"bend_{index}": miles for index, miles in enumerate((0.1, 0.5, 2.0, 8.0, 30.0))}
-_CATEGORIES = [*trip.ROUTE, "pickup_borough", "dropoff_borough", "hour", "weekday", "weekend_hour"]
+_PLACES = ["pickup_zone_id", "pickup_borough", "dropoff_zone_id", "dropoff_borough"]
+_CATEGORIES = [*_PLACES, "hour", "weekday", "weekend_hour"]
 
 
 def training_cells(trips: DataFrame) -> DataFrame:
@@ -37,15 +38,16 @@ def training_cells(trips: DataFrame) -> DataFrame:
 def fit(cells: DataFrame, zones: DataFrame) -> PipelineModel:
     """Fit log minutes, on which the effects of distance, hour and place add up, to stored cells.
 
-    Hashing fixes the number of coefficients whatever ids occur, and lets the normal equations be
-    gathered in a single pass. Null and unseen ids simply add nothing, or next to nothing.
+    The calendar and the lookup bound the number of coefficients, so the normal equations can be
+    gathered in a single pass. Null, unlisted and unseen locations share one coefficient.
     """
+    indexes = [f"{name}_index" for name in _CATEGORIES]
+    flags = [f"{name}_flags" for name in _CATEGORIES]
     stages = [
-        FeatureHasher(
-            inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, numFeatures=1024, outputCol="hashed"
-        ),
-        VectorAssembler(inputCols=["log_miles", *_BENDS, "hashed"], outputCol="features"),
-        LinearRegression(weightCol="trips", solver="normal", regParam=1e-4, standardization=False),
+        StringIndexer(inputCols=_CATEGORIES, outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=flags, dropLast=False, handleInvalid="keep"),
+        VectorAssembler(inputCols=["log_miles", *_BENDS, *flags], outputCol="features"),
+        LinearRegression(weightCol="trips", regParam=1e-4, standardization=False),
     ]
     return Pipeline(stages=stages).fit(_with_features(cells, zones))
 
@@ -68,8 +70,9 @@ def _with_inputs(trips: DataFrame) -> DataFrame:
 
 def _with_features(rows: DataFrame, zones: DataFrame) -> DataFrame:
     for end in ("pickup", "dropoff"):
-        names = zones.select("locationid", "borough").toDF(f"{end}_location_id", f"{end}_borough")
-        rows = rows.join(broadcast_if_small(names), f"{end}_location_id", "left")
+        listed = zones.select("locationid", "borough").toDF(f"{end}_zone_id", f"{end}_borough")
+        same_id = F.col(f"{end}_location_id") == F.col(f"{end}_zone_id")
+        rows = rows.join(broadcast_if_small(listed), same_id, "left")
     bends = {
         name: F.greatest(F.col("log_miles") - math.log(miles), F.lit(0.0))
         for name, miles in _BENDS.items()

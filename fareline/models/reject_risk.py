@@ -1,5 +1,7 @@
 """Predicting which records will fail validation from where and when they were made."""
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -11,6 +13,8 @@ from fareline.functions import clock
 from fareline.operators.quantiles import value_counts
 from fareline.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 CIRCUMSTANCES = ["vendor_id", "store_and_fwd_flag", "pickup_location_id", "band"]
 
 # The precision of the prior on each effect: a zone needs dozens of rejects to stand out.
@@ -41,6 +45,8 @@ def fit(featured: DataFrame) -> PipelineModel:
     observed = materialize(value_counts(featured, *CIRCUMSTANCES, "rejected"))
     cells = _as_categories(observed).unionByName(notional, allowMissingColumns=True)
     records = cells.agg(F.sum("trips")).first()[0]
+    if observed.isEmpty():
+        log.warning("No records to learn from; every risk will be one half")
     stages = [
         FeatureHasher(
             inputCols=CIRCUMSTANCES,

@@ -12,7 +12,7 @@ from fareline.operators.ranks import top_places
 from fareline.plans.inputs import read_trusted, read_valid
 from fareline.rules import DEFAULT_RULES, DEFAULT_YEAR, CleaningRules
 from fareline.sources.scratch import materialize
-from fareline.sources.tables import read_monthly_trips, read_trips, read_zones
+from fareline.sources.tables import of_month, read_monthly_trips, read_trips, read_zones
 
 
 def demand_summary(
@@ -131,7 +131,7 @@ def year_over_year_zones(
     prior_month = f"{start.year - 1:04d}-{start.month:02d}"
 
     def side(trips: DataFrame, period: str) -> DataFrame:
-        return trips.where(trip.picked_up_in_month(period) & trip.is_valid()).select(
+        return of_month(trips.where(trip.is_valid()), period).select(
             "pickup_location_id", "fare_amount", F.lit(period == month).alias("is_current")
         )
 

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.functions import trip
 from fareline.operators.duplicates import RIDE, first_records, pair_refunds
 from fareline.operators.near_duplicates import drift_groups
 from fareline.plans.inputs import read_valid
 from fareline.rules import DEFAULT_YEAR
-from fareline.sources.tables import read_monthly_trips, read_trips
+from fareline.sources.tables import of_month, read_monthly_trips, read_trips
 
 
 def trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def source_reconciliation(
     """The rides of a month on which the warehouse and the published files disagree."""
 
     def side(trips: DataFrame, is_warehouse: bool) -> DataFrame:
-        return trips.where(trip.picked_up_in_month(month)).select(
+        return of_month(trips, month).select(
             *RIDE, "fare_amount", F.lit(is_warehouse).alias("in_warehouse")
         )
 

@@ -30,7 +30,7 @@ from fareline.sources.tables import (
 log = logging.getLogger(__name__)
 
 
-def _read_files(spark: SparkSession, data_dir: str, month: str | None) -> DataFrame:
+def _read_files(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     trips = read_monthly_trips(spark, data_dir)
     if month is not None:
         trips = trips.where(F.col("file_month") == month)
@@ -162,7 +162,7 @@ def unified_trip_history(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store one history of trips: a month's published file if there is one, else the warehouse."""
-    files = read_monthly_trips(spark, data_dir)
+    files = _read_files(spark, data_dir)
     published = broadcast_if_small(materialize(files.select("file_month").distinct()))
     from_files = files.where(trip.picked_up_in_file_month()).drop("file_month")
     from_warehouse = (

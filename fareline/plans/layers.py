@@ -123,20 +123,22 @@ class LayerRun:
         year: int = DEFAULT_YEAR,
         rules: CleaningRules = DEFAULT_RULES,
     ) -> None:
-        name = year_table("layer_run", year)
-        output.pin(name, **asdict(rules))
-        self._output = OutputFolder(output.spark, (output / name).path)
+        self._output = OutputFolder(output.spark, (output / year_table("layer_run", year)).path)
         self._data_dir, self._year, self._rules = data_dir, year, rules
 
     def attempt(self, stop_after: str | None = None) -> None:
         """Build the unfinished layers in order, up to ``stop_after`` if it is given."""
         wanted = LAYERS if stop_after is None else LAYERS[: LAYERS.index(stop_after) + 1]
         journal = self._journal()
+        # Until a layer is finished, there is nothing that other settings could be mixed with.
+        settings = {"data_dir": str(self._data_dir).rstrip("/"), **asdict(self._rules)}
+        if LAYERS[0] in journal.state and journal.state["settings"] != settings:
+            raise ValueError(f"This run began with other settings: {journal.state['settings']}")
         unfinished = [layer for layer in wanted if layer not in journal.state]
         if not unfinished:
             return
         number = journal.state.get("attempts", 0) + 1
-        journal.record({"attempts": number})
+        journal.record({"attempts": number, "settings": settings})
         for layer in unfinished:
             self._output.replace(layer, self._build(layer))
             journal.record({layer: number})

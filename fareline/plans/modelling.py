@@ -16,7 +16,7 @@ from fareline.plans.inputs import read_raw, read_valid
 from fareline.rules import DEFAULT_YEAR
 from fareline.sources.outputs import OutputFolder, year_table
 from fareline.sources.scratch import materialize
-from fareline.sources.tables import read_trips, read_zones
+from fareline.sources.tables import of_period, read_trips, read_zones
 
 log = logging.getLogger(__name__)
 
@@ -102,14 +102,14 @@ def zone_demand_forecast(
 ) -> DataFrame:
     """Forecast every listed zone's valid pickups per day and time band, beside what happened.
 
-    The forecast learns from the part of the year before ``start``.
+    The forecast learns from the days between the last New Year before ``start`` and ``start``.
     """
     end = start + timedelta(days=days)
     slot = ["locationid", "pickup_date", "franja_horaria"]
-    known = clock.in_period(F.col("pickup_datetime"), date(start.year, 1, 1), end)
+    since = date((start - timedelta(days=1)).year, 1, 1)
     counts = materialize(
         value_counts(
-            read_trips(spark, data_dir).where(known & trip.is_valid()),
+            of_period(read_trips(spark, data_dir), since, end).where(trip.is_valid()),
             "pickup_location_id",
             trip.pickup_date(),
             clock.time_band(F.hour("pickup_datetime")),

@@ -1,13 +1,14 @@
 """Readers for the input tables. Each is ``<data_dir>/<name>.parquet``, a file or a folder."""
 
 from collections.abc import Iterable
+from datetime import date, timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareline.functions import trip
+from fareline.functions import clock
 from fareline.sources import schemas
 from fareline.sources.files import Folder
 
@@ -35,15 +36,26 @@ def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return schemas.conform_trips(read_table(spark, data_dir, "trips"))
 
 
-def of_year(trips: DataFrame, year: int) -> DataFrame:
-    """The trips picked up in a year.
+def of_period(trips: DataFrame, start: date, end: date) -> DataFrame:
+    """The trips picked up from one day up to, but not including, another.
 
     Spark's Parquet reader cannot skip data by a zoneless time. So a table of many years should be
     partitioned by ``pickup_year``, as the stored layers are; the other years are then never read.
     """
     if "pickup_year" in trips.columns:
-        trips = trips.where(F.col("pickup_year") == year).drop("pickup_year")
-    return trips.where(trip.picked_up_in_year(year))
+        last_year = (end - timedelta(days=1)).year
+        trips = trips.where(F.col("pickup_year").between(start.year, last_year)).drop("pickup_year")
+    return trips.where(clock.in_period(F.col("pickup_datetime"), start, end))
+
+
+def of_year(trips: DataFrame, year: int) -> DataFrame:
+    """The trips picked up in a calendar year."""
+    return of_period(trips, date(year, 1, 1), date(year + 1, 1, 1))
+
+
+def of_month(trips: DataFrame, month: str) -> DataFrame:
+    """The trips picked up in a month written ``YYYY-MM``."""
+    return of_period(trips, *clock.month_bounds(month))
 
 
 def monthly_schema(spark: SparkSession, path: str) -> StructType:
@@ -71,10 +83,12 @@ def check_each_monthly_file(trips: DataFrame) -> None:
 
     One scan finds the files in which such a column is all null; only those are opened again.
     """
-    fewest_values = F.least(*(F.count(name) for name in schemas.TRIP_VALUES)).alias("fewest")
-    files = trips.groupBy(F.col("_metadata.file_path").alias("file")).agg(fewest_values)
-    for suspect in files.where("fewest = 0").collect():
-        monthly_schema(trips.sparkSession, unquote(suspect.file))
+    required = ["file_month", *schemas.TRIP_VALUES]
+    all_null = F.array_compact(F.array(*(F.when(F.count(name) == 0, name) for name in required)))
+    files = trips.groupBy(F.col("_metadata.file_path")).agg(all_null.alias("all_null"))
+    for path, names in files.where(F.size("all_null") > 0).collect():
+        stored = trips.sparkSession.read.parquet(unquote(path))
+        schemas.require_columns(schemas.with_warehouse_names(stored), names, path)
 
 
 def read_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

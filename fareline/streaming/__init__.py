@@ -7,8 +7,8 @@ running instead.
 Trips reach the warehouse up to months late and none may be dropped, so no job has a watermark.
 Spark's state store therefore holds only aggregates whose size does not depend on the number of
 trips. Whatever grows with the trips, such as the ids seen, is kept in tables, of which a
-micro-batch reads only the months that it touches.
+micro-batch reads only the months or id ranges that it touches.
 
 A job's checkpoint lies in its output folder. The tables record micro-batch numbers, so the two
-must be kept or discarded together. A restart with another year or other rules is refused.
+must be kept or discarded together. A restart with another input, year or rules is refused.
 """

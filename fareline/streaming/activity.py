@@ -13,7 +13,7 @@ from fareline.sources.outputs import OutputFolder
 from fareline.sources.scratch import cached
 from fareline.sources.snapshots import SnapshotTable
 from fareline.streaming.ledger import Ledger
-from fareline.streaming.runner import CATCH_UP, Pace, for_each_batch, valid_trip_stream
+from fareline.streaming.runner import CATCH_UP, Pace, checkpoint_for, run_stream, valid_trip_stream
 
 
 def _adding_up(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
@@ -34,7 +34,6 @@ def stream_zone_hourly(
 ) -> DataFrame:
     """Keep the valid pickups and revenue per location and clock hour, counting each trip once."""
     output = OutputFolder(spark, output_dir)
-    output.pin("zone_hourly", year=year)
     trips = valid_trip_stream(spark, data_dir, year, pace).select(
         "trip_id", "pickup_datetime", "pickup_location_id", "fare_amount"
     )
@@ -53,7 +52,8 @@ def stream_zone_hourly(
         month = clock.month_label(F.col("window_start"))
         hourly.merge(added, month, _adding_up("window_start", "pickup_location_id"), batch_id)
 
-    for_each_batch(trips, upsert, output, "zone_hourly", pace)
+    checkpoint = checkpoint_for(output, "zone_hourly", data_dir, year=year)
+    run_stream(trips.writeStream.foreachBatch(upsert), checkpoint, pace)
     return hourly.read(schema=by_hour(trips).schema)
 
 
@@ -72,7 +72,6 @@ def stream_daily_close(
     trip alone, not on when the stream sees it, so a replay of history closes the same figures.
     """
     output = OutputFolder(spark, output_dir)
-    output.pin("daily_close", year=year, close_after_hours=close_after_hours)
     trips = valid_trip_stream(spark, data_dir, year, pace)
     needed = ["trip_id", "pickup_datetime", "loaded_at", "fare_amount"]
     on_time = Ledger(
@@ -97,7 +96,10 @@ def stream_daily_close(
             added = added.union(late.add(batch.where(is_late), batch_id).select(needed))
         daily.merge(by_day(added), F.year("pickup_date"), _adding_up("pickup_date"), batch_id)
 
-    for_each_batch(trips, post, output, "daily_close", pace)
+    checkpoint = checkpoint_for(
+        output, "daily_close", data_dir, year=year, close_after_hours=close_after_hours
+    )
+    run_stream(trips.writeStream.foreachBatch(post), checkpoint, pace)
     return daily.read(schema=by_day(trips).schema)
 
 
@@ -116,7 +118,6 @@ def stream_zone_busy_spells(
     a batch rewrites only the months of its trips, and are joined across those ends when read.
     """
     output = OutputFolder(spark, output_dir)
-    output.pin("busy_spells", year=year, gap_minutes=gap_minutes)
     trips = valid_trip_stream(spark, data_dir, year, pace).select(
         "pickup_location_id", "pickup_datetime", "fare_amount"
     )
@@ -130,6 +131,7 @@ def stream_zone_busy_spells(
     def extend(batch: DataFrame, batch_id: int) -> None:
         spells.merge(spell_pieces(batch, gap_minutes), month, combine, batch_id)
 
-    for_each_batch(trips, extend, output, "busy_spells", pace)
+    checkpoint = checkpoint_for(output, "busy_spells", data_dir, year=year, gap_minutes=gap_minutes)
+    run_stream(trips.writeStream.foreachBatch(extend), checkpoint, pace)
     stored = spells.read(schema=spell_pieces(trips, gap_minutes).schema)
     return merge_spells(stored, ["pickup_location_id"], gap_minutes)

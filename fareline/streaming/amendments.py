@@ -11,11 +11,16 @@ from fareline.sources.schemas import DOUBLE, LONG, schema_of
 from fareline.sources.scratch import cached
 from fareline.sources.snapshots import SnapshotTable
 from fareline.streaming.ledger import Ledger
-from fareline.streaming.runner import CATCH_UP, Pace, correction_stream, for_each_batch, trip_stream
+from fareline.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    checkpoint_for,
+    correction_stream,
+    run_stream,
+    trip_stream,
+)
 
-# Ids rise with time and most changes concern recent trips, so parts are ranges of a billion
-# ids. They wrap around after 17 trillion, which bounds their number whatever the ids are.
-_ID_BITS_PER_PART = 30
+# Parts wrap around, which bounds their number whatever the ids are.
 _MOST_PARTS = 16_384
 
 _AMENDMENT = schema_of(
@@ -24,16 +29,23 @@ _AMENDMENT = schema_of(
 
 
 def stream_corrections_upsert(
-    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ids_per_part: int = 250_000_000,
+    pace: Pace = CATCH_UP,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep each corrected trip's latest state. An older change that comes later has no effect.
 
-    A deleted trip stays as a flagged row, so that a delayed upsert cannot revive it.
+    A deleted trip stays as a flagged row, so that a delayed upsert cannot revive it. Ids rise with
+    time and most changes concern recent trips, so the table is divided into ranges of ids and a
+    batch rewrites those that it touches. Set ``ids_per_part`` to at most a day's worth of trips.
     """
     output = OutputFolder(spark, output_dir)
     changes = correction_stream(spark, data_dir, pace).drop("reason")
     latest = SnapshotTable(output / "latest_corrections")
-    part = F.pmod(F.shiftright("trip_id", _ID_BITS_PER_PART), F.lit(_MOST_PARTS))
+    part = F.pmod(F.floor(F.col("trip_id") / ids_per_part), F.lit(_MOST_PARTS))
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return latest_per_trip(stored.unionByName(incoming))
@@ -41,7 +53,8 @@ def stream_corrections_upsert(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         latest.merge(winning_changes(batch), part, combine, batch_id)
 
-    for_each_batch(changes, upsert, output, "latest_corrections", pace)
+    checkpoint = checkpoint_for(output, "latest_corrections", data_dir, ids_per_part=ids_per_part)
+    run_stream(changes.writeStream.foreachBatch(upsert), checkpoint, pace)
     return latest.read(schema=winning_changes(changes).schema)
 
 
@@ -60,7 +73,6 @@ def stream_trip_correction_join(
     months of the other side that are near enough in time.
     """
     output, name = OutputFolder(spark, output_dir), "amended_fares"
-    output.pin(name, within_days=within_days)
     trips = trip_stream(spark, data_dir, pace).select(
         "trip_id", "loaded_at", F.col("fare_amount").alias("old_fare")
     )
@@ -94,7 +106,9 @@ def stream_trip_correction_join(
         found = amendments(trips_so_far, new_upserts).union(amendments(new_trips, earlier_upserts))
         output.write_partitions(name, found.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
 
-    for_each_batch(trips.unionByName(upserts, allowMissingColumns=True), match, output, name, pace)
+    both = trips.unionByName(upserts, allowMissingColumns=True)
+    checkpoint = checkpoint_for(output, name, data_dir, within_days=within_days)
+    run_stream(both.writeStream.foreachBatch(match), checkpoint, pace)
     return output.read(name, _AMENDMENT)
 
 

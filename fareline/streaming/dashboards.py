@@ -1,4 +1,8 @@
-"""Small summaries that are kept in Spark's state store and published whole after every batch."""
+"""Small summaries that are kept in Spark's state store and published whole after every batch.
+
+Options that only shape what is published, such as alert thresholds, may change between starts and
+take effect with the next batch.
+"""
 
 from collections.abc import Callable, Mapping
 from dataclasses import asdict
@@ -12,17 +16,29 @@ from fareline.operators import kpis
 from fareline.operators.enrich import ZONE_KEY
 from fareline.operators.ranks import top_places
 from fareline.rules import DEFAULT_RULES, DEFAULT_YEAR, CleaningRules
+from fareline.sources.files import Folder
 from fareline.sources.outputs import OutputFolder
 from fareline.sources.scratch import cached
 from fareline.sources.snapshots import SnapshotTable
 from fareline.sources.tables import read_zones
-from fareline.streaming.runner import CATCH_UP, Pace, run_stream, trip_stream, valid_trip_stream
+from fareline.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    checkpoint_for,
+    run_stream,
+    trip_stream,
+    valid_trip_stream,
+)
 
 View = Callable[[DataFrame], DataFrame]
 
 
 def _publish(
-    state: DataFrame, views: Mapping[str, View], output: OutputFolder, pace: Pace
+    state: DataFrame,
+    views: Mapping[str, View],
+    output: OutputFolder,
+    checkpoint: Folder,
+    pace: Pace,
 ) -> DataFrame:
     """Keep a table for each view of a streaming aggregate, and return the first of them."""
     tables = {name: SnapshotTable(output / name) for name in views}
@@ -33,7 +49,7 @@ def _publish(
                 tables[name].replace(view(current))
 
     main = next(iter(views))
-    run_stream(state.writeStream.outputMode("complete").foreachBatch(refresh), output, main, pace)
+    run_stream(state.writeStream.outputMode("complete").foreachBatch(refresh), checkpoint, pace)
     return tables[main].read(schema=views[main](state).schema)
 
 
@@ -51,9 +67,9 @@ def stream_demand_summary(
         return sums.groupBy(*kpis.DEMAND_KEY).agg(*kpis.demand_figures())
 
     output = OutputFolder(spark, output_dir)
-    output.pin("live_demand", year=year)
     state = kpis.demand_sums(valid_trip_stream(spark, data_dir, year, pace))
-    return _publish(state, {"live_demand": summary}, output, pace)
+    checkpoint = checkpoint_for(output, "live_demand", data_dir, year=year)
+    return _publish(state, {"live_demand": summary}, output, checkpoint, pace)
 
 
 def stream_zone_leaderboard(
@@ -79,8 +95,9 @@ def stream_zone_leaderboard(
 
     trips = valid_trip_stream(spark, data_dir, year, pace).where(trip.is_under_caps(rules))
     output = OutputFolder(spark, output_dir)
-    output.pin("live_top_zones", year=year, **asdict(rules))
-    return _publish(kpis.location_sums(trips), {"live_top_zones": leaders}, output, pace)
+    state = kpis.location_sums(trips)
+    checkpoint = checkpoint_for(output, "live_top_zones", data_dir, year=year, **asdict(rules))
+    return _publish(state, {"live_top_zones": leaders}, output, checkpoint, pace)
 
 
 def stream_quality_alerts(
@@ -118,4 +135,5 @@ def stream_quality_alerts(
         )
     )
     views = {"vendor_weeks": weeks, "vendor_alerts": lambda days: weeks(days).where("alert")}
-    return _publish(state, views, OutputFolder(spark, output_dir), pace)
+    output = OutputFolder(spark, output_dir)
+    return _publish(state, views, output, checkpoint_for(output, "vendor_weeks", data_dir), pace)

@@ -9,7 +9,7 @@ from fareline.sources.outputs import OutputFolder
 from fareline.sources.schemas import TRIP_FEED
 from fareline.sources.scratch import cached
 from fareline.streaming.ledger import Ledger
-from fareline.streaming.runner import CATCH_UP, Pace, for_each_batch, read_stream
+from fareline.streaming.runner import CATCH_UP, Pace, checkpoint_for, read_stream, run_stream
 
 PAYLOAD_FIELDS = {
     "vendor_id": "long",
@@ -38,7 +38,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     sealed = F.concat(F.lit("["), "payload", F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
     fields = ", ".join(f"{name}: {data_type}" for name, data_type in PAYLOAD_FIELDS.items())
     parsed = F.col("parsed")
-    is_whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["seal"] == seal)
+    # It also reads on after a broken string, which json_object_keys does not.
+    is_object = F.json_object_keys("payload").isNotNull()
+    is_whole = is_object & (F.size(parsed) == 2) & (F.get(parsed, 1)["seal"] == seal)
     status = F.coalesce(
         F.when(F.isnull("body"), "unreadable").when(~trip.is_complete(), "incomplete"),
         failed_validation(),
@@ -78,6 +80,7 @@ def stream_feed_ingest(
             trips.add(batch.where(is_accepted).drop("payload"), batch_id)
             quarantine.add(batch.where(~is_accepted), batch_id)
 
-    for_each_batch(messages, store, output, "feed", pace)
+    checkpoint = checkpoint_for(output, "feed", data_dir)
+    run_stream(messages.writeStream.foreachBatch(store), checkpoint, pace)
     shown = ["message_id", "status", *trip.ESSENTIAL_VALUES, "pickup_location_id"]
     return trips.read().select(shown).union(quarantine.read().select(shown))

@@ -1,6 +1,5 @@
 """Reading the input tables as streams, and running a stream from its checkpoint."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from fareline.functions import trip
 from fareline.sources import schemas
+from fareline.sources.files import Folder, Journal
 from fareline.sources.outputs import OutputFolder
 from fareline.sources.tables import monthly_schema, table_location
 
@@ -64,25 +64,26 @@ def correction_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFra
     return schemas.without_nan(changes)
 
 
-def run_stream(writer: DataStreamWriter, output: OutputFolder, name: str, pace: Pace) -> None:
-    """Run a stream from the named checkpoint until it has caught up or is stopped."""
+def checkpoint_for(output: OutputFolder, name: str, data_dir: str, **settings: float) -> Folder:
+    """A stream's checkpoint, which is good only for the input and settings that it began with."""
+    checkpoint = output / "checkpoints" / name
+    given = {"data_dir": str(data_dir).rstrip("/"), **settings}
+    journal = Journal(checkpoint / "settings")
+    if not journal.state:
+        journal.record(given)
+    elif journal.state != given:
+        raise ValueError(f"{checkpoint.path} began with other settings: {journal.state}")
+    return checkpoint
+
+
+def run_stream(writer: DataStreamWriter, checkpoint: Folder, pace: Pace) -> None:
+    """Run a stream until it has caught up or is stopped. An interrupted batch is replayed first."""
     if pace.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
-    query = writer.option("checkpointLocation", (output / "checkpoints" / name).path).start()
+    query = writer.option("checkpointLocation", checkpoint.path).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def for_each_batch(
-    rows: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    output: OutputFolder,
-    name: str,
-    pace: Pace,
-) -> None:
-    """Like ``run_stream`` for a handler, which gets a micro-batch again if it was interrupted."""
-    run_stream(rows.writeStream.foreachBatch(handle), output, name, pace)

@@ -13,7 +13,13 @@ from fareline.sources.outputs import OutputFolder
 from fareline.sources.schemas import TRIP_VALUES
 from fareline.sources.snapshots import SnapshotTable
 from fareline.sources.tables import read_zones
-from fareline.streaming.runner import CATCH_UP, Pace, monthly_file_stream, run_stream
+from fareline.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    checkpoint_for,
+    monthly_file_stream,
+    run_stream,
+)
 
 
 def stream_trusted_trips(
@@ -31,14 +37,14 @@ def stream_trusted_trips(
     and every later start loads those, whatever has happened to the warehouse since.
     """
     output, name = OutputFolder(spark, output_dir), "streamed_trusted"
-    output.pin(name, year=year, **asdict(rules))
+    files, valid = monthly_file_stream(spark, data_dir, pace), read_valid(spark, data_dir, year)
+    checkpoint = checkpoint_for(output, name, data_dir, year=year, **asdict(rules))
     frozen = SnapshotTable(output / "frozen_fences")
     if not frozen.exists():
-        frozen.replace(exact_fence_table(read_valid(spark, data_dir, year), rules.iqr_multiplier))
+        frozen.replace(exact_fence_table(valid, rules.iqr_multiplier))
     cleaner = Cleaner(fences_from_table(frozen.read()), rules)
 
-    files = monthly_file_stream(spark, data_dir, pace)
     trusted = with_pickup_zone(cleaner.clean(files), read_zones(spark, data_dir))
     writer = trusted.writeStream.format("parquet").option("path", (output / name).path)
-    run_stream(writer.partitionBy("file_month"), output, name, pace)
+    run_stream(writer.partitionBy("file_month"), checkpoint, pace)
     return output.read(name, trusted.schema).select("file_month", *TRIP_VALUES, *ZONE_KEY)

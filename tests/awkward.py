@@ -142,6 +142,7 @@ def _messages(chance: random.Random) -> list[dict]:
     payloads += [whole[:length] for length in range(0, len(whole), 11)]
     payloads += [None, "null", "7", "[]", "{}", f"[{whole}]", f" {whole}\n", str(good)]
     payloads += [whole + tail for tail in ("x", "]", "}", whole, f",{whole}", ',{"seal":1}]')]
+    payloads += [f'{{"vendor_id":"{unclosed},{whole[1:]}' for unclosed in ("1\n", "a\\q")]
     messages = [
         {
             "message_id": message_id,

@@ -141,6 +141,13 @@ def test_the_forecast_continues_a_weekly_habit_and_ignores_the_future(spark, tmp
     assert_rows(found.where("forecast_trips > 0"), expected)
 
 
+def test_a_forecast_may_start_long_after_the_last_trip(spark, tmp_path):
+    trips = [ride(day, f"2022-11-{day:02} 12:00") for day in range(1, 31)]
+    data_dir = write_tables(tmp_path, trips=trips)
+    found = modelling.zone_demand_forecast(spark, data_dir, start=date(2023, 1, 1), days=7)
+    assert_rows(found.where("forecast_trips > 0").select("forecast_trips"), [(1.0,)] * 7)
+
+
 def test_clusters_are_a_good_fixed_point(spark, city):
     trips = query(city, "SELECT pickup_location_id, hour FROM valid")
     counts = pd.crosstab(trips.pickup_location_id, trips.hour)

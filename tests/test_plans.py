@@ -76,7 +76,8 @@ def test_a_source_partitioned_by_year_is_pruned(spark, tmp_path, output_dir, cap
         layers.raw_year_extract(spark, data_dir, year=year, output_dir=output_dir)
     (tmp_path / "trips.parquet").symlink_to(f"{output_dir}/raw")
     valid = extracts.basic_valid_trips(spark, str(tmp_path))
-    assert re.search(r"PartitionFilters: .*pickup_year#\d+ = 2022", plan_of(valid, capsys))
+    plan = plan_of(valid, capsys)
+    assert re.search(r"PartitionFilters: .*pickup_year#\d+ >= 2022.*pickup_year#\d+ <= 2022", plan)
     assert_rows(valid.select("trip_id"), [(2,)])
 
 

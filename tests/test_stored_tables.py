@@ -102,6 +102,14 @@ def test_one_deficient_file_among_good_ones_is_refused(spark, tmp_path):
     assert ingest.monthly_file_ingest(spark, data_dir, month="2022-01").count() == 1
 
 
+def test_ingested_months_can_be_ingested_again(spark, tmp_path, output_dir):
+    rows = [published("2022-01", ride(1, passenger_count=None))]
+    data_dir = write_tables(tmp_path, monthly_trips=rows)
+    stored = rows_of(ingest.monthly_file_ingest(spark, data_dir, output_dir=output_dir))
+    (tmp_path / "monthly_trips.parquet").symlink_to(f"{output_dir}/monthly_trips")
+    assert_rows(ingest.monthly_file_ingest(spark, str(tmp_path)), stored)
+
+
 def test_a_backfilled_month_is_replaced_even_by_nothing(spark, tmp_path, output_dir):
     def backfill(*rows):
         data_dir = write_tables(tmp_path, monthly_trips=rows)
