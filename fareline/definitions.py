@@ -18,9 +18,14 @@ def has_sql(job: Callable) -> bool:
     return _statement(job).is_file()
 
 
+def statement_of(job: Callable) -> str:
+    """The job's statement as it is written, which is enough if it uses no shared selection."""
+    return _statement(job).read_text(encoding="utf-8")
+
+
 def sql_for(job: Callable) -> str:
     """The job's statement as one self-contained query."""
-    return with_selections(_statement(job).read_text(encoding="utf-8"))
+    return with_selections(statement_of(job))
 
 
 def with_selections(query: str) -> str:

@@ -30,11 +30,16 @@ _PROBES_PER_SLICE = 20
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], position: str, amounts: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    amounts: Sequence[str],
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Add, per amount, its sum up to and including each row and its sum over the whole group.
 
-    The new columns are ``<amount>_so_far`` and ``<amount>_total``.
+    The new columns are ``<amount>_so_far`` and ``<amount>_total``. If a few rows share a position,
+    they follow each other in the order of ``ties``.
     """
     rows = _sliced(rows, position)
     by_slice = Window.partitionBy(*keys).orderBy(_SLICE)
@@ -48,7 +53,8 @@ def running_totals(
             | {"_totals": F.struct(*(F.sum(name).over(whole).alias(name) for name in amounts))}
         )
     )
-    so_far = Window.partitionBy(*keys, _SLICE).orderBy(F.desc(_CARRIED), position)
+    in_order = Window.partitionBy(*keys, _SLICE).orderBy(F.desc(_CARRIED), position, *ties)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {f"{name}_so_far": F.sum(name).over(so_far) for name in amounts}
     totals = {f"{name}_total": F.first(f"_totals.{name}").over(so_far) for name in amounts}
     return _within_slices(rows, carried, sums | totals).drop("_totals")

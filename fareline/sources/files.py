@@ -27,6 +27,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme and host, for readers that do not know Spark's settings."""
+        return self._file_system().makeQualified(self._location()).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """The path is there and is a folder rather than a file."""
         return self._file_system().isDirectory(self._location())
