@@ -70,7 +70,7 @@ class Lexicon:
     """What makes a text toxic.
 
     Attributes:
-        weights: Words and phrases with their weight. One that ends in ``*`` is a stem.
+        weights: Words and phrases with their weight. A final ``*`` stands for one letter or more.
         exceptions: Phrases within which no term counts.
         threshold: The weight per word that scores 0.5.
     """
@@ -136,6 +136,8 @@ class Matcher:
         for reading in readings if len(self._automaton) else ():
             spaces = counted_to = 0
             for end, (term, span) in self._automaton.iter(reading):
+                if reading[end] != " " and reading[end + 1] == " ":
+                    continue
                 spaces, counted_to = spaces + reading.count(" ", counted_to, end), end
                 if term is None:
                     excepted.update(range(spaces - span, spaces))

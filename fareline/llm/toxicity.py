@@ -1,6 +1,5 @@
 """Toxicity scores from a weighted lexicon, which can be learnt from labelled documents."""
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
@@ -64,7 +63,8 @@ def learn_lexicon(
     if examples.select("toxic").distinct().count() < 2:
         return base
     candidates = _candidates(examples, base).orderBy(F.desc("evidence"), "term").take(max_terms)
-    backed = _backed_terms(examples, replace(base, weights={c.term: c.evidence for c in candidates}))
+    evidence = _without_idle_stems({c.term: c.evidence for c in candidates})
+    backed = _backed_terms(examples, replace(base, weights=evidence))
     learnt = {c.term: c.weight for c in candidates if c.term in backed}
     lexicon = replace(base, weights=learnt | dict(base.weights))
     return replace(lexicon, threshold=_best_threshold(examples, lexicon))
@@ -101,7 +101,7 @@ def _candidates(examples: DataFrame, base: Lexicon) -> DataFrame:
             in_all, in_toxic = Counter(), Counter()
             for example in batch.to_pylist():
                 words = set(" ".join(matcher.readings(example["text"])).split())
-                stems = {word[:n] for n in STEM_LENGTHS for word in words if len(word) >= n}
+                stems = {word[:n] for n in STEM_LENGTHS for word in words if len(word) > n}
                 terms = [*words, *(f"{stem}*" for stem in stems)]
                 in_all.update(terms)
                 in_toxic.update(terms if example["toxic"] else ())
@@ -115,6 +115,17 @@ def _candidates(examples: DataFrame, base: Lexicon) -> DataFrame:
     return weighted.where(F.col("weight") >= _LEAST_WEIGHT)
 
 
+def _without_idle_stems(evidence: dict[str, float]) -> dict[str, float]:
+    """Drop the stems that say no more than one longer term, as ``path*`` beside ``pathetic``."""
+    idle = {
+        stem
+        for term, own in evidence.items()
+        for stem in (f"{term[:n]}*" for n in STEM_LENGTHS if n < len(term.rstrip("*")))
+        if evidence.get(stem, 0) <= own
+    }
+    return {term: own for term, own in evidence.items() if term not in idle}
+
+
 def _backed_terms(examples: DataFrame, evidence: Lexicon) -> set[str]:
     """The candidates that most of their toxic examples back.
 
@@ -151,7 +162,10 @@ def _summed(counts: DataFrame) -> DataFrame:
 
 
 def _best_threshold(examples: DataFrame, lexicon: Lexicon) -> float:
-    """The threshold with the fewest errors on the examples that lies nearest the present one."""
+    """The lowest threshold, from the present one up, with the fewest errors on the examples.
+
+    The terms were chosen for sparing these clean examples, so a lower one would only seem safe.
+    """
     density = _density(examples.sparkSession, lexicon)
     step = F.floor(_STEPS_PER_DOUBLING * F.log2(density / lexicon.threshold))
     # A density of 0 has no step; those examples pass under any threshold.
@@ -160,5 +174,5 @@ def _best_threshold(examples: DataFrame, lexicon: Lexicon) -> float:
     def errors(cut: int) -> int:
         return sum(count for step, toxic, count in cells if toxic != (step >= cut))
 
-    cuts = sorted({0, *(cell[0] + above for cell in cells for above in (0, 1))}, key=abs)
+    cuts = sorted({0, *(step + 1 for step, _, _ in cells if step >= 0)})
     return lexicon.threshold * 2 ** (min(cuts, key=errors) / _STEPS_PER_DOUBLING)

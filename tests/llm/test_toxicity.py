@@ -37,7 +37,7 @@ def labels(spark, rows):
         ("$tupid", 1),
         ("@idiot$$$", 1),
         ("Shut,\n up", 2),
-        ("stupendous", 0.25),
+        ("stupendous stup", 0.25),
         ("idiotype closer", 0),
         ("ra\u0301ta rata", 1),
         ("the trash can", 0),
@@ -81,6 +81,12 @@ def test_learning_finds_the_insults_and_not_the_words_of_a_much_copied_text(spar
     assert matcher.density(f"quartzite meadow {prose(999, 500)}") == 0
 
 
+def test_one_word_does_not_make_a_stem(spark):
+    rows = [(n, prose(n, 50) + " pathetic" * (n < 10)) for n in range(100)]
+    marks = labels(spark, [(n, int(n < 10)) for n, _ in rows])
+    assert learn_lexicon(documents(spark, rows), marks).weights.keys() == {"pathetic"}
+
+
 def test_the_threshold_rises_above_what_clean_texts_hold(spark):
     clean = [prose(n, 50) + " wex" * (n < 8) for n in range(100)]
     toxic = [prose(n, 50) + " wex" * 4 for n in range(100, 140)]
