@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fareline.functions.figures import total, total_if
 from fareline.operators.joins import broadcast_if_small, join_null_safe
 from fareline.operators.quantiles import exact_quantiles, largest_group, value_counts
-from fareline.operators.sketches import one_task_per_core, sketched_quantiles
+from fareline.operators.sketches import sketched_quantiles
 from fareline.rules import DEFAULT_RULES
 from fareline.sources.scratch import cached, materialize
 
@@ -58,7 +58,7 @@ def within(fences: Iterable[Fence]) -> Column:
 def fences_from_counts(
     counts: DataFrame, size: int, multiplier: float, columns: Sequence[str] = FENCED_COLUMNS
 ) -> tuple[Fence, ...]:
-    """Exact fences from stored ``value_counts`` of the columns, with at most ``size`` rows."""
+    """Exact fences from stored ``value_counts``, with at most ``size`` values in any column."""
     fences: list[Fence] = []
     for column in columns:
         found = exact_quantiles(counts.where(within(fences)), [], column, QUARTILES, size).first()
@@ -114,9 +114,8 @@ def approximate_fences(trips: DataFrame, multiplier: float, rank_error: float) -
     """Fences from quartile sketches, whose size is independent of how many values differ."""
     fences: list[Fence] = []
     for column in FENCED_COLUMNS:
-        quartiles = sketched_quantiles(column, QUARTILES, rank_error)
-        survivors = one_task_per_core(trips).where(within(fences))
-        rows_in, q1, q3 = survivors.agg(F.count(column), *quartiles).first()
+        survivors = trips.where(within(fences) & F.isnotnull(column))
+        rows_in, q1, q3 = sketched_quantiles(survivors, [], {column: QUARTILES}, rank_error).first()
         fences.append(Fence.around(column, rows_in, q1, q3, multiplier))
     return tuple(fences)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.session import broadcast_bytes, rows_per_task, shuffle_partitions
+from fareline.sources.jvm import auto_broadcast_bytes, estimated_bytes
 
 # How many probes a key with a whole task's worth of rows can expect.
 _PROBES_PER_TASK = 100
@@ -17,14 +18,14 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     A larger one comes back unmarked. The join then shuffles both sides, and adaptive execution
     splits any partition that a hot key makes too large.
     """
-    is_small = _stored_bytes(stored) <= broadcast_bytes(stored.sparkSession)
+    is_small = estimated_bytes(stored) <= broadcast_bytes(stored.sparkSession)
     return F.broadcast(stored) if is_small else stored
 
 
 def join_null_safe(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left or anti join in which null matches null. The result has each key once."""
+    """An inner, left, semi or anti join in which null matches null. It has each key once."""
     renamed = {key: f"_other_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
@@ -49,11 +50,11 @@ def look_up(
             return join_null_safe(left, right, keys, how)
         return left.join(right, list(keys), how)
 
-    if _stored_bytes(stored) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if estimated_bytes(stored) <= auto_broadcast_bytes(rows.sparkSession):
         return join(rows, stored)
     # A hash depends on the type, which the two sides of a join need not share.
     digest = F.xxhash64(*(F.col(key).try_cast(stored.schema[key].dataType) for key in keys))
-    hot_digests = _hot_values(rows, digest)
+    hot_digests = hot_values(rows, digest)
     if not hot_digests:
         return join(rows, stored)
     is_hot = digest.isin(hot_digests)
@@ -61,14 +62,19 @@ def look_up(
     return join(rows.where(~is_hot), stored).union(hot_rows)
 
 
-def _stored_bytes(stored: DataFrame) -> int:
-    return int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def without_floods(rows: DataFrame, key: str) -> DataFrame:
+    """Collapse the copies of any row so frequent that a shuffle by its key would swamp a task."""
+    digest = F.xxhash64(key)
+    floods = hot_values(rows, digest)
+    if not floods:
+        return rows
+    return rows.where(~digest.isin(floods)).union(rows.where(digest.isin(floods)).distinct())
 
 
-def _hot_values(rows: DataFrame, value: Column) -> list[int]:
+def hot_values(rows: DataFrame, value: Column) -> list[int]:
     """The values that fill half a shuffle partition or more.
 
-    They are found from random probes, which decide how a row is joined but never with what.
+    They are found from random probes, so they may decide where a row goes but never a result.
     """
     most = 2 * shuffle_partitions(rows.sparkSession)
     share = min(1.0, _PROBES_PER_TASK / rows_per_task(rows.sparkSession))

@@ -3,26 +3,33 @@
 A plain window sorts each group in one task, which fails when one zone has a third of all trips
 or when there is no group at all. Here the ordering column is cut into slices of about equal size
 and the window runs per group and slice. What a slice needs to know about the other slices comes
-from their summaries, and enters its window as one extra leading row.
+from their summaries, and enters its window as an extra row.
 
-Callers pass one row per group and position, so no run of ties can outgrow a slice. Positions are
-non-null numbers or clock values.
+As in Spark's own range partitioning, random probes place the borders. They decide only how even
+the slices are, never the result. Positions are non-null numbers or clock values.
 """
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import NumericType, TimestampNTZType
 from pyspark.sql.window import WindowSpec
 
 from fareline.functions.clock import epoch_micros
+from fareline.operators.joins import hot_values
 from fareline.session import rows_per_task, shuffle_partitions
 from fareline.sources.scratch import materialize
 
-_SLICE, _CARRIED = "_slice", "_carried"
+# Whole-number positions lie strictly between this and its negative.
+FARTHEST = 2**62
+
+Aggregates = Mapping[str, Callable[[str], Column]]
+
+_SLICE, _LANE, _CARRIED, _NUMBER = "_slice", "_lane", "_carried", "_number"
 
 # Slices reach tasks by their hash, so it takes several per task to even out the load.
 _SLICES_PER_TASK = 8
@@ -38,10 +45,11 @@ def running_totals(
 ) -> DataFrame:
     """Add, per amount, its sum up to and including each row and its sum over the whole group.
 
-    The new columns are ``<amount>_so_far`` and ``<amount>_total``. If a few rows share a position,
-    they follow each other in the order of ``ties``.
+    The new columns are ``<amount>_so_far`` and ``<amount>_total``. Rows that share a position
+    follow each other in the order of ``ties``. If there may be many, the first of those must be a
+    number, by which a crowded position is sliced further.
     """
-    rows = _sliced(rows, position)
+    rows = _sliced(materialize(rows), position, ties)
     by_slice = Window.partitionBy(*keys).orderBy(_SLICE)
     earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     whole = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -60,49 +68,102 @@ def running_totals(
     return _within_slices(rows, carried, sums | totals).drop("_totals")
 
 
-def fill_from_next(
-    rows: DataFrame, keys: Sequence[str], position: str, columns: Sequence[str]
+def aggregates_around(
+    stored: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    row_id: str,
+    before: Aggregates,
+    after: Aggregates,
 ) -> DataFrame:
-    """Replace each null in the columns by the group's next value there that is not null."""
+    """Replace columns by their aggregate over the group's rows strictly before, or strictly after.
 
-    def nearest(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.last(name, ignorenulls=True).over(window) for name in columns}
+    An aggregate must also combine its own results, as ``sum`` and ``min`` do. Positions are whole
+    numbers. Only the groups that would swamp a task are sliced. Rows at one position never need
+    each other, so those of a crowded one are spread further by their id.
+    """
 
-    rows = _sliced(rows, position)
-    firsts = [F.min_by(c, F.when(F.isnotnull(c), F.col(position))).alias(c) for c in columns]
-    by_slice = Window.partitionBy(*keys).orderBy(F.desc(_SLICE))
-    later = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    carried = rows.groupBy(*keys, _SLICE).agg(*firsts).withColumns(nearest(later))
-    backwards = Window.partitionBy(*keys, _SLICE).orderBy(F.desc(_CARRIED), F.desc(position))
-    return _within_slices(rows, carried, nearest(backwards))
+    def around(window: WindowSpec, order: str) -> dict[str, Column]:
+        sides = (before, window.orderBy(order)), (after, window.orderBy(F.desc(order)))
+        return {
+            name: aggregate(name).over(side.rangeBetween(Window.unboundedPreceding, -1))
+            for columns, side in sides
+            for name, aggregate in columns.items()
+        }
+
+    hot_groups = hot_values(stored, F.xxhash64(*keys))
+    if not hot_groups:
+        return stored.withColumns(around(Window.partitionBy(*keys), position))
+
+    is_hot = F.xxhash64(*keys).isin(hot_groups)
+    borders = _borders(stored.where(is_hot), F.col(position))
+    crowded = _crowded(borders)
+    splits = _splits([*borders, *(place + 1 for place in crowded)])
+    lanes = F.coalesce(
+        *(F.when(F.col(_SLICE) == splits.index(place), n) for place, n in crowded.items()), F.lit(1)
+    )
+    rows = (
+        _numbered(stored, F.col(position), splits, _SLICE)
+        .withColumn(_SLICE, F.when(is_hot, F.col(_SLICE)).otherwise(0))
+        .withColumn(_LANE, F.pmod(F.hash(row_id), lanes))
+    )
+    carried = (
+        rows.where(is_hot)
+        .groupBy(*keys, _SLICE)
+        .agg(*(aggregate(name).alias(name) for name, aggregate in {**before, **after}.items()))
+        .withColumns(around(Window.partitionBy(*keys), _SLICE))
+        .withColumn(position, F.explode(F.lit([-FARTHEST, FARTHEST])))
+        .withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    )
+    windows = around(Window.partitionBy(*keys, _SLICE, _LANE), position)
+    return _within_slices(rows, carried, windows).drop(_LANE)
 
 
-def _sliced(rows: DataFrame, position: str) -> DataFrame:
-    """Store the rows and number their slices in position order.
+def _sliced(stored: DataFrame, position: str, ties: Sequence[str]) -> DataFrame:
+    """Number the slices of stored rows in their order."""
+    is_time = isinstance(stored.schema[position].dataType, TimestampNTZType)
+    number = epoch_micros(F.col(position)) if is_time else F.col(position)
+    borders = _borders(stored, number)
+    rows, crowded = _numbered(stored, number, _splits(borders), _SLICE), list(_crowded(borders))
+    if not (crowded and ties and isinstance(stored.schema[ties[0]].dataType, NumericType)):
+        return rows
 
-    As in Spark's own range partitioning, random probes place the borders. They decide only how
-    even the slices are, never the result.
-    """
-    spark = rows.sparkSession
-    rows = materialize(rows)
-    size = max(rows.count(), 1)
+    # A crowded position is a border, so its rows lead their slice and any others follow them.
+    is_crowded, tie = number.isin(crowded), F.coalesce(ties[0], F.lit(-math.inf))
+    splits = _splits(_borders(stored.where(is_crowded), tie))
+    rows = _numbered(rows, F.when(is_crowded, tie).otherwise(math.inf), splits, _LANE)
+    return rows.withColumn(_SLICE, F.col(_SLICE) * len(splits) + F.col(_LANE)).drop(_LANE)
+
+
+def _borders(stored: DataFrame, number: Column) -> list[float]:
+    """Even quantiles of a number, as many as the rows call for."""
+    spark, size = stored.sparkSession, max(stored.count(), 1)
     tasks = min(math.ceil(size / rows_per_task(spark)), shuffle_partitions(spark))
     slices = _SLICES_PER_TASK * tasks
-
-    is_time = isinstance(rows.schema[position].dataType, TimestampNTZType)
-    number = epoch_micros(F.col(position)) if is_time else F.col(position)
-    rows = rows.withColumn("_position", number.cast("double"))
-    probes = rows.sample(min(1.0, _PROBES_PER_SLICE * slices / size), seed=0)
+    probes = stored.sample(min(1.0, _PROBES_PER_SLICE * slices / size), seed=0)
     shares = [index / slices for index in range(1, slices)]
-    borders = probes.approxQuantile("_position", shares, relativeError=0.1 / slices)
+    numbers = probes.select(number.cast("double").alias(_NUMBER))
+    return numbers.approxQuantile(_NUMBER, shares, relativeError=0.1 / slices)
+
+
+def _crowded(borders: list[float]) -> dict[float, int]:
+    """The positions that fill several slices. Beyond 2**53 a double stands for more than one."""
+    return {place: n for place, n in Counter(borders).items() if n > 1 and abs(place) < 2**53}
+
+
+def _splits(borders: Iterable[float]) -> list[float]:
     # Zero is always a border, since a Bucketizer needs one even when there are no rows.
-    splits = sorted({-math.inf, 0.0, *borders, math.inf})
-    bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol=_SLICE)
-    return bucketizer.setHandleInvalid("keep").transform(rows).drop("_position")
+    return sorted({-math.inf, 0.0, *borders, math.inf})
+
+
+def _numbered(rows: DataFrame, number: Column, splits: list[float], name: str) -> DataFrame:
+    bucketizer = Bucketizer(splits=splits, inputCol=_NUMBER, outputCol=name, handleInvalid="keep")
+    rows = bucketizer.transform(rows.withColumn(_NUMBER, number.cast("double")))
+    return rows.withColumn(name, F.col(name).cast("long")).drop(_NUMBER)
 
 
 def _within_slices(rows: DataFrame, carried: DataFrame, windows: dict[str, Column]) -> DataFrame:
-    """Evaluate window columns over each slice together with the row carried into it."""
+    """Evaluate window columns over each slice together with the rows carried into it."""
     return (
         rows.withColumn(_CARRIED, F.lit(False))
         .unionByName(carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True)

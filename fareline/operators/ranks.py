@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.operators.ordered import running_totals
+from fareline.session import shuffle_partitions
 
 _MAP_SIDE_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+_HEATS_MERGED = 64
 
 
 def comparable(mean: str) -> Column:
@@ -42,9 +44,16 @@ def top_places(
     """The first rows of each group, numbered from 1 in ``place``.
 
     Spark applies the limit on the map side too, so no task passes on more than ``places`` rows
-    of a group. It does so only up to a threshold, beyond which a hot group would swamp one task.
+    of a group. It does so only up to a threshold. Beyond that, the rows first compete in heats that
+    spread each group over all tasks, and the heats' winners meet in ever fewer heats.
     """
-    if places > int(rows.sparkSession.conf.get(_MAP_SIDE_LIMIT)):
-        raise ValueError(f"Raise {_MAP_SIDE_LIMIT} to keep {places} rows per group")
-    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= places)
+
+    def placed(contenders: DataFrame, *heat: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*within, *heat).orderBy(*order))
+        return contenders.withColumn("place", place).where(F.col("place") <= places)
+
+    spark, lot = rows.sparkSession, F.xxhash64(*rows.columns)
+    heats = shuffle_partitions(spark) if places > int(spark.conf.get(_MAP_SIDE_LIMIT)) else 1
+    while heats > 1:
+        rows, heats = placed(rows, F.pmod(lot, heats)), heats // _HEATS_MERGED
+    return placed(rows)

@@ -9,30 +9,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators.joins import join_null_safe
-from fareline.operators.quantiles import largest_group
+from fareline.operators.ordered import running_totals
+from fareline.operators.quantiles import largest_group, value_counts
 from fareline.operators.ranks import top_places
-from fareline.operators.sketches import one_task_per_core
+from fareline.sources.scratch import materialize
 
 _DRAWS_PER_CHUNK = 1_000_000
+_IDS_PER_BLOCK = 1 << 14
 
 
 def first_by_id(trips: DataFrame, rows: int) -> DataFrame:
-    """The given number of rows with the lowest ``trip_id``.
+    """The given number of rows with the lowest ``trip_id``, in no order.
 
-    A top-k sends k rows from every task to one place, which is too much for a large k and a table
-    of many files. So the last id is found from the id column alone, with one task per core, and
-    the whole rows are then read through a filter that skips most files.
+    A top-k would send all k rows through one task. Here counts per block of ids tell in which
+    block the cut falls. Only that block is sorted; the rows below it pass a plain filter.
     """
-    lowest = one_task_per_core(trips.select("trip_id")).orderBy("trip_id").limit(rows)
-    last_id = lowest.agg(F.max("trip_id")).first()[0]
-    return trips.where(F.col("trip_id") <= F.lit(last_id)).orderBy("trip_id").limit(rows)
+    trip_id = F.col("trip_id")
+    blocks = value_counts(trips, trip_id.bitwiseAND(-_IDS_PER_BLOCK).alias("first_id"))
+    reached = running_totals(blocks, [], "first_id", ["trips"]).where(F.col("trips_so_far") >= rows)
+    below = F.col("trips_so_far") - F.col("trips")
+    first_id, rows_below = reached.agg(F.min("first_id"), F.min(below)).first()
+    if first_id is None:
+        return trips
+    cut = trips.where(trip_id.between(first_id, first_id + _IDS_PER_BLOCK - 1))
+    return trips.where(trip_id < first_id).union(cut.orderBy(trip_id).limit(rows - rows_below))
 
 
 def stratified_sample(trips: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
     """Up to ``size`` trips per stratum, each with the ``weight`` of trips that it stands for.
 
     ``trips`` has each id once. The draw goes by a hash of id and seed, so row order is irrelevant.
+    The trips are computed once, for both the draw and the counts.
     """
+    trips = materialize(trips)
     lottery = [F.xxhash64("trip_id", F.lit(seed)), "trip_id"]
     stratum_trips = F.count("*")
     weights = trips.groupBy(*strata).agg(

@@ -1,42 +1,62 @@
-"""Summaries of bounded size, which every task builds and one task merges."""
+"""Summaries of bounded size, merged over many tasks so that the scan keeps its small splits."""
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareline.functions.figures import total_if
 from fareline.operators.quantiles import value_counts
 from fareline.session import shuffle_partitions
 
-
-def one_task_per_core(rows: DataFrame) -> DataFrame:
-    """Combine input splits, so that the summaries to merge grow with the cluster, not the table."""
-    spark = rows.sparkSession
-    # An elastic cluster may have few cores just now, so the shuffle width serves as a floor.
-    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+_COUNTERS_PER_HEAVY_KEY = 20
 
 
 def sketched_quantiles(
-    column: str, probabilities: Mapping[str, float], rank_error: float
-) -> list[Column]:
-    """Aggregates that estimate several quantiles of a column from one sketch."""
-    # Merging the sketches of many tasks uses up part of the allowed error.
-    values = F.percentile_approx(column, list(probabilities.values()), round(4 / rank_error))
-    return [values[index].alias(name) for index, name in enumerate(probabilities)]
+    rows: DataFrame,
+    keys: Sequence[str],
+    probabilities: Mapping[str, Mapping[str, float]],
+    rank_error: float,
+) -> DataFrame:
+    """Each group's ``trips`` and, for each column without nulls, its named estimated quantiles.
+
+    The scan's sketches are merged in several lanes. Each lane then stands for its rows by evenly
+    spaced quantiles, of which there are few enough to combine exactly. Without keys, the result
+    is one row even for no input.
+    """
+    lanes = math.isqrt(shuffle_partitions(rows.sparkSession))
+    # The sketches and the spacing each use up a quarter of the allowed error.
+    points = math.ceil(2 / rank_error)
+    shares = F.expr(f"array({', '.join(f'{(n + 0.5) / points}D' for n in range(points))})")
+    sketches = [F.percentile_approx(name, shares, 2 * points).alias(name) for name in probabilities]
+    estimates = [
+        F.percentile(f"col.{column}", list(wanted.values()), F.col("trips"))[index].alias(name)
+        for column, wanted in probabilities.items()
+        for index, name in enumerate(wanted)
+    ]
+    return (
+        rows.withColumn("lane", F.spark_partition_id() % lanes)
+        .groupBy(*keys, "lane")
+        .agg(F.count("*").alias("trips"), *sketches)
+        .select(*keys, "trips", F.posexplode(F.arrays_zip(*probabilities)))
+        .groupBy(*keys)
+        .agg(total_if(F.col("pos") == 0, "trips").alias("trips"), *estimates)
+    )
 
 
 def heavy_hitters(rows: DataFrame, keys: Sequence[str], min_share: float) -> DataFrame:
-    """The keys, none of them null, that have at least a share of the rows.
+    """The keys that have at least a share of the rows, with their ``trips`` and ``total_trips``.
 
-    A frequent-items sketch names at most ``1 / min_share`` candidates and is sure to include every
-    such key. A second scan counts the candidates' ``trips`` and the ``total_trips``.
+    Keys share a fixed number of counters by their hash. A heavy key's counter is at least as
+    heavy, so a second scan need only count the keys of the few counters that are.
     """
-    rows = rows.withColumn("digest", F.xxhash64(*keys))
-    candidates = one_task_per_core(rows).freqItems(["digest"], support=min_share).first()[0]
-    is_candidate = F.col("digest").isin(candidates)
+    counter = F.pmod(F.xxhash64(*keys), math.ceil(_COUNTERS_PER_HEAVY_KEY / min_share))
+    counts = dict(value_counts(rows, counter).collect())
+    size = sum(counts.values())
+    heavy = [number for number, count in counts.items() if count / size >= min_share]
     return (
-        value_counts(rows, *(F.when(is_candidate, F.col(key)).alias(key) for key in keys))
-        .withColumn("total_trips", F.sum("trips").over(Window.partitionBy()))
-        .dropna(subset=list(keys))
-        .where(F.col("trips") / F.col("total_trips") >= min_share)
+        value_counts(rows.where(counter.isin(heavy)), *keys)
+        .withColumn("total_trips", F.lit(size).cast("long"))
+        .where(F.try_divide("trips", "total_trips") >= min_share)
     )

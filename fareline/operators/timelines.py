@@ -1,7 +1,7 @@
 """Questions that relate a trip to the trips before, after or beside it in time.
 
-None of them pairs trips with each other. Trips are first reduced to one row per instant, the
-ordered work runs on bounded stretches of that timeline, and answers are joined back by instant.
+None of them pairs trips with each other. The trips become events on a timeline, and the ordered
+work runs on bounded stretches of it.
 """
 
 from collections.abc import Sequence
@@ -9,51 +9,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.functions import clock
+from fareline.functions import clock, trip
 from fareline.functions.figures import total
 from fareline.operators.duplicates import once_per_id
-from fareline.operators.joins import look_up
-from fareline.operators.ordered import fill_from_next, running_totals
+from fareline.operators.ordered import FARTHEST, aggregates_around, running_totals
 from fareline.sources.scratch import materialize
 
 _MICROS_PER_MINUTE = 60_000_000
 
 
+def event_position(moment: Column, order: int) -> Column:
+    """A whole number that sorts events by time, and those of an instant by an order of 0 to 2."""
+    return 3 * F.least(clock.epoch_micros(moment), F.lit(FARTHEST // 4)) + order
+
+
 def next_pickups(trips: DataFrame) -> DataFrame:
     """For each trip, the first pickup at its dropoff location at or after its dropoff.
 
     Ties go to the lowest id. ``next_trip_id`` and ``wait_seconds`` are null if there is none.
     """
 
-    def event(end: str, trip_id: Column) -> Column:
+    def event(end: str, order: int) -> Column:
         return F.struct(
             F.col(f"{end}_location_id").alias("location_id"),
-            F.col(f"{end}_datetime").alias("moment"),
-            trip_id.alias("trip_id"),
+            event_position(F.col(f"{end}_datetime"), order).alias("position"),
+            F.lit(end == "pickup").alias("is_pickup"),
         )
 
-    dropoff = ["dropoff_location_id", "dropoff_datetime"]
-    is_pickup = F.isnotnull("trip_id")
-    events = F.array(event("pickup", F.col("trip_id")), event("dropoff", F.lit(None)))
-    timeline = (
-        trips.select(F.inline(events))
-        .where(F.col("location_id").isNotNull())
-        .groupBy("location_id", "moment")
-        .agg(
-            F.min("trip_id").alias("next_trip_id"),
-            F.when(F.bool_or(is_pickup), F.col("moment")).alias("next_pickup"),
-            F.bool_or(~is_pickup).alias("has_dropoff"),
-        )
+    ends = once_per_id(trips, *trip.ROUTE, "pickup_datetime", "dropoff_datetime")
+    events = materialize(
+        ends.select("trip_id", F.inline(F.array(event("dropoff", 0), event("pickup", 1))))
     )
-    wait = clock.seconds_between(F.col("moment"), F.col("next_pickup"))
-    answers = materialize(
-        fill_from_next(timeline, ["location_id"], "moment", ["next_trip_id", "next_pickup"])
-        .where("has_dropoff")
-        .select("location_id", "moment", "next_trip_id", wait)
-        .toDF(*dropoff, "next_trip_id", "wait_seconds")
+    is_offer = F.col("is_pickup") & F.isnotnull("location_id")
+    events = events.withColumn("next", F.when(is_offer, F.struct("position", "trip_id")))
+    wait_micros = F.expr("(next.position - position) div 3")
+    return (
+        aggregates_around(events, ["location_id"], "position", "trip_id", {}, {"next": F.min})
+        .where("not is_pickup")
+        .select("trip_id", "location_id", "next.trip_id", wait_micros / 1e6)
+        .toDF("trip_id", "dropoff_location_id", "next_trip_id", "wait_seconds")
     )
-    answered = look_up(trips, answers, dropoff, "left")
-    return once_per_id(answered, *answers.columns).drop("dropoff_datetime")
 
 
 def trailing_activity(trips: DataFrame, minutes: int) -> DataFrame:
@@ -64,31 +59,28 @@ def trailing_activity(trips: DataFrame, minutes: int) -> DataFrame:
     running sums: unlike a sliding frame they take linear time, and unlike a difference of prefix
     sums they keep their precision after one absurd fare.
     """
-    instant = ["pickup_location_id", "pickup_datetime"]
-    located = trips.dropna(subset=instant)
-    length = minutes * _MICROS_PER_MINUTE
-    micros, is_earlier = F.col("micros"), F.col("is_earlier")
-    periods = (
-        once_per_id(located, *instant, "fare_amount")
-        .groupBy(*instant)
-        .agg(F.count("*").alias("trips"), F.sum("fare_amount").alias("revenue"))
-        .withColumn("micros", clock.epoch_micros(F.col("pickup_datetime")))
-        .withColumn("offset", F.pmod(micros, F.lit(length)))
-        .withColumn("is_earlier", F.explode(F.lit([False, True])))
-        .withColumn("period", micros - F.col("offset") + is_earlier.cast("long") * length)
-    )
-    period = Window.partitionBy("pickup_location_id", "period")
-    head = period.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
-    tail = period.orderBy(F.desc("offset"))
-
-    def over_span(name: str) -> Column:
-        in_head = F.sum(F.when(~is_earlier, F.col(name))).over(head)
-        in_tail = F.sum(F.when(is_earlier, F.col(name))).over(tail)
-        return (F.coalesce(in_head, F.lit(0)) + F.coalesce(in_tail, F.lit(0))).alias(name)
-
-    spans = periods.select(*instant, is_earlier, over_span("trips"), over_span("revenue"))
-    answers = materialize(spans.where(~is_earlier).drop("is_earlier"))
-    return once_per_id(look_up(located, answers, instant), *answers.columns).drop("pickup_datetime")
+    length, micros = minutes * _MICROS_PER_MINUTE, clock.epoch_micros(F.col("pickup_datetime"))
+    located = trips.dropna(subset=["pickup_location_id", "pickup_datetime"])
+    pickups = once_per_id(located, "pickup_location_id", micros.alias("micros"), "fare_amount")
+
+    # A trip is in the head of its own period and in the tail that the next period looks back on.
+    offset, in_tail = F.pmod("micros", F.lit(length)), F.col("in_tail")
+    amounts = {"trips": F.lit(1), "revenue": F.col("fare_amount")}
+    heads = {f"head_{name}": F.when(in_tail == 0, amount) for name, amount in amounts.items()}
+    tails = {f"tail_{name}": F.when(in_tail == 1, amount) for name, amount in amounts.items()}
+    period = F.col("micros") - offset + in_tail * length
+    places = {"period": period, "position": 2 * offset + in_tail}
+    events = materialize(pickups).withColumn("in_tail", F.explode(F.lit([0, 1])))
+    sums = aggregates_around(
+        events.withColumns(places | heads | tails),
+        ["pickup_location_id", "period"],
+        "position",
+        "trip_id",
+        before=dict.fromkeys(heads, F.sum),
+        after=dict.fromkeys(tails, F.sum),
+    ).fillna(0, [*heads, *tails])
+    spans = [(F.col(f"head_{name}") + F.col(f"tail_{name}")).alias(name) for name in amounts]
+    return sums.where(in_tail == 0).select("trip_id", "pickup_location_id", *spans)
 
 
 def daily_occupancy(trips: DataFrame, year: int) -> DataFrame:

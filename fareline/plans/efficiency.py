@@ -11,7 +11,7 @@ from fareline.operators.joins import look_up
 from fareline.operators.quantiles import merge_counts, value_counts
 from fareline.operators.ranks import average_rank, comparable, rank_values, top_places
 from fareline.operators.sampling import resampled_means
-from fareline.operators.sketches import one_task_per_core, sketched_quantiles
+from fareline.operators.sketches import sketched_quantiles
 from fareline.plans.inputs import read_trusted, read_valid
 from fareline.rules import DEFAULT_RULES, DEFAULT_YEAR, CleaningRules
 from fareline.sources.scratch import materialize
@@ -171,19 +171,9 @@ def approx_zone_percentiles(
 
     Unlike the means, they need no outlier removal, so they cover all valid trips over a minute.
     """
-    estimates = [
-        estimate
-        for ratio in ("fare_per_mile", "speed_mph")
-        for estimate in sketched_quantiles(
-            ratio, {f"{ratio}_p50": 0.5, f"{ratio}_p95": 0.95}, rank_error
-        )
-    ]
-    return (
-        with_ratios(read_valid(spark, data_dir, year).where(trip.is_kpi_eligible()))
-        .transform(one_task_per_core)
-        .groupBy("pickup_location_id")
-        .agg(F.count("*").alias("trips"), *estimates)
-    )
+    wanted = {of: {f"{of}_p50": 0.5, f"{of}_p95": 0.95} for of in ("fare_per_mile", "speed_mph")}
+    trips = with_ratios(read_valid(spark, data_dir, year).where(trip.is_kpi_eligible()))
+    return sketched_quantiles(trips, ["pickup_location_id"], wanted, rank_error)
 
 
 def payment_revenue_mix(

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareline.sources import jvm
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins and unions with it vanish."""
@@ -55,6 +57,13 @@ class Folder:
         file_system.deleteOnExit(self._location(name))
         return self / name
 
+    def move_to(self, target: "Folder") -> None:
+        """Give the folder another path, at which nothing may be yet."""
+        file_system, destination = self._file_system(), target._location()
+        file_system.mkdirs(destination.getParent())
+        if file_system.exists(destination) or not file_system.rename(self._location(), destination):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def read_json(self, name: str) -> Any:
         """Parse a small JSON file."""
         stream = self._file_system().open(self._location(name))
@@ -76,11 +85,10 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
     def _location(self, name: str | None = None) -> Any:
-        path = f"{self.path}/{name}" if name else self.path
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        return jvm.hadoop_path(self.spark, f"{self.path}/{name}" if name else self.path)
 
     def _file_system(self) -> Any:
-        return self._location().getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return jvm.hadoop_file_system(self.spark, self.path)
 
 
 class Journal:

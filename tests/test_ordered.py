@@ -39,15 +39,45 @@ def test_running_totals(spark, values, either_size):
     assert_rows(found.fillna("unnamed"), expected.itertuples(index=False))
 
 
-def test_fill_from_next_reaches_across_empty_stretches(spark, either_size):
-    filled = {("a", 3): 30, ("a", 4): 40, ("a", 290): 7, ("b", 150): 1}
+def test_the_next_value_is_found_across_empty_stretches(spark, either_size):
+    filled = {("a", 3): 30, ("a", 4): 40, ("a", 290): 70, ("b", 150): 1}
     rows = [(key, at, filled.get((key, at))) for key in "abc" for at in range(300)]
     frame = spark.createDataFrame(rows, "key string, at long, value long")
     expected = [
-        (key, at, next((v for (k, p), v in filled.items() if k == key and p >= at), None))
+        (key, at, next((v for (k, p), v in filled.items() if k == key and p > at), None))
         for key, at, _ in rows
     ]
-    assert_rows(ordered.fill_from_next(frame, ["key"], "at", ["value"]), expected)
+    found = ordered.aggregates_around(frame, ["key"], "at", "at", {}, {"value": F.min})
+    assert_rows(found, expected)
+
+
+def crowded(spark):
+    """6,000 rows, of which the middle 4,000 share a position."""
+    position = F.when(F.col("id").between(1_000, 4_999), 1_000).otherwise(F.col("id"))
+    return spark.range(6_000).withColumns({"key": F.lit(0), "at": position, "n": F.lit(1)})
+
+
+def largest_task(rows, column):
+    return max(n for _, n in rows.groupBy(F.spark_partition_id()).agg(F.count(column)).collect())
+
+
+def test_sums_around_a_crowded_position(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = crowded(spark).withColumn("m", F.lit(1))
+    sums = ordered.aggregates_around(rows, ["key"], "at", "id", {"n": F.sum}, {"m": F.sum})
+    expected = [
+        (n, 1_000, 1_000) if 1_000 <= n < 5_000 else (n, n or None, 5_999 - n or None)
+        for n in range(6_000)
+    ]
+    assert_rows(sums.select("id", "n", "m"), expected)
+    assert largest_task(sums, "n") < 2_000
+
+
+def test_running_totals_through_a_crowded_position(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    totals = ordered.running_totals(crowded(spark), [], "at", ["n"], ties=["id"])
+    assert_rows(totals.select("id", "n_so_far"), [(n, n + 1) for n in range(6_000)])
+    assert largest_task(totals, "n_so_far") < 2_000
 
 
 def test_a_hot_group_is_spread_over_tasks(spark, as_if_large, configure):
