@@ -56,9 +56,12 @@ def _options(job: Job) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
-    kind = next(iter(get_args(annotation)), annotation)
+    flag, kind = f"--{name.replace('_', '-')}", next(iter(get_args(annotation)), annotation)
+    if kind is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+        return
     command.add_argument(
-        f"--{name.replace('_', '-')}",
+        flag,
         type=date.fromisoformat if kind is date else kind,
         nargs="+" if get_origin(annotation) is Sequence else None,
         default=default,

@@ -4,6 +4,7 @@ Meters record wall-clock time without a zone. Several of Spark's date functions
 session time zone and shift values that fall into a daylight-saving gap; these do not.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -31,6 +32,11 @@ def in_period(moment: Column, start: date, end: date) -> Column:
     return (moment >= midnight(start)) & (moment < midnight(end))
 
 
+def is_any_day(day: Column, days: Iterable[str]) -> Column:
+    """A date is among those written ``YYYY-MM-DD``."""
+    return day.isin([F.lit(text).cast("date") for text in sorted(days)])
+
+
 def month_bounds(month: str) -> tuple[date, date]:
     """The first day of a ``YYYY-MM`` month and of the month after it."""
     start = date.fromisoformat(f"{month}-01")

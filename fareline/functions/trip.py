@@ -44,6 +44,11 @@ def pickup_month() -> Column:
     return clock.month_start(F.col("pickup_datetime"))
 
 
+def load_month() -> Column:
+    """The first day of the month in which the warehouse loaded the trip."""
+    return clock.month_start(F.col("loaded_at"))
+
+
 def fare_per_mile() -> Column:
     """Dollars per mile; null for a zero distance."""
     return F.try_divide("fare_amount", "trip_distance")

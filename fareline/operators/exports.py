@@ -1,5 +1,6 @@
 """Typing and vetting fleet exports, whose values all arrive as text."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -44,6 +45,16 @@ def _any_malformed(*names: str) -> Column:
     return reduce(or_, (casts.is_malformed(F.col(name), COLUMN_CASTS[name]) for name in names))
 
 
+def vetted(records: DataFrame, names: Sequence[str], fail_on_malformed: bool) -> DataFrame:
+    """Each ``record_id`` with some strict columns typed, and whether any of them is ``malformed``.
+
+    Unlike with a lenient cast, a malformed value can be told from a missing one.
+    """
+    flagged = records.withColumn("malformed", _any_malformed(*names))
+    typed = typed_strictly(flagged) if fail_on_malformed else typed_leniently(flagged)
+    return typed.select("record_id", *names, "malformed")
+
+
 def export_verdicts(records: DataFrame) -> DataFrame:
     """One row per export: its faults, and whether it is ``accepted`` for having none."""
     bad_time, bad_key = F.col("bad_time"), F.col("bad_key")

@@ -62,6 +62,17 @@ def location_sums(trips: DataFrame, by: Sequence[Column | str] = ()) -> DataFram
     )
 
 
+def report_sums(trips: DataFrame) -> DataFrame:
+    """``demand_sums`` and, where ``kpi_eligible``, the ratios' ``location_sums``, from one scan."""
+    amounts = {"minutes": "trip_duration", "fares": "fare_amount"}
+    amounts |= {ratio: ratio for ratio in ZONE_MEANS.values()}
+    return (
+        with_ratios(with_time_columns(trips))
+        .groupBy(*DEMAND_KEY, "pickup_location_id", trip.is_kpi_eligible().alias("kpi_eligible"))
+        .agg(F.count("*").alias("trips"), *(F.sum(of).alias(name) for name, of in amounts.items()))
+    )
+
+
 def efficiency_figures() -> list[Column]:
     """Aggregates over ``location_sums``: the number of trips and the means of their ratios."""
     return [

@@ -11,8 +11,9 @@ from fareline.operators.quantiles import merge_counts, value_counts
 from fareline.operators.ranks import top_places
 from fareline.plans.inputs import read_trusted, read_valid
 from fareline.rules import DEFAULT_RULES, DEFAULT_YEAR, CleaningRules
+from fareline.sources.monthly import read_monthly_trips
 from fareline.sources.scratch import materialize
-from fareline.sources.tables import of_month, read_monthly_trips, read_trips, read_zones
+from fareline.sources.tables import of_month, read_trips, read_zones
 
 
 def demand_summary(

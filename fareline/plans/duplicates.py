@@ -7,7 +7,8 @@ from fareline.operators.duplicates import RIDE, first_records, pair_refunds
 from fareline.operators.near_duplicates import drift_groups
 from fareline.plans.inputs import read_valid
 from fareline.rules import DEFAULT_YEAR
-from fareline.sources.tables import of_month, read_monthly_trips, read_trips
+from fareline.sources.monthly import read_monthly_trips
+from fareline.sources.tables import of_month, read_trips
 
 
 def trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,8 +61,7 @@ def missing_and_caps_clean(
 ) -> DataFrame:
     """Raw trips after only the missing-value rules and the hard caps, with defaults flagged."""
     kept = (
-        read_raw(spark, data_dir, year)
-        .where(trip.is_complete() & trip.is_under_caps(rules))
+        read_raw(spark, data_dir, year, trip.is_complete() & trip.is_under_caps(rules))
         .select("trip_id", *TRIP_VALUES)
         .withColumn("passenger_count_filled", F.isnull("passenger_count"))
     )

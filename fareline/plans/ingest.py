@@ -10,34 +10,21 @@ from fareline.functions.casts import matches
 from fareline.functions.figures import total_if
 from fareline.operators import exports
 from fareline.operators.cleaning import with_default_passengers
+from fareline.operators.digests import digests_by
 from fareline.operators.fences import FENCED_COLUMNS, GroupFences, inside
-from fareline.operators.joins import broadcast_if_small
 from fareline.operators.quantiles import value_counts
 from fareline.rules import DEFAULT_RULES, DEFAULT_YEAR, CleaningRules
-from fareline.sources.files import Journal
+from fareline.sources.files import Folder, Journal
+from fareline.sources.monthly import read_monthly_trips
 from fareline.sources.outputs import OutputFolder, year_table
 from fareline.sources.schemas import TRIP_VALUES
 from fareline.sources.scratch import materialize
 from fareline.sources.snapshots import SnapshotTable, parts_of
-from fareline.sources.tables import (
-    check_each_monthly_file,
-    of_year,
-    read_monthly_trips,
-    read_text_trips,
-    read_trips,
-)
+from fareline.sources.tables import of_year, read_text_trips, read_trips
 
 log = logging.getLogger(__name__)
 
 
-def _read_files(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
-    trips = read_monthly_trips(spark, data_dir)
-    if month is not None:
-        trips = trips.where(F.col("file_month") == month)
-    check_each_monthly_file(trips)
-    return trips
-
-
 def monthly_file_ingest(
     spark: SparkSession, data_dir: str, *, month: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
@@ -46,7 +33,7 @@ def monthly_file_ingest(
     Loads every file, or just that of ``month``; other stored months stay as they are.
     ``in_file_month`` flags the rows that were really picked up in their file's month.
     """
-    trips = _read_files(spark, data_dir, month).withColumn(
+    trips = read_monthly_trips(spark, data_dir, month, check_first=True).withColumn(
         "in_file_month", trip.holds(trip.picked_up_in_file_month())
     )
     output = OutputFolder(spark, output_dir)
@@ -74,7 +61,7 @@ def monthly_file_backfill(
     However many months there are, the files are scanned twice. A month that is run again replaces
     only itself, even if none of its trips is trusted any more.
     """
-    trips = _read_files(spark, data_dir, month)
+    trips = read_monthly_trips(spark, data_dir, month, check_first=True)
     is_raw = trip.picked_up_in_file_month()
     is_valid = is_raw & trip.is_valid()
     within_limits = inside("trip_distance") & inside("fare_amount") & trip.is_under_caps(rules)
@@ -119,31 +106,30 @@ def incremental_trip_load(
 ) -> DataFrame:
     """Load valid trips by month of delivery into a table kept by pickup month; total it per day.
 
-    Each batch has its own folder within every pickup month that it has trips for, so late rows
-    never rewrite a month and a replay only replaces the batch's own files. Copies of a trip share
-    their load time, hence their batch. A journal lists the loaded batches with their sizes: a
-    restart skips those, unless they have grown since. At the end, the newest ``replayed_batches``
-    are loaded again whatever the journal says, as when the warehouse delivers them anew.
+    Each batch has its own folder within every pickup month that it has trips for. Copies of a trip
+    share their load time, so a batch adds just the ids that its own folders lack. Nothing stored is
+    ever replaced, even if a batch comes again with fewer trips.
+
+    A journal lists the loaded batches with a digest of their ids, and a restart skips those that
+    come unchanged. At the end, the newest ``replayed_batches`` are loaded again whatever the
+    journal says, as when the warehouse delivers them anew.
     """
     output = OutputFolder(spark, output_dir)
     table = year_table("valid_trips", year)
     journal = Journal(output / year_table("loaded_batches", year))
     trips = read_trips(spark, data_dir)
-    load_month = clock.month_start(F.col("loaded_at"))
-    valid = of_year(trips, year).where(trip.is_valid()).withColumn("load_month", load_month)
+    valid = of_year(trips, year).where(trip.is_valid()).withColumn("load_month", trip.load_month())
 
-    batches = value_counts(trips, load_month.alias("month"))
-    sizes = dict(batches.select(F.col("month").cast("string"), "trips").collect())
-    due = [month for month in sorted(sizes) if journal.state.get(month) != sizes[month]]
-    due += sorted(sizes)[max(len(sizes) - replayed_batches, 0) :]
+    delivered = digests_by(trips, trip.load_month(), "trip_id")
+    due = [month for month in sorted(delivered) if journal.state.get(month) != delivered[month]]
+    due += sorted(delivered)[max(len(delivered) - replayed_batches, 0) :]
     # One scan sorts the rows into batches; a filter per batch would scan the source each time.
-    is_due = F.col("load_month").isin([F.lit(month).cast("date") for month in due])
+    is_due = clock.is_any_day(F.col("load_month"), due)
     landed = OutputFolder(spark).replace("landed", valid.where(is_due), ["load_month"])
     landed = landed.withColumn("pickup_month", trip.pickup_month())
     for month in due:
-        batch = landed.where(F.col("load_month") == month).distinct()
-        output.write_partitions(table, batch, ["pickup_month", "load_month"])
-        journal.record({month: sizes[month]})
+        _add_batch(output / table, landed.where(F.col("load_month") == month), month)
+        journal.record({month: delivered[month]})
         log.info("Loaded the batch of %s", month)
 
     return (
@@ -158,25 +144,51 @@ def incremental_trip_load(
     )
 
 
+def _add_batch(table: Folder, batch: DataFrame, month: str) -> None:
+    folders = [table / pickup_month / f"load_month={month}" for pickup_month in table.names()]
+    new_trips = batch.distinct()
+    if stored := [folder.path for folder in folders if folder.exists()]:
+        ids = table.spark.read.schema(batch.select("trip_id").schema).parquet(*stored)
+        new_trips = new_trips.join(ids, "trip_id", "left_anti")
+    new_trips.write.partitionBy("pickup_month", "load_month").parquet(table.path, mode="append")
+
+
 def unified_trip_history(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store one history of trips: a month's published file if there is one, else the warehouse."""
-    files = _read_files(spark, data_dir)
-    published = broadcast_if_small(materialize(files.select("file_month").distinct()))
-    from_files = files.where(trip.picked_up_in_file_month()).drop("file_month")
-    from_warehouse = (
-        read_trips(spark, data_dir)
-        .where(F.col("pickup_datetime").isNotNull())
-        .join(published, trip.picked_up_in_file_month(), "left_anti")
-    )
+    """Store one history of trips: a month's published file if there is one, else the warehouse.
+
+    A journal has a digest of each month's source rows, and only the months that differ from it
+    are written. So publishing a month leaves the files of all other months alone.
+    """
+    output, name, month = OutputFolder(spark, output_dir), "trip_history", trip.pickup_month()
+    files = read_monthly_trips(spark, data_dir, check_first=True)
+    warehouse = read_trips(spark, data_dir).where(F.col("pickup_datetime").isNotNull())
+
+    # Rows with one id are copies, so the ids of a month stand for its warehouse rows.
+    sources = digests_by(warehouse, month, "trip_id")
+    of_real_months = files.where(matches(F.col("file_month"), r"\d{4}-(0[1-9]|1[0-2])"))
+    published = digests_by(of_real_months, F.concat("file_month", F.lit("-01")), *files.columns)
+    sources |= published
+    journal = Journal(output / "history_sources")
+    stored = journal.state.get("months", {})
+    changed = {day for day in sources | stored if sources.get(day, []) != stored.get(day, [])}
+
+    from_warehouse = warehouse.where(clock.is_any_day(month, changed - published.keys()))
+    from_files = files.where(trip.picked_up_in_file_month() & clock.is_any_day(month, changed))
     history = (
         from_warehouse.withColumn("origin", F.lit("warehouse"))
         .unionByName(from_files.withColumn("origin", F.lit("file")), allowMissingColumns=True)
-        .withColumn("pickup_month", trip.pickup_month())
+        .withColumn("pickup_month", month)
+        .drop("file_month")
     )
-    stored = OutputFolder(spark, output_dir).replace("trip_history", history, ["pickup_month"])
-    return stored.select("origin", "pickup_month", "trip_id", *TRIP_VALUES, "congestion_surcharge")
+    if changed:
+        # Marked as unknown first, these months are written again after a stop, whatever comes then.
+        journal.record({"months": stored | dict.fromkeys(changed)})
+        output.write_partitions(name, history, ["pickup_month"], changed)
+        journal.record({"months": sources})
+    shown = ["origin", "pickup_month", "trip_id", *TRIP_VALUES, "congestion_surcharge"]
+    return output.read(name, history.schema).select(shown)
 
 
 def text_lenient_cast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +206,8 @@ def text_strict_validation(
     """
     records = read_text_trips(spark, data_dir)
     output = OutputFolder(spark, output_dir)
-    verdicts = output.replace("export_verdicts", exports.export_verdicts(records))
-    output.replace("exported_trips", exports.accepted_records(records, verdicts))
-    output.replace("malformed_values", exports.malformed_values(records))
-    return verdicts
+    with output.draft() as draft:
+        verdicts = draft.table("export_verdicts", exports.export_verdicts(records))
+        draft.table("exported_trips", exports.accepted_records(records, verdicts))
+        draft.table("malformed_values", exports.malformed_values(records))
+    return output.read("export_verdicts", verdicts.schema)

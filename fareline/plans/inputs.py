@@ -1,23 +1,29 @@
 """The three selections of trips that jobs start from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fareline.functions import trip
-from fareline.operators.cleaning import clean
+from fareline.operators.cleaning import Cleaner, with_default_passengers
 from fareline.rules import CleaningRules
-from fareline.sources.tables import of_year, read_trips
+from fareline.sources.schemas import conform_trips
+from fareline.sources.tables import of_year, read_table
 
 
-def read_raw(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    """All rows picked up in the year."""
-    return of_year(read_trips(spark, data_dir), year)
+def read_raw(
+    spark: SparkSession, data_dir: str, year: int, passing: Column | None = None
+) -> DataFrame:
+    """All rows picked up in the year, or those ``passing`` a test as in ``conform_trips``."""
+    return of_year(conform_trips(read_table(spark, data_dir, "trips"), passing), year)
 
 
 def read_valid(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     """The year's rows with ordered times and a positive distance and fare."""
-    return read_raw(spark, data_dir, year).where(trip.is_valid())
+    return read_raw(spark, data_dir, year, trip.is_valid())
 
 
 def read_trusted(spark: SparkSession, data_dir: str, year: int, rules: CleaningRules) -> DataFrame:
     """The year's rows that pass every cleaning rule. Finding the fences costs one scan."""
-    return clean(read_raw(spark, data_dir, year), rules)
+    stored = read_table(spark, data_dir, "trips")
+    cleaner = Cleaner.fit(of_year(conform_trips(stored), year), rules)
+    trusted = of_year(conform_trips(stored, cleaner.is_trusted()), year)
+    return with_default_passengers(trusted, rules)

@@ -1,6 +1,7 @@
 """Jobs that store the raw, trusted and refined layers, and what cleaning sets aside.
 
-Each layer has one folder per pickup year, so running a year again replaces that year alone.
+Each layer has one folder per pickup year, so running a year again replaces that year alone. The
+trips need only their six required columns; an id and any others are carried along.
 """
 
 import logging
@@ -13,22 +14,22 @@ from pyspark.sql import functions as F
 from fareline.functions import trip
 from fareline.functions.figures import total
 from fareline.operators.cleaning import Cleaner, clean
-from fareline.operators.enrich import with_pickup_zone, with_time_columns
-from fareline.plans.inputs import read_raw
+from fareline.operators.enrich import ZONE_KEY, with_pickup_zone, with_time_columns
+from fareline.plans.inputs import read_raw, read_trusted
 from fareline.rules import DEFAULT_RULES, DEFAULT_YEAR, CleaningRules
 from fareline.sources.files import Journal
 from fareline.sources.outputs import OutputFolder, year_table
-from fareline.sources.schemas import TRIP_VALUES, ZONE_LOOKUP
-from fareline.sources.tables import of_year, read_zones
-from fareline.sources.warehouse import read_catalog_trips, register_trips
+from fareline.sources.schemas import TRIP_VALUES, ZONE_LOOKUP, conform_trips, require_columns
+from fareline.sources.tables import of_year, read_table, read_zones
+from fareline.sources.warehouse import CATALOG, Database, read_warehouse_year
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("raw", "trusted", "refined")
 
 
-def _trusted_layer(raw: DataFrame, zones: DataFrame, rules: CleaningRules) -> DataFrame:
-    return with_pickup_zone(clean(raw, rules), zones)
+def _id_of(trips: DataFrame) -> list[str]:
+    return ["trip_id"] if "trip_id" in trips.columns else []
 
 
 def raw_year_extract(
@@ -37,15 +38,16 @@ def raw_year_extract(
     *,
     year: int = DEFAULT_YEAR,
     table: str | None = None,
+    database: Database = CATALOG,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store one pickup year of the warehouse, uncleaned and with all columns, as the raw layer.
 
-    ``table`` names the source in the Spark catalog; without it, the trips of ``data_dir`` are
-    entered there first.
+    ``table`` names the source in the database at ``jdbc_url`` or else in the Spark catalog. With
+    neither, the trips of ``data_dir`` are entered in the catalog first.
     """
-    trips = read_catalog_trips(spark, table or register_trips(spark, data_dir))
-    return OutputFolder(spark, output_dir).replace(year_table("raw", year), of_year(trips, year))
+    raw = read_warehouse_year(spark, data_dir, year, table, database)
+    return OutputFolder(spark, output_dir).replace(year_table("raw", year), raw)
 
 
 def trusted_trips(
@@ -60,9 +62,10 @@ def trusted_trips(
 
     The layer keeps every source column; the result shows those that cleaning and the join affect.
     """
-    trusted = _trusted_layer(read_raw(spark, data_dir, year), read_zones(spark, data_dir), rules)
+    zones = read_zones(spark, data_dir)
+    trusted = with_pickup_zone(read_trusted(spark, data_dir, year, rules), zones)
     stored = OutputFolder(spark, output_dir).replace(year_table("trusted", year), trusted)
-    return stored.select("trip_id", *TRIP_VALUES, *ZONE_LOOKUP.names)
+    return stored.select(*_id_of(stored), *TRIP_VALUES, *ZONE_LOOKUP.names)
 
 
 def refined_trips(
@@ -74,10 +77,11 @@ def refined_trips(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store the refined layer: trusted trips with hour, weekday, duration and time band."""
-    trusted = _trusted_layer(read_raw(spark, data_dir, year), read_zones(spark, data_dir), rules)
+    zones = read_zones(spark, data_dir)
+    trusted = with_pickup_zone(read_trusted(spark, data_dir, year, rules), zones)
     output = OutputFolder(spark, output_dir)
     return output.replace(year_table("refined", year), with_time_columns(trusted)).select(
-        "trip_id",
+        *_id_of(trusted),
         "pickup_datetime",
         "trip_distance",
         "fare_amount",
@@ -105,7 +109,51 @@ def rejected_trips(
     stored = OutputFolder(spark, output_dir).replace(
         year_table("quarantine", year), tagged.dropna(subset=["failed_rule"]), ["failed_rule"]
     )
-    return stored.select("trip_id", "failed_rule", *trip.ESSENTIAL_VALUES)
+    return stored.select(*_id_of(stored), "failed_rule", *trip.ESSENTIAL_VALUES)
+
+
+def store_layers(
+    trips: DataFrame,
+    zones: DataFrame,
+    output_dir: str | None = None,
+    year: int = DEFAULT_YEAR,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Store the trusted layer, the refined layer and the quarantine of trips from any source.
+
+    A row's fate follows from its own values and the fences, so no id is needed and equal rows all
+    count. The three tables replace the earlier ones together, once all are written. Returns every
+    raw row as stored: with its zone and duration, or else with its ``failed_rule``.
+    """
+    raw = of_year(conform_trips(trips), year)
+    require_columns(zones, ["locationid", *ZONE_KEY], "zone lookup")
+    cleaner = Cleaner.fit(raw, rules)
+    rejected = raw.withColumn("failed_rule", cleaner.failed_rule()).dropna(subset=["failed_rule"])
+
+    output = OutputFolder(trips.sparkSession, output_dir)
+    names = {layer: year_table(layer, year) for layer in ("trusted", "refined", "quarantine")}
+    with output.draft() as draft:
+        trusted = draft.table(names["trusted"], with_pickup_zone(cleaner.clean(raw), zones))
+        refined = draft.table(names["refined"], with_time_columns(trusted))
+        draft.table(names["quarantine"], rejected, ["failed_rule"])
+    return (
+        output.read(names["refined"], refined.schema)
+        .unionByName(output.read(names["quarantine"], rejected.schema), allowMissingColumns=True)
+        .select(*_id_of(raw), *TRIP_VALUES, "failed_rule", *ZONE_KEY, "trip_duration")
+    )
+
+
+def cleaned_layers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = DEFAULT_YEAR,
+    rules: CleaningRules = DEFAULT_RULES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Replace the trusted layer, the refined layer and the quarantine together, in one run."""
+    trips, zones = read_table(spark, data_dir, "trips"), read_zones(spark, data_dir)
+    return store_layers(trips, zones, output_dir, year, rules)
 
 
 class LayerRun:
@@ -164,7 +212,8 @@ class LayerRun:
         if layer == "raw":
             return read_raw(spark, self._data_dir, self._year)
         if layer == "trusted":
-            return _trusted_layer(self._read("raw"), read_zones(spark, self._data_dir), self._rules)
+            zones = read_zones(spark, self._data_dir)
+            return with_pickup_zone(clean(self._read("raw"), self._rules), zones)
         return with_time_columns(self._read("trusted"))
 
     def _read(self, layer: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from fareline.operators import kpis, quality
 from fareline.operators.cleaning import Cleaner, amount_counts
 from fareline.operators.enrich import ZONE_KEY
-from fareline.operators.sampling import first_by_id
 from fareline.rules import DEFAULT_RULES, DEFAULT_YEAR, CleaningRules
-from fareline.sources.outputs import OutputFolder
+from fareline.sources.outputs import Draft, OutputFolder
 from fareline.sources.schemas import TRIP_VALUES, conform_trips, require_columns
-from fareline.sources.scratch import materialize
+from fareline.sources.scratch import cached, materialize
 from fareline.sources.tables import of_year, read_trips, read_zones
-from fareline.sources.warehouse import read_catalog_trips
+from fareline.sources.warehouse import CATALOG, Database, read_warehouse_year
 from fareline.sources.zone_csv import read_zone_csv
 
 log = logging.getLogger(__name__)
@@ -45,50 +44,78 @@ def run_year(
     output_dir: str | None = None,
     year: int = DEFAULT_YEAR,
     rules: CleaningRules = DEFAULT_RULES,
-    row_cap: int | None = None,
 ) -> RunOutputs:
     """Run one year of trips from any source through cleaning and all published reports.
 
-    The source is read once, into a stored extract, so the outputs agree with each other even if
-    it changes meanwhile. They go to a new folder ``runs/<year>-<start time>``, which is complete
-    once it has its summary. Only then is the output folder's execution report replaced.
-
-    An error in a stage ends the run unchanged, with a note of the stage. ``row_cap`` makes it a
-    trial run on the rows with the lowest ids.
+    The outputs go to a new folder ``runs/<year>-<start time>``. It appears when it is complete,
+    and the output folder's execution report is replaced at the same time.
     """
     raw = of_year(conform_trips(trips), year)
     require_columns(zones, ["locationid", *ZONE_KEY], "zone lookup")
     output = OutputFolder(trips.sparkSession, output_dir)
-    started_at = datetime.now()
-    run = OutputFolder(output.spark, f"{output.path}/runs/{year:d}-{started_at:%Y%m%dT%H%M%S.%f}")
-    seconds: dict[str, float] = {}
+    run = f"runs/{year:d}-{datetime.now():%Y%m%dT%H%M%S.%f}"
+    return run_reports(raw, zones, output, run, "execution_report", rules)
+
+
+def run_reports(
+    raw: DataFrame,
+    zones: DataFrame,
+    output: OutputFolder,
+    run: str,
+    report_name: str,
+    rules: CleaningRules,
+) -> RunOutputs:
+    """Clean raw trips, and publish their reports in the folder ``run`` and as ``report_name``.
+
+    The source is read once, into a stored extract, so the outputs agree with each other even if
+    it changes meanwhile. An error in a stage ends the run unchanged, with a note of the stage,
+    and nothing is published.
+    """
+    with output.draft() as draft:
+        drafted = _draft_reports(raw, zones, draft, run, report_name, rules)
+    log.info("Stored the run in %s", (output / run).path)
+    return RunOutputs(
+        output.read(f"{run}/demand_summary", drafted.demand_summary.schema),
+        output.read(f"{run}/zone_kpis", drafted.zone_kpis.schema),
+        output.read(f"{run}/top_zones", drafted.top_zones.schema),
+        output.read_report(report_name, drafted.execution_report.schema),
+        output.read_report(f"{run}/run_summary", drafted.run_summary.schema),
+    )
 
-    with _timed("total", seconds):
-        with _stage("extract", seconds):
-            if row_cap is not None:
-                raw = first_by_id(require_columns(raw, ["trip_id"], "trips"), row_cap)
-            raw = materialize(raw.select(*TRIP_VALUES))
 
+def _draft_reports(
+    raw: DataFrame, zones: DataFrame, draft: Draft, run: str, report_name: str, rules: CleaningRules
+) -> RunOutputs:
+    started_at, start = datetime.now(), time.monotonic()
+    seconds: dict[str, float] = {}
+    with _stage("extract", seconds):
+        raw = materialize(raw.select(*TRIP_VALUES))
+
+    with cached(amount_counts(raw)) as counts:
         with _stage("transform", seconds):
-            counts = materialize(amount_counts(raw))
             cleaner = Cleaner.from_counts(counts, rules)
             trusted = cleaner.clean(raw)
 
-        with _stage("load", seconds):
-            demand = kpis.demand_by_band(trusted).orderBy(*kpis.DEMAND_KEY)
-            demand = run.replace("demand_summary", demand)
-            by_zone = kpis.ranked_zones(trusted, zones).orderBy(*ZONE_KEY)
-            by_zone = run.replace("zone_kpis", by_zone)
-            top = run.replace("top_zones", kpis.most_profitable(by_zone))
-            impact = materialize(quality.impact(cleaner.outcomes(counts)))
-
-    summary = summarize_run(impact, kpis.city_means(by_zone), started_at, seconds)
-    summary = run.replace_report("run_summary", summary)
-    report = output.replace_report("execution_report", summary.select("data_report.*"))
-    log.info("Stored the run in %s", run.path)
+        with _stage("load", seconds), cached(kpis.report_sums(trusted)) as sums:
+            demand = sums.groupBy(*kpis.DEMAND_KEY).agg(*kpis.demand_figures())
+            demand = draft.table(f"{run}/demand_summary", _in_one_file(demand, kpis.DEMAND_KEY))
+            by_zone = kpis.with_zone_ranks(kpis.zone_means(sums.where("kpi_eligible"), zones))
+            by_zone = draft.table(f"{run}/zone_kpis", _in_one_file(by_zone, ZONE_KEY))
+            top = draft.table(f"{run}/top_zones", kpis.most_profitable(by_zone))
+
+        seconds["total"] = time.monotonic() - start
+        impact = quality.impact(cleaner.outcomes(counts))
+        summary = summarize_run(impact, kpis.city_means(by_zone), started_at, seconds)
+        summary = draft.report(f"{run}/run_summary", summary)
+    report = draft.report(report_name, summary.select("data_report.*"))
     return RunOutputs(demand, by_zone, top, report, summary)
 
 
+def _in_one_file(report: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort a report with at most one row per zone, without the sampling pass of a global sort."""
+    return report.coalesce(1).sortWithinPartitions(*order)
+
+
 def summarize_run(
     impact: DataFrame, city_means: DataFrame, started_at: datetime, seconds: Mapping[str, float]
 ) -> DataFrame:
@@ -121,21 +148,15 @@ def summarize_run(
     )
 
 
-@contextmanager
-def _timed(name: str, seconds: dict[str, float]) -> Iterator[None]:
-    start = time.monotonic()
-    yield
-    seconds[name] = time.monotonic() - start
-
-
 @contextmanager
 def _stage(name: str, seconds: dict[str, float]) -> Iterator[None]:
+    start = time.monotonic()
     try:
-        with _timed(name, seconds):
-            yield
+        yield
     except Exception as error:
-        error.add_note(f"The yearly run failed in its {name} stage")
+        error.add_note(f"The run failed in its {name} stage")
         raise
+    seconds[name] = time.monotonic() - start
     log.info("Finished the %s stage in %.2f s", name, seconds[name])
 
 
@@ -146,18 +167,19 @@ def batch_run_summary(
     year: int = DEFAULT_YEAR,
     rules: CleaningRules = DEFAULT_RULES,
     table: str | None = None,
+    database: Database = CATALOG,
     zones_csv: str | None = None,
-    row_cap: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Do the whole yearly run and return its summary as one flat row.
 
-    The catalog ``table`` and the file ``zones_csv``, where given, take the place of the trips and
-    the zone lookup of ``data_dir``. See ``run_year`` for what is stored.
+    A ``table``, of the database at ``jdbc_url`` or else of the Spark catalog, and the file
+    ``zones_csv`` take the place of the trips and the zone lookup of ``data_dir``. See ``run_year``
+    for what is stored.
     """
-    trips = read_catalog_trips(spark, table) if table else read_trips(spark, data_dir)
+    trips = read_warehouse_year(spark, data_dir, year, table, database)
     zones = read_zone_csv(spark, zones_csv) if zones_csv else read_zones(spark, data_dir)
-    summary = run_year(trips, zones, output_dir, year, rules, row_cap).run_summary
+    summary = run_year(trips, zones, output_dir, year, rules).run_summary
     return summary.select(
         "msg", "dataframe_count", "processed_data", "data_quality_impact.*", "data_report.KPIs.*"
     ).drop("total_registros_raw", "ingreso_total_limpio")

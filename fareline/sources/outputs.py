@@ -1,6 +1,12 @@
-"""Where jobs store their tables and reports."""
+"""Where jobs store their tables and reports.
 
-from collections.abc import Sequence
+Nothing is overwritten in place. New contents are written in full to a draft folder and only then
+take the place of the old ones, which are kept under ``_superseded`` for the owner's housekeeping.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +20,56 @@ def year_table(name: str, year: int) -> str:
     return f"{name}/pickup_year={year:d}"
 
 
+class Draft:
+    """Tables that are written first and then published together, or not at all."""
+
+    def __init__(self, output: Folder) -> None:
+        self._output = output
+        self._folder = (output / "_drafts").make_temporary(f"{datetime.now():%Y%m%dT%H%M%S}")
+        self._names: dict[str, None] = {}
+
+    def path_for(self, name: str) -> str:
+        """Where to write what will replace ``name``. If nothing is written, it is withdrawn."""
+        self._names[name] = None
+        return (self._folder / name).path
+
+    def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write a whole table, and return it for use until the draft is published."""
+        path = self.path_for(name)
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+    def partitions(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], emptied: Iterable[str] = ()
+    ) -> None:
+        """Write what replaces the values of the first partition column that ``rows`` have.
+
+        The values in ``emptied`` are replaced even if there are no rows for them.
+        """
+        written = self._folder / name
+        rows.write.partitionBy(*partition_by).parquet(written.path)
+        for partition in [*written.names(), *(f"{partition_by[0]}={value}" for value in emptied)]:
+            self.path_for(f"{name}/{partition}")
+
+    def report(self, name: str, report: DataFrame) -> DataFrame:
+        """Like ``table``, for a one-row frame as a JSON document with its null fields."""
+        path = self.path_for(name)
+        report.write.json(path, ignoreNullFields=False)
+        return report.sparkSession.read.json(path, report.schema, mode="FAILFAST")
+
+    def publish(self) -> None:
+        """Swap the new folders in. If one cannot be moved, all moves are undone."""
+        superseded = self._output / "_superseded" / self._folder.path.rpartition("/")[2]
+        with ExitStack() as undo:
+            for name in self._names:
+                current = self._output / name
+                for source, target in (current, superseded / name), (self._folder / name, current):
+                    if source.exists():
+                        source.move_to(target)
+                        undo.callback(target.move_to, source)
+            undo.pop_all()
+
+
 class OutputFolder(Folder):
     """A folder of named tables.
 
@@ -34,21 +90,32 @@ class OutputFolder(Folder):
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(table.path).select(schema.names)
 
+    def read_report(self, name: str, schema: StructType) -> DataFrame:
+        """A stored JSON document."""
+        return self.spark.read.json((self / name).path, schema, mode="FAILFAST")
+
+    @contextmanager
+    def draft(self) -> Iterator[Draft]:
+        """Publish what a block writes, unless the block fails."""
+        draft = Draft(self)
+        yield draft
+        draft.publish()
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store rows in place of the whole table, and return the table as stored."""
-        self._write(name, rows, partition_by, "static")
+        with self.draft() as draft:
+            draft.table(name, rows, partition_by)
         return self.read(name, rows.schema)
 
-    def write_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Replace the partitions that ``rows`` fall into, and leave all others as they are."""
-        self._write(name, rows, partition_by, "dynamic")
+    def write_partitions(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], emptied: Iterable[str] = ()
+    ) -> None:
+        """Replace some partitions as in ``Draft.partitions``, and leave all others as they are."""
+        with self.draft() as draft:
+            draft.partitions(name, rows, partition_by, emptied)
 
     def replace_report(self, name: str, report: DataFrame) -> DataFrame:
         """Store a one-row frame as a JSON document, null fields included, and read it back."""
-        path = (self / name).path
-        report.write.json(path, mode="overwrite", ignoreNullFields=False)
-        return self.spark.read.json(path, report.schema, mode="FAILFAST")
-
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], scope: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-        writer.partitionBy(*partition_by).parquet((self / name).path)
+        with self.draft() as draft:
+            draft.report(name, report)
+        return self.read_report(name, report.schema)

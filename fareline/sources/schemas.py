@@ -150,26 +150,38 @@ def without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: casts.nan_to_null(F.col(name)) for name in floats})
 
 
-def conform_trips(trips: DataFrame) -> DataFrame:
+def conform_trips(trips: DataFrame, passing: Column | None = None) -> DataFrame:
     """Give trips from any source the warehouse's names and types, with NaN as null.
 
     Times and the pickup id that arrive as text must be well formed, since a wrong guess would
     move a trip to another period or zone. A malformed amount or count just becomes null.
-    """
-    trips = without_nan(require_columns(with_warehouse_names(trips), TRIP_VALUES, "trips"))
-    fields = [trips.schema[name] for name in TRIP_VALUES]
-    conversions = {f.name: _converted(f) for f in fields if f.dataType != TRIPS[f.name].dataType}
-    return trips.withColumns(conversions) if conversions else trips
-
 
-def _converted(field: StructField) -> Column:
-    name, found, wanted = field.name, field.dataType, TRIPS[field.name].dataType
+    ``passing`` selects trips by a test that a missing value fails. It is applied to the stored
+    values first, where the source can skip data by it; the replacement of NaN would hide them.
+    """
+    trips = require_columns(with_warehouse_names(trips), TRIP_VALUES, "trips")
+    wanted = {name: TRIPS[name].dataType for name in TRIP_VALUES}
+    differing = [f for f in trips.schema if wanted.get(f.name, f.dataType) != f.dataType]
+    if differing:
+        trips = trips.withColumns({f.name: converted(f, wanted[f.name]) for f in differing})
+    if passing is None:
+        return without_nan(trips)
+    return without_nan(trips.where(passing)).where(passing)
+
+
+def converted(field: StructField, wanted: DataType) -> Column:
+    """A column in the wanted type, as described for ``conform_trips``."""
+    name, found = field.name, field.dataType
+    if found == wanted or wanted == TEXT:
+        return F.col(name).cast(wanted)
     if isinstance(found, StringType):
         if wanted == TIME:
             return casts.strictly(name, casts.to_time)
-        if name == "pickup_location_id":
+        if warehouse_name(name) == "pickup_location_id":
             return casts.strictly(name, casts.to_integer)
         return casts.to_number(F.col(name)).try_cast(wanted)
+    if isinstance(found, DoubleType | FloatType) and wanted != TIME:
+        return casts.nan_to_null(F.col(name)).cast(wanted)
     if isinstance(found, TimestampType if wanted == TIME else NumericType):
         return F.col(name).cast(wanted)
     raise SchemaError(f"{name} is {found.simpleString()}, expected {wanted.simpleString()}")

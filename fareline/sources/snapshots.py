@@ -7,6 +7,7 @@ earlier contents in force.
 
 import uuid
 from collections.abc import Callable, Iterable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
@@ -43,6 +44,14 @@ class SnapshotTable:
         last = self._journal.state.get("batch_id")
         return last is not None and batch_id <= last
 
+    def notes(self) -> dict[str, Any]:
+        """What the table's job has recorded about the current contents, such as their sources."""
+        return self._journal.state.get("notes", {})
+
+    def note(self, notes: dict[str, Any]) -> None:
+        """Replace the notes alone."""
+        self._journal.record({"notes": notes})
+
     def read(
         self, parts: Iterable[str] | None = None, schema: StructType | None = None
     ) -> DataFrame:
@@ -64,9 +73,17 @@ class SnapshotTable:
         self._commit({"all": name}, rows.schema, None)
 
     def replace_parts(
-        self, rows: DataFrame, part: Column, parts: Iterable[str] = (), batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        part: Column,
+        parts: Iterable[str] = (),
+        batch_id: int | None = None,
+        notes: dict[str, Any] | None = None,
     ) -> None:
-        """Put ``rows`` in place of the listed parts. They may add parts but hit no other one."""
+        """Put ``rows`` in place of the listed parts. They may add parts but hit no other one.
+
+        New ``notes`` take effect in the same step as the rows.
+        """
         name = f"data/{uuid.uuid4().hex}"
         rows.withColumn(_PART, part).write.partitionBy(_PART).parquet((self._folder / name).path)
         current = self._parts()
@@ -77,7 +94,7 @@ class SnapshotTable:
             if label in current:
                 raise ValueError(f"Rows fall into the stored part {label}, which was not listed")
             current[label] = f"{name}/{entry}"
-        self._commit(current, rows.schema, batch_id)
+        self._commit(current, rows.schema, batch_id, notes)
 
     def merge(
         self,
@@ -109,5 +126,12 @@ class SnapshotTable:
         """The folder of each current part, by its label."""
         return dict(self._journal.state.get("parts", {}))
 
-    def _commit(self, parts: dict[str, str], schema: StructType, batch_id: int | None) -> None:
-        self._journal.record({"parts": parts, "schema": schema.jsonValue(), "batch_id": batch_id})
+    def _commit(
+        self,
+        parts: dict[str, str],
+        schema: StructType,
+        batch_id: int | None,
+        notes: dict[str, Any] | None = None,
+    ) -> None:
+        entry = {"parts": parts, "schema": schema.jsonValue(), "batch_id": batch_id}
+        self._journal.record(entry if notes is None else entry | {"notes": notes})

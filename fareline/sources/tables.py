@@ -2,11 +2,9 @@
 
 from collections.abc import Iterable
 from datetime import date, timedelta
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fareline.functions import clock
 from fareline.sources import schemas
@@ -58,39 +56,6 @@ def of_month(trips: DataFrame, month: str) -> DataFrame:
     return of_period(trips, *clock.month_bounds(month))
 
 
-def monthly_schema(spark: SparkSession, path: str) -> StructType:
-    """The schema to read monthly files with, after checking the columns that they have together.
-
-    Files that lack a required column or spell one both ways are refused; read with a schema,
-    they would silently give nulls. Optional columns that the files do not have yet are declared
-    all the same, so that old and new files give the same table.
-    """
-    stored = spark.read.parquet(path, mergeSchema=True)
-    required = ["file_month", *schemas.TRIP_VALUES]
-    present = schemas.require_columns(schemas.with_warehouse_names(stored), required, path).columns
-    absent = [f for f in schemas.MONTHLY_TRIPS if schemas.warehouse_name(f.name) not in present]
-    return StructType([*stored.schema, *absent])
-
-
-def read_monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the published monthly files, under the warehouse column names."""
-    path = table_location(spark, data_dir, "monthly_trips").path
-    return schemas.conform_trips(spark.read.schema(monthly_schema(spark, path)).parquet(path))
-
-
-def check_each_monthly_file(trips: DataFrame) -> None:
-    """Refuse freshly read monthly trips if any one of their files lacks a required column.
-
-    One scan finds the files in which such a column is all null; only those are opened again.
-    """
-    required = ["file_month", *schemas.TRIP_VALUES]
-    all_null = F.array_compact(F.array(*(F.when(F.count(name) == 0, name) for name in required)))
-    files = trips.groupBy(F.col("_metadata.file_path")).agg(all_null.alias("all_null"))
-    for path, names in files.where(F.size("all_null") > 0).collect():
-        stored = trips.sparkSession.read.parquet(unquote(path))
-        schemas.require_columns(schemas.with_warehouse_names(stored), names, path)
-
-
 def read_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of later changes to trips."""
     required = ("change_id", "trip_id", "changed_at", "change_type", *schemas.TRIP_VALUES)

@@ -1,13 +1,45 @@
 """Trips from a SQL warehouse: a table of the Spark catalog, or one behind JDBC."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.functions import trip
 from fareline.sources.schemas import conform_trips
-from fareline.sources.tables import read_table
+from fareline.sources.tables import of_year, read_table
+
+
+@dataclass(frozen=True)
+class Database:
+    """A warehouse behind JDBC.
+
+    Attributes:
+        jdbc_url: Where it is. Without one, tables are looked up in the Spark catalog instead.
+        jdbc_connections: Into how many periods a year is divided, to be read side by side.
+        jdbc_options: Further options of Spark's JDBC reader, each written ``name=value``.
+    """
+
+    jdbc_url: str | None = field(default=None, repr=False)
+    jdbc_connections: int = 12
+    jdbc_options: Sequence[str] = field(default=(), repr=False)
+
+
+CATALOG = Database()
+
+
+def read_warehouse_year(
+    spark: SparkSession, data_dir: str, year: int, table: str | None, database: Database
+) -> DataFrame:
+    """One pickup year of a database or catalog table, by default of the trips of ``data_dir``."""
+    if database.jdbc_url is None:
+        return of_year(read_catalog_trips(spark, table or register_trips(spark, data_dir)), year)
+    if not all("=" in option for option in database.jdbc_options):
+        raise ValueError("JDBC options are written name=value")
+    options = dict(option.split("=", 1) for option in database.jdbc_options)
+    connections = database.jdbc_connections
+    return read_jdbc_trips(spark, database.jdbc_url, table or "trips", year, connections, options)
 
 
 def register_trips(spark: SparkSession, data_dir: str) -> str:

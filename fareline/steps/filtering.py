@@ -20,7 +20,7 @@ def filter_chronological(
 
 def filter_positive(spark: SparkSession, data_dir: str, *, year: int = DEFAULT_YEAR) -> DataFrame:
     """The raw trips with a positive distance and fare."""
-    return read_raw(spark, data_dir, year).where(trip.has_positive_amounts())
+    return read_raw(spark, data_dir, year, trip.has_positive_amounts())
 
 
 def filter_basic_validity(
@@ -69,7 +69,7 @@ def filter_iqr_chain(spark: SparkSession, data_dir: str, *, year: int = DEFAULT_
 
 def drop_missing(spark: SparkSession, data_dir: str, *, year: int = DEFAULT_YEAR) -> DataFrame:
     """The raw trips that have both times, a distance and a fare."""
-    return read_raw(spark, data_dir, year).where(trip.is_complete())
+    return read_raw(spark, data_dir, year, trip.is_complete())
 
 
 def fill_defaults(spark: SparkSession, data_dir: str, *, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -79,7 +79,7 @@ def fill_defaults(spark: SparkSession, data_dir: str, *, year: int = DEFAULT_YEA
 
 def filter_hard_caps(spark: SparkSession, data_dir: str, *, year: int = DEFAULT_YEAR) -> DataFrame:
     """The raw trips under the hard caps on distance and fare."""
-    return read_raw(spark, data_dir, year).where(trip.is_under_caps())
+    return read_raw(spark, data_dir, year, trip.is_under_caps())
 
 
 def filter_kpi_eligible(

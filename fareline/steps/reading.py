@@ -6,9 +6,9 @@ from fareline.operators import exports
 from fareline.operators.sampling import first_by_id
 from fareline.plans.inputs import read_raw
 from fareline.rules import DEFAULT_YEAR
-from fareline.sources.schemas import with_warehouse_names, without_nan
-from fareline.sources.scratch import materialize
-from fareline.sources.tables import read_table, read_text_trips
+from fareline.sources.monthly import read_monthly_trips
+from fareline.sources.schemas import WAREHOUSE_NAMES
+from fareline.sources.tables import read_text_trips
 from fareline.sources.warehouse import read_catalog_trips, register_trips
 
 
@@ -19,12 +19,13 @@ def scan_table(spark: SparkSession, data_dir: str, *, table: str | None = None)
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published monthly files under their own column names, with NaN as null."""
-    return without_nan(read_table(spark, data_dir, "monthly_trips"))
+    published_names = {ours: theirs for theirs, ours in WAREHOUSE_NAMES.items()}
+    return read_monthly_trips(spark, data_dir).withColumnsRenamed(published_names)
 
 
 def rename_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published monthly files under the warehouse's column names."""
-    return with_warehouse_names(scan_parquet(spark, data_dir))
+    return read_monthly_trips(spark, data_dir)
 
 
 def filter_pickup_year(
@@ -60,16 +61,17 @@ def cast_numeric_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.select("record_id", "trip_distance", "fare_amount")
 
 
-def _read_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_timestamp_strict(
+    spark: SparkSession, data_dir: str, *, fail_on_malformed: bool = False
+) -> DataFrame:
+    """Every exported record's times and whether one is malformed, which can also fail the job."""
     records = read_text_trips(spark, data_dir)
-    return exports.accepted_records(records, materialize(exports.export_verdicts(records)))
-
-
-def cast_timestamp_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times of the fleet exports that pass the strict casts."""
-    return _read_accepted(spark, data_dir).select("record_id", *exports.TIME_COLUMNS)
+    return exports.vetted(records, exports.TIME_COLUMNS, fail_on_malformed)
 
 
-def cast_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The integer pickup ids of the fleet exports that pass the strict casts."""
-    return _read_accepted(spark, data_dir).select("record_id", exports.KEY_COLUMN)
+def cast_join_keys(
+    spark: SparkSession, data_dir: str, *, fail_on_malformed: bool = False
+) -> DataFrame:
+    """Every exported record's pickup id and whether it is malformed, which can fail the job."""
+    records = read_text_trips(spark, data_dir)
+    return exports.vetted(records, [exports.KEY_COLUMN], fail_on_malformed)

@@ -1,3 +1 @@
-SELECT record_id, pickup_location_id
-FROM export_records
-QUALIFY NOT bool_or(bad_time OR bad_id) OVER (PARTITION BY export_id)
+SELECT record_id, pickup_location_id, bad_id AS malformed FROM export_records

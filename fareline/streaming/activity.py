@@ -37,7 +37,7 @@ def stream_zone_hourly(
     trips = valid_trip_stream(spark, data_dir, year, pace).select(
         "trip_id", "pickup_datetime", "pickup_location_id", "fare_amount"
     )
-    counted = Ledger(output, "hourly_counted_trips", trips.schema, "trip_id", "pickup_datetime")
+    counted = Ledger(output, "hourly_counted_trips", trips.schema, "trip_id")
     hourly = SnapshotTable(output / "zone_hourly")
 
     def by_hour(rows: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def stream_zone_hourly(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            added = by_hour(counted.add(batch, batch_id))
+            added = by_hour(counted.add_new(batch, batch_id, "pickup_datetime"))
         month = clock.month_label(F.col("window_start"))
         hourly.merge(added, month, _adding_up("window_start", "pickup_location_id"), batch_id)
 
@@ -74,10 +74,8 @@ def stream_daily_close(
     output = OutputFolder(spark, output_dir)
     trips = valid_trip_stream(spark, data_dir, year, pace)
     needed = ["trip_id", "pickup_datetime", "loaded_at", "fare_amount"]
-    on_time = Ledger(
-        output, "on_time_trips", trips.select(needed).schema, "trip_id", "pickup_datetime"
-    )
-    late = Ledger(output, "late_trips", trips.schema, "trip_id", "pickup_datetime")
+    on_time = Ledger(output, "on_time_trips", trips.select(needed).schema, "trip_id")
+    late = Ledger(output, "late_trips", trips.schema, "trip_id")
     daily = SnapshotTable(output / "daily_close")
     close = clock.day_start(F.col("pickup_datetime")) + clock.interval(hours=close_after_hours)
     is_late = F.col("loaded_at") >= close
@@ -92,8 +90,9 @@ def stream_daily_close(
 
     def post(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            added = on_time.add(batch.where(~is_late).select(needed), batch_id)
-            added = added.union(late.add(batch.where(is_late), batch_id).select(needed))
+            timely = batch.where(~is_late).select(needed)
+            added = late.add_new(batch.where(is_late), batch_id, "pickup_datetime").select(needed)
+            added = added.union(on_time.add_new(timely, batch_id, "pickup_datetime"))
         daily.merge(by_day(added), F.year("pickup_date"), _adding_up("pickup_date"), batch_id)
 
     checkpoint = checkpoint_for(

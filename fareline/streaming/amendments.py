@@ -1,6 +1,6 @@
 """Following the stream of corrections, which comes repeated and out of order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions import clock
@@ -9,8 +9,7 @@ from fareline.operators.joins import look_up
 from fareline.sources.outputs import OutputFolder
 from fareline.sources.schemas import DOUBLE, LONG, schema_of
 from fareline.sources.scratch import cached
-from fareline.sources.snapshots import SnapshotTable
-from fareline.streaming.ledger import Ledger
+from fareline.streaming.ledger import Ledger, id_spans
 from fareline.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -20,42 +19,30 @@ from fareline.streaming.runner import (
     trip_stream,
 )
 
-# Parts wrap around, which bounds their number whatever the ids are.
-_MOST_PARTS = 16_384
-
 _AMENDMENT = schema_of(
     change_id=LONG, trip_id=LONG, old_fare=DOUBLE, new_fare=DOUBLE, hours_after_load=DOUBLE
 )
 
 
 def stream_corrections_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    ids_per_part: int = 250_000_000,
-    pace: Pace = CATCH_UP,
-    output_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each corrected trip's latest state. An older change that comes later has no effect.
 
-    A deleted trip stays as a flagged row, so that a delayed upsert cannot revive it. Ids rise with
-    time and most changes concern recent trips, so the table is divided into ranges of ids and a
-    batch rewrites those that it touches. Set ``ids_per_part`` to at most a day's worth of trips.
+    A batch stores only its own winning changes. They meet those of other batches when the table
+    is read, and when its folders are folded together. A deleted trip stays as a flagged row, so
+    that a delayed upsert cannot revive it.
     """
-    output = OutputFolder(spark, output_dir)
+    output, name = OutputFolder(spark, output_dir), "latest_corrections"
     changes = correction_stream(spark, data_dir, pace).drop("reason")
-    latest = SnapshotTable(output / "latest_corrections")
-    part = F.pmod(F.floor(F.col("trip_id") / ids_per_part), F.lit(_MOST_PARTS))
-
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return latest_per_trip(stored.unionByName(incoming))
+    latest = Ledger(output, name, winning_changes(changes).schema, "trip_id", latest_per_trip)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest.merge(winning_changes(batch), part, combine, batch_id)
+        latest.append(winning_changes(batch), batch_id)
 
-    checkpoint = checkpoint_for(output, "latest_corrections", data_dir, ids_per_part=ids_per_part)
+    checkpoint = checkpoint_for(output, name, data_dir)
     run_stream(changes.writeStream.foreachBatch(upsert), checkpoint, pace)
-    return latest.read(schema=winning_changes(changes).schema)
+    return latest.read()
 
 
 def stream_trip_correction_join(
@@ -70,7 +57,7 @@ def stream_trip_correction_join(
 
     Either side may arrive first and any time later. Without a watermark a stream-stream join would
     keep every trip in executor state, so both sides are stored, and each batch is matched with the
-    months of the other side that are near enough in time.
+    stretches of the other side that hold its trip ids.
     """
     output, name = OutputFolder(spark, output_dir), "amended_fares"
     trips = trip_stream(spark, data_dir, pace).select(
@@ -81,8 +68,9 @@ def stream_trip_correction_join(
         .where(F.col("change_type") == "upsert")
         .select("change_id", "trip_id", "changed_at", F.col("fare_amount").alias("new_fare"))
     )
-    seen_trips = Ledger(output, "loaded_fares", trips.schema, "trip_id", "loaded_at")
-    seen_upserts = Ledger(output, "changed_fares", upserts.schema, "change_id", "changed_at")
+    seen_trips = Ledger(output, "loaded_fares", trips.schema, "trip_id")
+    seen_upserts = Ledger(output, "changed_fares", upserts.schema, "trip_id")
+    amended = Ledger(output, name, _AMENDMENT, "change_id")
     loaded_at, changed_at = F.col("loaded_at"), F.col("changed_at")
     reach = clock.interval(days=within_days)
 
@@ -97,25 +85,16 @@ def stream_trip_correction_join(
     def match(batch: DataFrame, batch_id: int) -> None:
         is_trip = F.isnull("change_id")
         with cached(batch):
-            new_trips = seen_trips.add(batch.where(is_trip).select(trips.columns), batch_id)
-            new_upserts = seen_upserts.add(batch.where(~is_trip).select(upserts.columns), batch_id)
-        trips_so_far = _near(seen_trips, new_upserts, changed_at - reach, changed_at)
-        earlier_upserts = _near(seen_upserts, new_trips, loaded_at, loaded_at + reach).where(
-            F.col("batch_id") < batch_id
-        )
+            some_trips = batch.where(is_trip).select(trips.columns)
+            some_upserts = batch.where(~is_trip).select(upserts.columns)
+            new_trips = seen_trips.add_new(some_trips, batch_id, "loaded_at")
+            new_upserts = seen_upserts.add_new(some_upserts, batch_id, "changed_at", "change_id")
+        trips_so_far = seen_trips.within(id_spans(new_upserts, "trip_id", "changed_at"))
+        earlier_upserts = seen_upserts.within(id_spans(new_trips, "trip_id", "loaded_at"), batch_id)
         found = amendments(trips_so_far, new_upserts).union(amendments(new_trips, earlier_upserts))
-        output.write_partitions(name, found.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
+        amended.append(found, batch_id)
 
     both = trips.unionByName(upserts, allowMissingColumns=True)
     checkpoint = checkpoint_for(output, name, data_dir, within_days=within_days)
     run_stream(both.writeStream.foreachBatch(match), checkpoint, pace)
-    return output.read(name, _AMENDMENT)
-
-
-def _near(ledger: Ledger, rows: DataFrame, earliest: Column, latest: Column) -> DataFrame:
-    """The months of a ledger in which a partner of any of the rows could lie."""
-    ranges = rows.select(clock.month_start(earliest), clock.month_start(latest)).distinct()
-    months = ranges.toDF("first", "last").select(
-        F.explode(F.expr("sequence(first, last, interval 1 month)").cast("array<string>"))
-    )
-    return ledger.in_months({month for (month,) in months.collect()})
+    return amended.read()

@@ -71,14 +71,14 @@ def stream_feed_ingest(
     output = OutputFolder(spark, output_dir)
     messages = parse_messages(read_stream(spark, data_dir, "trip_feed", TRIP_FEED, pace))
     trip_schema = messages.drop("payload").schema
-    trips = Ledger(output, "feed_trips", trip_schema, "message_id", "received_at")
-    quarantine = Ledger(output, "feed_quarantine", messages.schema, "message_id", "received_at")
+    trips = Ledger(output, "feed_trips", trip_schema, "message_id")
+    quarantine = Ledger(output, "feed_quarantine", messages.schema, "message_id")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         is_accepted = F.col("status") == "accepted"
         with cached(batch):
-            trips.add(batch.where(is_accepted).drop("payload"), batch_id)
-            quarantine.add(batch.where(~is_accepted), batch_id)
+            trips.add_new(batch.where(is_accepted).drop("payload"), batch_id, "received_at")
+            quarantine.add_new(batch.where(~is_accepted), batch_id, "received_at")
 
     checkpoint = checkpoint_for(output, "feed", data_dir)
     run_stream(messages.writeStream.foreachBatch(store), checkpoint, pace)

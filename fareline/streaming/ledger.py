@@ -1,66 +1,138 @@
-"""Append-only tables that take each id once, however late its copies come."""
+"""Tables that a stream adds to, at a cost that follows the size of the micro-batch."""
 
-from collections.abc import Collection
-from dataclasses import dataclass
+import math
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareline.functions.clock import month_start
-from fareline.sources.files import no_rows
+from fareline.session import rows_per_task, shuffle_partitions
+from fareline.sources.files import Journal, no_rows
 from fareline.sources.outputs import OutputFolder
 
+Span = tuple[int, int]
+
+_FOLDED_AT_ONCE = 4
+_MOST_SPANS = 32
+
+
+def id_spans(rows: DataFrame, key: str, time_column: str) -> list[Span]:
+    """The lowest and highest id of each month's rows. Ids rise with time, so these are tight."""
+    by_month = rows.groupBy(month_start(F.col(time_column))).agg(F.min(key), F.max(key))
+    spans = sorted((low, high) for _, low, high in by_month.collect())
+    step = math.ceil(len(spans) / _MOST_SPANS) or 1
+    groups = (spans[start : start + step] for start in range(0, len(spans), step))
+    return [(group[0][0], max(high for _, high in group)) for group in groups]
+
+
+class _Segment(NamedTuple):
+    folder: str
+    batch_id: int
+    rows: int
+    lowest: int
+    highest: int
+
 
-@dataclass(frozen=True)
 class Ledger:
-    """A Parquet table with one folder per month of ``time_column`` and micro-batch.
+    """A Parquet table with a folder for each micro-batch, sorted by the integer column ``key``.
 
-    Rows with the same ``key`` are whole copies, so a copy can only be in its own month. A batch
-    writes only to its own folders and compares itself only with earlier batches, which makes its
-    replay after a stop give the same rows.
+    Whenever four earlier folders are of like size, they are folded into one through ``resolve``,
+    until they are large enough to keep the whole cluster busy. So a table of n small batches has
+    about log n folders, and a row is rewritten about log n times. A journal lists the folders with
+    their range of keys, and the last batch stored, whose replay changes nothing.
     """
 
-    output: OutputFolder
-    name: str
-    schema: StructType
-    key: str
-    time_column: str
-
-    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of a cached micro-batch whose id is new, and return them as stored."""
-        batch = batch.withColumn("month", month_start(F.col(self.time_column)))
-        spans = batch.groupBy("month").agg(F.min(self.key), F.max(self.key))
-        found = spans.withColumn("month", F.col("month").cast("string")).collect()
-        if not found:
-            return no_rows(self.output.spark, self.schema)
-        months, lowest, highest = zip(*found, strict=True)
-
-        # Narrowed to this batch's ids first, the stored rows need no shuffle if the batch is small.
-        seen = (
-            self.in_months(months)
-            .where(F.col("batch_id") < batch_id)
-            .where(F.col(self.key).between(min(lowest), max(highest)))
-            .join(batch.select(self.key).distinct(), self.key, "left_semi")
-        )
-        new_rows = batch.distinct().join(seen, self.key, "left_anti")
-        self.output.write_partitions(
-            self.name, new_rows.withColumn("batch_id", F.lit(batch_id)), ["month", "batch_id"]
-        )
-        return self.in_months(months).where(F.col("batch_id") == batch_id).select(self.schema.names)
+    def __init__(
+        self,
+        output: OutputFolder,
+        name: str,
+        schema: StructType,
+        key: str,
+        resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        self._output, self._name, self._schema = output, name, schema
+        self._key, self._resolve = key, resolve
+        self._journal = Journal(output / name / "_journal")
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of a micro-batch, and return them as stored."""
+        if batch_id > self._journal.state.get("batch_id", -1):
+            segments = self._folded(self._segments()) + self._write(rows, batch_id)
+            self._journal.record({"batch_id": batch_id, "segments": segments})
+        self._withdraw_unlisted()
+        return self._read([part for part in self._segments() if part.batch_id == batch_id])
+
+    def add_new(
+        self, batch: DataFrame, batch_id: int, time_column: str, id_column: str | None = None
+    ) -> DataFrame:
+        """``append`` each id of a cached micro-batch that is not stored yet, by default the key.
+
+        Rows with one id are whole copies, so a stored copy can only be among the batch's own keys.
+        """
+        id_column, new_rows = id_column or self._key, batch.distinct()
+        if self._segments():
+            # Narrowed to the batch's ids first, the stored rows need no shuffle if it is small.
+            near = self.within(id_spans(batch, self._key, time_column))
+            seen = near.join(batch.select(id_column).distinct(), id_column, "left_semi")
+            new_rows = new_rows.join(seen, id_column, "left_anti").select(batch.columns)
+        return self.append(new_rows, batch_id)
 
     def read(self) -> DataFrame:
-        """Every stored row."""
-        return self.output.read(self.name, self._stored_schema()).select(self.schema.names)
-
-    def in_months(self, months: Collection[str]) -> DataFrame:
-        """The rows of some months, given by their first days, with their ``batch_id``."""
-        spark, table = self.output.spark, self.output / self.name
-        wanted = [name for name in table.names() if name.removeprefix("month=") in months]
-        if not wanted:
-            return no_rows(spark, self._stored_schema())
-        reader = spark.read.schema(self._stored_schema()).option("basePath", table.path)
-        return reader.parquet(*((table / name).path for name in wanted))
-
-    def _stored_schema(self) -> StructType:
-        return StructType(list(self.schema)).add("month", "date").add("batch_id", "long")
+        """Every stored row, resolved."""
+        return self._resolve(self._read(self._segments()))
+
+    def within(self, spans: Sequence[Span], before_batch: float = math.inf) -> DataFrame:
+        """The rows whose key lies in any span. Other folders are not opened."""
+        overlapping = [
+            part
+            for part in self._segments()
+            if part.batch_id < before_batch
+            and any(low <= part.highest and part.lowest <= high for low, high in spans)
+        ]
+        in_span = reduce(or_, (F.col(self._key).between(*span) for span in spans), F.lit(False))
+        return self._read(overlapping).where(in_span)
+
+    def _segments(self) -> list[_Segment]:
+        return [_Segment(*entry) for entry in self._journal.state.get("segments", [])]
+
+    def _read(self, segments: Sequence[_Segment]) -> DataFrame:
+        spark, table = self._output.spark, self._output / self._name
+        if not segments:
+            return no_rows(spark, self._schema)
+        return spark.read.schema(self._schema).parquet(*((table / s.folder).path for s in segments))
+
+    def _write(self, rows: DataFrame, batch_id: int) -> list[_Segment]:
+        folder = f"segment={batch_id}-{uuid.uuid4().hex}"
+        path = (self._output / self._name / folder).path
+        rows.sortWithinPartitions(self._key).write.parquet(path)
+        written = self._output.spark.read.schema(self._schema).parquet(path)
+        size, *span = written.agg(F.count("*"), F.min(self._key), F.max(self._key)).first()
+        return [_Segment(folder, batch_id, size, *span)] if size else []
+
+    def _folded(self, segments: list[_Segment]) -> list[_Segment]:
+        spark, by_size = self._output.spark, defaultdict(list)
+        for part in segments:
+            if part.rows < rows_per_task(spark) * shuffle_partitions(spark):
+                by_size[int(math.log(part.rows, _FOLDED_AT_ONCE))].append(part)
+        for peers in by_size.values():
+            if len(peers) >= _FOLDED_AT_ONCE:
+                rows = self._resolve(self._read(peers).repartitionByRange(self._key))
+                folded = self._write(rows, max(part.batch_id for part in peers))
+                segments = [part for part in segments if part not in peers] + folded
+        return segments
+
+    def _withdraw_unlisted(self) -> None:
+        """Take folded and unfinished folders out of the table, so plain readers can use it too."""
+        listed = {part.folder for part in self._segments()}
+        unlisted = [name for name in (self._output / self._name).names() if name not in listed]
+        if unlisted:
+            with self._output.draft() as draft:
+                for name in unlisted:
+                    draft.path_for(f"{self._name}/{name}")

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fareline.functions import trip
-from fareline.sources import schemas
+from fareline.sources import monthly, schemas
 from fareline.sources.files import Folder, Journal
 from fareline.sources.outputs import OutputFolder
-from fareline.sources.tables import monthly_schema, table_location
+from fareline.sources.tables import table_location
 
 
 @dataclass(frozen=True)
@@ -51,11 +51,16 @@ def valid_trip_stream(spark: SparkSession, data_dir: str, year: int, pace: Pace)
 
 
 def monthly_file_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    """The published files as they arrive. Later ones must have the columns of those there now."""
+    """The published files as they arrive, with the declared types.
+
+    Undeclared columns are carried along if a file has them at the start. A deficient file stops
+    the stream by name before its batch is committed; once it is mended, a restart takes it in.
+    """
     table = table_location(spark, data_dir, "monthly_trips")
     has_files = table.is_file() or table.names()
-    schema = monthly_schema(spark, table.path) if has_files else schemas.MONTHLY_TRIPS
-    return schemas.conform_trips(read_stream(spark, data_dir, "monthly_trips", schema, pace))
+    others = monthly.other_columns(spark, table.path) if has_files else StructType()
+    files = read_stream(spark, data_dir, "monthly_trips", monthly.reading_schema(others), pace)
+    return monthly.conform_monthly_files(files)
 
 
 def correction_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

@@ -6,8 +6,10 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from fareline import cli
 from fareline.plans.yearly_run import batch_run_summary, execution_report_json, run_year
 from fareline.sources.schemas import SchemaError
 from fareline.sources.tables import read_trips, read_zones
@@ -96,15 +98,34 @@ def test_the_report_replaces_the_last_one_and_keeps_nulls(spark, data_dir, outpu
     assert len(list(Path(output_dir).glob("runs/*/run_summary"))) == 2
 
 
-def test_a_trial_run_on_a_catalog_table_and_a_csv_lookup(spark, data_dir, tmp_path):
+def test_a_run_on_a_catalog_table_and_a_csv_lookup(spark, data_dir, tmp_path):
     read_trips(spark, data_dir).write.saveAsTable("warehouse_trips", path=str(tmp_path / "table"))
     zones_csv = tmp_path / "zones.csv"
     zones_csv.write_text('"LocationID","Borough","Zone","service_zone"\n1,"North","A","Core"\n')
     summary = batch_run_summary(
-        spark, "unused", table="warehouse_trips", zones_csv=str(zones_csv), row_cap=3
+        spark, "unused", table="warehouse_trips", zones_csv=str(zones_csv)
     ).first()
     spark.sql("DROP TABLE warehouse_trips")
-    assert (summary.dataframe_count, summary.ingreso_promedio_por_milla) == (3, 4.0)
+    assert (summary.dataframe_count, summary.ingreso_promedio_por_milla) == (17, 4.0)
+
+
+def test_no_capped_run_can_replace_the_report(data_dir, output_dir):
+    with pytest.raises(SystemExit):
+        cli.main(["batch_run_summary", data_dir, "--output-dir", output_dir, "--row-cap", "3"])
+
+
+@pytest.mark.parametrize(("job", "rows"), [("raw_year_extract", 17), ("batch_run_summary", 1)])
+def test_database_options_reach_the_reader(spark, data_dir, tmp_path, monkeypatch, job, rows):
+    trips, sent = read_trips(spark, data_dir), {}
+    monkeypatch.setattr(DataFrameReader, "options", lambda self, **new: sent.update(new) or self)
+    monkeypatch.setattr(DataFrameReader, "load", lambda _: trips)
+    # The address and the user are made up for the test.
+    source = "--jdbc-url jdbc:example --table taxi.rides --jdbc-connections 4"
+    source += " --jdbc-options user=a=b"
+    result = str(tmp_path / "result")
+    cli.main([job, data_dir, *source.split(), "--output-dir", str(tmp_path), "--save", result])
+    wanted = {"url": "jdbc:example", "dbtable": "taxi.rides", "numPartitions": "4", "user": "a=b"}
+    assert wanted.items() <= sent.items() and spark.read.parquet(result).count() == rows
 
 
 def test_refunds_can_make_the_impact_negative(spark, tmp_path):
@@ -123,5 +144,5 @@ def test_a_failed_stage_fails_the_run_with_its_own_error(spark, data_dir, output
     trips = read_trips(spark, data_dir).withColumn("pickup_location_id", F.lit("depot"))
     with pytest.raises(Exception, match="Malformed pickup_location_id: depot") as failure:
         run_year(trips, read_zones(spark, data_dir), output_dir)
-    assert failure.value.__notes__ == ["The yearly run failed in its extract stage"]
+    assert failure.value.__notes__ == ["The run failed in its extract stage"]
     assert not list(Path(output_dir).rglob("*.json"))
