@@ -1,6 +1,8 @@
 """Applying a log of corrections, whatever its order and however often a change is repeated."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.sources.schemas import TRIP_VALUES
@@ -30,8 +32,8 @@ def latest_per_trip(changes: DataFrame) -> DataFrame:
 
 
 def uncorrected(trips: DataFrame) -> DataFrame:
-    """Each trip once, with the empty change record that ``apply_changes`` expects."""
-    return trips.dropDuplicates(["trip_id"]).withColumns(
+    """Add the empty change record that ``apply_changes`` expects."""
+    return trips.withColumns(
         {
             "last_change_id": F.lit(None).cast("long"),
             "last_changed_at": F.lit(None).cast("timestamp_ntz"),
@@ -56,22 +58,40 @@ def unapplied_changes(trips: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(trips: DataFrame, winners: DataFrame) -> DataFrame:
-    """Update, insert and delete trips by id, wherever a change is newer than the one applied.
+def apply_changes(trips: DataFrame, winners: DataFrame, cluster_by: Sequence[Column]) -> DataFrame:
+    """Each trip once, updated, inserted or deleted wherever a change is newer than the one applied.
+
+    ``winners`` have their trip's ``loaded_at``, null if there is no such trip. ``cluster_by`` are
+    expressions of that and the id. Trips, their copies and their change all meet in one shuffle by
+    those, so the result can be written without another.
 
     A deleted trip stays as a row flagged ``deleted``, so that an older upsert in a later log
     cannot revive it.
     """
-    is_newer, change = _is_newer(), F.col("change")
+    keys = {f"_key_{number}": key for number, key in enumerate(cluster_by)}
+    change, is_trip = F.col("change"), F.col("is_trip")
+    # A trip's change comes first, then its most corrected row, which is the one to keep.
+    in_order = Window.partitionBy(*keys, "trip_id").orderBy(is_trip, F.isnull("last_change_id"))
+    is_first_trip = ~F.lag(is_trip, 1, False).over(in_order)
+    is_kept = F.when(is_trip, is_first_trip).otherwise(F.isnull("loaded_at"))
+    own_change = F.coalesce(change, F.lag(change).over(in_order))
     updates = {
-        name: F.when(is_newer, change[part]).otherwise(F.col(name))
+        name: F.when(_is_newer(), change[part]).otherwise(F.col(name))
         for name, part in _APPLIED.items()
     }
-    return trips.join(_packed(winners), "trip_id", "full").withColumns(updates).drop("change")
+    return (
+        trips.unionByName(_packed(winners, "loaded_at"), allowMissingColumns=True)
+        .withColumns(keys | {"is_trip": change.isNull()})
+        .repartition(*keys)
+        .withColumns({"is_kept": is_kept, "change": own_change})
+        .where("is_kept")
+        .withColumns(updates)
+        .select(trips.columns)
+    )
 
 
-def _packed(winners: DataFrame) -> DataFrame:
-    return winners.select("trip_id", F.struct(*_CHANGE).alias("change"))
+def _packed(winners: DataFrame, *others: str) -> DataFrame:
+    return winners.select("trip_id", *others, F.struct(*_CHANGE).alias("change"))
 
 
 def _is_newer() -> Column:

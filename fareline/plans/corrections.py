@@ -1,5 +1,8 @@
 """Jobs that bring stored trips and summaries in line with the log of corrections."""
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +16,11 @@ from fareline.operators.changes import (
     uncorrected,
     winning_changes,
 )
-from fareline.operators.duplicates import once_per_id
-from fareline.operators.joins import join_null_safe, look_up
+from fareline.operators.digests import digest_of, digests_by
+from fareline.operators.joins import broadcast_if_small, join_null_safe, without_floods
 from fareline.plans.inputs import read_valid
 from fareline.rules import DEFAULT_YEAR
+from fareline.session import rows_per_task, shuffle_partitions
 from fareline.sources.outputs import OutputFolder, year_table
 from fareline.sources.schemas import TRIP_VALUES
 from fareline.sources.scratch import materialize
@@ -24,7 +28,10 @@ from fareline.sources.snapshots import SnapshotTable, parts_of
 from fareline.sources.tables import read_corrections, read_trips
 
 # The part for trips that the log inserted, which have no load time.
-_INSERTED = 0
+_INSERTED = "0"
+
+# Buckets reach tasks by their hash, so it takes several per task to even out the load.
+_BUCKETS_PER_TASK = 4
 
 _GROUP = ("pickup_month", "pickup_location_id")
 
@@ -34,41 +41,70 @@ def corrections_merge(
 ) -> DataFrame:
     """Merge the corrections into the stored trips: update, insert and delete by trip id.
 
-    The first run builds the table from the warehouse. Later runs add the trips that it lacks and
-    rewrite only the load months with something new. The table remembers each trip's last change,
-    so a log can be merged again or in pieces, and it changes only once fully written.
+    The table is divided by load month and notes a digest of each month's ids. A run compares only
+    the months whose digest differs, and rewrites only those with a new trip or change. The table
+    remembers each trip's last change, so a log can be merged again or in pieces, and it changes
+    only once fully written.
     """
     table = SnapshotTable(OutputFolder(spark, output_dir) / "corrected_trips")
-    trips = read_trips(spark, data_dir)
+    trips, month = uncorrected(read_trips(spark, data_dir)), _load_month()
     winners = winning_changes(read_corrections(spark, data_dir))
+    known, delivered = table.notes(), digests_by(trips, month, "trip_id")
+    with_new_trips = _months_with_new_trips(table, trips, delivered)
+
+    stored, inserted = table.read(schema=trips.schema), table.read([_INSERTED], trips.schema)
+    changes = materialize(unapplied_changes(stored, winners))
     if table.exists():
-        _merge_news(table, trips, winners)
-    else:
-        table.replace_parts(apply_changes(uncorrected(trips), winners), _load_month())
+        if not with_new_trips and changes.isEmpty():
+            table.note(known | delivered)
+            return _merged_trips(table)
+        # What the log inserted is applied anew, as the warehouse may have delivered it meanwhile.
+        changes = materialize(latest_per_trip(changes.unionByName(as_changes(inserted))))
+
+    fresh = without_floods(trips.where(month.isin([int(m) for m in with_new_trips])), "trip_id")
+    loaded = stored.where(F.isnotnull("loaded_at")).unionByName(fresh)
+    changed_ids = broadcast_if_small(changes.select("trip_id"))
+    homes = loaded.select("trip_id", "loaded_at").join(changed_ids, "trip_id", "left_semi")
+    changes = changes.join(homes.dropDuplicates(["trip_id"]), "trip_id", "left")
+    months = []
+    if table.exists():
+        changes = materialize(changes)
+        months = list({*with_new_trips, *parts_of(changes, month)} - {_INSERTED})
+
+    rows = table.read(months, trips.schema).unionByName(fresh)
+    merged = apply_changes(rows, changes, [month, _bucket(spark, known | delivered)])
+    table.replace_parts(merged, month, [*months, _INSERTED], notes=known | delivered)
+    return _merged_trips(table)
+
+
+def _merged_trips(table: SnapshotTable) -> DataFrame:
     return table.read().where("not deleted").select("trip_id", *TRIP_VALUES, "last_change_id")
 
 
 def _load_month() -> Column:
     """A trip's part of the table, as YYYYMM. Unlike the pickup month, no correction changes it."""
-    return F.coalesce(100 * F.year("loaded_at") + F.month("loaded_at"), F.lit(_INSERTED))
+    return F.coalesce(100 * F.year("loaded_at") + F.month("loaded_at"), F.lit(int(_INSERTED)))
+
 
+def _months_with_new_trips(
+    table: SnapshotTable, trips: DataFrame, delivered: Mapping[str, list[int]]
+) -> list[str]:
+    known, month = table.notes(), _load_month()
+    months = [label for label in delivered if label not in known]
+    if altered := [label for label in known if delivered.get(label, known[label]) != known[label]]:
+        again = trips.where(month.isin([int(label) for label in altered]))
+        months += parts_of(again.join(table.read(altered), "trip_id", "left_anti"), month)
+    return months
 
-def _merge_news(table: SnapshotTable, trips: DataFrame, winners: DataFrame) -> None:
-    """Find what is new from a few narrow columns, and rewrite just the parts that it falls into."""
-    loaded = table.read().where(F.isnotnull("loaded_at"))
-    new_changes = materialize(unapplied_changes(table.read(), winners))
-    new_ids = materialize(once_per_id(trips).join(loaded, "trip_id", "left_anti"))
-    if new_changes.isEmpty() and new_ids.isEmpty():
-        return
 
-    new_trips = materialize(uncorrected(look_up(trips, new_ids, ["trip_id"], "left_semi")))
-    affected = loaded.join(new_changes, "trip_id", "left_semi").unionByName(new_trips)
-    months = parts_of(affected, _load_month())
-    # What the log inserted is applied anew, since the warehouse may have delivered it meanwhile.
-    inserted = [str(_INSERTED)]
-    changes = latest_per_trip(new_changes.unionByName(as_changes(table.read(inserted))))
-    merged = apply_changes(table.read(months).unionByName(new_trips), changes)
-    table.replace_parts(merged, _load_month(), months + inserted)
+def _bucket(spark: SparkSession, months: Mapping[str, list[int]]) -> Column:
+    """Divides each load month by id into as many files as its size calls for."""
+    sizes = {int(label): size for label, (size, _) in months.items()}
+    sizes[int(_INSERTED)] = max(sizes.values(), default=1)
+    even = sum(sizes.values()) / (_BUCKETS_PER_TASK * shuffle_partitions(spark))
+    counts = [math.ceil(size / max(even, rows_per_task(spark))) for size in sizes.values()]
+    buckets = F.map_from_arrays(F.lit(list(sizes)), F.lit(counts))
+    return F.pmod(F.hash("trip_id"), F.try_element_at(buckets, _load_month()))
 
 
 def restated_zone_revenue(
@@ -80,58 +116,84 @@ def restated_zone_revenue(
 ) -> DataFrame:
     """Restate the stored monthly revenue per pickup location, and show it before and after.
 
-    The first run stores the uncorrected summary. Then only the groups whose trips or fares
-    differ from the stored ones are replaced, so applying a log twice changes nothing.
+    The first run stores the uncorrected summary. A later one sums again only the groups that new
+    trips or changes touch. Groups are replaced where their trips or fares differ from the stored
+    ones, so applying a log twice changes nothing.
     """
-    figures = materialize(
-        _before_and_after(
-            read_valid(spark, data_dir, year),
-            materialize(winning_changes(read_corrections(spark, data_dir))),
-            year,
-        )
+    output = OutputFolder(spark, output_dir)
+    summary, workings, applied = (
+        SnapshotTable(output / year_table(name, year))
+        for name in ("zone_revenue", "zone_revenue_workings", "zone_revenue_inputs")
     )
+    valid = read_valid(spark, data_dir, year).withColumn("pickup_month", trip.pickup_month())
+    inputs = materialize(_inputs(valid, winning_changes(read_corrections(spark, data_dir)), year))
+    changes = inputs.dropna(subset=["trip_id"])
+    if applied.exists():
+        touched = materialize(_touched_groups(valid, inputs, applied.read()))
+        if touched.isEmpty():
+            return _restatement(workings, summary)
+
+        def of_touched(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+            return join_null_safe(rows, broadcast_if_small(touched), _GROUP, how)
+
+        summed = of_touched(_before_and_after(of_touched(valid), changes))
+        workings.replace(of_touched(workings.read(), "left_anti").unionByName(summed))
+    else:
+        workings.replace(_before_and_after(valid, changes))
 
     def side(name: str) -> DataFrame:
-        return figures.select(
-            *_GROUP,
-            F.col(f"trips_{name}").alias("trips"),
-            F.col(f"revenue_{name}").alias("revenue"),
-            F.col(f"digest_{name}").alias("digest"),
-        ).where("trips > 0")
-
-    summary = SnapshotTable(OutputFolder(spark, output_dir) / year_table("zone_revenue", year))
+        measures = (F.col(f"{of}_{name}").alias(of) for of in ("trips", "revenue", "digest"))
+        return workings.read().select(*_GROUP, *measures).where("trips > 0")
+
     month = clock.month_label(F.col("pickup_month"))
     if not summary.exists():
         summary.replace_parts(side("before"), month)
     summary.merge(_changed_groups(summary.read(), side("after")), month, _upsert_groups)
+    # Recorded last, so that a run that stops midway is done again.
+    applied.replace(inputs)
+    return _restatement(workings, summary)
 
-    restated = summary.read().withColumnsRenamed(
-        {"trips": "trips_after", "revenue": "revenue_after"}
-    )
-    measures = ("trips_before", "trips_after", "revenue_before", "revenue_after")
-    return (
-        figures.select(*_GROUP, "trips_before", "revenue_before")
-        .unionByName(restated, allowMissingColumns=True)
-        .groupBy(*_GROUP)
-        .agg(*(total(name).alias(name) for name in measures))
+
+def _inputs(valid: DataFrame, winners: DataFrame, year: int) -> DataFrame:
+    """All that the figures depend on: a digest of each group's trips, and each winning change.
+
+    A change has the group and fare that it gives its trip, or no month if the trip is then invalid.
+    """
+    month = F.when(trip.picked_up_in_year(year) & trip.is_valid(), trip.pickup_month())
+    changes = winners.select(
+        "trip_id", "change_id", month.alias("pickup_month"), "pickup_location_id", "fare_amount"
     )
+    digests = valid.groupBy(*_GROUP).agg(digest_of("trip_id", "fare_amount").alias("digest"))
+    return changes.unionByName(digests, allowMissingColumns=True)
 
 
-def _before_and_after(valid: DataFrame, winners: DataFrame, year: int) -> DataFrame:
+def _touched_groups(valid: DataFrame, inputs: DataFrame, applied: DataFrame) -> DataFrame:
+    """The groups whose trips differ, and those that a differing change moves a trip from or to."""
+    both = inputs.unionByName(applied)
+    news = materialize(both.groupBy(both.columns).count().where("count = 1"))
+    groups = news.dropna(subset=["pickup_month"]).select(*_GROUP)
+    moved = news.select("trip_id").dropna()
+    if not moved.isEmpty():
+        left = valid.join(broadcast_if_small(moved), "trip_id", "left_semi")
+        groups = groups.union(left.select(*_GROUP))
+    return groups.distinct()
+
+
+def _before_and_after(valid: DataFrame, changes: DataFrame) -> DataFrame:
     """Each group's figures on both sides, with digests that tell exactly whether they differ.
 
     The corrected side is summed afresh. Subtracting from the old sum would leave rounding debris
     wherever a correction removes an absurd fare.
     """
-    values = [trip.pickup_month().alias("pickup_month"), "pickup_location_id", "fare_amount"]
+    values = ["trip_id", *_GROUP, "fare_amount"]
     originals = (
-        valid.select("trip_id", *values)
+        valid.select(values)
         .dropDuplicates(["trip_id"])
-        .join(winners.select("trip_id", "change_id"), "trip_id", "left")
+        .join(changes.select("trip_id", "change_id"), "trip_id", "left")
         .withColumn("is_original", F.lit(True))
     )
-    replacements = winners.where(trip.picked_up_in_year(year) & trip.is_valid()).select(
-        "trip_id", *values, "change_id", F.lit(False).alias("is_original")
+    replacements = changes.dropna(subset=["pickup_month"]).select(
+        *values, "change_id", F.lit(False).alias("is_original")
     )
     before = F.col("is_original")
     after = ~before | F.isnull("change_id")
@@ -160,3 +222,18 @@ def _changed_groups(stored: DataFrame, restated: DataFrame) -> DataFrame:
 def _upsert_groups(stored: DataFrame, changed: DataFrame) -> DataFrame:
     untouched = join_null_safe(stored, changed, _GROUP, "left_anti")
     return untouched.unionByName(changed.where("trips > 0"))
+
+
+def _restatement(workings: SnapshotTable, summary: SnapshotTable) -> DataFrame:
+    """The figures before the corrections beside those of the summary as stored."""
+    restated = summary.read().withColumnsRenamed(
+        {"trips": "trips_after", "revenue": "revenue_after"}
+    )
+    measures = ("trips_before", "trips_after", "revenue_before", "revenue_after")
+    return (
+        workings.read()
+        .select(*_GROUP, "trips_before", "revenue_before")
+        .unionByName(restated, allowMissingColumns=True)
+        .groupBy(*_GROUP)
+        .agg(*(total(name).alias(name) for name in measures))
+    )

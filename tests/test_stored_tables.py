@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fareline import CleaningRules
 from fareline.plans import corrections, ingest, layers, zones
+from fareline.sources.files import Folder
 from fareline.sources.outputs import OutputFolder
-from fareline.sources.schemas import TRIPS, WAREHOUSE_NAMES, SchemaError
+from fareline.sources.schemas import TRIP_VALUES, TRIPS, WAREHOUSE_NAMES, SchemaError
 from fareline.sources.snapshots import SnapshotTable
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.tables import add_file, arrow_table, at, change, published, ride, write_tables
@@ -48,6 +50,49 @@ def test_a_layer_has_all_columns_and_is_replaced(spark, tmp_path, output_dir, jo
     assert_rows(stored.select("trip_id"), [(trip_id,)])
 
 
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [
+        (layers.trusted_trips, 2),
+        (layers.refined_trips, 2),
+        (layers.rejected_trips, 1),
+        (layers.cleaned_layers, 3),
+    ],
+)
+def test_a_layer_needs_just_the_six_required_columns(spark, tmp_path, output_dir, job, rows):
+    data_dir = write_tables(tmp_path)
+    (file,) = files_in(data_dir, "trips.parquet")
+    trips = arrow_table("trips", [ride(1), ride(1), ride(2, fare=0)]).select(TRIP_VALUES)
+    pq.write_table(trips.drop_columns("passenger_count"), file)
+    with pytest.raises(SchemaError, match="lacks required columns: passenger_count"):
+        job(spark, data_dir, output_dir=output_dir)
+    assert not Path(output_dir).exists()
+    pq.write_table(trips, file)
+    assert len(rows_of(job(spark, data_dir, output_dir=output_dir))) == rows
+
+
+@pytest.mark.parametrize("failing", ["write", "move"])
+def test_a_failed_rerun_leaves_earlier_layers(spark, tmp_path, output_dir, monkeypatch, failing):
+    def run(*trips):
+        layers.cleaned_layers(spark, write_tables(tmp_path, trips=trips), output_dir=output_dir)
+
+    def move_all_but_the_quarantine(folder, target):
+        if "_drafts" in folder.path and "quarantine" in folder.path:
+            raise OSError("stopped by the test")
+        move(folder, target)
+
+    run(ride(1), ride(2, fare=0))
+    move, error = Folder.move_to, F.raise_error("stopped by the test").cast("int")
+    if failing == "write":
+        monkeypatch.setattr(layers, "with_time_columns", lambda rows: rows.withColumn("x", error))
+    else:
+        monkeypatch.setattr(Folder, "move_to", move_all_but_the_quarantine)
+    with pytest.raises(Exception, match="stopped by the test"):
+        run(ride(3), ride(4, fare=0))
+    for table, trip_id in {"trusted": 1, "refined": 1, "quarantine": 2}.items():
+        assert_rows(spark.read.parquet(f"{output_dir}/{table}").select("trip_id"), [(trip_id,)])
+
+
 def test_a_restart_keeps_finished_layers_and_replaces_partial_ones(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path, trips=[ride(1), ride(2, fare=0)])
     output = OutputFolder(spark, output_dir)
@@ -137,6 +182,36 @@ def test_an_incremental_load_goes_on_where_it_stopped(spark, tmp_path, output_di
     assert first_batch and first_batch < files_in(january)
 
 
+@pytest.mark.parametrize(("redelivered", "january"), [(range(3), 10), (range(5, 15), 15)])
+def test_a_redelivery_only_ever_adds(spark, tmp_path, output_dir, redelivered, january):
+    february = [ride(100 + n, "2022-02-04") for n in range(10)]
+    for ids in (range(10), redelivered):
+        data_dir = write_tables(tmp_path, trips=[*map(ride, ids), *february])
+        days = ingest.incremental_trip_load(spark, data_dir, output_dir=output_dir)
+    expected = [(date(2022, 1, 4), january), (date(2022, 2, 4), 10)]
+    assert_rows(days.select("pickup_date", "trips"), expected)
+
+
+def test_publishing_a_month_replaces_that_month_of_the_history_alone(spark, tmp_path, output_dir):
+    def history():
+        stored = ingest.unified_trip_history(spark, data_dir, output_dir=output_dir)
+        return stored.select("origin", F.month("pickup_month"), "trip_id", "congestion_surcharge")
+
+    last_second = ride(1, "2022-01-31 23:59:59")
+    trips = [last_second, last_second, ride(2, "2022-02-01"), ride(3, "2022-03-01")]
+    data_dir = write_tables(tmp_path, trips=[*trips, ride(4) | {"pickup_datetime": None}])
+    assert_rows(history(), [("warehouse", n, n, None) for n in (1, 1, 2, 3)])
+    january = files_in(output_dir, "trip_history/pickup_month=2022-01-01")
+
+    february = published("2022-02", ride(5, "2022-02-28", congestion_surcharge=2.5))
+    add_file(data_dir, "monthly_trips", [february, published("2022-03", last_second)])
+    expected = [("warehouse", 1, 1, None), ("warehouse", 1, 1, None), ("file", 2, None, 2.5)]
+    assert_rows(history(), expected)
+    files = files_in(output_dir)
+    assert_rows(history(), expected)
+    assert january and january < files == files_in(output_dir)
+
+
 def test_only_faultless_exports_are_loaded(spark, tmp_path, output_dir):
     # The malformed values are made up for the test.
     records = [
@@ -211,6 +286,29 @@ def test_a_later_merge_rewrites_only_the_load_months_with_news(spark, tmp_path,
         assert sorted(folder.name for folder in written) == ["part=202202", "part=202203"]
 
 
+def test_a_merge_writes_files_by_month_and_not_by_task(spark, small_city, output_dir, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    corrections.corrections_merge(spark, small_city, output_dir=output_dir)
+    files = files_in(output_dir)
+    assert len(files) == len({file.parent for file in files}) > 12
+
+
+def test_restating_sums_only_the_touched_groups_again(spark, tmp_path, output_dir, monkeypatch):
+    def recording(valid, changes):
+        summed.append(sorted(rows_of(valid.select("trip_id"))))
+        return add_up(valid, changes)
+
+    job, add_up, summed = corrections.restated_zone_revenue, corrections._before_and_after, []
+    data_dir = write_tables(tmp_path, trips=[ride(n, location=n or None) for n in range(5)])
+    job(spark, data_dir, output_dir=output_dir)
+    monkeypatch.setattr(corrections, "_before_and_after", recording)
+    add_file(data_dir, "trip_corrections", [change(1, "2022-06-01", "upsert", ride(0, location=1))])
+    add_file(data_dir, "trips", [ride(9, location=4)])
+    for _ in range(2):
+        assert_matches_sql(job(spark, data_dir, output_dir=output_dir), job, data_dir)
+    assert summed == [[(0,), (1,), (4,), (9,)]]
+
+
 def test_restating_touches_only_changed_months(spark, tmp_path, output_dir):
     job, table = corrections.restated_zone_revenue, "zone_revenue/pickup_year=2022"
     trips = [ride(1, fare=0.1), ride(2, fare=1e17), ride(3, "2022-02-01"), ride(4, "2022-03-01")]
