@@ -1,25 +1,26 @@
 """Recovering the meter's tariff: fare = base_fare + per_mile * distance + per_minute * minutes."""
 
-import logging
+import json
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
-from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions import trip
-from fareline.operators.quantiles import value_counts
-from fareline.sources.scratch import materialize
-
-log = logging.getLogger(__name__)
 
 COEFFICIENTS = ("base_fare", "per_mile", "per_minute")
 
 # Distance and minutes count as collinear when 1 - r² is down to rounding noise.
 _COLLINEAR = 1e-12
 
+# The cells' absolute error is rounded off within these many dollars of zero, ever more finely.
+_SMOOTHINGS = 10.0 ** -np.arange(7)
+_NEWTON_STEPS = 200
+
 
 def least_squares_tariffs(trips: DataFrame, key: str, min_trips: int) -> DataFrame:
     """The ordinary least-squares tariff and its ``rmse`` per group; null where it is not unique.
@@ -53,93 +54,123 @@ def least_squares_tariffs(trips: DataFrame, key: str, min_trips: int) -> DataFra
     )
 
 
+def least_absolute_fit(points: np.ndarray, fares: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The coefficients of least mean absolute error on a few weighted points.
+
+    Newton's method minimises the mean of ``sqrt(residual² + smoothing²)`` for ever less smoothing,
+    which at the end leaves an error within a millionth of a dollar of the least.
+    """
+
+    def gain(residuals: np.ndarray, shift: np.ndarray, smoothing: float) -> float:
+        return shares @ (np.hypot(residuals, smoothing) - np.hypot(residuals - shift, smoothing))
+
+    # On orthonormal inputs the steps stay accurate even if distance and minutes nearly coincide.
+    _, sizes, axes = np.linalg.svd(points * np.sqrt(shares)[:, None], full_matrices=False)
+    is_real = sizes > 1e-10 * sizes[0]
+    basis = axes[is_real].T / sizes[is_real]
+    points, tariff = points @ basis, np.zeros(basis.shape[1])
+    for smoothing in _SMOOTHINGS:
+        for _ in range(_NEWTON_STEPS):
+            residuals = fares - points @ tariff
+            errors = np.hypot(residuals, smoothing)
+            descent = points.T @ (shares * residuals / errors)
+            curvature = points.T * (shares * smoothing**2 / errors**3) @ points
+            step = np.linalg.lstsq(curvature, descent, rcond=1e-14)[0]
+            if step @ descent <= 1e-4 * smoothing:
+                break
+            while gain(residuals, points @ step, smoothing) < step @ descent / 4:
+                step /= 2
+            tariff = tariff + step
+        else:
+            raise RuntimeError("The fit of least absolute error does not converge")
+    return basis @ tariff
+
+
 @dataclass
 class _Search:
-    """One month's progress towards its least-absolute-error tariff."""
+    """One month's trial tariffs, the best so far, and a floor under the error of any tariff."""
 
-    tariff: np.ndarray = field(default_factory=lambda: np.zeros(len(COEFFICIENTS)))
+    trials: list[np.ndarray] = field(default_factory=lambda: [np.zeros(len(COEFFICIENTS))])
+    best: np.ndarray | None = None
     error: float = np.inf
-    is_settled: bool = False
-
-    def smoothing(self) -> float:
-        """Residuals below this weigh alike, or the fit would stick to the first trips it hits."""
-        return float(np.clip(0.01 * self.error, 1e-5, 1.0))
-
-    def advance(self, error: float, moments: list[float], tolerance: float) -> None:
-        """Take the error of the current tariff, and move on unless it has stopped falling."""
-        # Any multiple below 2 of a reweighted step still descends, and a longer one saves passes.
-        stride = 1.5 if np.isfinite(self.error) else 1.0
-        self.is_settled = abs(self.error - error) <= tolerance * max(error, 0.1)
-        self.error = error
-        if self.is_settled:
-            return
-        upper = np.zeros((4, 4))
-        upper[np.triu_indices(4)] = moments
-        products = upper + np.triu(upper, 1).T
-        step = np.linalg.lstsq(products[:3, :3], products[:3, 3], rcond=1e-12)[0]
-        self.tariff = self.tariff + stride * step
+    floor: float = 0.0
+
+    def advance(self, cells: np.ndarray) -> None:
+        """Take the last trial's cells: rows of trips and of summed miles, minutes and fares."""
+        shares, means = cells[:, 0] / cells[:, 0].sum(), cells / cells[:, :1]
+        points, fares = means[:, :-1], means[:, -1]
+        if (error := shares @ np.abs(fares - points @ self.trials[-1])) < self.error:
+            self.best, self.error = self.trials[-1], error
+        self.trials.append(least_absolute_fit(points, fares, shares))
+        least = shares @ np.abs(fares - points @ self.trials[-1]) - 2 * _SMOOTHINGS[-1]
+        self.floor = max(self.floor, least)
 
 
 def robust_monthly_tariffs(
-    trips: DataFrame, min_trips: int, tolerance: float = 5e-5, max_passes: int = 200
+    trips: DataFrame, min_trips: int, tolerance: float = 0.002, max_passes: int = 20
 ) -> DataFrame:
     """The tariff of least absolute error per pickup month, which stray fares hardly move.
 
-    Uses iteratively reweighted least squares. Each pass is one aggregate for all unsettled months
-    that brings back eleven sums per month, from which the next three coefficients follow.
+    A pass sums the trips into a bounded number of cells, by distance, by minutes and by which side
+    of each tariff tried so far they lie on. The cells' means have exactly the trips' error under
+    those tariffs, and never more under any other. So the best fit to the cells is both the next
+    tariff to try and a floor under the least error. A month is done once its error is within a
+    share ``tolerance`` of the floor, which takes two or three passes. Otherwise the job fails.
     """
-    points = materialize(
-        value_counts(
-            trips,
-            trip.pickup_month().alias("pickup_month"),
-            "trip_distance",
-            trip.minutes().alias("minutes"),
-            "fare_amount",
-        )
-    )
-    sizes = points.groupBy("pickup_month").agg(F.sum("trips")).collect()
-    searches = {month: _Search() for month, size in sizes if size >= min_trips}
-
-    count, residual = F.col("trips"), F.col("residual")
-    mean_abs_error = F.sum(count * F.abs(residual)) / F.sum(count)
-    weight = count / F.greatest(F.abs(residual), "smoothing")
-    terms = [F.lit(1.0), F.col("trip_distance"), F.col("minutes"), residual]
-    moments = F.array(*(F.sum(weight * a * b) for a, b in combinations_with_replacement(terms, 2)))
-    for _ in range(max_passes):
-        unsettled = {month: search for month, search in searches.items() if not search.is_settled}
+    month = trip.pickup_month().alias("pickup_month")
+    points = trips.select(month, "trip_distance", trip.minutes().alias("minutes"), "fare_amount")
+    searches: dict[date, _Search] = defaultdict(_Search)
+    tried, residuals = points, [F.col("fare_amount")]
+    for passes in range(1, max_passes + 1):
+        for pickup_month, cells in _cells(tried, residuals).items():
+            if cells[:, 0].sum() >= min_trips:
+                searches[pickup_month].advance(cells)
+        unsettled = {
+            pickup_month: search.trials[1:]
+            for pickup_month, search in searches.items()
+            if search.error - search.floor > tolerance * max(search.floor, 0.1)
+        }
         if not unsettled:
             break
-        by_month = _with_residuals(points, unsettled).groupBy("pickup_month")
-        for month, error, month_moments in by_month.agg(mean_abs_error, moments).collect():
-            searches[month].advance(error, month_moments, tolerance)
+        tried, residuals = _with_tariffs(points, unsettled), list(map(_residual, range(passes)))
     else:
-        log.warning("Some tariffs were still improving after %d passes", max_passes)
+        raise RuntimeError(f"{len(unsettled)} tariffs are not settled after {max_passes} passes")
 
     return (
-        _with_residuals(points, searches)
+        _with_tariffs(points, {pickup_month: [s.best] for pickup_month, s in searches.items()})
         .groupBy("pickup_month")
         .agg(
-            F.sum(count).alias("trips"),
-            *(F.max(name).alias(name) for name in COEFFICIENTS),
-            mean_abs_error.alias("mean_abs_error"),
+            F.count("*").alias("trips"),
+            *(F.max(F.col("tariffs")[n]).alias(name) for n, name in enumerate(COEFFICIENTS)),
+            F.avg(F.abs(_residual(0))).alias("mean_abs_error"),
         )
     )
 
 
-def _with_residuals(points: DataFrame, searches: dict[date, _Search]) -> DataFrame:
-    """The points of the given months, with their month's tariff and their residual under it."""
-    names = (*COEFFICIENTS, "smoothing")
-    values = [[*search.tariff, search.smoothing()] for search in searches.values()]
-    by_name = zip(names, np.array(values, dtype=float).reshape(-1, len(names)).T, strict=True)
-    slot = F.array_position(F.lit(list(searches)).cast("array<date>"), F.col("pickup_month"))
-    fitted = (
-        F.col("base_fare")
-        + F.col("per_mile") * F.col("trip_distance")
-        + F.col("per_minute") * F.col("minutes")
-    )
-    return (
-        points.withColumn("slot", slot.cast("int") - 1)
-        .where(F.col("slot") >= 0)
-        .withColumns({name: F.get(F.lit(by_month), "slot") for name, by_month in by_name})
-        .withColumn("residual", F.col("fare_amount") - fitted)
-    )
+def _cells(tried: DataFrame, residuals: list[Column]) -> dict[date, np.ndarray]:
+    """Each month's cells. They are finest near the last tariff, where the next one will differ."""
+
+    def size_class(amount: Column | str, smallest: float) -> Column:
+        return F.floor(F.log2(F.least(F.greatest(F.abs(amount), F.lit(smallest)), F.lit(1024.0))))
+
+    sides = [residual > 0 for residual in residuals]
+    classes = map(size_class, ("trip_distance", "minutes", residuals[-1]), (0.5, 2.0, 0.02))
+    sums = [F.count("*"), *map(F.sum, ("trip_distance", "minutes", "fare_amount"))]
+    cells = defaultdict(list)
+    for row in sorted(tried.groupBy("pickup_month", *sides, *classes).agg(*sums).collect()):
+        cells[row.pickup_month].append(row[-len(sums) :])
+    return {month: np.array(rows) for month, rows in cells.items()}
+
+
+def _with_tariffs(points: DataFrame, tariffs: Mapping[date, list[np.ndarray]]) -> DataFrame:
+    """The points of the given months, with all coefficients of their month's ``tariffs``."""
+    by_month = {str(month): np.concatenate(some).tolist() for month, some in tariffs.items()}
+    table = F.from_json(F.lit(json.dumps(by_month)), "map<string, array<double>>")
+    own = F.try_element_at(table, F.col("pickup_month").cast("string"))
+    return points.where(F.col("pickup_month").isin(list(tariffs))).withColumn("tariffs", own)
+
+
+def _residual(trial: int) -> Column:
+    base, per_mile, per_minute = (F.col("tariffs")[3 * trial + n] for n in range(3))
+    fitted = base + per_mile * F.col("trip_distance") + per_minute * F.col("minutes")
+    return F.col("fare_amount") - fitted

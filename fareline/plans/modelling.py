@@ -1,6 +1,5 @@
 """Jobs that fit the models and apply them."""
 
-import logging
 from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
@@ -18,14 +17,9 @@ from fareline.sources.outputs import OutputFolder, year_table
 from fareline.sources.scratch import materialize
 from fareline.sources.tables import of_period, read_trips, read_zones
 
-log = logging.getLogger(__name__)
-
 # Outside these durations the meter was more likely mishandled than the ride real.
 _SHORTEST_MINUTES, _LONGEST_MINUTES = 1.0, 180.0
 
-# A city cab's usual pace, for want of any trips to learn from.
-_FALLBACK_MINUTES_PER_MILE = 5.0
-
 
 def _read_plausible(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     minutes = trip.minutes()
@@ -58,22 +52,24 @@ def trip_duration_model(
 ) -> DataFrame:
     """Learn durations from the year before a day, store the model and score the rest of the year.
 
-    Scoring uses the model as loaded again, so the result vouches for what was stored.
+    Scoring uses the model as loaded again, so the result vouches for what was stored. It is an
+    error if there are trips to score but none to learn from.
     """
     needed = [*trip.ROUTE, "pickup_datetime", "dropoff_datetime", "trip_distance"]
     trips = once_per_id(_read_plausible(spark, data_dir, score_from.year), *needed)
     is_later = F.col("pickup_datetime") >= clock.midnight(score_from)
     cells = materialize(duration.training_cells(trips.where(~is_later)))
 
-    if cells.isEmpty():
-        log.warning("No trips before %s to learn from; predicting a constant pace", score_from)
-        guess = F.col("trip_distance") * _FALLBACK_MINUTES_PER_MILE
-        scored = trips.withColumn("predicted_minutes", guess)
+    if not cells.isEmpty():
+        zones, output = read_zones(spark, data_dir), OutputFolder(spark, output_dir)
+        with output.draft() as draft:
+            duration.fit(cells, zones).save(draft.path_for("duration_model"))
+        model = PipelineModel.load((output / "duration_model").path)
+        scored = duration.predict(model, trips.where(is_later), zones)
+    elif trips.isEmpty():
+        scored = trips.withColumn("predicted_minutes", F.lit(None))
     else:
-        zones = read_zones(spark, data_dir)
-        path = (OutputFolder(spark, output_dir) / "duration_model").path
-        duration.fit(cells, zones).write().overwrite().save(path)
-        scored = duration.predict(PipelineModel.load(path), trips.where(is_later), zones)
+        raise ValueError(f"There are trips to score, but none before {score_from} to learn from")
 
     at_least_shortest = F.greatest("predicted_minutes", F.lit(_SHORTEST_MINUTES))
     return scored.select(

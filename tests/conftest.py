@@ -55,14 +55,29 @@ def either_size(request) -> None:
         request.getfixturevalue("as_if_large")
 
 
+def _sample_tables(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_city() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def city() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def either_city(request) -> str:
+    """The sample tables, and their optional copy with more nulls and repeated rows."""
+    data_dir = _sample_tables(request.param)
+    if request.param == "odd" and not os.path.isdir(data_dir):
+        pytest.skip(f"{data_dir} is not there")
+    return data_dir
 
 
 @pytest.fixture(scope="session")

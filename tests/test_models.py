@@ -8,10 +8,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fareline.models.tariffs import robust_monthly_tariffs
 from fareline.plans import modelling
 from tests import awkward
 from tests.compare import assert_rows, query, rows_of
-from tests.tables import at, ride, write_tables
+from tests.tables import at, ride, trips_frame, write_tables
 
 PLAUSIBLE = "minutes > 1 AND minutes <= 180 AND trip_distance < 100 AND fare_amount < 500"
 
@@ -62,12 +63,12 @@ def test_robust_tariffs_reach_the_least_absolute_error(spark, tmp_path):
         assert error <= least + max(0.01 * least, 0.001)
 
 
-def test_durations_beat_a_constant_pace_on_later_trips(spark, city):
-    trips = query(city, f"SELECT * EXCLUDE (source_row) FROM valid_once WHERE {PLAUSIBLE}")
+def test_durations_beat_a_constant_pace_on_later_trips(spark, either_city):
+    trips = query(either_city, f"SELECT * EXCLUDE (source_row) FROM valid_once WHERE {PLAUSIBLE}")
     is_later = trips.pickup_datetime >= "2022-11-01"
     pace = (trips.minutes / trips.trip_distance)[~is_later].median()
     baseline = (trips.minutes - pace * trips.trip_distance)[is_later].abs().mean()
-    scored = modelling.trip_duration_model(spark, city).toPandas()
+    scored = modelling.trip_duration_model(spark, either_city).toPandas()
     assert sorted(scored.trip_id) == sorted(trips.trip_id[is_later])
     assert (scored.actual_minutes - scored.predicted_minutes).abs().mean() <= 0.45 * baseline
 
@@ -83,6 +84,11 @@ def test_a_scored_trip_has_no_say_in_its_own_duration(spark, tmp_path):
     assert scored.predicted_minutes[9000] == scored.predicted_minutes[9001]
 
 
+def area_under_curve(scores, is_bad):
+    bad, good = is_bad.sum(), (~is_bad).sum()
+    return (scores.rank()[is_bad].sum() - bad * (bad + 1) / 2) / (bad * good)
+
+
 def test_reject_risk_ranks_later_records(spark, city):
     scored = modelling.reject_risk_model(spark, city).toPandas()
     labels = query(
@@ -91,13 +97,38 @@ def test_reject_risk_ranks_later_records(spark, city):
            WHERE pickup_date >= '2022-11-01'""",
     )
     assert_rows(scored[["trip_id", "rejected"]].values.tolist(), labels.values.tolist())
-    bad, good = scored.rejected.sum(), (~scored.rejected).sum()
-    rank_sum = scored.risk.rank()[scored.rejected].sum()
-    area_under_curve = (rank_sum - bad * (bad + 1) / 2) / (bad * good)
-    assert area_under_curve >= 0.7
+    assert area_under_curve(scored.risk, scored.rejected) >= 0.7
     assert scored.risk.mean() == pytest.approx(scored.rejected.mean(), rel=0.3)
 
 
+def test_reject_risk_keeps_up_with_the_past_rates_by_vendor_and_flag(spark, either_city):
+    rates = query(
+        either_city,
+        """SELECT trip_id, coalesce(
+               avg(past) OVER (PARTITION BY vendor_id, store_and_fwd_flag), avg(past) OVER ()
+           ) AS rate
+           FROM (
+               SELECT DISTINCT trip_id, vendor_id, store_and_fwd_flag, if(
+                   pickup_date < '2022-11-01', trip_id NOT IN (SELECT trip_id FROM valid), NULL
+               )::INTEGER AS past FROM raw
+           )""",
+    )
+    scored = modelling.reject_risk_model(spark, either_city).toPandas().merge(rates)
+    model, baseline = (area_under_curve(scored[name], scored.rejected) for name in ("risk", "rate"))
+    assert model >= baseline - 0.02
+
+
+def test_no_trip_is_scored_without_a_duration_model(spark, tmp_path):
+    with pytest.raises(ValueError, match="none before 2022-11-01"):
+        modelling.trip_duration_model(spark, write_tables(tmp_path, trips=[ride(1, "2022-12-01")]))
+
+
+def test_an_unfinished_tariff_is_never_returned(spark):
+    trips = trips_frame(spark, [ride(n, distance=1 + n % 7, fare=3 + n % 11) for n in range(60)])
+    with pytest.raises(RuntimeError, match="not settled after 1 passes"):
+        robust_monthly_tariffs(trips, min_trips=30, max_passes=1)
+
+
 def test_reject_risk_is_low_when_no_reject_was_ever_seen(spark, tmp_path):
     later = [ride(100 + fare, "2022-11-01", fare=fare, vendor_id=None) for fare in (0, 10)]
     data_dir = write_tables(tmp_path, trips=[ride(n) for n in range(50)] + later + later)
@@ -107,13 +138,13 @@ def test_reject_risk_is_low_when_no_reject_was_ever_seen(spark, tmp_path):
     assert first_rejected and not second_rejected and 0 < first == second < 0.1
 
 
-def test_the_forecast_beats_both_naive_ones(spark, city):
+def test_the_forecast_beats_both_naive_ones(spark, either_city):
     history = query(
-        city,
+        either_city,
         """SELECT pickup_location_id AS locationid, pickup_date, franja_horaria, count(*) AS trips
            FROM valid WHERE pickup_location_id IS NOT NULL GROUP BY ALL""",
     ).set_index(["locationid", "pickup_date", "franja_horaria"])["trips"]
-    found = modelling.zone_demand_forecast(spark, city).toPandas()
+    found = modelling.zone_demand_forecast(spark, either_city).toPandas()
     days, start = pd.to_datetime(found.pickup_date), pd.Timestamp("2022-12-04")
 
     def counts_on(dates):
@@ -148,11 +179,11 @@ def test_a_forecast_may_start_long_after_the_last_trip(spark, tmp_path):
     assert_rows(found.where("forecast_trips > 0").select("forecast_trips"), [(1.0,)] * 7)
 
 
-def test_clusters_are_a_good_fixed_point(spark, city):
-    trips = query(city, "SELECT pickup_location_id, hour FROM valid")
+def test_clusters_are_a_good_fixed_point(spark, either_city):
+    trips = query(either_city, "SELECT pickup_location_id, hour FROM valid")
     counts = pd.crosstab(trips.pickup_location_id, trips.hour)
     counts = counts[counts.sum(axis=1) >= 20]
-    found = modelling.zone_demand_clusters(spark, city).toPandas()
+    found = modelling.zone_demand_clusters(spark, either_city).toPandas()
     found = found.set_index("pickup_location_id").sort_index()
     assert dict(found.trips) == dict(counts.sum(axis=1))
 

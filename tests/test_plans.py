@@ -3,15 +3,16 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from fareline.operators.enrich import with_pickup_zone
 from fareline.operators.joins import look_up
-from fareline.plans import efficiency, extracts, layers, quality
+from fareline.plans import efficiency, extracts, fleet, layers, modelling, quality
 from fareline.sources.scratch import materialize
 from fareline.sources.tables import read_zones
-from tests.compare import assert_rows
+from fareline.steps import filtering
+from tests.compare import assert_rows, rows_of
 from tests.tables import ride, write_tables
 
 
@@ -37,8 +38,49 @@ def test_the_cleaning_impact_needs_no_second_scan(spark, small_city, capsys):
 def test_the_sample_is_cut_down_before_the_shuffle(spark, small_city, capsys):
     plan = plan_of(extracts.stratified_trip_sample(spark, small_city), capsys)
     assert "row_number(), 50, Partial" in plan
-    with pytest.raises(ValueError, match="windowGroupLimitThreshold"):
-        extracts.stratified_trip_sample(spark, small_city, per_zone=2000)
+
+
+def test_a_sample_of_any_size_is_the_same_as_with_the_map_side_limit(spark, city, configure):
+    in_heats = rows_of(extracts.stratified_trip_sample(spark, city, per_zone=2000))
+    configure({"spark.sql.optimizer.windowGroupLimitThreshold": 2000})
+    assert_rows(extracts.stratified_trip_sample(spark, city, per_zone=2000), in_heats)
+    assert sum(weight > 1 for *_, weight in in_heats) == 2000
+
+
+@pytest.mark.parametrize(
+    ("job", "pushed"),
+    [
+        (extracts.basic_valid_trips, "GreaterThan(trip_distance,0.0)"),
+        (filtering.filter_hard_caps, "LessThan(fare_amount,500.0)"),
+        (efficiency.top_profitable_zones, "LessThanOrEqual(trip_distance,"),
+    ],
+)
+def test_amount_filters_reach_the_scan(spark, small_city, capsys, job, pushed):
+    assert pushed in plan_of(job(spark, small_city), capsys)
+
+
+@pytest.mark.parametrize(
+    ("job", "stored_tables", "shuffles"),
+    [
+        (fleet.dropoff_to_next_pickup, 1, 2),
+        (fleet.trailing_zone_activity, 1, 2),
+        (extracts.stratified_trip_sample, 1, 3),
+        (modelling.robust_tariff_fit, 0, 1),
+    ],
+)
+def test_the_scans_and_shuffles_of_a_whole_job(
+    spark, small_city, capsys, monkeypatch, job, stored_tables, shuffles
+):
+    stored, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        stored.append(plan_of(writer._df, capsys))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    plans = plan_of(job(spark, small_city), capsys) + "".join(stored)
+    assert len(stored) == stored_tables and plans.count("trips.parquet") == 1
+    assert len(re.findall(r"\(\d+\) Exchange", plans)) == shuffles
 
 
 def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(
