@@ -7,6 +7,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from fareline.plans import (
+    closing,
     corrections,
     demand,
     duplicates,
@@ -16,8 +17,11 @@ from fareline.plans import (
     ingest,
     layers,
     modelling,
+    monthly_run,
     outliers,
     quality,
+    refresh,
+    release,
     routes,
     yearly_run,
     zones,
@@ -29,7 +33,11 @@ Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
     yearly_run,
+    monthly_run,
     layers,
+    refresh,
+    closing,
+    release,
     ingest,
     zones,
     extracts,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.operators import timelines
+from fareline.operators.chains import cab_chains
 from fareline.plans.inputs import read_valid
 from fareline.rules import DEFAULT_YEAR
 
@@ -57,3 +58,10 @@ def trailing_zone_activity(
         F.col("trips").alias("trips_last_hour"),
         F.try_divide("revenue", "trips").alias("mean_fare_last_hour"),
     )
+
+
+def cab_trip_chains(
+    spark: SparkSession, data_dir: str, *, year: int = DEFAULT_YEAR, wait_minutes: int = 30
+) -> DataFrame:
+    """Chain valid trips into the fewest cab runs, with idle time per leg and revenue per run."""
+    return cab_chains(read_valid(spark, data_dir, year), wait_minutes)
