@@ -33,7 +33,8 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def widen(so_far: Column, reach: Column) -> Column:
         return F.transform(
-            so_far, lambda x, i: F.when(i < reach, x).otherwise(combine(F.get(so_far, i - reach), x))
+            so_far,
+            lambda x, i: F.when(i < reach, x).otherwise(combine(F.get(so_far, i - reach), x)),
         )
 
     return F.aggregate(F.transform(passes, lambda n: F.pow(2, n).cast("int")), numbers, widen)

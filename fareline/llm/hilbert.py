@@ -6,7 +6,7 @@ import numpy as np
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     """The place along the curve of each row of coordinates, which have so many bits each.
 
-    After Skilling, "Programming the Hilbert curve", 2004. All coordinates must fit 63 bits together.
+    After Skilling, "Programming the Hilbert curve", 2004. A row must fit 63 bits in all.
     """
     axes = list(cells.T.astype(np.int64))
     # Undo the reflections and exchanges of axes that lead into each smaller cube.

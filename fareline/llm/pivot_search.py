@@ -93,7 +93,12 @@ class PivotIndex:
     """
 
     def __init__(
-        self, vectors: DataFrame, *, scale: int = 256, pivots: int = 32, block_rows: int = BLOCK_ROWS
+        self,
+        vectors: DataFrame,
+        *,
+        scale: int = 256,
+        pivots: int = 32,
+        block_rows: int = BLOCK_ROWS,
     ) -> None:
         def with_distances(block: pa.Table) -> pa.Table:
             distances = pivot_distances(matrix_of(block["vector"]), pivots)
@@ -121,8 +126,9 @@ class PivotIndex:
 
         if k < 1:
             raise ValueError(f"k must be positive, got {k}")
-        queries = self._quantized(queries)
-        found = search_blocks(queries, self._rows, self._blocks, search, pa.int64(), self._block_rows)
+        found = search_blocks(
+            self._quantized(queries), self._rows, self._blocks, search, pa.int64(), self._block_rows
+        )
         return best_per_query(found, F.desc("score"), k)
 
     def _quantized(self, vectors: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the pattern matches, and all spans as text."""
+    """Each document's secrets: counts and a digest of the pattern matches, and all spans."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -77,7 +77,8 @@ def token_file_export(
     store = TokenStore(OutputFolder(spark, output_dir) / "token_files")
     tokenizer = inputs.tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     store.write(inputs.read_documents(spark, data_dir), tokenizer, end_id=2)
-    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return store.documents().select("doc_id", "start", "n_tokens", checksum)
 
 
 def byte_bpe_round_trip(

@@ -86,8 +86,8 @@ def battery(value: Column, alphabet: Column) -> Column:
         )
 
     def with_next(numbers: Column) -> Column:
-        pairs = F.size(numbers) - 1
-        return F.zip_with(F.slice(numbers, 1, pairs), F.slice(numbers, 2, pairs), lambda a, b: a * b)
+        earlier, later = (F.slice(numbers, first, F.size(numbers) - 1) for first in (1, 2))
+        return F.zip_with(earlier, later, lambda one, other: one * other)
 
     centred = F.transform(F.split(value, ""), lambda char: F.position(char, alphabet) - (k + 1) / 2)
     return let(let(centred, with_next), statistics)

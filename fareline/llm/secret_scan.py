@@ -42,12 +42,11 @@ def secret_spans(text: Column, false_discovery_rate: float = 0.01) -> Column:
         return match.withField("chance", chance_if_ordinary(match["value"]))
 
     def of_kind(number: int, found: Column) -> Column:
-        return F.transform(
-            found,
-            lambda match: F.struct(
-                match["start"].alias("start"), F.lit(number).alias("kind"), match["end"].alias("end")
-            ),
-        )
+        def span(match: Column) -> Column:
+            kind = F.lit(number).alias("kind")
+            return F.struct(match["start"].alias("start"), kind, match["end"].alias("end"))
+
+        return F.transform(found, span)
 
     def named(span: Column) -> Column:
         kind = F.get(F.lit(list(KINDS)), span["kind"]).alias("kind")

@@ -48,7 +48,8 @@ def minhash(texts: pa.Array, width: int, hashes: int, seed: int) -> tuple[np.nda
     borders = borders_of(counts)
     cuts = run_borders(borders[:-1] // _SHINGLES_IN_CACHE)
     for first, last in zip(cuts[:-1], cuts[1:]):
-        part, firsts = shingles[borders[first] : borders[last]], borders[first:last] - borders[first]
+        part = shingles[borders[first] : borders[last]]
+        firsts = borders[first:last] - borders[first]
         for row, multiplier in enumerate(multipliers):
             minima[row, first:last] = np.minimum.reduceat(part * multiplier, firsts)
     return np.ascontiguousarray(minima.T, np.uint16), counts

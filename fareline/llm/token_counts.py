@@ -24,7 +24,8 @@ class _MergeCounter:
         tokenizer = load_tokenizer(tokenizer_path)
         model = json.loads(tokenizer.to_str())["model"]
         is_plain = not (model.get("continuing_subword_prefix") or model.get("ignore_merges"))
-        if model["type"] != "BPE" or not is_plain or set(ByteLevel.alphabet()) - set(model["vocab"]):
+        is_byte_bpe = model["type"] == "BPE" and set(ByteLevel.alphabet()) <= set(model["vocab"])
+        if not (is_plain and is_byte_bpe):
             raise ValueError(f"{tokenizer_path} is not a plain byte-level BPE tokenizer")
         self._ranks = {" ".join(pair): rank for rank, pair in enumerate(model["merges"])}
         self._word_end = model["end_of_word_suffix"] or ""

@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon, which can be learnt from labelled documents."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 
 import pandas as pd
@@ -107,7 +107,7 @@ def _candidates(examples: DataFrame, base: Lexicon) -> DataFrame:
                 in_toxic.update(terms if example["toxic"] else ())
             yield _counts_batch(in_toxic, in_all)
 
-    counts = _summed(examples.mapInArrow(count, "term string, some long, total long"))
+    counts = _summed(examples, count)
     toxic, total = F.col("some"), F.col("total")
     margin = _Z * F.sqrt(toxic * (total - toxic) / total + _Z**2 / 4)
     weight = (toxic + _Z**2 / 2 - margin) / (total + _Z**2)
@@ -143,7 +143,7 @@ def _backed_terms(examples: DataFrame, evidence: Lexicon) -> set[str]:
             backed.update(term for term in terms if evidence.weights[term] >= enough)
         yield _counts_batch(backed, held)
 
-    counts = _summed(examples.where("toxic").mapInArrow(count, "term string, some long, total long"))
+    counts = _summed(examples.where("toxic"), count)
     return {row.term for row in counts.where(2 * F.col("some") >= F.col("total")).collect()}
 
 
@@ -157,7 +157,9 @@ def _counts_batch(some: Counter, total: Counter) -> pa.RecordBatch:
     )
 
 
-def _summed(counts: DataFrame) -> DataFrame:
+def _summed(examples: DataFrame, count: Callable) -> DataFrame:
+    """Add up the counts per term that each task has made of its examples."""
+    counts = examples.mapInArrow(count, "term string, some long, total long")
     return counts.groupBy("term").agg(F.sum("some").alias("some"), F.sum("total").alias("total"))
 
 

@@ -79,7 +79,7 @@ def mine_rules(
     min_confidence: float = 0.9,
     basket_tokens: int = 10,
 ) -> DataFrame:
-    """Association rules from rows of ``url`` and ``verdict``; other verdicts than the two are skipped.
+    """Association rules from rows of ``url`` and ``verdict``, if that is allow or block.
 
     A rule has ``tokens``, a ``verdict``, the ``support`` (labelled rows with both), the
     ``confidence``, and as ``key`` its rarest token. It needs a share ``min_support`` of the rows

@@ -43,7 +43,8 @@ def test_seams_fall_anywhere(spark, codec, chunk_chars, overlap_chars):
     draw = random.Random(chunk_chars)
     fragments = [*"asl7'!  \n\té東😀", "'ll", "'re", "word", "    ", "x" * 25]
     rows = [(n, "".join(draw.choices(fragments, k=draw.randint(0, 60)))) for n in range(60)]
-    encoded = codec.encode(documents(spark, rows), chunk_chars=chunk_chars, overlap_chars=overlap_chars)
+    docs = documents(spark, rows)
+    encoded = codec.encode(docs, chunk_chars=chunk_chars, overlap_chars=overlap_chars)
     assert bag(codec.decode(encoded)) == round_trips(rows, library())
 
 
@@ -73,8 +74,9 @@ def test_an_overlap_must_fit_a_chunk(codec, no_docs):
 
 
 def test_the_job_reports_digests(spark, small_city):
+    rows = stored_rows(small_city, "documents", "doc_id", "text")
     expected = [
         (n, len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(raw).hexdigest())
-        for n, ids, raw in round_trips(stored_rows(small_city, "documents", "doc_id", "text"), library())
+        for n, ids, raw in round_trips(rows, library())
     ]
     assert bag(byte_bpe_round_trip(spark, small_city)) == bag(expected)

@@ -18,11 +18,16 @@ def shingles(text):
     return {tuple(words[start : start + 5]) for start in range(max(1, len(words) - 4))}
 
 
+def is_similar(own, other):
+    shared = len(own & other)
+    return 5 * shared >= 4 * (len(own) + len(other) - shared)
+
+
 def brute_force(rows):
     """Each row's id, class id and links."""
     sets = [shingles(text) for _, text in rows]
     links = [
-        [b for b, other in enumerate(sets) if b != a and 9 * len(own & other) >= 4 * (len(own) + len(other))]
+        [b for b, other in enumerate(sets) if b != a and is_similar(own, other)]
         for a, own in enumerate(sets)
     ]
     found = []

@@ -13,7 +13,7 @@ from fareline.llm.toxicity import drop_toxic, learn_lexicon, score_documents
 from tests.llm.corpus import AWKWARD_ROWS, bag, documents, frame, plan_of, prose, stored_rows
 
 LEXICON = Lexicon(
-    {"idiot": 1.0, "loser": 1.0, "stupid": 1.0, "stup*": 0.25, "trash": 0.5, "shut up": 2.0, "ráta": 1.0}
+    {"idiot": 1, "loser": 1, "stupid": 1, "stup*": 0.25, "trash": 0.5, "shut up": 2, "ráta": 1}
 )
 
 
@@ -56,7 +56,7 @@ def test_the_weight_of_a_text(text, weight):
 def test_scores_are_normalised_by_length_and_cover_whole_texts(spark):
     filler = prose(0, 20_000)
     rows = [(1, "idiot"), (2, f"{filler} idiot"), (3, filler + " idiot" * 100), (4, filler)]
-    scores = {row.doc_id: row.score for row in score_documents(documents(spark, rows), LEXICON).collect()}
+    scores = dict(score_documents(documents(spark, rows), LEXICON).drop("density").collect())
     assert scores[4] == 0 < scores[2] < 0.5 < scores[3] < scores[1] < 1
 
 
@@ -70,11 +70,13 @@ def test_awkward_rows_score_zero_and_stay(spark, awkward_docs):
 def test_learning_finds_the_insults_and_not_the_words_of_a_much_copied_text(spark):
     insults = ["zorkax", "zorkel", "zorkim", "zorkup", "wex"]
     clean = [prose(n, 80) for n in range(300)]
-    toxic = [f"{prose(-n, 80)} {' '.join(random.Random(n).sample(insults, 3))}" for n in range(400, 460)]
+    picks = {n: " ".join(random.Random(n).sample(insults, 3)) for n in range(400, 460)}
+    toxic = [f"{prose(n, 80)} {picks[n]}" for n in picks]
     copies = [f"quartzite meadow wex zorkax {prose(n, 3)}" for n in range(12)]
     rows = list(enumerate(clean + toxic + copies))
     marks = [(n, int(n >= 300)) for n, _ in rows] + [(None, 1), (5, None), (6, 0), (9999, 1)]
-    lexicon = learn_lexicon(documents(spark, rows + AWKWARD_ROWS[:2]), labels(spark, marks), LEXICON)
+    docs = documents(spark, rows + AWKWARD_ROWS[:2])
+    lexicon = learn_lexicon(docs, labels(spark, marks), LEXICON)
     assert {"wex", "zork*"} <= lexicon.weights.keys() and lexicon.weights["shut up"] == 2.0
     matcher = Matcher(lexicon)
     assert matcher.density("an unseen z0rkish word") > lexicon.threshold
@@ -108,7 +110,8 @@ def test_too_few_examples_leave_the_base(spark, awkward_docs, no_docs):
 def test_held_out_accuracy(spark, city):
     truth = dict(stored_rows(city, "labels", "doc_id", "toxic"))
     scores = toxicity_scores(spark, city)
-    judged = [(truth[r.doc_id], r.predicted) for r in scores.collect() if r.held_out and r.doc_id in truth]
+    held_out = dict(scores.where("held_out").select("doc_id", "predicted").collect())
+    judged = [(truth[n], held_out[n]) for n in held_out.keys() & truth.keys()]
     caught, missed, false = (judged.count(case) for case in [(1, 1), (1, 0), (0, 1)])
     assert 2 * caught / (2 * caught + missed + false) >= 0.8
     assert "Exchange" not in plan_of(scores)

@@ -24,7 +24,8 @@ def labelled(spark, rows):
 def example(seed):
     """A URL's tokens, the URL, and its verdict: only free bets and any casino are blocked."""
     draw = random.Random(seed)
-    site, topic = draw.choice(["free", "daily", "casino", "city"]), draw.choice(["bets", "news", "maps"])
+    site = draw.choice(["free", "daily", "casino", "city"])
+    topic = draw.choice(["bets", "news", "maps"])
     verdict = "block" if site == "casino" or (site, topic) == ("free", "bets") else "allow"
     tokens = {f"host:{site}", "host:test", f"path:{topic}", f"path:{seed}"}
     return tokens, f"https://{site}.test/{topic}/{seed}", verdict
@@ -50,7 +51,10 @@ def test_mined_rules_equal_brute_force(mined):
     expected = [
         (part, verdict, agreed[part, verdict], confidence)
         for (part, verdict), confidence in confident.items()
-        if all(confidence > confident.get((p, verdict), 0) for p in combinations(part, len(part) - 1))
+        if all(
+            confidence > confident.get((fewer, verdict), 0)
+            for fewer in combinations(part, len(part) - 1)
+        )
     ]
     assert (("host:free", "path:bets"), "block") in [rule[:2] for rule in expected]
     assert bag(mined.select("tokens", "verdict", "support", "confidence")) == bag(expected)
