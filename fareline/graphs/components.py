@@ -37,10 +37,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node and its lower neighbours to the lowest of them."""
+    """Attach each node and its lower neighbours to the lowest of them. A high centre is hot."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        edges.join(_lowest_neighbours(edges), "high")
+        look_up(edges, materialize(_lowest_neighbours(edges)), ["high"])
         .select(moved.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )
