@@ -7,7 +7,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any, get_args, get_origin
 
@@ -15,13 +15,14 @@ from fareline.jobs import Job, all_jobs
 from fareline.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and show its result, or save it as Parquet."""
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of the jobs, by default the trip jobs, and show its result or save it as Parquet."""
+    jobs = jobs or all_jobs()
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fareline").setLevel(logging.INFO)
 
-    job = all_jobs()[arguments.job]
+    job = jobs[arguments.job]
     options = {option.name: _value(option, arguments) for option in _options(job)}
     result = job(build_session(arguments.master), arguments.data_dir, **options)
     if arguments.save:
@@ -30,11 +31,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(arguments.show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="fareline", description="Taxi-trip jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="fareline", description="Data jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         text = inspect.getdoc(job).replace("``", "")
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
