@@ -6,6 +6,7 @@ last return the columns that they were given.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareline.cli import main
 from fareline.llm.inputs import read_documents, read_training_labels
 from fareline.llm.jaccard_join import JaccardJoin
 from fareline.llm.queries import training_pieces
@@ -48,3 +49,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
