@@ -4,6 +4,7 @@
 2. The MinHash forest connects the texts that may be similar into groups.
 3. Within each group the shingles are compared exactly, tile by tile. A tile returns each text's
    number of links and one edge, so the rows grow with the texts rather than with the links.
+   In a crowded group, close variants of one text are linked by an exact bound and just counted.
 4. The classes are the connected components of the verified links.
 
 No link is false. One at exactly the threshold is found with the forest's target recall.
@@ -20,8 +21,8 @@ from fareline.graphs.components import connected_components
 from fareline.llm.arrays import binary_column, bounded
 from fareline.llm.inputs import ids_and_texts, whole_text
 from fareline.llm.minhash_forest import Forest, candidate_edges
-from fareline.llm.shingles import minhash, overlaps
-from fareline.llm.tiles import in_tiles, whole_tiles
+from fareline.llm.shingles import minhash, overlaps, surely_similar
+from fareline.llm.tiles import in_tiles, whole_tiles, with_cores
 from fareline.operators.joins import broadcast_if_small, look_up
 from fareline.sources.scratch import materialize
 
@@ -123,18 +124,22 @@ def _with_roots(components: DataFrame) -> DataFrame:
 def _members(
     docs: DataFrame, texts: DataFrame, groups: DataFrame, block_rows: int, block_shingles: int
 ) -> DataFrame:
-    """The grouped nodes with their text, their copies and the number of blocks of their group."""
+    """The grouped nodes with their text and copies, as ``with_cores`` takes them."""
     key = _row_key(F.col("first_id"), F.col("digest")).alias("key")
-    members = materialize(texts.select("node", "copies", "shingles", key).join(groups, "node"))
-    blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("shingles") / block_shingles))
-    sizes = materialize(members.groupBy("group").agg(F.least(blocks, F.count("*")).alias("blocks")))
-    members = materialize(look_up(members, sizes, ["group"]).drop("shingles"))
+    by_length = F.least(F.col("shingles") / block_shingles, F.lit(1.0))
+    load = F.greatest(by_length, F.lit(1 / block_rows)).alias("load")
+    members = materialize(texts.select("node", "copies", load, key).join(groups, "node"))
+    sizes = materialize(members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks")))
+    members = materialize(look_up(members, sizes, ["group"]))
     rows = ids_and_texts(docs).select(_row_key(F.col("doc_id"), _digest()).alias("key"), "text")
     return rows.join(broadcast_if_small(members), "key").dropDuplicates(["key"]).drop("key")
 
 
 def _verify(members: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Per tile and linked ``node``: its ``links`` there, and the lowest node that they lead to."""
+    """Per tile or core, each linked ``node``, its ``links`` and the lowest node they lead to."""
+
+    def is_core(block: pa.RecordBatch, on_panel: np.ndarray) -> np.ndarray:
+        return surely_similar(block["text"], width, on_panel, threshold)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, borders in whole_tiles(batches):
@@ -152,8 +157,14 @@ def _verify(members: DataFrame, width: int, threshold: float) -> DataFrame:
             found = pa.record_batch({"node": nodes, "links": links, "root": roots})
             yield found.filter(links > 0)
 
-    tiles = in_tiles(members, F.col("blocks"), F.col("node"))
-    return tiles.mapInArrow(verify, "node long, links long, root long")
+    members = with_cores(members, is_core)
+    cores = members.select("node", "copies", "hub").dropna()
+    core_copies = cores.groupBy("hub").agg(F.sum("copies").alias("all_copies"))
+    within_cores = look_up(cores, materialize(core_copies), ["hub"]).select(
+        "node", F.col("all_copies") - F.col("copies"), "hub"
+    )
+    tiles = in_tiles(members, F.col("node"))
+    return tiles.mapInArrow(verify, "node long, links long, root long").union(within_cores)
 
 
 def _roots(is_link: np.ndarray) -> np.ndarray:

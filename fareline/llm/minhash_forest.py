@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.arrays import bytes_of, run_borders
-from fareline.llm.tiles import in_tiles, whole_tiles
+from fareline.llm.tiles import in_tiles, whole_tiles, with_cores
 from fareline.operators.joins import look_up
 from fareline.sources.scratch import materialize
 
@@ -41,7 +41,7 @@ class Forest:
     target_recall: float = 0.99999
     trees: int = 24
     depth: int = 8
-    block_rows: int = 4096
+    block_rows: int = 512
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -93,19 +93,30 @@ def candidate_edges(texts: DataFrame, forest: Forest) -> DataFrame:
     shared = materialize(leaves.groupBy("group").count().where(F.col("count") > 1))
     members = look_up(leaves, shared, ["group"]).join(texts.select("node", "signature"), "node")
 
+    def is_core(block: pa.RecordBatch, on_panel: np.ndarray) -> np.ndarray:
+        signatures = _signatures(block)
+        # Where most of the panel agrees on a hash, that is also its median.
+        consensus = np.median(signatures[on_panel], axis=0)
+        return (signatures == consensus).sum(axis=1) >= forest.least_agreement
+
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, borders in whole_tiles(batches):
-            signatures = bytes_of(rows["signature"])[0].view(np.uint16).reshape(len(rows), -1)
-            roots = _connect(signatures, rows["tree"].to_numpy(), borders, forest)
+            labels = _connect(_signatures(rows), rows["tree"].to_numpy(), borders, forest)
             nodes = rows["node"].to_numpy()
             lowest = nodes.copy()
-            np.minimum.at(lowest, roots, nodes)
-            is_led = nodes != lowest[roots]
-            yield pa.record_batch({"source": nodes[is_led], "target": lowest[roots][is_led]})
+            np.minimum.at(lowest, labels, nodes)
+            yield pa.record_batch({"source": nodes, "target": lowest[labels]})
+
+    load = F.lit(1 / forest.block_rows)
+    sizes = {"load": load, "blocks": F.ceil(F.col("count") * load)}
+    members = with_cores(members.withColumns(sizes).drop("count"), is_core)
+    tries = in_tiles(members, forest.prefix(tree, forest.depth))
+    edges = tries.mapInArrow(match, "source long, target long").union(members.select("node", "hub"))
+    return edges.where(F.col("source") != F.col("target")).distinct()
+
 
-    blocks = F.ceil(F.col("count") / forest.block_rows)
-    tries = in_tiles(members, blocks, forest.prefix(tree, forest.depth))
-    return tries.mapInArrow(match, "source long, target long").distinct()
+def _signatures(rows: pa.RecordBatch) -> np.ndarray:
+    return bytes_of(rows["signature"])[0].view(np.uint16).reshape(len(rows), -1)
 
 
 def _connect(

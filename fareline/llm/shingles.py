@@ -60,13 +60,7 @@ def overlaps(texts: pa.Array, width: int) -> np.ndarray:
 
     Shingles are compared word by word, not by a hash.
     """
-    _, numbers, starts, counts = _words(texts, width)
-    size = len(counts)
-    spelled = np.lib.stride_tricks.sliding_window_view(numbers, width)[starts]
-    column = binary_column(spelled.ravel(), np.arange(len(starts) + 1) * width)
-    shingles = pc.dictionary_encode(column).indices.to_numpy().astype(np.int64)
-    postings = np.sort(shingles * size + np.repeat(np.arange(size), counts))
-    shingles, owners = np.divmod(postings[run_borders(postings)[:-1]], size)
+    size, (shingles, owners) = len(texts), _postings(texts, width)
     spread = np.diff(run_borders(shingles))
     spread = np.repeat(spread, spread)
 
@@ -77,6 +71,33 @@ def overlaps(texts: pa.Array, width: int) -> np.ndarray:
     return shared
 
 
+def surely_similar(
+    texts: pa.Array, width: int, on_panel: np.ndarray, threshold: float
+) -> np.ndarray:
+    """Marks on texts so close to the shingles of most panel texts that any two must be similar.
+
+    If two texts lack ``m`` and ``n`` of those ``c`` shingles and have ``e`` and ``f`` others, their
+    similarity is at least ``(c - m - n) / (c + e + f)``. Each may use up half of the leeway.
+    """
+    shingles, owners = _postings(texts, width)
+    votes = np.bincount(shingles[on_panel[owners]], minlength=shingles[-1] + 1)
+    is_agreed = 2 * votes > np.count_nonzero(on_panel)
+    agreed = np.count_nonzero(is_agreed)
+    held = np.bincount(owners[is_agreed[shingles]], minlength=len(texts))
+    lacking, others = agreed - held, np.bincount(owners) - held
+    return (agreed - 2 * lacking) / (agreed + 2 * others) > threshold
+
+
+def _postings(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct pair of a shingle's number and a text's, sorted."""
+    _, numbers, starts, counts = _words(texts, width)
+    spelled = np.lib.stride_tricks.sliding_window_view(numbers, width)[starts]
+    column = binary_column(spelled.ravel(), np.arange(len(starts) + 1) * width)
+    shingles = pc.dictionary_encode(column).indices.to_numpy().astype(np.int64)
+    postings = np.sort(shingles * len(texts) + np.repeat(np.arange(len(texts)), counts))
+    return np.divmod(postings[run_borders(postings)[:-1]], len(texts))
+
+
 def _count_pairs(shingles: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
     shared = np.zeros(size * size, np.int32)
     for gap in range(1, min(size, _RARE)):

@@ -1,43 +1,106 @@
 """Comparing the members of groups of any size, without a row for each pair.
 
 A group is dealt into blocks of bounded size, and a *tile* holds two of its blocks, or one on its
-own. Every pair of members meets in a tile, tiles spread over tasks like any key, and a task
-returns only a summary for each member. Most groups are a single block and so a single tile.
+own. Tiles spread over tasks like any key, and a task returns only a summary for each member. Most
+groups are a single block and so a single tile.
+
+A crowded group would have tiles by the square of its size. But it is usually crowded with close
+variants of one text. So each member is first held against the consensus of a small panel, and
+those close enough to need no comparison with each other form the *core*. Only pairs with an *outer*
+member then meet in a tile.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from fareline.functions.figures import total_if
 from fareline.llm.arrays import run_borders
+from fareline.operators.joins import look_up
+from fareline.operators.ranks import top_places
+from fareline.sources.scratch import materialize
+
+# Takes a block with its group's panel, and marks on the panel's rows; marks the rows of the core.
+CoreTest = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 
 _TILE = ("group", "low_block", "high_block")
+_PANEL_MEMBERS = 9
+
+
+def with_cores(members: DataFrame, is_core: CoreTest) -> DataFrame:
+    """Prepare members for ``in_tiles``. Those of a core get its lowest node as their ``hub``.
 
+    A member has a ``group``, a ``node``, the share of a block that it fills as ``load``, and the
+    ``blocks`` that its whole group fills.
+    """
+    members = materialize(members)
+    whole = {"hub": F.lit(None).cast("long"), "outer_blocks": F.lit(1), "core_blocks": F.lit(0)}
+    small, crowded = members.where("blocks = 1").withColumns(whole), members.where("blocks > 1")
+    if crowded.isEmpty():
+        return small
 
-def in_tiles(members: DataFrame, blocks: Column, order: Column) -> DataFrame:
-    """Copy rows of ``group`` and ``node`` to the tiles of their ``block``, sorted within each."""
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, borders in whole_tiles(batches, ("group", "block")):
+            for block in (rows[start:end] for start, end in zip(borders[:-1], borders[1:])):
+                on_panel = block["place"].is_valid().to_numpy(zero_copy_only=False)
+                block = block.append_column("in_core", pa.array(is_core(block, on_panel)))
+                yield block.drop_columns(["block", "place"]).filter(~on_panel)
+
+    panels = top_places(crowded, ["group"], [F.xxhash64("node")], _PANEL_MEMBERS)
+    judged = materialize(
+        crowded.withColumn("block", _dealt(F.col("blocks")))
+        .unionByName(panels.withColumn("block", _each(F.col("blocks"))), allowMissingColumns=True)
+        .repartition("group", "block")
+        .sortWithinPartitions("group", "block")
+        .mapInArrow(judge, StructType([*crowded.schema]).add("in_core", "boolean"))
+    )
+    in_core = F.col("in_core")
+    shapes = judged.groupBy("group").agg(
+        F.min(F.when(in_core, F.col("node"))).alias("hub"),
+        F.ceil(total_if(~in_core, "load")).alias("outer_blocks"),
+        F.ceil(total_if(in_core, "load")).alias("core_blocks"),
+    )
+    shaped = look_up(judged, materialize(shapes), ["group"])
+    return small.unionByName(shaped.withColumn("hub", F.when(in_core, F.col("hub"))).drop(in_core))
+
+
+def in_tiles(members: DataFrame, order: Column) -> DataFrame:
+    """Copy each member to the tiles of its ``block``, sorted within each."""
+    outer, core, is_outer = F.col("outer_blocks"), F.col("core_blocks"), F.isnull("hub")
     return (
-        members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        members.where(outer > 0)
+        .withColumn("block", F.when(is_outer, _dealt(outer)).otherwise(outer + _dealt(core)))
+        .withColumn("other", _each(F.when(is_outer, outer + core).otherwise(outer)))
         .withColumn("low_block", F.least("block", "other"))
         .withColumn("high_block", F.greatest("block", "other"))
-        .drop("other")
+        .drop("other", "load", "hub", "blocks", "outer_blocks", "core_blocks")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, order)
     )
 
 
-def whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def whole_tiles(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str] = _TILE
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Regroup a task's batches so that none ends inside a tile, and add the tiles' borders."""
     unfinished = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*unfinished, batch])
-        borders = run_borders(np.column_stack([rows[name].to_numpy() for name in _TILE]))
+        borders = run_borders(np.column_stack([rows[name].to_numpy() for name in keys]))
         if len(borders) > 2:
             yield rows[: borders[-2]], borders[:-1]
         unfinished = [rows[borders[-2] :]]
     for rows in unfinished:
         yield rows, np.array([0, len(rows)])
+
+
+def _dealt(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
+def _each(blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), blocks - 1))

@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from fareline.llm import jaccard_join, minhash_forest, tiles
 from fareline.llm.jaccard_join import JaccardJoin
 from fareline.llm.minhash_forest import Forest
 from fareline.llm.queries import similar_document_classes
-from fareline.llm.shingles import minhash, overlaps
+from fareline.llm.shingles import minhash, overlaps, surely_similar
 from tests.llm.corpus import AWKWARD_ROWS, AWKWARD_TEXTS, bag, documents, prose, stored_rows
 
 
@@ -69,6 +70,13 @@ def test_overlaps_are_exact():
     assert overlaps(pa.array(texts), 5).tolist() == [[len(a & b) for b in sets] for a in sets]
 
 
+def test_the_core_holds_only_texts_that_are_all_similar():
+    texts = [*TEXTS[:120], prose(10, 181), prose(10, 175)]
+    in_core = surely_similar(pa.array(texts), 5, np.arange(len(texts)) < 9, 0.8)
+    core = [shingles(text) for text, marked in zip(texts, in_core) if marked]
+    assert 60 <= len(core) < 100 and all(is_similar(a, b) for a in core for b in core)
+
+
 def test_signatures_agree_like_independent_draws():
     pairs = [[f"{n}-{word}" for word in range(104)] for n in range(400)]
     texts = [" ".join(words[:length]) for words in pairs for length in (84, 104)]
@@ -104,6 +112,21 @@ def test_large_groups_are_split_without_losing_a_link(spark, as_if_large, config
     assert bag(join.classes()) == bag(brute_force(ROWS))
 
 
+def test_a_crowd_of_close_variants_takes_linear_work(spark, monkeypatch):
+    def counting(members, order):
+        tiled = tiles.in_tiles(members, order)
+        copies.append(tiled.count() / members.count())
+        return tiled
+
+    copies = []
+    monkeypatch.setattr(minhash_forest, "in_tiles", counting)
+    monkeypatch.setattr(jaccard_join, "in_tiles", counting)
+    rows = [(n, edited(prose(10, 120), 1, n)) for n in range(3_000)] + [(-1, prose(10, 95))]
+    join = JaccardJoin(documents(spark, rows), forest=Forest(block_rows=100), block_rows=100)
+    assert bag(join.classes()) == bag([(-1, -1, 0), *((n, 0, 2_999) for n in range(3_000))])
+    assert max(copies) < 1.1
+
+
 def test_no_documents(no_docs):
     join = JaccardJoin(no_docs)
     assert join.classes().collect() == join.one_per_class().collect() == []
