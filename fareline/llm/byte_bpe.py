@@ -10,7 +10,7 @@ seam, as when one pre-token covers the whole overlap, the rest of that text is s
 
 import base64
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate, groupby
 from pathlib import Path
 
@@ -34,6 +34,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # So many pieces at the end of a cut text could come out otherwise if the text went on.
 _UNSURE_PIECES = 3
 
+_IDS_DECODED_AT_ONCE = 1 << 18
+
 _CHUNKS = "doc_id long, key binary, number int, is_last boolean, text string"
 _ENCODED_CHUNKS = "doc_id long, key binary, number int, in_step boolean, ids array<int>"
 _ENCODED = "doc_id long, ids array<int>"
@@ -53,9 +55,8 @@ class _Vocabulary:
     def split(self, text: str) -> list[str]:
         return self._pattern.findall(text, concurrent=False)
 
-    def encode(self, texts: Iterable[list[str]]) -> pa.Array:
+    def encode(self, pieces: Sequence[pa.Array]) -> pa.Array:
         """The ids of each text, which is given as its pieces."""
-        pieces = [pa.array(text, pa.large_string()) for text in texts]
         ids, borders = self._memo.look_up(pa.concat_arrays(pieces), self._encode_pieces)
         return list_column(ids, borders[borders_of([len(text) for text in pieces])])
 
@@ -76,6 +77,11 @@ class _Vocabulary:
             yield [ranks[symbol] for symbol in symbols if symbol]
 
 
+def _packed(pieces: list[str]) -> pa.Array:
+    """Pieces in a fifth of the memory that they take as Python strings."""
+    return pa.array(pieces, pa.large_string())
+
+
 def _boundaries(pieces: list[str]) -> list[int]:
     return list(accumulate(map(len, pieces), initial=0))
 
@@ -87,7 +93,7 @@ def _seam(vocabulary: _Vocabulary, overlap: str) -> int:
 
 def _own_pieces(
     vocabulary: _Vocabulary, chunk: dict, chunk_chars: int, overlap_chars: int
-) -> tuple[list[str], bool]:
+) -> tuple[pa.Array, bool]:
     """The pieces between a chunk's seams, and whether its scan has a boundary at both."""
     text = chunk["text"]
     start = _seam(vocabulary, text[:overlap_chars]) if chunk["number"] else 0
@@ -98,8 +104,8 @@ def _own_pieces(
         raise ValueError("The split pattern must match every character")
     sure = boundaries if chunk["is_last"] else boundaries[:-_UNSURE_PIECES]
     if start in sure and end in sure:
-        return pieces[sure.index(start) : sure.index(end)], True
-    return vocabulary.split(text[start:end]), False
+        return _packed(pieces[sure.index(start) : sure.index(end)]), True
+    return _packed(vocabulary.split(text[start:end])), False
 
 
 def _stitch(vocabulary: _Vocabulary, chunks: list[tuple[bool, pa.Array]]) -> pa.Array:
@@ -108,7 +114,7 @@ def _stitch(vocabulary: _Vocabulary, chunks: list[tuple[bool, pa.Array]]) -> pa.
     parts = [ids.flatten() for _, ids in chunks[:good]]
     if good < len(chunks):
         rest = b"".join(vocabulary.decode(ids)[0].as_py() for _, ids in chunks[good:])
-        parts.append(vocabulary.encode([vocabulary.split(rest.decode())]).flatten())
+        parts.append(vocabulary.encode([_packed(vocabulary.split(rest.decode()))]).flatten())
     ids = pa.concat_arrays(parts)
     return list_column(ids, [0, len(ids)])
 
@@ -192,7 +198,7 @@ class ByteBpe:
         shared, encoded = self._vocabulary, encoded.drop("decoded")
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in bounded(batches, "ids"):
+            for batch in bounded(batches, "ids", _IDS_DECODED_AT_ONCE):
                 yield batch.append_column("decoded", shared.value.decode(batch["ids"]))
 
         return encoded.mapInArrow(decode, StructType([*encoded.schema]).add("decoded", "binary"))
