@@ -4,15 +4,17 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import replace
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.arrays import bounded
+from fareline.llm.arrays import bounded, matrix_column
 from fareline.llm.inputs import ids_and_texts, whole_text
 from fareline.llm.lexicon import Lexicon, Matcher
 from fareline.llm.sharing import share
+from fareline.llm.shingles import minhash
 from fareline.sources.scratch import materialize
 
 STEM_LENGTHS = range(4, 9)
@@ -24,6 +26,10 @@ _Z, _LEAST_WEIGHT = 1.96, 0.4
 # A document backs those of its terms that have this share of its best term's evidence.
 _BACKED_SHARE = 1 / 3
 
+# Examples are near copies if they agree in any of so many pairs of MinHash values.
+_BANDS, _SHINGLE_WORDS = 16, 5
+
+_EXAMPLES_PER_TASK = 1500
 _STEPS_PER_DOUBLING = 4
 
 
@@ -56,12 +62,15 @@ def learn_lexicon(
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``max_examples`` labelled ids are
     used, drawn by a hash, and at most ``max_terms`` terms are learnt. Null ids and labels are
-    skipped, conflicting labels count as toxic, and copies of a text count once. Without examples
-    of both kinds the result is ``base``, whose own weights always stand.
+    skipped, conflicting labels count as toxic, and copies and near copies count about once. Without
+    examples of both kinds the result is ``base``, whose own weights always stand.
     """
     examples = materialize(_examples(docs, labels, max_examples))
-    if examples.select("toxic").distinct().count() < 2:
+    sizes = dict(examples.groupBy("toxic").count().collect())
+    if len(sizes) < 2:
         return base
+    tasks = 1 + sum(sizes.values()) // _EXAMPLES_PER_TASK
+    examples = _without_near_copies(examples).repartition(tasks)
     candidates = _candidates(examples, base).orderBy(F.desc("evidence"), "term").take(max_terms)
     evidence = _without_idle_stems({c.term: c.evidence for c in candidates})
     backed = _backed_terms(examples, replace(base, weights=evidence))
@@ -92,6 +101,26 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Keep the examples that come first in all their bands, among those with their label.
+
+    Otherwise every word of a much copied toxic text would look toxic.
+    """
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            signatures, _ = minhash(batch["text"], _SHINGLE_WORDS, 2 * _BANDS, seed=0)
+            bands = matrix_column(signatures.view(np.int32))
+            yield batch.select(["key", "toxic"]).append_column("bands", bands)
+
+    examples = examples.withColumn("key", F.xxhash64("text"))
+    bands = examples.mapInArrow(sign, "key long, toxic boolean, bands array<int>")
+    bands = bands.select("key", "toxic", F.posexplode("bands").alias("band", "hashes"))
+    firsts = bands.groupBy("toxic", "band", "hashes").agg(F.min("key").alias("key"))
+    kept = materialize(firsts.groupBy("key").count().where(F.col("count") == _BANDS))
+    return examples.join(F.broadcast(kept), "key", "left_semi").drop("key")
+
+
 def _candidates(examples: DataFrame, base: Lexicon) -> DataFrame:
     """The words and stems found mostly in toxic examples, with their weight and evidence."""
 
@@ -129,8 +158,8 @@ def _without_idle_stems(evidence: dict[str, float]) -> dict[str, float]:
 def _backed_terms(examples: DataFrame, evidence: Lexicon) -> set[str]:
     """The candidates that most of their toxic examples back.
 
-    A rare word can look toxic by chance, or because one toxic text has many near copies. Such texts
-    also hold the real reason for their label, a term with far more evidence, and back only that.
+    A rare word can look toxic by chance, or because toxic texts share a passage. Such texts also
+    hold the real reason for their label, a term with far more evidence, and back only that.
     """
     matcher = share(examples.sparkSession, Matcher(evidence))
 

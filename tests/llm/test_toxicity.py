@@ -67,7 +67,7 @@ def test_awkward_rows_score_zero_and_stay(spark, awkward_docs):
     assert bag(drop_toxic(mixed, LEXICON)) == bag(awkward_docs)
 
 
-def test_learning_finds_the_insults_and_not_the_words_of_a_much_copied_text(spark):
+def test_learning_finds_the_insults_and_not_the_words_of_a_shared_passage(spark):
     insults = ["zorkax", "zorkel", "zorkim", "zorkup", "wex"]
     clean = [prose(n, 80) for n in range(300)]
     picks = {n: " ".join(random.Random(n).sample(insults, 3)) for n in range(400, 460)}
@@ -83,6 +83,14 @@ def test_learning_finds_the_insults_and_not_the_words_of_a_much_copied_text(spar
     assert matcher.density(f"quartzite meadow {prose(999, 500)}") == 0
 
 
+def test_a_flood_of_near_copies_teaches_no_more_than_one_text(spark):
+    flooded = f"{prose(0, 150)} wex quartzite meadow"
+    rows = [(n, prose(n, 50) + " wex" * (n <= 20)) for n in range(1, 100)]
+    rows += [(-n, f"{flooded} {prose(n, 3)}") for n in range(500)]
+    marks = labels(spark, [(n, int(n <= 20)) for n, _ in rows])
+    assert learn_lexicon(documents(spark, rows), marks).weights.keys() == {"wex"}
+
+
 def test_one_word_does_not_make_a_stem(spark):
     rows = [(n, prose(n, 50) + " pathetic" * (n < 10)) for n in range(100)]
     marks = labels(spark, [(n, int(n < 10)) for n, _ in rows])
