@@ -27,7 +27,7 @@ from fareline.sources.scratch import materialize
 
 # Bounds are widened by this share of the largest squared length, far beyond any rounding error.
 _SLACK = 1e-9
-_FIRST_ROUND = 64
+_FIRST_STEP = 64
 
 
 def pivot_distances(vectors: np.ndarray, pivots: int) -> np.ndarray:
@@ -56,7 +56,7 @@ class PivotTable:
         waiting = np.argsort(-bounds)
         waiting = waiting[allowed[waiting]]
         best = scores = np.zeros(0, np.int64)
-        step = max(k, _FIRST_ROUND)
+        step = max(k, _FIRST_STEP)
         while len(waiting) and (len(best) < k or bounds[waiting[0]] >= scores[-1]):
             places, waiting, step = waiting[:step], waiting[step:], 2 * step
             found = self._scores(query, places)

@@ -33,6 +33,7 @@ from fareline.llm.words import DocumentEncoder
 from fareline.operators.ordered import running_totals
 from fareline.session import shuffle_partitions
 from fareline.sources.files import Folder
+from fareline.sources.outputs import OutputFolder
 
 MAGIC = b"TOKDAC01"
 
@@ -123,8 +124,7 @@ class TokenStore:
     """The token files in a folder that Spark and, on the executors, PyArrow can reach."""
 
     def __init__(self, folder: Folder) -> None:
-        self._spark = folder.spark
-        self._manifest = folder / "manifest"
+        self._spark, self._folder = folder.spark, OutputFolder(folder.spark, folder.path)
         self._shards = (folder / "shards").uri()
 
     def write(
@@ -136,8 +136,8 @@ class TokenStore:
         ids come first. Every row is written, and rows with one id are ordered by a hash of their
         text. Other columns are ignored. No documents give a store without shards.
         """
-        if self._manifest.names():
-            raise FileExistsError(f"{self._manifest.path} already lists token files")
+        if (self._folder / "manifest").exists():
+            raise FileExistsError(f"{self._folder.path} already holds token files")
         encoder, shards = share(self._spark, DocumentEncoder(tokenizer_path, end_id)), self._shards
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,12 +156,11 @@ class TokenStore:
         written = texts.mapInArrow(write, "file string, turn long, n_tokens long")
         start = F.col("n_tokens_so_far") - F.col("n_tokens")
         manifest = running_totals(written, [], "turn", ["n_tokens"])
-        manifest = manifest.select("file", start.alias("start"), "n_tokens")
-        manifest.write.parquet(self._manifest.path, mode="append")
+        self._folder.replace("manifest", manifest.select("file", start.alias("start"), "n_tokens"))
 
     def manifest(self) -> DataFrame:
         """Each shard's ``file``, the place of its first token (``start``) and its ``n_tokens``."""
-        return self._spark.read.parquet(self._manifest.path)
+        return self._folder.read("manifest")
 
     def documents(self) -> DataFrame:
         """Each document's ``doc_id``, ``start`` in the corpus, ``n_tokens`` and ``ids``.
