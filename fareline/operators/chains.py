@@ -121,7 +121,7 @@ def _after_earlier(clamps: DataFrame, keys: list[str], order: str) -> DataFrame:
 
 
 def _numbered_legs(linked: DataFrame) -> DataFrame:
-    """Follow ``previous_id`` to each chain's first trip, doubling the stride in every round."""
+    """Follow ``previous_id`` to each chain's first trip, doubling the stride at every step."""
     legs = linked.withColumns(
         {
             "chain_id": F.coalesce("previous_id", "trip_id"),
