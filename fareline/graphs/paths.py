@@ -1,11 +1,11 @@
 """Cheapest paths between all nodes."""
 
-from itertools import count
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.sources.scratch import materialize
+from fareline.sources.scratch import advance, materialize
 
 
 def cheapest_paths(edges: DataFrame) -> DataFrame:
@@ -18,17 +18,16 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
     onward = edges.select(
         F.col("source").alias("target"), F.col("target").alias("end"), F.col("cost").alias("extra")
     )
-    best = improved = edges.select("source", "target", "cost", F.lit(1).alias("legs"))
-    for legs in count(2):
-        if improved.isEmpty():
-            break
+
+    def extend(best: DataFrame, legs: int) -> DataFrame:
         extended = (
-            improved.join(onward, "target")
+            best.where(F.col("legs") == legs - 1)
+            .join(onward, "target")
             .where(F.col("source") != F.col("end"))
             .select("source", "end", F.col("cost") + F.col("extra"), F.lit(legs))
         )
         known_cost = F.min(F.when(F.col("legs") < legs, F.col("cost")))
-        best = materialize(
+        return (
             best.union(extended)
             .groupBy("source", "target")
             .agg(
@@ -36,5 +35,9 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
                 F.when(known_cost == F.min("cost"), F.min("legs")).otherwise(legs).alias("legs"),
             )
         )
-        improved = best.where(F.col("legs") == legs)
+
+    best, legs = edges.select("source", "target", "cost", F.lit(1).alias("legs")), 1
+    while not best.where(F.col("legs") == legs).isEmpty():
+        legs += 1
+        best = advance(best, partial(extend, legs=legs))
     return best

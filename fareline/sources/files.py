@@ -49,13 +49,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def make_temporary(self, prefix: str) -> "Folder":
-        """Create a new, uniquely named folder inside, which goes when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        file_system = self._file_system()
-        file_system.mkdirs(self._location(name))
-        file_system.deleteOnExit(self._location(name))
-        return self / name
+    def make_temporary(self, prefix: str) -> "TemporaryFolder":
+        """Create a new, uniquely named folder inside."""
+        return TemporaryFolder(self, prefix)
 
     def move_to(self, target: "Folder") -> None:
         """Give the folder another path, at which nothing may be yet."""
@@ -91,6 +87,20 @@ class Folder:
         return jvm.hadoop_file_system(self.spark, self.path)
 
 
+class TemporaryFolder(Folder):
+    """A folder that this run has made, and that goes when the application ends at the latest."""
+
+    def __init__(self, parent: Folder, prefix: str) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+        file_system = self._file_system()
+        file_system.mkdirs(self._location())
+        file_system.deleteOnExit(self._location())
+
+    def remove(self) -> None:
+        """Free its space now."""
+        self._file_system().delete(self._location(), True)
+
+
 class Journal:
     """A job's lasting record of its progress: numbered JSON files, of which the last one counts.
 

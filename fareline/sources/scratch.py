@@ -1,15 +1,21 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.sources.files import Folder
+from fareline.sources.files import Folder, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Where each materialized frame lies, and what the current step of `advance` has materialized.
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_of_step: ContextVar[list[TemporaryFolder]] = ContextVar("of_step")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -22,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new, empty shared folder that lasts as long as the application."""
     return Folder(spark, shared_root(spark)).make_temporary("fareline")
 
@@ -34,9 +40,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     size for the choice of join strategy, and its readers skip the columns they do not use.
     """
     spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    rows.write.parquet((folder / "rows").path)
+    stored = spark.read.schema(rows.schema).parquet((folder / "rows").path)
+    _folders[stored] = folder
+    _of_step.get([]).append(folder)
+    return stored
+
+
+def advance(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Materialize the next state of a loop, and free the space that led up to it.
+
+    That is whatever the step materialized, and the earlier state if it came from ``materialize``.
+    """
+    spent: list[TemporaryFolder] = []
+    outside = _of_step.set(spent)
+    try:
+        following = step(state)
+    finally:
+        _of_step.reset(outside)
+    following = materialize(following)
+    for folder in filter(None, [*spent, _folders.pop(state, None)]):
+        folder.remove()
+    return following
 
 
 @contextmanager

@@ -4,6 +4,7 @@ from decimal import Decimal
 from math import nan
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameReader
@@ -80,6 +81,22 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     assert all(str(tmp_path) in file for file in stored.inputFiles())
 
 
+def test_a_loop_frees_its_earlier_states_but_never_its_input(spark, tmp_path):
+    def step(rows):
+        helpers.append(scratch.materialize(rows.withColumn("id", F.col("id") + 1)))
+        return helpers[-1]
+
+    def is_there(rows):
+        return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+
+    spark.range(2).write.parquet(str(tmp_path / "input"))
+    states, helpers = [spark.read.parquet(str(tmp_path / "input"))], []
+    for _ in range(2):
+        states.append(scratch.advance(states[-1], step))
+    assert list(map(is_there, states + helpers)) == [True, False, True, False, False]
+    assert_rows(states[-1], [(2,), (3,)])
+
+
 def session_without_shared_folder(master):
     folders = []
     context = SimpleNamespace(
