@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 last return the columns that they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.cli import main
@@ -12,7 +14,7 @@ from fareline.llm.jaccard_join import JaccardJoin
 from fareline.llm.queries import training_pieces
 from fareline.llm.secret_scan import redact_secrets
 from fareline.llm.toxicity import drop_toxic, learn_lexicon
-from fareline.sources.scratch import materialize
+from fareline.sources.scratch import advance
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents, writing each result as Parquet and reading it back."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = advance(docs, partial(stage, spark, sf_dir=sf_dir))
     return docs
 
 
