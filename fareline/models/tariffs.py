@@ -115,7 +115,7 @@ def robust_monthly_tariffs(
     of each tariff tried so far they lie on. The cells' means have exactly the trips' error under
     those tariffs, and never more under any other. So the best fit to the cells is both the next
     tariff to try and a floor under the least error. A month is done once its error is within a
-    share ``tolerance`` of the floor, which takes two or three passes. Otherwise the job fails.
+    share ``tolerance`` of the floor, usually after two or three passes. Otherwise the job fails.
     """
     month = trip.pickup_month().alias("pickup_month")
     points = trips.select(month, "trip_distance", trip.minutes().alias("minutes"), "fare_amount")

@@ -1,7 +1,6 @@
 """Jobs that bring stored trips and summaries in line with the log of corrections."""
 
 import math
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from fareline.operators.changes import (
     winning_changes,
 )
 from fareline.operators.digests import digest_of, digests_by
+from fareline.operators.duplicates import once_per_id
 from fareline.operators.joins import broadcast_if_small, join_null_safe, without_floods
 from fareline.plans.inputs import read_valid
 from fareline.rules import DEFAULT_YEAR
@@ -27,6 +27,9 @@ from fareline.sources.scratch import materialize
 from fareline.sources.snapshots import SnapshotTable, parts_of
 from fareline.sources.tables import read_corrections, read_trips
 
+# The number of rows and the digest of their ids, for each load month.
+Loads = dict[str, list[int]]
+
 # The part for trips that the log inserted, which have no load time.
 _INSERTED = "0"
 
@@ -47,38 +50,43 @@ def corrections_merge(
     only once fully written.
     """
     table = SnapshotTable(OutputFolder(spark, output_dir) / "corrected_trips")
-    trips, month = uncorrected(read_trips(spark, data_dir)), _load_month()
+    trips = uncorrected(read_trips(spark, data_dir))
     winners = winning_changes(read_corrections(spark, data_dir))
-    known, delivered = table.notes(), digests_by(trips, month, "trip_id")
-    with_new_trips = _months_with_new_trips(table, trips, delivered)
-
-    stored, inserted = table.read(schema=trips.schema), table.read([_INSERTED], trips.schema)
-    changes = materialize(unapplied_changes(stored, winners))
-    if table.exists():
-        if not with_new_trips and changes.isEmpty():
-            table.note(known | delivered)
-            return _merged_trips(table)
-        # What the log inserted is applied anew, as the warehouse may have delivered it meanwhile.
-        changes = materialize(latest_per_trip(changes.unionByName(as_changes(inserted))))
-
-    fresh = without_floods(trips.where(month.isin([int(m) for m in with_new_trips])), "trip_id")
-    loaded = stored.where(F.isnotnull("loaded_at")).unionByName(fresh)
-    changed_ids = broadcast_if_small(changes.select("trip_id"))
-    homes = loaded.select("trip_id", "loaded_at").join(changed_ids, "trip_id", "left_semi")
-    changes = changes.join(homes.dropDuplicates(["trip_id"]), "trip_id", "left")
-    months = []
+    loads = table.notes() | digests_by(trips, _load_month(), "trip_id")
+    clusters = [_load_month(), _bucket(spark, loads)]
     if table.exists():
-        changes = materialize(changes)
-        months = list({*with_new_trips, *parts_of(changes, month)} - {_INSERTED})
+        _merge_news(table, trips, winners, loads, clusters)
+    else:
+        changes = _with_load_times(materialize(winners), trips)
+        merged = apply_changes(without_floods(trips, "trip_id"), changes, clusters)
+        table.replace_parts(merged, _load_month(), notes=loads)
+    return table.read().where("not deleted").select("trip_id", *TRIP_VALUES, "last_change_id")
 
-    rows = table.read(months, trips.schema).unionByName(fresh)
-    merged = apply_changes(rows, changes, [month, _bucket(spark, known | delivered)])
-    table.replace_parts(merged, month, [*months, _INSERTED], notes=known | delivered)
-    return _merged_trips(table)
 
+def _merge_news(
+    table: SnapshotTable, trips: DataFrame, winners: DataFrame, loads: Loads, clusters: list[Column]
+) -> None:
+    """Find what is new from a few narrow columns, and rewrite just the parts that it falls into."""
+    with_new_trips = _months_with_new_trips(table, trips, loads)
+    changes = materialize(unapplied_changes(table.read(), winners))
+    if not with_new_trips and changes.isEmpty():
+        table.note(loads)
+        return
 
-def _merged_trips(table: SnapshotTable) -> DataFrame:
-    return table.read().where("not deleted").select("trip_id", *TRIP_VALUES, "last_change_id")
+    fresh = without_floods(_of_months(trips, with_new_trips), "trip_id")
+    loaded = table.read().where(F.isnotnull("loaded_at")).unionByName(fresh)
+    # What the log inserted is applied anew, since the warehouse may have delivered it meanwhile.
+    changes = latest_per_trip(changes.unionByName(as_changes(table.read([_INSERTED]))))
+    changes = materialize(_with_load_times(materialize(changes), loaded))
+    months = {*with_new_trips, *parts_of(changes, _load_month())} - {_INSERTED}
+    merged = apply_changes(table.read(months).unionByName(fresh), changes, clusters)
+    table.replace_parts(merged, _load_month(), [*months, _INSERTED], notes=loads)
+
+
+def _with_load_times(changes: DataFrame, trips: DataFrame) -> DataFrame:
+    """Give stored changes the ``loaded_at`` of their trip, or null if there is none."""
+    changed = trips.join(broadcast_if_small(changes.select("trip_id")), "trip_id", "left_semi")
+    return changes.join(once_per_id(changed, "loaded_at"), "trip_id", "left")
 
 
 def _load_month() -> Column:
@@ -86,20 +94,22 @@ def _load_month() -> Column:
     return F.coalesce(100 * F.year("loaded_at") + F.month("loaded_at"), F.lit(int(_INSERTED)))
 
 
-def _months_with_new_trips(
-    table: SnapshotTable, trips: DataFrame, delivered: Mapping[str, list[int]]
-) -> list[str]:
-    known, month = table.notes(), _load_month()
-    months = [label for label in delivered if label not in known]
-    if altered := [label for label in known if delivered.get(label, known[label]) != known[label]]:
-        again = trips.where(month.isin([int(label) for label in altered]))
-        months += parts_of(again.join(table.read(altered), "trip_id", "left_anti"), month)
+def _of_months(trips: DataFrame, months: list[str]) -> DataFrame:
+    return trips.where(_load_month().isin([int(month) for month in months]))
+
+
+def _months_with_new_trips(table: SnapshotTable, trips: DataFrame, loads: Loads) -> list[str]:
+    known = table.notes()
+    months = [month for month in loads if month not in known]
+    if altered := [month for month in known if loads[month] != known[month]]:
+        new_trips = _of_months(trips, altered).join(table.read(altered), "trip_id", "left_anti")
+        months += parts_of(new_trips, _load_month())
     return months
 
 
-def _bucket(spark: SparkSession, months: Mapping[str, list[int]]) -> Column:
+def _bucket(spark: SparkSession, loads: Loads) -> Column:
     """Divides each load month by id into as many files as its size calls for."""
-    sizes = {int(label): size for label, (size, _) in months.items()}
+    sizes = {int(label): size for label, (size, _) in loads.items()}
     sizes[int(_INSERTED)] = max(sizes.values(), default=1)
     even = sum(sizes.values()) / (_BUCKETS_PER_TASK * shuffle_partitions(spark))
     counts = [math.ceil(size / max(even, rows_per_task(spark))) for size in sizes.values()]

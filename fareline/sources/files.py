@@ -98,7 +98,9 @@ class TemporaryFolder(Folder):
 
     def remove(self) -> None:
         """Free its space now."""
-        self._file_system().delete(self._location(), True)
+        file_system = self._file_system()
+        file_system.delete(self._location(), True)
+        file_system.cancelDeleteOnExit(self._location())
 
 
 class Journal:

@@ -24,8 +24,8 @@ from fareline.sources.tables import table_location
 
 REQUIRED = ("file_month", *schemas.TRIP_VALUES)
 
-# The month in a path such as trips_2022-12.parquet, be that a file or a folder of files.
-_MONTH_IN_PATH = r".*(?<!\d)(\d{4}-(?:0[1-9]|1[0-2]))(?:\.parquet)?(?:/|$)"
+# The month of a file or folder named like trips_2022-12.parquet or file_month=2022-12.
+_MONTH_IN_PATH = r".*(?:file_month=|(?<!\d)(?=.{7}\.parquet(?:/|$)))(\d{4}-(?:0[1-9]|1[0-2]))"
 
 # Values that no meter records, by type.
 _MARKERS = {
@@ -74,7 +74,7 @@ def read_monthly_files(
             return _conformed(files)
         # Only a filter on the stored column lets the reader skip the other months.
         files = files.where(F.col("file_month").isin(month, F.expr(_MARKERS["string"])))
-        return _conformed(files).where(F.col("file_month") == month)
+        return _conformed(files).where(F.coalesce("file_month", F.lit(month)) == month)
 
     trips = reduce(
         lambda some, more: some.unionByName(more, allowMissingColumns=True),

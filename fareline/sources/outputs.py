@@ -23,9 +23,8 @@ def year_table(name: str, year: int) -> str:
 class Draft:
     """Tables that are written first and then published together, or not at all."""
 
-    def __init__(self, output: Folder) -> None:
-        self._output = output
-        self._folder = (output / "_drafts").make_temporary(f"{datetime.now():%Y%m%dT%H%M%S}")
+    def __init__(self, output: Folder, folder: Folder) -> None:
+        self._output, self._folder = output, folder
         self._names: dict[str, None] = {}
 
     def path_for(self, name: str) -> str:
@@ -97,9 +96,13 @@ class OutputFolder(Folder):
     @contextmanager
     def draft(self) -> Iterator[Draft]:
         """Publish what a block writes, unless the block fails."""
-        draft = Draft(self)
-        yield draft
-        draft.publish()
+        folder = (self / "_drafts").make_temporary(f"{datetime.now():%Y%m%dT%H%M%S}")
+        try:
+            draft = Draft(self, folder)
+            yield draft
+            draft.publish()
+        finally:
+            folder.remove()
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store rows in place of the whole table, and return the table as stored."""

@@ -19,6 +19,7 @@ from fareline.sources.outputs import OutputFolder
 
 Span = tuple[int, int]
 
+_PREFIX = "segment="
 _FOLDED_AT_ONCE = 4
 _MOST_SPANS = 32
 
@@ -109,7 +110,7 @@ class Ledger:
         return spark.read.schema(self._schema).parquet(*((table / s.folder).path for s in segments))
 
     def _write(self, rows: DataFrame, batch_id: int) -> list[_Segment]:
-        folder = f"segment={batch_id}-{uuid.uuid4().hex}"
+        folder = f"{_PREFIX}{batch_id}-{uuid.uuid4().hex}"
         path = (self._output / self._name / folder).path
         rows.sortWithinPartitions(self._key).write.parquet(path)
         written = self._output.spark.read.schema(self._schema).parquet(path)
@@ -130,9 +131,8 @@ class Ledger:
 
     def _withdraw_unlisted(self) -> None:
         """Take folded and unfinished folders out of the table, so plain readers can use it too."""
-        listed = {part.folder for part in self._segments()}
-        unlisted = [name for name in (self._output / self._name).names() if name not in listed]
-        if unlisted:
+        folders = {name for name in (self._output / self._name).names() if name.startswith(_PREFIX)}
+        if unlisted := folders - {part.folder for part in self._segments()}:
             with self._output.draft() as draft:
                 for name in unlisted:
                     draft.path_for(f"{self._name}/{name}")

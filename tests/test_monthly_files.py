@@ -45,6 +45,7 @@ def files(data_dir):
         ("s3a://taxi/2021-01/yellow_2022-12.parquet", "2022-12"),
         ("/trips_2022-12.parquet/part-00000-aaaaaaaa-2019-11ef-8a0b.snappy.parquet", "2022-12"),
         ("/trips/file_month=2023-01/part-0.parquet", "2023-01"),
+        ("/downloads/2024-05/trips.parquet", None),
         ("/trips_2022-13.parquet", None),
         ("/trips_2022-12-01.parquet", None),
     ],
