@@ -20,8 +20,10 @@ from pyspark.sql.types import NumericType, TimestampNTZType
 from pyspark.sql.window import WindowSpec
 
 from fareline.functions.clock import epoch_micros
+from fareline.functions.figures import total
 from fareline.operators.joins import hot_values
 from fareline.session import rows_per_task, shuffle_partitions
+from fareline.sources.jvm import estimated_bytes
 from fareline.sources.scratch import materialize
 
 # Whole-number positions lie strictly between this and its negative.
@@ -35,6 +37,9 @@ _SLICE, _LANE, _CARRIED, _NUMBER = "_slice", "_lane", "_carried", "_number"
 _SLICES_PER_TASK = 8
 _PROBES_PER_SLICE = 20
 
+# A wider row counts as several when the number of tasks is chosen.
+_USUAL_ROW_BYTES = 100
+
 
 def running_totals(
     rows: DataFrame,
@@ -42,14 +47,16 @@ def running_totals(
     position: str,
     amounts: Sequence[str],
     ties: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Add, per amount, its sum up to and including each row and its sum over the whole group.
 
     The new columns are ``<amount>_so_far`` and ``<amount>_total``. Rows that share a position
     follow each other in the order of ``ties``. If there may be many, the first of those must be a
-    number, by which a crowded position is sliced further.
+    number, by which a crowded position is sliced further. For rows of very different sizes, name
+    the column by whose ``weight`` the slices should be even.
     """
-    rows = _sliced(materialize(rows), position, ties)
+    rows = _sliced(materialize(rows), position, ties, weight)
     by_slice = Window.partitionBy(*keys).orderBy(_SLICE)
     earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     whole = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -119,28 +126,30 @@ def aggregates_around(
     return _within_slices(rows, carried, windows).drop(_LANE)
 
 
-def _sliced(stored: DataFrame, position: str, ties: Sequence[str]) -> DataFrame:
+def _sliced(stored: DataFrame, position: str, ties: Sequence[str], weight: str | None) -> DataFrame:
     """Number the slices of stored rows in their order."""
     is_time = isinstance(stored.schema[position].dataType, TimestampNTZType)
     number = epoch_micros(F.col(position)) if is_time else F.col(position)
-    borders = _borders(stored, number)
+    borders = _borders(stored, number, weight)
     rows, crowded = _numbered(stored, number, _splits(borders), _SLICE), list(_crowded(borders))
     if not (crowded and ties and isinstance(stored.schema[ties[0]].dataType, NumericType)):
         return rows
 
     # A crowded position is a border, so its rows lead their slice and any others follow them.
     is_crowded, tie = number.isin(crowded), F.coalesce(ties[0], F.lit(-math.inf))
-    splits = _splits(_borders(stored.where(is_crowded), tie))
+    splits = _splits(_borders(stored.where(is_crowded), tie, weight))
     rows = _numbered(rows, F.when(is_crowded, tie).otherwise(math.inf), splits, _LANE)
     return rows.withColumn(_SLICE, F.col(_SLICE) * len(splits) + F.col(_LANE)).drop(_LANE)
 
 
-def _borders(stored: DataFrame, number: Column) -> list[float]:
+def _borders(stored: DataFrame, number: Column, weight: str | None = None) -> list[float]:
     """Even quantiles of a number, as many as the rows call for."""
-    spark, size = stored.sparkSession, max(stored.count(), 1)
+    spark, chances = stored.sparkSession, F.col(weight) if weight else F.lit(1)
+    size, all_chances = stored.agg(F.count("*"), total(chances)).first()
+    size = max(size, estimated_bytes(stored) / _USUAL_ROW_BYTES, 1)
     tasks = min(math.ceil(size / rows_per_task(spark)), shuffle_partitions(spark))
     slices = _SLICES_PER_TASK * tasks
-    probes = stored.sample(min(1.0, _PROBES_PER_SLICE * slices / size), seed=0)
+    probes = stored.where(F.rand(seed=0) * all_chances / (_PROBES_PER_SLICE * slices) < chances)
     shares = [index / slices for index in range(1, slices)]
     numbers = probes.select(number.cast("double").alias(_NUMBER))
     return numbers.approxQuantile(_NUMBER, shares, relativeError=0.1 / slices)
