@@ -101,7 +101,10 @@ def pack(
     )
     position = F.shiftleft("curve_key", spare_bits) + F.pmod(F.xxhash64("doc_id"), 1 << spare_bits)
     located = located.withColumn("position", position)
-    laid_out = running_totals(located, [], "position", ["doc_tokens"], ties=["doc_id", "ids"])
+    # Long documents have similar vectors and gather on the curve, so tasks are evened by tokens.
+    laid_out = running_totals(
+        located, [], "position", ["doc_tokens"], ties=["doc_id", "ids"], weight="doc_tokens"
+    )
     return laid_out.drop("position", "doc_tokens_total").mapInArrow(cut, _PIECES)
 
 
