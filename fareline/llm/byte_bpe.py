@@ -34,6 +34,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # So many pieces at the end of a cut text could come out otherwise if the text went on.
 _UNSURE_PIECES = 3
 
+# A task that encodes and decodes has two Python workers, so each gets smaller batches than usual.
+_BYTES_ENCODED_AT_ONCE = 1 << 21
 _IDS_DECODED_AT_ONCE = 1 << 18
 
 _CHUNKS = "doc_id long, key binary, number int, is_last boolean, text string"
@@ -154,7 +156,7 @@ class ByteBpe:
                 )
 
         def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in bounded(batches, "text"):
+            for batch in bounded(batches, "text", _BYTES_ENCODED_AT_ONCE):
                 pieces, in_step = zip(
                     *(
                         _own_pieces(shared.value, chunk, chunk_chars, overlap_chars)

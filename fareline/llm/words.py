@@ -69,6 +69,7 @@ class WordMemo:
         lengths = (self._borders[entries + 1] - starts)[uses]
         values = self._values[ranges(starts[uses], lengths)]
         self._shrink()
+        pa.default_memory_pool().release_unused()
         return values, borders_of(lengths)
 
     def _add(
