@@ -1,10 +1,16 @@
 """Connected components."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.operators.joins import look_up
-from fareline.sources.scratch import materialize
+from fareline.session import shuffle_partitions
+from fareline.sources.scratch import advance, materialize
+
+# Lanes reach tasks by their hash, so it takes several per task to even out the load.
+_LANES_PER_TASK = 4
+_SMALLEST_HUB = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -12,42 +18,69 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The lowest node of a component has no row of its own. Edges are rewired by alternating
     large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and
-    Beyond", 2014), so a chain of any length takes only a logarithmic number of steps.
+    Beyond", 2014), so a chain of any length takes only a logarithmic number of steps. Each step is
+    a window over a node's edges, and the edges of a hub are spread over all tasks.
     """
     edges = materialize(
         edges.where(F.col("source") != F.col("target")).select(
             F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
         )
     )
-    while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.toDF("node", "component")
-
+    while True:
+        is_unsettled, hubs = _inspect(edges)
+        if not is_unsettled:
+            return edges.toDF("node", "component")
+        edges = advance(edges, partial(_rewired, hubs=hubs))
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
+def _inspect(edges: DataFrame) -> tuple[bool, dict[int, int]]:
+    """Whether the edges are not yet stars, and each hub with its lowest neighbour.
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's higher neighbours to its lowest one. A large component's centre is hot."""
-    lowest = materialize(_lowest_neighbours(edges).toDF("low", "lowest"))
-    return look_up(edges, lowest, ["low"], "left").select(
-        "high", F.coalesce("lowest", "low").alias("low")
+    In a star, a node that has a lower neighbour has no other edge. A hub would fill half a task or
+    more, so there are at most two per task.
+    """
+    node, lowest, degree = map(F.col, ("node", "lowest", "degree"))
+    is_hub = degree >= max(edges.count() / shuffle_partitions(edges.sparkSession), _SMALLEST_HUB)
+    is_unsettled, hubs = (
+        _both_ways(edges)
+        .groupBy(node)
+        .agg(F.min("other").alias("lowest"), F.count("*").alias("degree"))
+        .agg(
+            F.count_if((lowest < node) & (degree > 1)) > 0,
+            F.collect_list(F.when(is_hub, F.struct(node, lowest))),
+        )
+        .first()
     )
+    return is_unsettled, dict(hubs)
+
+
+def _rewired(edges: DataFrame, hubs: dict[int, int]) -> DataFrame:
+    """Both steps. A hub's edges are dealt into lanes, which are all told its lowest neighbour."""
+    ends, lanes = _both_ways(edges), _LANES_PER_TASK * shuffle_partitions(edges.sparkSession)
+    node, other, high, low = map(F.col, ("node", "other", "high", "low"))
+    lowest_of_hubs = F.map_from_arrays(F.lit(list(hubs)), F.lit(list(hubs.values())))
+
+    def told(centre: Column) -> Column:
+        return F.when(centre.isin(*hubs), lowest_of_hubs.cast("map<long, long>")[centre])
+
+    def lowest_in_lane(centre: Column, neighbour: Column) -> Column:
+        lane = F.when(centre.isin(*hubs), F.pmod(F.hash(neighbour), lanes))
+        return F.min(neighbour).over(Window.partitionBy(centre, lane))
 
+    # Large star: hand each node's higher neighbours to its lowest one.
+    lowest = F.least(node, lowest_in_lane(node, other), told(node))
+    edges = ends.withColumns({"high": other, "low": lowest}).where(other > node)
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node and its lower neighbours to the lowest of them. A high centre is hot."""
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    # Small star: attach each node and its lower neighbours to the lowest of them.
+    moved = F.explode(F.array(low, F.when(low == F.col("in_lane"), high)))
     return (
-        look_up(edges, materialize(_lowest_neighbours(edges)), ["high"])
-        .select(moved.alias("high"), F.col("lowest").alias("low"))
+        edges.withColumn("in_lane", lowest_in_lane(high, low))
+        .select(moved, F.least("in_lane", told(high)))
+        .toDF("high", "low")
+        .where(high > low)
         .distinct()
     )
 
 
-def _forms_stars(edges: DataFrame) -> bool:
-    """Every node that has a lower neighbour has no other edge."""
-    ends = edges.unpivot([], ["high", "low"], "end", "node")
-    is_unsettled = F.bool_or(F.col("end") == "high") & (F.count("*") > 1)
-    return ends.groupBy("node").agg(is_unsettled.alias("unsettled")).where("unsettled").isEmpty()
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "other"))

@@ -110,6 +110,14 @@ def test_components_of_a_long_shuffled_chain(spark):
     assert_rows(found, [(node, 10) for node in range(11, 310)] + [(2, 1)])
 
 
+def test_components_around_low_middle_and_high_hubs(spark, as_if_large):
+    hubs = {0: range(1, 400), 600: range(400, 800), 1199: range(800, 1199)}
+    edges = [(hub, node) for hub, nodes in hubs.items() for node in nodes] + [(399, 1000)]
+    found = connected_components(spark.createDataFrame(edges, "source long, target long"))
+    expected = [(node, 400 if 400 < node < 800 else 0) for node in range(1, 1200) if node != 400]
+    assert_rows(found, expected)
+
+
 def test_near_duplicates_match_all_pairs(spark, tmp_path, either_size):
     chance = random.Random(5)
 
