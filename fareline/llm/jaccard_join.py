@@ -69,11 +69,15 @@ class JaccardJoin:
         The class id is the smallest id in the class, null if it has none. The links are the other
         rows whose similarity reaches the threshold, copies included.
         """
-        firsts = self._texts.groupBy("component").agg(F.min("first_id").alias("class_id"))
-        texts = look_up(self._texts, materialize(firsts), ["component"])
+        linked = self._texts.where(F.col("n_links") > 0)
+        firsts = materialize(linked.groupBy("component").agg(F.min("first_id").alias("class_id")))
+        linked = look_up(linked, firsts, ["component"]).select("digest", "class_id", "n_links")
         rows = ids_and_texts(self._docs).select("doc_id", _digest().alias("digest"))
-        rows = look_up(materialize(rows), materialize(texts), ["digest"])
-        return rows.select("doc_id", "class_id", "n_links")
+        return look_up(materialize(rows), materialize(linked), ["digest"], "left").select(
+            "doc_id",
+            F.coalesce("class_id", "doc_id").alias("class_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        )
 
     def one_per_class(self) -> DataFrame:
         """Of each class, exactly one row with the smallest id, with all its columns unchanged."""
@@ -157,12 +161,8 @@ def _verify(members: DataFrame, width: int, threshold: float) -> DataFrame:
             found = pa.record_batch({"node": nodes, "links": links, "root": roots})
             yield found.filter(links > 0)
 
-    members = with_cores(members, is_core)
-    cores = members.select("node", "copies", "hub").dropna()
-    core_copies = cores.groupBy("hub").agg(F.sum("copies").alias("all_copies"))
-    within_cores = look_up(cores, materialize(core_copies), ["hub"]).select(
-        "node", F.col("all_copies") - F.col("copies"), "hub"
-    )
+    members = with_cores(members, is_core, summed=["copies"])
+    within_cores = members.select("node", F.col("core_copies") - F.col("copies"), "hub").dropna()
     tiles = in_tiles(members, F.col("node"))
     return tiles.mapInArrow(verify, "node long, links long, root long").union(within_cores)
 

@@ -31,14 +31,15 @@ _TILE = ("group", "low_block", "high_block")
 _PANEL_MEMBERS = 9
 
 
-def with_cores(members: DataFrame, is_core: CoreTest) -> DataFrame:
+def with_cores(members: DataFrame, is_core: CoreTest, summed: Sequence[str] = ()) -> DataFrame:
     """Prepare members for ``in_tiles``. Those of a core get its lowest node as their ``hub``.
 
     A member has a ``group``, a ``node``, the share of a block that it fills as ``load``, and the
-    ``blocks`` that its whole group fills.
+    ``blocks`` that its whole group fills. The core's sum of each ``summed`` is ``core_<name>``.
     """
     members = materialize(members)
-    whole = {"hub": F.lit(None).cast("long"), "outer_blocks": F.lit(1), "core_blocks": F.lit(0)}
+    whole = {"hub": F.lit(None).cast("long"), "outer_blocks": F.lit(1)}
+    whole |= {f"core_{name}": F.lit(0) for name in ("blocks", *summed)}
     small, crowded = members.where("blocks = 1").withColumns(whole), members.where("blocks > 1")
     if crowded.isEmpty():
         return small
@@ -63,6 +64,7 @@ def with_cores(members: DataFrame, is_core: CoreTest) -> DataFrame:
         F.min(F.when(in_core, F.col("node"))).alias("hub"),
         F.ceil(total_if(~in_core, "load")).alias("outer_blocks"),
         F.ceil(total_if(in_core, "load")).alias("core_blocks"),
+        *(total_if(in_core, name).alias(f"core_{name}") for name in summed),
     )
     shaped = look_up(judged, materialize(shapes), ["group"])
     return small.unionByName(shaped.withColumn("hub", F.when(in_core, F.col("hub"))).drop(in_core))
