@@ -17,6 +17,10 @@ _SESSION_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every Column operation slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to its session, and looking for them slows every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Loops and micro-batches come back to more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
