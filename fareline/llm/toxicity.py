@@ -69,9 +69,9 @@ def learn_lexicon(
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return base
-    tasks = 1 + sum(sizes.values()) // _EXAMPLES_PER_TASK
-    examples = _without_near_copies(examples).repartition(tasks)
-    candidates = _candidates(examples, base).orderBy(F.desc("evidence"), "term").take(max_terms)
+    examples = _without_near_copies(examples)
+    spread = examples.repartition(1 + sum(sizes.values()) // _EXAMPLES_PER_TASK)
+    candidates = _candidates(spread, base).orderBy(F.desc("evidence"), "term").take(max_terms)
     evidence = _without_idle_stems({c.term: c.evidence for c in candidates})
     backed = _backed_terms(examples, replace(base, weights=evidence))
     learnt = {c.term: c.weight for c in candidates if c.term in backed}
