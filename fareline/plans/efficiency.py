@@ -120,10 +120,15 @@ def trip_efficiency_ranks(
     """
     trips = with_ratios(read_trusted(spark, data_dir, year, rules).where(trip.is_kpi_eligible()))
     keys = ["pickup_location_id", "fare_per_mile"]
-    counts = materialize(value_counts(trips, *keys))
-    in_zone = rank_values(counts, ["pickup_location_id"], "fare_per_mile", "zone_rank")
-    in_city = rank_values(merge_counts(counts, "fare_per_mile"), [], "fare_per_mile", "city_rank")
-    ranks = materialize(in_zone.join(in_city, "fare_per_mile"))
+    counts = (
+        value_counts(trips, *keys)
+        .groupingSets([keys, ["fare_per_mile"]], *keys)
+        .agg(F.sum("trips").alias("trips"), (F.grouping(keys[0]) == 1).alias("citywide"))
+    )
+    ranks = rank_values(counts, ["citywide", "pickup_location_id"], "fare_per_mile", "zone_rank")
+    # A quotient has one row for the city and at most one per location.
+    in_city = F.max_by("zone_rank", "citywide").over(Window.partitionBy("fare_per_mile"))
+    ranks = materialize(ranks.withColumn("city_rank", in_city).where("not citywide"))
     return look_up(trips, ranks, keys, null_safe=True).select(
         "trip_id", *keys, "fare_per_min", "speed_mph", "city_rank", "zone_rank"
     )
