@@ -3,8 +3,8 @@
 By the triangle inequality, a query and a row are at least as far apart as their distances to any
 pivot differ. The largest such difference bounds their inner product from above, since
 ``2 q.x = |q|^2 + |x|^2 - |q - x|^2``. Rows are scored in the order of that bound, until it falls
-below the k-th best score. How much this saves depends on the data: nearly everything for vectors
-in clusters, and nothing for vectors spread evenly over many dimensions.
+below the k-th best score. How much this saves depends on the data: most of the work for vectors
+in clusters, and little for vectors spread evenly over many dimensions.
 """
 
 from collections.abc import Iterator
