@@ -11,7 +11,7 @@ seam, as when one pre-token covers the whole overlap, the rest of that text is s
 import base64
 import hashlib
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from fareline.llm.arrays import binary_column, borders_of, bounded, bytes_of, list_column
 from fareline.llm.inputs import ids_and_texts
 from fareline.llm.merging import merge_pairs
+from fareline.llm.new_characters import UNASSIGNED, unknown_to_tiktoken
 from fareline.llm.sharing import share
 from fareline.llm.words import WordMemo
 
@@ -52,10 +53,16 @@ class _Vocabulary:
         tokens = {rank: token for token, rank in self._ranks.items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
         self._pattern = regex.compile(pattern)
+        self._too_new = unknown_to_tiktoken()
         self._memo = WordMemo(np.int32)
 
     def split(self, text: str) -> list[str]:
-        return self._pattern.findall(text, concurrent=False)
+        """The pre-tokens as ``tiktoken`` finds them, also among characters newer than it is."""
+        masked, masks = self._too_new.subn(UNASSIGNED, text)
+        pieces = self._pattern.findall(masked, concurrent=False)
+        if not masks:
+            return pieces
+        return [text[start:end] for start, end in pairwise(_boundaries(pieces))]
 
     def encode(self, pieces: Sequence[pa.Array]) -> pa.Array:
         """The ids of each text, which is given as its pieces."""

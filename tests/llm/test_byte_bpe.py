@@ -2,11 +2,13 @@
 
 import base64
 import random
+import sys
 from hashlib import sha256
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from fareline.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
@@ -48,6 +50,13 @@ def test_seams_fall_anywhere(spark, codec, chunk_chars, overlap_chars):
     assert bag(codec.decode(encoded)) == round_trips(rows, library())
 
 
+def test_every_assigned_character_is_split_as_the_library_splits_it(spark, codec):
+    assigned = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(sys.maxunicode))))
+    # After a letter or digit, 's is one token; after anything else, the apostrophe is cut off.
+    rows = [(n, "'s".join(assigned[n : n + 8000]) + "'s") for n in range(0, len(assigned), 8000)]
+    assert bag(codec.decode(codec.encode(documents(spark, rows)))) == round_trips(rows, library())
+
+
 def test_scans_that_never_meet_are_done_again(spark):
     in_threes, name = r"\p{N}{1,3}|\P{N}", "byte_bpe_multi_50k.tiktoken"
     rows = [(1, "ab " * 30 + "1234567890" * 50 + " cd" * 30)]
