@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from fareline.llm import inputs, packing, secret_scan, toxicity, url_filter
 from fareline.llm.byte_bpe import ByteBpe
 from fareline.llm.hash_forest import NeighbourIndex
+from fareline.llm.insults import COMMON_INSULTS
 from fareline.llm.jaccard_join import JaccardJoin
+from fareline.llm.lexicon import Lexicon
 from fareline.llm.pivot_search import PivotIndex
 from fareline.llm.token_counts import count_tokens
 from fareline.llm.token_files import TokenStore
@@ -28,11 +30,16 @@ SITE_RULES = (
 )
 
 
+def corpus_lexicon(docs: DataFrame, data_dir: str) -> Lexicon:
+    """The common insults, corrected and extended by the labels that are not held out."""
+    labels = inputs.read_training_labels(docs.sparkSession, data_dir)
+    return toxicity.learn_lexicon(docs, labels, presumed=COMMON_INSULTS)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a lexicon learnt from the labels that are not held out."""
+    """Score every document with the corpus's lexicon, and mark those whose label it never saw."""
     docs = inputs.read_documents(spark, data_dir)
-    lexicon = toxicity.learn_lexicon(docs, inputs.read_training_labels(spark, data_dir))
-    return toxicity.score_documents(docs, lexicon).select(
+    return toxicity.score_documents(docs, corpus_lexicon(docs, data_dir)).select(
         "doc_id",
         inputs.is_held_out(F.col("doc_id")).alias("held_out"),
         "score",

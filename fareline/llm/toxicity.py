@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon, which can be learnt from labelled documents."""
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -23,6 +23,9 @@ STEM_LENGTHS = range(4, 9)
 # of its 95% confidence interval. The least weight takes three toxic documents and no clean one.
 _Z, _LEAST_WEIGHT = 1.96, 0.4
 
+# A presumed term starts as if so many toxic documents held it.
+_PRESUMED_EXAMPLES = 3
+
 # A document backs those of its terms that have this share of its best term's evidence.
 _BACKED_SHARE = 1 / 3
 
@@ -31,6 +34,7 @@ _BANDS, _SHINGLE_WORDS = 16, 5
 
 _EXAMPLES_PER_TASK = 1500
 _STEPS_PER_DOUBLING = 4
+_COUNTS = "term string, some long, total long"
 
 
 def score_documents(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -55,6 +59,7 @@ def learn_lexicon(
     labels: DataFrame,
     base: Lexicon = Lexicon(),
     *,
+    presumed: Collection[str] = (),
     max_examples: int = 50_000,
     max_terms: int = 20_000,
 ) -> Lexicon:
@@ -62,19 +67,24 @@ def learn_lexicon(
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``max_examples`` labelled ids are
     used, drawn by a hash, and at most ``max_terms`` terms are learnt. Null ids and labels are
-    skipped, conflicting labels count as toxic, and copies and near copies count about once. Without
-    examples of both kinds the result is ``base``, whose own weights always stand.
+    skipped, conflicting labels count as toxic, and copies and near copies count about once.
+
+    A ``presumed`` term needs no examples, but its weight rises with the toxic ones that hold it,
+    and clean ones rule it out. Without examples of both kinds, only those terms are added. The
+    weights of ``base`` always stand.
     """
     examples = materialize(_examples(docs, labels, max_examples))
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
-        return base
+        weight = _PRESUMED_EXAMPLES / (_PRESUMED_EXAMPLES + _Z**2)
+        return replace(base, weights=dict.fromkeys(presumed, weight) | dict(base.weights))
     examples = _without_near_copies(examples)
     spread = examples.repartition(1 + sum(sizes.values()) // _EXAMPLES_PER_TASK)
-    candidates = _candidates(spread, base).orderBy(F.desc("evidence"), "term").take(max_terms)
+    ranked = _candidates(spread, base, presumed).orderBy(F.desc("evidence"), "term")
+    candidates = ranked.take(max_terms)
     evidence = _without_idle_stems({c.term: c.evidence for c in candidates})
     backed = _backed_terms(examples, replace(base, weights=evidence))
-    learnt = {c.term: c.weight for c in candidates if c.term in backed}
+    learnt = {c.term: c.weight for c in candidates if c.term in backed or c.term in presumed}
     lexicon = replace(base, weights=learnt | dict(base.weights))
     return replace(lexicon, threshold=_best_threshold(examples, lexicon))
 
@@ -121,22 +131,26 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(kept), "key", "left_semi").drop("key")
 
 
-def _candidates(examples: DataFrame, base: Lexicon) -> DataFrame:
-    """The words and stems found mostly in toxic examples, with their weight and evidence."""
+def _candidates(examples: DataFrame, base: Lexicon, presumed: Collection[str]) -> DataFrame:
+    """The terms found mostly in toxic examples, with their weight and evidence."""
+    prior = Counter(dict.fromkeys(presumed, _PRESUMED_EXAMPLES))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = Matcher(base)
+        matcher = Matcher(replace(base, weights=prior))
         for batch in bounded(batches, "text"):
             in_all, in_toxic = Counter(), Counter()
             for example in batch.to_pylist():
-                words = set(" ".join(matcher.readings(example["text"])).split())
+                readings = matcher.readings(example["text"])
+                words = set(" ".join(readings).split())
                 stems = {word[:n] for n in STEM_LENGTHS for word in words if len(word) > n}
-                terms = [*words, *(f"{stem}*" for stem in stems)]
+                terms = words | {term for _, term in matcher.hits(readings)}
+                terms.update(f"{stem}*" for stem in stems)
                 in_all.update(terms)
                 in_toxic.update(terms if example["toxic"] else ())
             yield _counts_batch(in_toxic, in_all)
 
-    counts = _summed(examples, count)
+    start = examples.sparkSession.createDataFrame(pa.table(_counts_batch(prior, prior)))
+    counts = _summed(examples.mapInArrow(count, _COUNTS).union(start))
     toxic, total = F.col("some"), F.col("total")
     margin = _Z * F.sqrt(toxic * (total - toxic) / total + _Z**2 / 4)
     weight = (toxic + _Z**2 / 2 - margin) / (total + _Z**2)
@@ -172,7 +186,7 @@ def _backed_terms(examples: DataFrame, evidence: Lexicon) -> set[str]:
             backed.update(term for term in terms if evidence.weights[term] >= enough)
         yield _counts_batch(backed, held)
 
-    counts = _summed(examples.where("toxic"), count)
+    counts = _summed(examples.where("toxic").mapInArrow(count, _COUNTS))
     return {row.term for row in counts.where(2 * F.col("some") >= F.col("total")).collect()}
 
 
@@ -186,9 +200,8 @@ def _counts_batch(some: Counter, total: Counter) -> pa.RecordBatch:
     )
 
 
-def _summed(examples: DataFrame, count: Callable) -> DataFrame:
+def _summed(counts: DataFrame) -> DataFrame:
     """Add up the counts per term that each task has made of its examples."""
-    counts = examples.mapInArrow(count, "term string, some long, total long")
     return counts.groupBy("term").agg(F.sum("some").alias("some"), F.sum("total").alias("total"))
 
 

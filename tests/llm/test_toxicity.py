@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from fareline.llm.insults import COMMON_INSULTS
 from fareline.llm.lexicon import PRIOR_WORDS, Lexicon, Matcher
 from fareline.llm.queries import toxicity_scores
 from fareline.llm.toxicity import drop_toxic, learn_lexicon, score_documents
@@ -115,6 +116,22 @@ def test_too_few_examples_leave_the_base(spark, awkward_docs, no_docs):
     assert score_documents(no_docs, Lexicon()).collect() == []
 
 
+def test_labels_strengthen_or_rule_out_presumed_terms(spark):
+    endings = {0: "wex zorkax", 50: "quartzite", 51: "old meadow"}
+    rows = [(n, f"{prose(n, 50)} {endings.get(n, 'wex' * (n < 20))}") for n in range(100)]
+    marks = labels(spark, [(n, int(n < 20)) for n, _ in rows])
+    presumed = ["zorkax", "zorkel", "quartzite", "old meadow"]
+    weights = learn_lexicon(documents(spark, rows), marks, presumed=presumed).weights
+    assert sorted(weights, key=weights.get) == ["zorkel", "zorkax", "wex"]
+
+
+def test_common_insults_are_caught_without_labels(spark, awkward_docs):
+    texts = ["Shut up, you m0r0n", "Ta gueule, connard", "Du Vollidiot", "Cállate, gilipollas"]
+    docs = awkward_docs.union(documents(spark, enumerate(texts, start=900)))
+    lexicon = learn_lexicon(docs, labels(spark, []), presumed=COMMON_INSULTS)
+    assert bag(drop_toxic(docs, lexicon)) == bag(awkward_docs)
+
+
 def test_held_out_accuracy(spark, city):
     truth = dict(stored_rows(city, "labels", "doc_id", "toxic"))
     scores = toxicity_scores(spark, city)
