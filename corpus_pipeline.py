@@ -9,17 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.cli import main
-from fareline.llm.inputs import read_documents, read_training_labels
+from fareline.llm.inputs import read_documents
 from fareline.llm.jaccard_join import JaccardJoin
-from fareline.llm.queries import training_pieces
+from fareline.llm.queries import corpus_lexicon, training_pieces
 from fareline.llm.secret_scan import redact_secrets
-from fareline.llm.toxicity import drop_toxic, learn_lexicon
+from fareline.llm.toxicity import drop_toxic
 from fareline.sources.scratch import advance
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon learnt from the labels rejects. Null texts stay."""
-    return drop_toxic(docs, learn_lexicon(docs, read_training_labels(spark, sf_dir)))
+    """Drop the documents that the lexicon of common and learnt insults rejects. Null texts stay."""
+    return drop_toxic(docs, corpus_lexicon(docs, sf_dir))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
