@@ -1,10 +1,12 @@
 """Weighted PageRank."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators.joins import join_null_safe
-from fareline.sources.scratch import materialize
+from fareline.sources.scratch import advance, materialize
 
 _STEPS_PER_CHECK = 10
 
@@ -34,15 +36,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     scores = nodes.select(F.col("node").alias("source"), F.lit(1 / node_count).alias("score"))
     change = 1.0
     while change > tolerance:
-        earlier = scores
-        for _ in range(_STEPS_PER_CHECK):
-            scores = (
-                join_null_safe(scores, moves, ["source"])
-                .groupBy(F.col("target").alias("source"))
-                .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
-            )
-        scores = materialize(scores)
-        change = _total_change(scores, earlier)
+        scores = advance(scores, partial(_walk, moves=moves))
+        change = scores.agg(F.sum(F.abs("change"))).first()[0] or 0.0
 
     real = scores.where(F.col("source").isNotNull())
     share = F.col("score") / real.agg(F.sum("score")).scalar()
@@ -61,7 +56,18 @@ def _moves(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float)
     return follow.union(leave).union(land).union(stay)
 
 
-def _total_change(scores: DataFrame, earlier: DataFrame) -> float:
-    both = scores.union(earlier.select("source", -F.col("score")))
-    differences = both.groupBy("source").agg(F.abs(F.sum("score")).alias("difference"))
-    return differences.agg(F.sum("difference")).first()[0] or 0.0
+def _walk(earlier: DataFrame, moves: DataFrame) -> DataFrame:
+    """The scores some steps later, each with its ``change``."""
+    scores = earlier
+    for _ in range(_STEPS_PER_CHECK):
+        scores = (
+            join_null_safe(scores, moves, ["source"])
+            .groupBy(F.col("target").alias("source"))
+            .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
+        )
+    return (
+        scores.withColumn("change", F.col("score"))
+        .union(earlier.select("source", F.lit(0.0), -F.col("score")))
+        .groupBy("source")
+        .agg(F.sum("score").alias("score"), F.sum("change").alias("change"))
+    )

@@ -18,7 +18,7 @@ from fareline.operators.joins import look_up
 from fareline.operators.ordered import FARTHEST, running_totals
 from fareline.operators.timelines import event_position
 from fareline.session import rows_per_task
-from fareline.sources.scratch import materialize
+from fareline.sources.scratch import advance, materialize
 
 
 def cab_chains(trips: DataFrame, wait_minutes: int) -> DataFrame:
@@ -29,12 +29,13 @@ def cab_chains(trips: DataFrame, wait_minutes: int) -> DataFrame:
     """
     if wait_minutes < 0:
         raise ValueError(f"wait_minutes must not be negative, got {wait_minutes}")
+
+    def linked(distinct: DataFrame) -> DataFrame:
+        previous = _previous_trips(distinct, wait_minutes)
+        return distinct.select("trip_id", "fare_amount").join(previous, "trip_id", "left")
+
     needed = [*trip.ROUTE, "pickup_datetime", "dropoff_datetime", "fare_amount"]
-    trips = materialize(once_per_id(trips, *needed))
-    linked = trips.select("trip_id", "fare_amount").join(
-        _previous_trips(trips, wait_minutes), "trip_id", "left"
-    )
-    legs = _numbered_legs(materialize(linked))
+    legs = _numbered_legs(advance(materialize(once_per_id(trips, *needed)), linked))
     revenues = legs.groupBy("chain_id").agg(F.sum("fare_amount").alias("chain_revenue"))
     return look_up(legs, materialize(revenues), ["chain_id"]).select(
         "trip_id", "chain_id", "leg_no", "idle_seconds", "chain_revenue"
