@@ -127,10 +127,12 @@ def judge_urls(pages: DataFrame, written: Sequence[SiteRule], mined: DataFrame)
     that is repeated or has a null id. Other columns are ignored.
     """
     urls = pages.select("page_id", "url", tokens_of(F.col("url")).alias("url_tokens"))
+    # The copies of a row are counted per input partition, so that no task gets all of a flood.
+    urls = urls.withColumn("lane", F.spark_partition_id())
     rule = F.struct("confidence", "support", "verdict", F.array_join("tokens", " ").alias("tokens"))
     best = (
         _matches(urls, mined, "left")
-        .groupBy("page_id", "url")
+        .groupBy("page_id", "url", "lane")
         .agg(
             F.max(F.when(F.isnotnull("key"), rule)).alias("mined"),
             F.count_if(F.isnull("token")).alias("copies"),

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fareline.llm.queries import SITE_RULES, url_verdicts
 from fareline.llm.url_filter import judge_urls, labelled_by_rules, mine_rules
@@ -96,6 +97,14 @@ def test_a_long_url_in_many_copies_gives_few_rules(spark):
     assert judge_urls(pages(spark, [(1, long_url)]), [], rules).first().verdict == "block"
 
 
+def test_a_flood_of_one_row_stays_spread_over_tasks(spark, mined, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    same_row = {"page_id": F.lit(7), "url": F.lit("https://casino.test/")}
+    judged = judge_urls(spark.range(8000, numPartitions=16).withColumns(same_row), [], mined)
+    by_task = bag(judged.where("verdict = 'block'").select(F.spark_partition_id()))
+    assert by_task.total() == 8000 and max(by_task.values()) <= 4000
+
+
 def test_no_pages_and_no_labels(spark):
     nothing = mine_rules(labelled_by_rules(pages(spark, []), SITE_RULES))
     assert judge_urls(pages(spark, []), SITE_RULES, nothing).collect() == []
@@ -106,4 +115,4 @@ def test_the_job_judges_every_page_without_python(spark, city):
     verdicts = url_verdicts(spark, city)
     assert bag(verdicts.select("page_id")) == bag(stored_rows(city, "pages", "page_id"))
     assert not verdicts.where("rule IS NULL AND verdict = 'block'").isEmpty()
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(verdicts))
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|html", plan_of(verdicts))
