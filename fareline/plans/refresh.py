@@ -88,6 +88,7 @@ class RefreshedLayer:
 
     def _store(self, trips: DataFrame, months: list[str]) -> tuple[DataFrame, DataFrame]:
         """Add the loads' new valid trips and count them. Returns all stored trips and counts."""
+        self._output.recover("valid", "counts")
         is_due = clock.is_any_day(F.col("load_month"), months)
         by_month = {"load_month": trip.load_month(), "pickup_month": trip.pickup_month()}
         fresh = of_year(trips, self._year).withColumns(by_month).where(trip.is_valid() & is_due)

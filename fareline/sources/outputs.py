@@ -2,10 +2,12 @@
 
 Nothing is overwritten in place. New contents are written in full to a draft folder and only then
 take the place of the old ones, which are kept under ``_superseded`` for the owner's housekeeping.
+If a process dies in the middle of that swap, the tables' next writer first undoes it.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +16,67 @@ from pyspark.sql.types import StructType
 from fareline.sources.files import Folder, no_rows
 from fareline.sources.scratch import scratch_folder
 
+_SWAPPING, _RECORD = "_swapping", "_tables.json"
+
 
 def year_table(name: str, year: int) -> str:
     """The name under which one pickup year of a table is stored, apart from the other years."""
     return f"{name}/pickup_year={year:d}"
 
 
+@dataclass(frozen=True)
+class _Swap:
+    """The exchange of some tables for new ones. ``existed`` tells which of them were there before.
+
+    Until it is over, the old tables and a record of the swap lie in ``_swapping/<label>``.
+    """
+
+    output: Folder
+    label: str
+    existed: dict[str, bool]
+
+    @property
+    def _old(self) -> Folder:
+        return self.output / _SWAPPING / self.label
+
+    def touches(self, name: str) -> bool:
+        """It swaps this folder, or one above or below it."""
+        paths = ((f"{name}/", f"{own}/") for own in self.existed)
+        return any(one.startswith(other) or other.startswith(one) for one, other in paths)
+
+    def run(self, new: Folder) -> None:
+        if any(self.existed.values()):
+            self._old.create_json(_RECORD, self.existed)
+        try:
+            for name in self.existed:
+                _move_if_there(self.output / name, self._old / name)
+                _move_if_there(new / name, self.output / name)
+        except BaseException:
+            self.undo()
+            raise
+        self._close()
+
+    def undo(self) -> None:
+        """Bring the old tables back, however far the swap or an earlier undoing has come."""
+        for name, existed in self.existed.items():
+            if not existed or (self._old / name).exists():
+                _move_if_there(self.output / name, self._old / "_undone" / name)
+                _move_if_there(self._old / name, self.output / name)
+        self._close()
+
+    def _close(self) -> None:
+        _move_if_there(self._old, self.output / "_superseded" / self.label)
+
+
+def _move_if_there(source: Folder, target: Folder) -> None:
+    if source.exists():
+        source.move_to(target)
+
+
 class Draft:
     """Tables that are written first and then published together, or not at all."""
 
-    def __init__(self, output: Folder, folder: Folder) -> None:
+    def __init__(self, output: "OutputFolder", folder: Folder) -> None:
         self._output, self._folder = output, folder
         self._names: dict[str, None] = {}
 
@@ -58,15 +111,9 @@ class Draft:
 
     def publish(self) -> None:
         """Swap the new folders in. If one cannot be moved, all moves are undone."""
-        superseded = self._output / "_superseded" / self._folder.path.rpartition("/")[2]
-        with ExitStack() as undo:
-            for name in self._names:
-                current = self._output / name
-                for source, target in (current, superseded / name), (self._folder / name, current):
-                    if source.exists():
-                        source.move_to(target)
-                        undo.callback(target.move_to, source)
-            undo.pop_all()
+        self._output.recover(*self._names)
+        existed = {name: (self._output / name).exists() for name in self._names}
+        _Swap(self._output, self._folder.path.rpartition("/")[2], existed).run(self._folder)
 
 
 class OutputFolder(Folder):
@@ -93,6 +140,18 @@ class OutputFolder(Folder):
         """A stored JSON document."""
         return self.spark.read.json((self / name).path, schema, mode="FAILFAST")
 
+    def recover(self, *names: str) -> None:
+        """Undo the unfinished swaps of these tables. Only their one writer may call this.
+
+        Publishing does so by itself. A job that builds on its own table calls it before reading.
+        """
+        for label in (self / _SWAPPING).names():
+            old = self / _SWAPPING / label
+            if (old / _RECORD).is_file():
+                swap = _Swap(self, label, old.read_json(_RECORD))
+                if any(map(swap.touches, names)):
+                    swap.undo()
+
     @contextmanager
     def draft(self) -> Iterator[Draft]:
         """Publish what a block writes, unless the block fails."""

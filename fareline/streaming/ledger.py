@@ -131,6 +131,7 @@ class Ledger:
 
     def _withdraw_unlisted(self) -> None:
         """Take folded and unfinished folders out of the table, so plain readers can use it too."""
+        self._output.recover(self._name)
         folders = {name for name in (self._output / self._name).names() if name.startswith(_PREFIX)}
         if unlisted := folders - {part.folder for part in self._segments()}:
             with self._output.draft() as draft:

@@ -11,6 +11,7 @@ from fareline.streaming.amendments import stream_corrections_upsert
 from fareline.streaming.ledger import Ledger, id_spans
 from fareline.streaming.runner import Pace
 from tests.compare import assert_matches_sql, assert_rows
+from tests.interruptions import dying_after
 from tests.tables import add_file, change, ride, write_tables
 
 
@@ -47,6 +48,17 @@ def test_a_folder_that_was_never_recorded_is_withdrawn(spark, output_dir):
     assert spark.read.parquet(f"{output_dir}/messages").count() == 3
 
 
+def test_a_replay_finishes_a_withdrawal_that_was_cut_short(spark, output_dir):
+    batch = messages(spark, 0, 3)
+    ledger = Ledger(OutputFolder(spark, output_dir), "messages", batch.schema, "id")
+    for attempt in range(2):
+        batch.write.parquet(f"{output_dir}/messages/segment=0-stopped{attempt}")
+    with dying_after(1):
+        ledger.add_new(batch, 0, "at")
+    ledger.add_new(batch, 0, "at")
+    assert spark.read.parquet(f"{output_dir}/messages").count() == 3
+
+
 def test_twenty_small_batches_of_corrections_leave_the_large_one_alone(spark, tmp_path, output_dir):
     log = [change(n, "2022-06-10", "upsert", ride(n)) for n in range(3_000)]
     data_dir = write_tables(tmp_path, trip_corrections=log)

@@ -11,6 +11,7 @@ from fareline.plans.refresh import RefreshedLayer, trusted_layer_refresh
 from fareline.sources.outputs import OutputFolder
 from fareline.sources.snapshots import SnapshotTable
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.interruptions import dying_after
 from tests.tables import add_file, ride, write_tables
 
 JANUARY = [ride(n, distance=miles, passenger_count=None) for n, miles in enumerate([1, 2, 3, 4, 8])]
@@ -69,3 +70,13 @@ def test_an_old_load_that_comes_again_only_adds(spark, tmp_path, output_dir, mon
     everything = write_tables(tmp_path, trips=[*JANUARY, late, *FEBRUARY])
     assert_matches_sql(job(spark, redelivered, output_dir=output_dir), job, everything)
     assert_equals_a_full_run(spark, everything, output_dir)
+
+
+def test_a_death_while_storing_a_partial_redelivery_loses_no_trip(spark, tmp_path, output_dir):
+    job, late = trusted_layer_refresh, ride(5, distance=2)
+    job(spark, write_tables(tmp_path, trips=JANUARY), output_dir=output_dir)
+    redelivered = write_tables(tmp_path, trips=[late])
+    with dying_after(1):
+        job(spark, redelivered, output_dir=output_dir)
+    everything = write_tables(tmp_path, trips=[*JANUARY, late])
+    assert_matches_sql(job(spark, redelivered, output_dir=output_dir), job, everything)
