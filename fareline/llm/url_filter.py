@@ -5,7 +5,7 @@ with enough support and confidence become rules, which judge the URLs that no wr
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators.joins import broadcast_if_small
-from fareline.sources.scratch import materialize
+from fareline.sources.scratch import advance, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 _URL = r"(?s)://([^/?#]*)([^?#]*)\??([^#]*)"
 
+# Baskets with more tokens are searched with pruning. This moves work, and changes no rule.
+_SHORT_BASKET = 10
+
 
 class SiteRule(NamedTuple):
     """A verdict for a host and its subdomains, on the paths that start with ``path``."""
@@ -77,7 +80,6 @@ def mine_rules(
     min_support: float = 0.01,
     min_count: int = 5,
     min_confidence: float = 0.9,
-    basket_tokens: int = 10,
 ) -> DataFrame:
     """Association rules from rows of ``url`` and ``verdict``, if that is allow or block.
 
@@ -85,27 +87,27 @@ def mine_rules(
     ``confidence``, and as ``key`` its rarest token. It needs a share ``min_support`` of the rows
     and ``min_count`` of them, and goes if it is no more confident than with a token less.
 
-    One long URL in many copies would make all subsets of its tokens frequent. So FP-growth combines
-    each URL's ``basket_tokens`` most telling frequent tokens, which also bounds the rules at
-    ``2 ** basket_tokens / min_support``. Support and confidence count all tokens of all rows.
+    Every such rule is found. A URL's basket holds all its frequent tokens, and a long one in many
+    copies makes all its subsets frequent. So the sets that occur in long baskets are grown only
+    while they can still become rules. Any other set has all its support in short baskets, where
+    FP-growth finds it. Support and confidence count all tokens of all rows.
     """
     rows = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
     rows = rows.select("verdict", tokens_of(F.col("url")).alias("url_tokens"))
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-    size, blocked = rows.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
-    least = max(min_support * size, min_count)
+    least = max(min_support * rows.count(), min_count)
 
     postings = rows.select("row", "verdict", F.explode("url_tokens").alias("key"))
-    surplus = F.count_if(F.col("verdict") == BLOCK) - F.count("*") * blocked / max(size, 1)
-    frequent = postings.groupBy("key").agg(
-        F.count("*").alias("rows"), (F.abs(surplus) / F.sqrt(F.count("*"))).alias("telling")
-    )
+    frequent = postings.groupBy("key").agg(F.count("*").alias("rows"))
     frequent = broadcast_if_small(materialize(frequent.where(F.col("rows") >= least)))
-    ranked = F.sort_array(F.collect_list(F.struct("telling", "key")), asc=False)["key"]
-    items = F.array_append(F.slice(ranked, 1, basket_tokens), F.col("verdict"))
-    baskets = postings.join(frequent, "key").groupBy("row", "verdict").agg(items.alias("items"))
-
-    proposed = materialize(_keyed(_frequent_with_verdict(baskets.select("items"), least), frequent))
+    basket = F.sort_array(F.collect_list("key")).alias("basket")
+    baskets = postings.join(frequent, "key").groupBy("row", "verdict").agg(basket).drop("row")
+    baskets = materialize(baskets.withColumn("is_long", F.size("basket") > _SHORT_BASKET))
+
+    proposed = _frequent_with_verdict(baskets.where(~F.col("is_long")), least)
+    if not baskets.where("is_long").isEmpty():
+        proposed = proposed.union(_confident_in_long(baskets, least, min_confidence))
+    proposed = materialize(_keyed(proposed, frequent))
     agrees = F.col("label") == F.col("verdict")
     measured = (
         _matches(rows.withColumnRenamed("verdict", "label"), proposed, "inner")
@@ -159,7 +161,7 @@ def _part(url: Column, group: int) -> Column:
 
 def _frequent_with_verdict(baskets: DataFrame, least: float) -> DataFrame:
     """The sets of ``tokens`` that occur with a ``verdict`` in at least so many baskets."""
-    baskets = materialize(baskets)
+    baskets = baskets.select(F.array_append("basket", F.col("verdict")).alias("items"))
     share = min(1.0, max(least - 0.5, 0.5) / max(baskets.count(), 1))
     itemsets = FPGrowth(minSupport=share).fit(baskets).freqItemsets
     verdicts = F.lit([ALLOW, BLOCK])
@@ -169,6 +171,87 @@ def _frequent_with_verdict(baskets: DataFrame, least: float) -> DataFrame:
     )
 
 
+def _confident_in_long(baskets: DataFrame, least: float, min_confidence: float) -> DataFrame:
+    """The sets of ``tokens`` in long baskets that may be rules for those baskets' ``verdict``.
+
+    A token adds confidence only by shutting out a row of the other verdict. If it shuts out none in
+    a set, it shuts out none in any larger set, so all of those are redundant and are never built.
+
+    Sets grow by a token at a time. A path is a set with the ``rest`` of a basket that holds it, and
+    counts the rows in ``support`` of the verdict, the long ones of those, and those ``against`` it.
+    """
+    agrees = F.col("label") == F.col("verdict")
+    paths = (
+        baskets.withColumnsRenamed({"verdict": "label", "basket": "rest"})
+        .withColumn("verdict", F.explode(F.lit([ALLOW, BLOCK])))
+        .select(
+            "verdict",
+            F.array().cast("array<string>").alias("tokens"),
+            "rest",
+            agrees.cast("long").alias("support"),
+            (agrees & F.col("is_long")).cast("long").alias("long_support"),
+            (~agrees).cast("long").alias("against"),
+        )
+    )
+    paths = materialize(_summed(paths, "rest"))
+    levels: list[DataFrame] = []
+    while not paths.isEmpty():
+        sets = _summed(_extended(paths))
+        sets = sets.where((F.col("support") >= least) & (F.col("long_support") > 0))
+        levels.append(materialize(_needing_every_token(sets, levels[-1]) if levels else sets))
+        paths = advance(paths, partial(_paths_from, levels[-1]))
+    confidence = F.col("support") / (F.col("support") + F.col("against"))
+    confident = reduce(DataFrame.union, levels).where(confidence >= min_confidence)
+    return confident.select("tokens", "verdict")
+
+
+def _summed(paths: DataFrame, *keys: str) -> DataFrame:
+    counts = (F.sum(name).alias(name) for name in ("support", "long_support", "against"))
+    return paths.groupBy("verdict", "tokens", *keys).agg(*counts)
+
+
+def _extended(paths: DataFrame) -> DataFrame:
+    """Move each token of a path's rest into its set in turn. The later ones are the new rest."""
+    token = F.col("token")
+    return (
+        paths.withColumn("token", F.explode("rest"))
+        .withColumn("tokens", F.array_append("tokens", token))
+        .withColumn("rest", F.filter("rest", lambda other: other > token))
+    )
+
+
+def _needing_every_token(sets: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The sets with fewer rows against them than each set of one token less, all in ``shorter``."""
+    shorter = shorter.select(
+        "verdict", F.col("tokens").alias("fewer"), F.col("against").alias("against_fewer")
+    )
+    return (
+        sets.withColumn("fewer", _one_token_less())
+        .join(broadcast_if_small(shorter), ["verdict", "fewer"])
+        .groupBy(*sets.columns)
+        .agg(F.count_if(F.col("against") < F.col("against_fewer")).alias("needed"))
+        .where(F.col("needed") == F.size("tokens"))
+        .drop("needed")
+    )
+
+
+def _paths_from(sets: DataFrame, paths: DataFrame) -> DataFrame:
+    """Extend the paths to those of the sets that still have rows against them."""
+    followers = (
+        sets.where(F.col("against") > 0)
+        .withColumn("last", F.element_at("tokens", -1))
+        .groupBy("verdict", F.array_remove("tokens", F.col("last")).alias("tokens"))
+        .agg(F.collect_list("last").alias("followers"))
+    )
+    paths = paths.join(broadcast_if_small(materialize(followers)), ["verdict", "tokens"])
+    paths = paths.withColumn("rest", F.array_intersect("rest", "followers"))
+    return _summed(_extended(paths).where(F.size("rest") > 0), "rest")
+
+
+def _one_token_less() -> Column:
+    return F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+
+
 def _keyed(rules: DataFrame, frequent: DataFrame) -> DataFrame:
     """File each rule under its rarest token, where the fewest URLs will look it up in vain."""
     return (
@@ -194,9 +277,8 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
     shorter = rules.select(
         "verdict", F.col("tokens").alias("fewer"), F.col("confidence").alias("with_fewer")
     )
-    subsets = F.transform("tokens", lambda token: F.array_remove("tokens", token))
     return (
-        rules.withColumn("fewer", F.explode(subsets))
+        rules.withColumn("fewer", _one_token_less())
         .join(shorter, ["verdict", "fewer"], "left")
         .groupBy(*rules.columns)
         .agg(F.coalesce(F.max("with_fewer"), F.lit(0.0)).alias("with_fewer"))

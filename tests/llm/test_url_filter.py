@@ -38,10 +38,20 @@ def mined(spark):
     return mine_rules(labelled(spark, [example(n)[1:] for n in range(400)] + odd))
 
 
-def test_mined_rules_equal_brute_force(mined):
+def visit(site, words, verdict):
+    tokens = {f"host:{site}", "host:test", *(f"path:{word}" for word in words)}
+    return tokens, f"https://{site}.test/{'/'.join(words)}", verdict
+
+
+def rules_from(spark, examples):
+    return mine_rules(labelled(spark, [row[1:] for row in examples]))
+
+
+def brute_force(examples):
     held, agreed = Counter(), Counter()
-    for tokens, _, verdict in map(example, range(400)):
-        subsets = [part for size in range(1, 5) for part in combinations(sorted(tokens), size)]
+    for tokens, _, verdict in examples:
+        sizes = range(1, len(tokens) + 1)
+        subsets = [part for size in sizes for part in combinations(sorted(tokens), size)]
         held.update(subsets)
         agreed.update((part, verdict) for part in subsets)
     confident = {
@@ -49,7 +59,7 @@ def test_mined_rules_equal_brute_force(mined):
         for (part, verdict), count in agreed.items()
         if count >= 5 and count / held[part] >= 0.9
     }
-    expected = [
+    return [
         (part, verdict, agreed[part, verdict], confidence)
         for (part, verdict), confidence in confident.items()
         if all(
@@ -57,6 +67,10 @@ def test_mined_rules_equal_brute_force(mined):
             for fewer in combinations(part, len(part) - 1)
         )
     ]
+
+
+def test_mined_rules_equal_brute_force(mined):
+    expected = brute_force(map(example, range(400)))
     assert (("host:free", "path:bets"), "block") in [rule[:2] for rule in expected]
     assert bag(mined.select("tokens", "verdict", "support", "confidence")) == bag(expected)
 
@@ -93,10 +107,34 @@ def test_a_long_url_in_many_copies_gives_few_rules(spark):
     long_url = "https://spam.test/" + "/".join(f"word{n}" for n in range(60))
     rows = [(long_url, "block")] * 30 + [(f"https://city.test/{n}", "allow") for n in range(60)]
     rules = mine_rules(labelled(spark, rows))
-    assert rules.count() == 11
+    assert rules.count() == 62
     assert judge_urls(pages(spark, [(1, long_url)]), [], rules).first().verdict == "block"
 
 
+def test_rules_of_long_and_short_urls_equal_brute_force(spark, either_size):
+    draw, examples = random.Random(0), [example(n) for n in range(100)]
+    for _ in range(150):
+        words = draw.sample("abcdef", draw.randint(1, 5))
+        is_blocked = {"a", "b", "c"} <= set(words) or draw.random() < 0.1
+        words += [f"track{n}" for n in range(draw.choice([0, 6, 7]))]
+        site = draw.choice(["city", "shop"])
+        examples.append(visit(site, words, "block" if is_blocked else "allow"))
+    rules = rules_from(spark, examples).select("tokens", "verdict", "support", "confidence")
+    assert bag(rules) == bag(brute_force(examples))
+
+
+def test_a_long_url_of_words_that_are_harmless_alone_gives_every_pair(spark):
+    words = [f"word{n:02}" for n in range(60)]
+    examples = [visit("city", words, "block")] * 10 + [visit("city", words, "allow")]
+    rules = rules_from(spark, examples + [visit("city", [word], "allow") for word in words])
+    pairs = combinations((f"path:{word}" for word in words), 2)
+    expected = [(pair, "block", 10, 10 / 11) for pair in pairs]
+    assert bag(rules.select("tokens", "verdict", "support", "confidence")) == bag(expected)
+    unseen = [(1, "https://new.test/word00/word01"), (2, "https://new.test/word00")]
+    verdicts = judge_urls(pages(spark, unseen), [], rules).select("page_id", "verdict")
+    assert bag(verdicts) == bag([(1, "block"), (2, "allow")])
+
+
 def test_a_flood_of_one_row_stays_spread_over_tasks(spark, mined, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     same_row = {"page_id": F.lit(7), "url": F.lit("https://casino.test/")}
