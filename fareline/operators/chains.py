@@ -4,22 +4,34 @@ A queue looks sequential, but it need not be run in one task. Number a location'
 and its fares by pickup. If ``gone`` cabs have waited too long and ``arrived`` have come by the
 time of a fare, the cabs used up after it are ``min(max(used, gone) + 1, arrived)``. Less the fare's
 own number, that is the same figure before it, clamped to a range. Clamps compose into clamps, so
-each block of fares is summarised on its own, and the summaries tell every block where it starts.
+each slice of time is summarised on its own, and the summaries tell every slice where it starts.
+
+A slice covers all locations, so its task also follows the chains as far as they lie within it.
+Only the pieces of chains that reach a slice's border are joined afterwards, at one row a piece.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.functions import clock, trip
+from fareline.functions import trip
 from fareline.operators.duplicates import once_per_id
 from fareline.operators.joins import look_up
-from fareline.operators.ordered import FARTHEST, running_totals
+from fareline.operators.ordered import FARTHEST, in_slices
 from fareline.operators.timelines import event_position
 from fareline.session import rows_per_task
 from fareline.sources.scratch import advance, materialize
 
+# The events of one instant in their order, and what the running count of each is called.
+_DROPOFF, _PICKUP, _LEAVING = range(3)
+_COUNTS = {"arrived": _DROPOFF, "turn": _PICKUP, "gone": _LEAVING}
+
+_QUEUE = ["slice", "location_id"]
+_LEG = ["trip_id", "chain_id", "leg_no", "idle_seconds", "chain_revenue"]
+
 
 def cab_chains(trips: DataFrame, wait_minutes: int) -> DataFrame:
     """Each valid trip's ``chain_id``, ``leg_no``, ``idle_seconds`` and ``chain_revenue``.
@@ -30,107 +42,208 @@ def cab_chains(trips: DataFrame, wait_minutes: int) -> DataFrame:
     if wait_minutes < 0:
         raise ValueError(f"wait_minutes must not be negative, got {wait_minutes}")
 
-    def linked(distinct: DataFrame) -> DataFrame:
-        previous = _previous_trips(distinct, wait_minutes)
-        return distinct.select("trip_id", "fare_amount").join(previous, "trip_id", "left")
-
     needed = [*trip.ROUTE, "pickup_datetime", "dropoff_datetime", "fare_amount"]
-    legs = _numbered_legs(advance(materialize(once_per_id(trips, *needed)), linked))
-    revenues = legs.groupBy("chain_id").agg(F.sum("fare_amount").alias("chain_revenue"))
-    return look_up(legs, materialize(revenues), ["chain_id"]).select(
-        "trip_id", "chain_id", "leg_no", "idle_seconds", "chain_revenue"
+    found = advance(
+        materialize(once_per_id(trips, *needed)),
+        lambda distinct: _chained_by_slice(_events(distinct, wait_minutes)),
+    )
+    pieces = _numbered_pieces(materialize(_linked_pieces(found)))
+    revenues = pieces.groupBy("chain_id").agg(F.sum("revenue").alias("chain_revenue"))
+    heads = look_up(pieces, materialize(revenues), ["chain_id"]).select(
+        F.col("trip_id").alias("chain_id"), F.struct(*_LEG[1:]).alias("head")
     )
+    in_whole_chain = {
+        "chain_id": F.col("head.chain_id"),
+        "leg_no": F.col("leg_no") + F.col("head.leg_no") - 1,
+        "idle_seconds": F.coalesce("idle_seconds", "head.idle_seconds"),
+        "chain_revenue": F.col("head.chain_revenue"),
+    }
+    joined = found.where("at_border").join(heads, "chain_id").withColumns(in_whole_chain)
+    return found.where("not at_border").select(_LEG).union(joined.select(_LEG))
 
 
-def _previous_trips(trips: DataFrame, wait_minutes: int) -> DataFrame:
-    """For each trip that finds a cab, that cab's trip as ``previous_id`` and its idle seconds."""
+def _events(trips: DataFrame, wait_minutes: int) -> DataFrame:
+    """Every pickup, dropoff and end of a wait, in slices of about a task's worth of trips."""
 
-    def event(end: str, earlier_by: int, order: int, cabs: int, fares: int) -> Column:
-        moment = F.col(f"{end}_datetime")
+    def event(end: str, kind: int, minutes_later: int = 0) -> Column:
+        position = event_position(F.col(f"{end}_datetime"), kind) + 3 * 60_000_000 * minutes_later
         return F.struct(
             F.col(f"{end}_location_id").alias("location_id"),
-            moment.alias("moment"),
-            event_position(moment - clock.interval(minutes=earlier_by), order).alias("position"),
-            F.lit(cabs).alias("cabs"),
-            F.lit(fares).alias("fares"),
+            position.alias("position"),
+            F.when(F.lit(kind == _PICKUP), F.col("fare_amount")).alias("fare_amount"),
+        )
+
+    each = event("pickup", _PICKUP), event("dropoff", _DROPOFF)
+    events = (
+        trips.dropna(subset="trip_id")
+        .select("trip_id", F.inline(F.array(*each, event("dropoff", _LEAVING, wait_minutes))))
+        .where(F.isnotnull("location_id") | _is(_PICKUP))
+    )
+    slices = math.ceil(trips.count() / rows_per_task(trips.sparkSession))
+    return in_slices(events, "position", ["trip_id"], slices, "slice")
+
+
+def _is(kind: int) -> Column:
+    return F.pmod("position", F.lit(3)) == kind
+
+
+def _chained_by_slice(events: DataFrame) -> DataFrame:
+    """One row per trip, as a leg of the piece of its chain that lies in its slice.
+
+    A piece that may have more legs in other slices is ``at_border``. Its first leg then has the
+    ``previous_id`` or, if that trip ended in an earlier slice, the number of the ``cab`` it takes.
+    Its last leg ``goes_on`` if a later slice may take the cab. The cabs still waiting at the end of
+    a slice are further rows, without a ``leg_no``.
+    """
+
+    def queued(rows: pd.DataFrame, before: pd.DataFrame, *ties: str) -> pd.DataFrame:
+        rows = rows.iloc[np.lexsort([rows[name] for name in (*ties, "position", "location_id")])]
+        rows = rows.merge(before.drop(columns="slice"), on="location_id", how="left")
+        rows["kind"] = rows.position % 3
+        for name, kind in _COUNTS.items():
+            rows[name] += (rows.kind == kind).groupby(rows.location_id).cumsum()
+        return rows
+
+    def clamped(fares: pd.DataFrame, start: np.ndarray | int) -> np.ndarray:
+        ends = np.array([np.minimum(fares.gone + 1, fares.arrived), fares.arrived])
+        ends -= fares.turn.to_numpy()
+        # A clamp to a single value hides all before it, which keeps the locations apart.
+        ends = np.where(fares.location_id.duplicated(), ends, np.clip(start, *ends))
+        reach = 1
+        while (ends[0] < ends[1]).any():
+            ends[:, reach:] = ends[:, :-reach].clip(*ends[:, reach:])
+            reach *= 2
+        return ends[0]
+
+    def summary(rows: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
+        rows = queued(rows, before)
+        fares = rows[rows.kind == _PICKUP]
+        ends = fares[_QUEUE].assign(low=clamped(fares, -FARTHEST), high=clamped(fares, FARTHEST))
+        return ends.drop_duplicates("location_id", keep="last")
+
+    def served(fares: pd.DataFrame, cabs: pd.DataFrame) -> pd.DataFrame:
+        start = fares.start.to_numpy()
+        before = np.where(fares.location_id.duplicated(), np.roll(clamped(fares, start), 1), start)
+        cab = np.maximum(before + fares.turn - 1, fares.gone) + 1
+        offers = cabs[["location_id", "cab"]].assign(
+            previous_id=cabs.trip_id.convert_dtypes(), free_since=cabs.position.astype("Int64")
         )
+        legs = fares.assign(cab=cab.where(cab <= fares.arrived, 0)).merge(offers, how="left")
+        legs["idle_seconds"] = (legs.position - legs.free_since) // 3 / 1e6
+        return legs.sort_values("position", ignore_index=True)
 
-    earliest_cab = event("pickup", wait_minutes, 0, cabs=0, fares=0)
-    dropoff = event("dropoff", 0, 1, cabs=1, fares=0)
-    pickup = event("pickup", 0, 2, cabs=0, fares=1)
-    events = trips.select("trip_id", F.inline(F.array(earliest_cab, dropoff, pickup))).dropna()
-    counted = running_totals(events, ["location_id"], "position", ["cabs", "fares"], ["trip_id"])
-    counted = materialize(counted.drop("position", "fares", "cabs_total", "fares_total"))
-
-    fares = (
-        counted.where("cabs = 0")
-        .groupBy("location_id", "trip_id", "moment")
-        .agg(
-            F.min("cabs_so_far").alias("gone"),
-            F.max("cabs_so_far").alias("arrived"),
-            F.max("fares_so_far").alias("turn"),
+    def followed(legs: pd.DataFrame) -> pd.DataFrame:
+        ids = legs.trip_id.drop_duplicates().convert_dtypes()
+        previous = pd.Index(ids).get_indexer(legs.previous_id)
+        head = np.where(previous < 0, legs.index, ids.index[previous])
+        steps = (previous >= 0).astype("int64")
+        while steps[head].any():
+            head, steps = head[head], steps + steps[head]
+        comes_in = (legs.cab > 0) & (previous < 0)
+        asks = comes_in & legs.previous_id.isna()
+        return legs.assign(
+            chain_id=legs.trip_id.to_numpy()[head],
+            leg_no=steps + 1,
+            chain_revenue=np.bincount(head, legs.fare_amount)[head],
+            at_border=np.bincount(head, comes_in | legs.goes_on)[head] > 0,
+            previous_id=legs.previous_id.where(comes_in),
+            **{name: legs[name].convert_dtypes().where(asks) for name in place},
         )
+
+    def pieces(rows: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
+        rows = queued(rows, before, "trip_id")
+        cabs = rows[rows.kind == _DROPOFF].rename(columns={"arrived": "cab"})
+        legs = served(rows[rows.kind == _PICKUP], cabs)
+        taken = legs.previous_id.dropna().astype(rows.trip_id.dtype)
+        settled = np.concatenate([taken, rows.trip_id[rows.kind == _LEAVING]])
+        legs = followed(legs.assign(goes_on=~legs.trip_id.isin(settled)))
+        legs = legs.assign(chain_id=legs.chain_id.convert_dtypes())
+        legs = legs.astype({"leg_no": "Int64", "at_border": "boolean", "goes_on": "boolean"})
+        legs = legs[[*_LEG, "previous_id", "at_border", "goes_on", *place]]
+        waiting = cabs.loc[~cabs.trip_id.isin(settled), ["trip_id", *place]]
+        return pd.concat([legs, waiting], ignore_index=True)
+
+    place = ["location_id", "cab", "position"]
+    id_type, location_type = (dict(events.dtypes)[name] for name in ("trip_id", "location_id"))
+    located = events.dropna(subset="location_id")
+    counts = materialize(_earlier_counts(located))
+    clamps = (
+        located.select(*_QUEUE, "position")
+        .groupBy("slice")
+        .cogroup(counts.groupBy("slice"))
+        .applyInPandas(summary, f"slice long, location_id {location_type}, low long, high long")
     )
-    cabs = counted.where("cabs = 1").select("location_id", "cabs_so_far", "trip_id", "moment")
-    cabs = cabs.toDF("location_id", "cab", "previous_id", "free_since")
-    idle = clock.seconds_between(F.col("free_since"), F.col("moment")).alias("idle_seconds")
-    taken = _with_cabs(fares).join(cabs, ["location_id", "cab"])
-    return taken.select("trip_id", "previous_id", idle)
-
-
-def _with_cabs(fares: DataFrame) -> DataFrame:
-    """The fares that find a cab waiting, with its number as ``cab``."""
-    gone, arrived, turn = F.col("gone"), F.col("arrived"), F.col("turn")
-    clamps = {
-        "low": F.least(gone + 1, arrived) - turn,
-        "high": arrived - turn,
-        "block": F.floor(turn / rows_per_task(fares.sparkSession)),
-    }
-    fares = materialize(_after_earlier(fares.withColumns(clamps), ["location_id", "block"], "turn"))
-    whole_blocks = fares.groupBy("location_id", "block").agg(
-        F.max_by(_clamped(F.col("low_before"), ""), turn).alias("low"),
-        F.max_by(_clamped(F.col("high_before"), ""), turn).alias("high"),
+    starts = materialize(counts.join(_starts(clamps), _QUEUE, "left").fillna(0, "start"))
+    schema = (
+        f"trip_id {id_type}, chain_id {id_type}, leg_no long, idle_seconds double, "
+        f"chain_revenue double, previous_id {id_type}, at_border boolean, goes_on boolean, "
+        f"location_id {location_type}, cab long, position long"
     )
-    starts = _after_earlier(whole_blocks, ["location_id"], "block").select(
-        "location_id", "block", _clamped(F.lit(0), "_before").alias("start")
+    nowhere = events.where(F.isnull("location_id")).select(
+        "trip_id",
+        F.col("trip_id").alias("chain_id"),
+        F.lit(1).alias("leg_no"),
+        F.col("fare_amount").alias("chain_revenue"),
+        *(F.lit(True).alias(name) for name in ("at_border", "goes_on")),
     )
-    used = _clamped(F.col("start"), "_before") + turn - 1
+    found = located.groupBy("slice").cogroup(starts.groupBy("slice")).applyInPandas(pieces, schema)
+    return found.unionByName(nowhere, allowMissingColumns=True)
+
+
+def _earlier_counts(events: DataFrame) -> DataFrame:
+    """For each slice and location, that location's events of each kind in the earlier slices."""
+    in_order = Window.partitionBy("location_id").orderBy("slice")
     return (
-        fares.join(starts, ["location_id", "block"])
-        .withColumn("cab", F.greatest(used, gone) + 1)
-        .where(F.col("cab") <= arrived)
+        events.groupBy(_QUEUE)
+        .agg(*(F.count_if(_is(kind)).alias(name) for name, kind in _COUNTS.items()))
+        .withColumns({name: F.sum(name).over(in_order) - F.col(name) for name in _COUNTS})
     )
 
 
-def _clamped(value: Column, suffix: str) -> Column:
-    return F.least(F.greatest(value, f"low{suffix}"), f"high{suffix}")
+def _starts(clamps: DataFrame) -> DataFrame:
+    """For each slice and location, the ``start`` that the earlier slices' clamps make of zero."""
 
+    def carry(group: pd.DataFrame) -> pd.DataFrame:
+        group, starts = group.sort_values("slice"), [0]
+        for low, high in zip(group.low, group.high, strict=True):
+            starts.append(min(max(starts[-1], low), high))
+        return group[_QUEUE].assign(start=starts[:-1])
 
-def _after_earlier(clamps: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Add ``low_before`` and ``high_before``: the group's earlier clamps, composed into one."""
-    unbounded = FARTHEST
+    schema = f"{clamps.select(_QUEUE).schema.toDDL()}, start long"
+    return clamps.groupBy("location_id").applyInPandas(carry, schema)
 
-    def compose(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(order)
-        ends = np.vstack([[-unbounded, unbounded], group[["low", "high"]].to_numpy()[:-1]])
-        for reach in (1 << step for step in range(len(ends).bit_length())):
-            ends[reach:] = ends[:-reach].clip(ends[reach:, :1], ends[reach:, 1:])
-        return group.assign(low_before=ends[:, 0], high_before=ends[:, 1])
 
-    schema = f"{clamps.schema.toDDL()}, low_before long, high_before long"
-    return clamps.groupBy(*keys).applyInPandas(compose, schema)
+def _linked_pieces(found: DataFrame) -> DataFrame:
+    """The first leg of each piece at a border, numbered from the start of the piece before it."""
+    waiting = found.where(F.isnull("leg_no")).select(
+        "location_id", "cab", F.struct("trip_id", "position").alias("waiting")
+    )
+    last_legs = found.where("goes_on").select(
+        F.col("trip_id").alias("previous_id"), F.struct("chain_id", "leg_no").alias("previous")
+    )
+    waited = F.expr("(position - waiting.position) div 3") / 1e6
+    heads = found.where("at_border and leg_no = 1")
+    # Rows without a key stay out of the joins, where they would all meet in one task.
+    heads = (
+        heads.join(waiting, ["location_id", "cab"])
+        .withColumns({"previous_id": F.col("waiting.trip_id"), "idle_seconds": waited})
+        .unionByName(heads.where(F.isnull("cab")), allowMissingColumns=True)
+        .join(last_legs, "previous_id")
+        .unionByName(heads.where("cab is null and previous_id is null"), allowMissingColumns=True)
+    )
+    return heads.select(
+        "trip_id",
+        F.coalesce("previous.chain_id", "trip_id").alias("chain_id"),
+        (F.coalesce("previous.leg_no", F.lit(0)) + 1).alias("leg_no"),
+        F.isnull("previous_id").alias("at_start"),
+        "idle_seconds",
+        F.col("chain_revenue").alias("revenue"),
+    )
 
 
-def _numbered_legs(linked: DataFrame) -> DataFrame:
-    """Follow ``previous_id`` to each chain's first trip, doubling the stride at every step."""
-    legs = linked.withColumns(
-        {
-            "chain_id": F.coalesce("previous_id", "trip_id"),
-            "leg_no": F.when(F.isnull("previous_id"), 1).otherwise(2).cast("long"),
-            "at_start": F.isnull("previous_id"),
-        }
-    ).drop("previous_id")
-    finished, unfinished = legs.where("at_start"), legs.where("not at_start")
+def _numbered_pieces(heads: DataFrame) -> DataFrame:
+    """Follow ``chain_id`` to each chain's first trip, doubling the stride at every step."""
+    finished, unfinished = heads.where("at_start"), heads.where("not at_start")
     while not unfinished.isEmpty():
         reached = finished.unionByName(unfinished).select(
             F.col("trip_id").alias("chain_id"),
@@ -141,7 +254,7 @@ def _numbered_legs(linked: DataFrame) -> DataFrame:
             "leg_no": F.col("leg_no") + F.col("next.leg_no") - 1,
             "at_start": F.col("next.at_start"),
         }
-        legs = materialize(unfinished.join(reached, "chain_id").withColumns(further).drop("next"))
-        finished = finished.unionByName(legs.where("at_start"))
-        unfinished = legs.where("not at_start")
+        heads = materialize(unfinished.join(reached, "chain_id").withColumns(further).drop("next"))
+        finished = finished.unionByName(heads.where("at_start"))
+        unfinished = heads.where("not at_start")
     return finished

@@ -126,29 +126,45 @@ def aggregates_around(
     return _within_slices(rows, carried, windows).drop(_LANE)
 
 
-def _sliced(stored: DataFrame, position: str, ties: Sequence[str], weight: str | None) -> DataFrame:
+def in_slices(
+    stored: DataFrame, position: str, ties: Sequence[str], slices: int, name: str
+) -> DataFrame:
+    """Cut ordered rows into about so many even slices, with rising numbers in column ``name``."""
+    return _sliced(stored, position, ties, None, max(slices, 2)).withColumnRenamed(_SLICE, name)
+
+
+def _sliced(
+    stored: DataFrame,
+    position: str,
+    ties: Sequence[str],
+    weight: str | None,
+    slices: int | None = None,
+) -> DataFrame:
     """Number the slices of stored rows in their order."""
     is_time = isinstance(stored.schema[position].dataType, TimestampNTZType)
     number = epoch_micros(F.col(position)) if is_time else F.col(position)
-    borders = _borders(stored, number, weight)
+    borders = _borders(stored, number, weight, slices)
     rows, crowded = _numbered(stored, number, _splits(borders), _SLICE), list(_crowded(borders))
     if not (crowded and ties and isinstance(stored.schema[ties[0]].dataType, NumericType)):
         return rows
 
     # A crowded position is a border, so its rows lead their slice and any others follow them.
     is_crowded, tie = number.isin(crowded), F.coalesce(ties[0], F.lit(-math.inf))
-    splits = _splits(_borders(stored.where(is_crowded), tie, weight))
+    lanes = slices and sum(_crowded(borders).values())
+    splits = _splits(_borders(stored.where(is_crowded), tie, weight, lanes))
     rows = _numbered(rows, F.when(is_crowded, tie).otherwise(math.inf), splits, _LANE)
     return rows.withColumn(_SLICE, F.col(_SLICE) * len(splits) + F.col(_LANE)).drop(_LANE)
 
 
-def _borders(stored: DataFrame, number: Column, weight: str | None = None) -> list[float]:
-    """Even quantiles of a number, as many as the rows call for."""
+def _borders(
+    stored: DataFrame, number: Column, weight: str | None = None, slices: int | None = None
+) -> list[float]:
+    """Even quantiles of a number, for so many slices or else as many as the rows call for."""
     spark, chances = stored.sparkSession, F.col(weight) if weight else F.lit(1)
     size, all_chances = stored.agg(F.count("*"), total(chances)).first()
     size = max(size, estimated_bytes(stored) / _USUAL_ROW_BYTES, 1)
     tasks = min(math.ceil(size / rows_per_task(spark)), shuffle_partitions(spark))
-    slices = _SLICES_PER_TASK * tasks
+    slices = slices or _SLICES_PER_TASK * tasks
     probes = stored.where(F.rand(seed=0) * all_chances / (_PROBES_PER_SLICE * slices) < chances)
     shares = [index / slices for index in range(1, slices)]
     numbers = probes.select(number.cast("double").alias(_NUMBER))

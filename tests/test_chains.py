@@ -4,9 +4,12 @@ import random
 from collections import Counter, defaultdict, deque
 from datetime import timedelta
 
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fareline.plans.fleet import cab_trip_chains
+from fareline.session import ROWS_PER_TASK
 from tests.compare import assert_rows
 from tests.tables import at, ride, write_tables
 
@@ -73,3 +76,24 @@ def test_busy_queues_in_many_blocks(spark, tmp_path, as_if_large, wait_minutes):
     ]
     found = cab_trip_chains(spark, write_tables(tmp_path, trips=trips), wait_minutes=wait_minutes)
     assert_rows(found, queue_by_queue(trips, timedelta(minutes=wait_minutes)))
+
+
+def test_long_chains_are_not_stored_again_for_every_doubling(
+    spark, tmp_path, configure, monkeypatch
+):
+    stored, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        write(writer, path)
+        stored.append(ds.dataset(path).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    configure({ROWS_PER_TASK: 200})
+    # Ids this large would not survive a detour through floating point.
+    trips = [
+        ride(2**60 + n, at("2022-03-01") + timedelta(minutes=7 * n), location=4)
+        for n in range(1_000)
+    ]
+    found = cab_trip_chains(spark, write_tables(tmp_path, trips=trips))
+    assert_rows(found, queue_by_queue(trips, timedelta(minutes=30)))
+    assert sum(stored) < 3 * len(trips)
