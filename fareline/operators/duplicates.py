@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.trip import ROUTE
-from fareline.operators.joins import look_up
+from fareline.operators.joins import look_up, without_floods
 from fareline.operators.ordered import running_totals
 from fareline.sources.scratch import materialize
+from fareline.sources.sizing import tasks_for
 
 # What identifies a ride in sources that share no id.
 RIDE = ("vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE)
@@ -14,7 +15,10 @@ RIDE = ("vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE)
 
 def once_per_id(trips: DataFrame, *columns: Column | str) -> DataFrame:
     """``trip_id`` and the given columns, each trip once. Rows with one id are whole copies."""
-    return trips.select("trip_id", *columns).distinct()
+    rows = trips.select("trip_id", *columns)
+    if tasks := tasks_for(rows):
+        rows = without_floods(rows, "trip_id").repartition(tasks, "trip_id")
+    return rows.distinct()
 
 
 def first_records(trips: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from fareline.operators.joins import hot_values
 from fareline.session import rows_per_task, shuffle_partitions
 from fareline.sources.jvm import estimated_bytes
 from fareline.sources.scratch import materialize
+from fareline.sources.sizing import tasks_for
 
 # Whole-number positions lie strictly between this and its negative.
 FARTHEST = 2**62
@@ -56,7 +57,9 @@ def running_totals(
     number, by which a crowded position is sliced further. For rows of very different sizes, name
     the column by whose ``weight`` the slices should be even.
     """
-    rows = _sliced(materialize(rows), position, ties, weight)
+    stored = materialize(rows)
+    tasks = None if weight else tasks_for(stored)
+    rows = _sliced(stored, position, ties, weight, tasks and _SLICES_PER_TASK * tasks)
     by_slice = Window.partitionBy(*keys).orderBy(_SLICE)
     earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     whole = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -72,7 +75,7 @@ def running_totals(
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {f"{name}_so_far": F.sum(name).over(so_far) for name in amounts}
     totals = {f"{name}_total": F.first(f"_totals.{name}").over(so_far) for name in amounts}
-    return _within_slices(rows, carried, sums | totals).drop("_totals")
+    return _within_slices(rows, carried, sums | totals, tasks, keys).drop("_totals")
 
 
 def aggregates_around(
@@ -187,12 +190,17 @@ def _numbered(rows: DataFrame, number: Column, splits: list[float], name: str) -
     return rows.withColumn(name, F.col(name).cast("long")).drop(_NUMBER)
 
 
-def _within_slices(rows: DataFrame, carried: DataFrame, windows: dict[str, Column]) -> DataFrame:
+def _within_slices(
+    rows: DataFrame,
+    carried: DataFrame,
+    windows: dict[str, Column],
+    tasks: int | None = None,
+    keys: Sequence[str] = (),
+) -> DataFrame:
     """Evaluate window columns over each slice together with the rows carried into it."""
-    return (
-        rows.withColumn(_CARRIED, F.lit(False))
-        .unionByName(carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True)
-        .withColumns(windows)
-        .where(~F.col(_CARRIED))
-        .drop(_CARRIED, _SLICE)
+    rows = rows.withColumn(_CARRIED, F.lit(False)).unionByName(
+        carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True
     )
+    if tasks:
+        rows = rows.repartition(tasks, *keys, _SLICE)
+    return rows.withColumns(windows).where(~F.col(_CARRIED)).drop(_CARRIED, _SLICE)
