@@ -212,6 +212,17 @@ def test_publishing_a_month_replaces_that_month_of_the_history_alone(spark, tmp_
     assert january and january < files == files_in(output_dir)
 
 
+def test_a_large_month_of_the_history_is_written_in_bounded_tasks(
+    spark, tmp_path, output_dir, as_if_large
+):
+    many = 1_000 + 100 * spark.sparkContext.defaultParallelism
+    trips = [*map(ride, range(many)), ride(0), ride(-1, "2019-07-01")]
+    job, data_dir = ingest.unified_trip_history, write_tables(tmp_path, trips=trips)
+    history = job(spark, data_dir, output_dir=output_dir)
+    assert_matches_sql(history, job, data_dir)
+    assert max(rows for _, rows in history.groupBy(F.input_file_name()).count().collect()) < 200
+
+
 def test_only_faultless_exports_are_loaded(spark, tmp_path, output_dir):
     # The malformed values are made up for the test.
     records = [
